@@ -1,7 +1,7 @@
 """What the jobs return, stated in plain DuckDB SQL. The tests compare each job with its statement.
 
-A statement reads the input tables under their own names. It may also read other statements, which its line
-`-- uses:` names.
+A statement reads the input tables under their own names. It may also read other statements, which its
+`-- uses:` lines name.
 """
 
 import re
@@ -14,8 +14,8 @@ def _text(name: str) -> str:
 
 def _with_dependencies(name: str) -> list[str]:
     """The statement's name, after those of all statements that it reads."""
-    uses = re.search(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
-    earlier = [found for used in (uses[1].split(", ") if uses else ()) for found in _with_dependencies(used)]
+    lines = re.findall(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
+    earlier = [found for line in lines for used in line.split(", ") for found in _with_dependencies(used)]
     return list(dict.fromkeys([*earlier, name]))
 
 
