@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortmap.operators.concepts import ANCESTOR, DESCENDANT, with_ancestors
 from cohortmap.operators.joins import lookup_join, union_all
-from cohortmap.operators.observation import periods_by_person, with_exit_date
+from cohortmap.operators.observation import outer_periods, period_fits
 from cohortmap.operators.windows import events_around
 from cohortmap.sources.clinical import EVENT_TABLES, ClinicalSource, EventTable
 from cohortmap.sources.workspace import small_table
@@ -18,27 +18,42 @@ _SKETCH_BITS = 14
 
 def audit_events(source: ClinicalSource, tables: Sequence[EventTable] = EVENT_TABLES) -> DataFrame:
     """Per event table: its rows, and those that are repeated, orphaned, unmapped or outside observation."""
-    persons = source.persons().select("person_id", F.lit(True).alias("has_person"))
-    patients = periods_by_person(source.observation_periods()).unionByName(persons, allowMissingColumns=True)
-    patients = patients.groupBy("person_id").agg(
-        *[F.any_value(name, ignoreNulls=True).alias(name) for name in ("periods", "has_person")]
+    events = source.all_events(tables)
+    every_table = small_table(source.spark, [(table.name,) for table in tables], "event_table string")
+    counts = ("row_count", "repeated_rows", "orphan_rows", "unmapped_rows", "unobserved_rows")
+    return (
+        union_all([every_table, _repeats(events), _unmapped(events, source.hierarchy()), _unplaced(events, source)])
+        .groupBy("event_table")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
+    )
+
+
+def _repeats(events: DataFrame) -> DataFrame:
+    """Rows and repeats per run of 64 ids. A run's ids are the bits of one word, so neighbours shuffle as one."""
+    return (
+        events.groupBy(F.shiftright("event_id", 6), "event_table")
+        .agg(F.count("*").alias("row_count"), F.expr("bit_or(shiftleft(1L, int(event_id & 63))) AS ids"))
+        .selectExpr("event_table", "row_count", "row_count - bit_count(ids) AS repeated_rows")
     )
-    mapped = source.hierarchy().selectExpr(f"{DESCENDANT} AS concept_id", "true AS is_mapped").distinct()
-
-    rows = lookup_join(source.all_events(tables), mapped, "concept_id", "left")
-    faults = {"orphan_rows": "has_person", "unmapped_rows": "is_mapped", "unobserved_rows": "exit_date"}
-    events = (
-        with_exit_date(rows, patients)
-        .groupBy("event_table", "event_id", *[F.isnull(found).alias(name) for name, found in faults.items()])
-        .agg(F.count("*").alias("copies"))
+
+
+def _unmapped(events: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Rows per concept that the hierarchy does not list."""
+    rows = events.groupBy(F.col("concept_id").alias(DESCENDANT), "event_table").count()
+    return rows.join(hierarchy, DESCENDANT, "left_anti").selectExpr("event_table", "count AS unmapped_rows")
+
+
+def _unplaced(events: DataFrame, source: ClinicalSource) -> DataFrame:
+    """Rows per person that lie outside observation, and those that belong to no known person."""
+    rows = (
+        lookup_join(events, outer_periods(source.observation_periods()), "person_id", "left", period_fits())
+        .groupBy("person_id", "event_table")
+        .agg(F.count("*").alias("own_rows"), F.count_if(F.isnull("exit_date")).alias("unobserved_rows"))
     )
-    counts = events.groupBy("event_table").agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        *[F.sum(F.when(F.col(name), F.col("copies"))).alias(name) for name in faults],
+    known = source.persons().selectExpr("person_id", "true AS is_known")
+    return rows.join(known, "person_id", "left").selectExpr(
+        "event_table", "unobserved_rows", "if(is_known, 0, own_rows) AS orphan_rows"
     )
-    every_table = small_table(source.spark, [(table.name,) for table in tables], "event_table string")
-    return every_table.join(counts, "event_table", "left").fillna(0)
 
 
 def concept_usage(concepts: DataFrame, source: ClinicalSource, tables: Sequence[EventTable]) -> DataFrame:
@@ -65,16 +80,19 @@ def concept_usage(concepts: DataFrame, source: ClinicalSource, tables: Sequence[
     )
 
 
-def approximate_patient_counts(events: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def approximate_patient_counts(source: ClinicalSource, tables: Sequence[EventTable] = EVENT_TABLES) -> DataFrame:
     """Per event table and concept with its descendants: exact `row_count` and estimated `approx_persons`.
 
     Events are reduced to one sketch of persons per concept, and only the sketches climb the hierarchy.
     """
-    sketches = events.groupBy("event_table", F.col("concept_id").alias(DESCENDANT)).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("persons")
+    sketches = union_all(
+        source.events(table)
+        .groupBy(F.col("concept_id").alias(DESCENDANT), "event_table")
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("persons"))
+        for table in tables
     )
     return (
-        sketches.join(hierarchy.distinct(), DESCENDANT)
+        sketches.join(source.hierarchy().distinct(), DESCENDANT)
         .groupBy("event_table", ANCESTOR)
         .agg(
             F.sum("row_count").alias("row_count"),

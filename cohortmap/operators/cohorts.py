@@ -17,7 +17,7 @@ from cohortmap.operators.concepts import expand_concept_sets
 from cohortmap.operators.eras import collapse_eras
 from cohortmap.operators.joins import lookup_join, union_all
 from cohortmap.operators.limits import limit_entry_days
-from cohortmap.operators.observation import periods_by_person, require_observation
+from cohortmap.operators.observation import outer_periods, require_observation
 from cohortmap.sources.clinical import CONDITIONS, EVENT_TABLES, ClinicalSource, EventTable
 from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID
 from cohortmap.sources.definitions import check_definitions, concept_set_items, entry_criteria
@@ -100,12 +100,12 @@ class CohortBuilder:
         return materialize(selected.drop("concept_set_id", "is_listed").distinct())
 
     @cached_property
-    def person_periods(self) -> DataFrame:
-        return periods_by_person(self.source.observation_periods())
+    def periods(self) -> DataFrame:
+        return outer_periods(self.source.observation_periods())
 
     def for_many_deliveries(self) -> Self:
         """Prepare the observation periods once, instead of again for every delivery or stream batch."""
-        self.person_periods = materialize(self.person_periods)
+        self.periods = materialize(self.periods)
         return self
 
     def only(self, cohort_id: int) -> Self:
@@ -135,16 +135,15 @@ class CohortBuilder:
     def observed_events(self, delivery: ClinicalSource | None = None) -> DataFrame:
         """The matching rows that have the observation that their definition requires, with `exit_date`."""
         matching = self.matching_events(delivery)
-        return require_observation(matching, self.person_periods, F.col("prior_days"), F.col("post_days"))
+        return require_observation(matching, self.periods, F.col("prior_days"), F.col("post_days"))
 
     def cohorts(self, delivery: ClinicalSource | None = None) -> DataFrame:
         """The entries of all cohorts, in the columns of the cohort table."""
-        keys = [COHORT_ID, "person_id", "era_pad"]
-        days = limit_entry_days(self.observed_events(delivery), keys, F.col("event_limit"))
-        if any(row.event_limit == "All" for row in self.accepted.values()):
-            entries = collapse_entries(as_entries(days), [COHORT_ID, "era_pad"], F.col("era_pad"))
-        else:
-            entries = as_entries(days)
+        keys = ["person_id", COHORT_ID, "era_pad"]
+        entries = as_entries(limit_entry_days(self.observed_events(delivery), keys, F.col("event_limit")))
+        if any(checked.event_limit == "All" for checked in self.accepted.values()):
+            # The entries are down to one per day already, so one shuffle by subject serves the whole collapse.
+            entries = collapse_entries(entries.repartition("subject_id"), keys[1:], F.col("era_pad"))
         return entries.select(*COHORT_COLUMNS)
 
 
@@ -159,7 +158,7 @@ def collapse_entries(entries: DataFrame, keys: Sequence[str], pad_days: int | Co
     """Merge the entries of a subject, within `keys`, that overlap or lie at most `pad_days` apart."""
     as_era = {"cohort_start_date": "era_start_date", "cohort_end_date": "era_end_date"}
     intervals = entries.withColumnsRenamed(as_era).withColumn("event_count", F.lit(1))
-    eras = collapse_eras(intervals, [*keys, "subject_id"], pad_days)
+    eras = collapse_eras(intervals, ["subject_id", *keys], pad_days)
     return eras.withColumnsRenamed({era: entry for entry, era in as_era.items()}).drop("event_count")
 
 

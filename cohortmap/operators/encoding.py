@@ -36,6 +36,13 @@ def _level(field: StructField) -> Column:
     return F.coalesce(_filled(field).cast("string"), F.lit(UNKNOWN))
 
 
+def _indicator(field: StructField, level: str) -> Column:
+    """Numbers are compared as numbers, which saves turning every row's value into text for every level."""
+    if isinstance(field.dataType, NumericType):
+        return _filled(field).eqNullSafe(F.lit(level).try_cast(field.dataType)).cast("double")
+    return (_level(field) == level).cast("double")
+
+
 def impute(rows: DataFrame) -> DataFrame:
     """Replace nulls by 0 in numeric columns and by 'unknown' in text. Types and other values stay."""
     return rows.select(*[_filled(field).alias(field.name) for field in rows.schema])
@@ -79,10 +86,9 @@ class Encoding:
     def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns, then one double per feature. A level that was not fitted gives all zeros."""
         schema = rows.schema
-        level_of = {name: _level(schema[name]) for name in self.levels}
         features = [
             *(scale.apply(_filled(schema[name]).cast("double")) for name, scale in self.scales.items()),
-            *((level_of[name] == level).cast("double") for name, level in self.indicators),
+            *(_indicator(schema[name], level) for name, level in self.indicators),
         ]
         return rows.select(*keep, *features).toDF(*keep, *self.feature_names)
 

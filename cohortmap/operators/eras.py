@@ -43,7 +43,7 @@ def collapse_eras(
     )
     if isinstance(pad_days, Sequence):
         days = days.withColumn("pad_days", F.explode(F.lit(list(pad_days))))
-        keys, pad_days = ["pad_days", *keys], F.col("pad_days")
+        keys, pad_days = [*keys, "pad_days"], F.col("pad_days")
 
     so_far = Window.partitionBy(*keys).orderBy("era_start_date").rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -128,11 +128,14 @@ def _block_events(source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> Dat
 
 
 def _per_concept(events: DataFrame, keys: Sequence[str], blocks: Sequence[FeatureBlock]) -> DataFrame:
-    features = [item for block in blocks for item in block.features if item.column]
-    return events.groupBy(*keys, "block_no", "concept_id").agg(
-        F.count("*").alias("row_count"),
-        *[F.expr(item.summary.over_rows.format(value=item.name)).alias(item.name) for item in features],
-    )
+    concept = [*keys, "block_no", "concept_id"]
+    partials = [
+        F.expr(f"{item.summary.over_rows.format(value=item.name)} AS {item.name}")
+        for block in blocks
+        for item in block.features
+        if item.column
+    ]
+    return events.groupBy(*concept).agg(*partials) if partials else events.select(*concept).distinct()
 
 
 def _summarize(
@@ -251,14 +254,10 @@ def features_of_all_entries(
 ) -> DataFrame:
     """Add `age_at_index` and event features to the entries of many cohorts, keeping every entry.
 
-    Entries with the same subject and start share one window. A subject may have many windows, so events are
-    reduced to one row per day and concept before they meet them.
+    Entries with the same subject and start share one window, which is summarized once.
     """
     windows = materialize(entries.select(*ENTRY_KEY).distinct())
-    events = _block_events(source, blocks)
-    if not any(item.summary is Summary.DISTINCT_EVENTS for block in blocks for item in block.features):
-        events = _per_concept(events, ["person_id", "event_date"], blocks)
-    features = _summarize(events_around(windows, events, -lookback_days, 0), ENTRY_KEY, blocks, source)
+    features = event_features(windows, source, blocks, lookback_days)
     ages = demographics(windows, source.persons()).select(*ENTRY_KEY, "age_at_index")
     return (
         entries.join(ages, ENTRY_KEY, "left")

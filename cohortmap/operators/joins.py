@@ -8,7 +8,7 @@ and the rows of the hot keys are spread over all tasks.
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.01
@@ -42,21 +42,25 @@ def hot_keys(rows: DataFrame, key: str, tasks: int) -> list:
     return [row[key] for row in largest if row[key] is not None and row["count"] * tasks > total]
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: Column | None = None
+) -> DataFrame:
     """Join a large, possibly skewed table to one with few rows per key.
 
-    `how` is inner, left, left_semi or left_anti. A stream is not salted: its trigger bounds each batch.
+    `how` is inner, left, left_semi or left_anti, and `also` is a further condition for a match. A stream is
+    not salted: its trigger bounds each batch.
     """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
+    match = F.expr(f"{key} = _key")
+    lookup = lookup.withColumnRenamed(key, "_key")
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if facts.isStreaming else hot_keys(facts, key, tasks)
-    if not hot:
-        return facts.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    # Salting by input partition also spreads rows that are equal in every column, and a retried task
-    # repeats its choice.
-    salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif not facts.isStreaming and (hot := hot_keys(facts, key, tasks)):
+        # Salting by input partition also spreads rows that are equal in every column, and a retried task
+        # repeats its choice.
+        salt = F.when(F.col(key).isin(hot), F.spark_partition_id() % tasks).otherwise(0)
+        last_salt = F.when(F.col("_key").isin(hot), tasks - 1).otherwise(0)
+        facts = facts.withColumn("_salt", salt)
+        lookup = lookup.withColumn("_for_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        match &= F.expr("_salt = _for_salt")
+    return facts.join(lookup, match if also is None else match & also, how).drop("_key", "_salt", "_for_salt")

@@ -45,6 +45,34 @@ def label_in_time_at_risk(
     )
 
 
+def label_first_events(
+    qualifying_events: DataFrame, target_id: int, outcome_id: int, days: Sequence[int] = TIME_AT_RISK
+) -> DataFrame:
+    """Index date and time-at-risk label of a first-event target, from the observed events of both definitions.
+
+    Returns `outcome` and `days_to_outcome` with recurrences counted, and `first_outcome_day`, the day of the
+    subject's first outcome ever. This is one aggregate without a join, so it also works on a stream. It holds a
+    person's distinct outcome dates, whose number the calendar bounds.
+    """
+
+    def date_if(cohort_id: int) -> Column:
+        return F.when(F.col("cohort_definition_id") == cohort_id, F.col("event_date"))
+
+    return (
+        qualifying_events.groupBy(F.col("person_id").alias("subject_id"))
+        .agg(F.min(date_if(target_id)).alias("cohort_start_date"), F.collect_set(date_if(outcome_id)).alias("dates"))
+        .where("cohort_start_date IS NOT NULL")
+        .withColumn("days", F.transform("dates", lambda date: F.datediff(date, "cohort_start_date")))
+        .withColumn("days_to_outcome", F.array_min(F.filter("days", lambda day: day.between(*days))))
+        .select(
+            *ENTRY_KEY,
+            _flag("days_to_outcome").alias("outcome"),
+            "days_to_outcome",
+            F.array_min("days").alias("first_outcome_day"),
+        )
+    )
+
+
 def outcome_timings(entries: DataFrame, cohorts: DataFrame, days: Sequence[int] = TIME_AT_RISK) -> DataFrame:
     """Add `timings`, a map from cohort id to `days_to_outcome` in the time at risk and `is_prior`.
 

@@ -6,48 +6,38 @@ from pyspark.sql import functions as F
 from cohortmap.operators.joins import lookup_join
 
 
-def periods_by_person(periods: DataFrame) -> DataFrame:
-    """One row per person, with an array of those `periods` that do not lie inside another.
+def outer_periods(periods: DataFrame) -> DataFrame:
+    """The periods that lie inside no other, as `observed_from`, `exit_date` and the person's `next_start`.
 
     A period inside another never fits where the outer one does not, so dropping it changes no answer. At most
-    one period per start day is left, however many rows a person has.
+    one period per start day is left, however many rows a person has, and a later start has a later end.
     """
-    earlier = Window.partitionBy("person_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("person_id").orderBy("observed_from")
     return (
-        periods.groupBy("person_id", F.col("observation_period_start_date").alias("start"))
-        .agg(F.max("observation_period_end_date").alias("end"))
-        .withColumn("covered_until", F.max("end").over(earlier))
-        .where("covered_until IS NULL OR covered_until < `end`")
-        .groupBy("person_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("periods"))
+        periods.groupBy("person_id", F.col("observation_period_start_date").alias("observed_from"))
+        .agg(F.max("observation_period_end_date").alias("exit_date"))
+        .withColumn("covered", F.max("exit_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("covered IS NULL OR covered < exit_date")
+        .select("person_id", "observed_from", "exit_date", F.lead("observed_from").over(in_order).alias("next_start"))
     )
 
 
-def with_exit_date(
-    events: DataFrame, person_periods: DataFrame, prior_days: int | Column = 0, post_days: int | Column = 0
-) -> DataFrame:
-    """Add `observed_from` and `exit_date`: the latest-ending period that fits the event, or nulls.
+def period_fits(prior_days: int | Column = 0, post_days: int | Column = 0) -> Column:
+    """Whether a row of `outer_periods` is the latest-ending period that fits the `event_date`.
 
     A period fits if it alone covers `prior_days` before the event through `post_days` after it; touching
-    periods are not joined. `person_periods` comes from `periods_by_person`. Events keep their one row, so
-    this also works on a stream.
+    periods are not joined. Only the last period that starts early enough is tried, so an event matches at most
+    one row and needs no regrouping after the join.
     """
-
-    def end_if_fitting(period: Column) -> Column:
-        days_before = F.datediff("event_date", period["start"])
-        days_after = F.datediff(period["end"], "event_date")
-        return F.when((days_before >= prior_days) & (days_after >= post_days), period["end"])
-
     return (
-        lookup_join(events, person_periods, "person_id", "left")
-        .withColumn("exit_date", F.array_max(F.transform("periods", end_if_fitting)))
-        .withColumn("observed_from", F.expr("get(filter(periods, period -> period.end = exit_date), 0).start"))
-        .drop("periods")
+        (F.datediff("event_date", "observed_from") >= prior_days)
+        & (F.isnull("next_start") | (F.datediff("event_date", "next_start") < prior_days))
+        & (F.datediff("exit_date", "event_date") >= post_days)
     )
 
 
 def require_observation(
-    events: DataFrame, person_periods: DataFrame, prior_days: int | Column = 0, post_days: int | Column = 0
+    events: DataFrame, periods: DataFrame, prior_days: int | Column = 0, post_days: int | Column = 0
 ) -> DataFrame:
-    """The events that a period fits, each with its `exit_date`."""
-    return with_exit_date(events, person_periods, prior_days, post_days).where("exit_date IS NOT NULL")
+    """The events that one of the `outer_periods` fits, with its start and end. Works on a stream too."""
+    return lookup_join(events, periods, "person_id").where(period_fits(prior_days, post_days)).drop("next_start")

@@ -21,7 +21,7 @@ from cohortmap.operators.concepts import expand_concept_sets
 from cohortmap.operators.eras import collapse_eras, event_intervals
 from cohortmap.operators.joins import lookup_join, union_all
 from cohortmap.operators.limits import limit_events
-from cohortmap.operators.observation import periods_by_person, require_observation
+from cohortmap.operators.observation import outer_periods, require_observation
 from cohortmap.operators.restrictions import censor_at_events, clip_to_period
 from cohortmap.session import in_parallel
 from cohortmap.sources.clinical import ClinicalSource, EventTable
@@ -70,7 +70,7 @@ class CohortLibrary:
         if not self.rules:
             return self.plain.cohorts()
         events = self._events_in_use()
-        periods = materialize(periods_by_person(self.source.observation_periods()))
+        periods = materialize(outer_periods(self.source.observation_periods()))
 
         def build(cohort_id: int) -> DataFrame:
             own_events = events.where(F.col(COHORT_ID) == cohort_id)
@@ -117,7 +117,7 @@ class _RuleCohort:
     rules: CohortRules
     source: ClinicalSource
     set_events: DataFrame
-    person_periods: DataFrame
+    periods: DataFrame
 
     def entries(self) -> DataFrame:
         rules = self.rules
@@ -154,7 +154,7 @@ class _RuleCohort:
 
     def _index_events(self, events: DataFrame, prior_days: int = 0, post_days: int = 0) -> DataFrame:
         distinct = events.select(*_INDEX_KEY).distinct()
-        return require_observation(distinct, self.person_periods, prior_days, post_days).select(*_INDEX_COLUMNS)
+        return require_observation(distinct, self.periods, prior_days, post_days).select(*_INDEX_COLUMNS)
 
     def _with_person(self, events: DataFrame) -> DataFrame:
         with_person = lookup_join(events, self.source.persons(), "person_id", "left")

@@ -69,7 +69,8 @@ def cohort_censor_window(
 def drug_eras(spark: SparkSession, source: str, pads: Sequence[int] = (0, 30)) -> DataFrame:
     """Each patient's eras on any drug, for several allowed gaps side by side."""
     exposures = ClinicalSource(spark, source).events(DRUGS, with_end=True)
-    return collapse_eras(event_intervals(exposures, ["person_id"]), ["person_id"], pads)
+    eras = collapse_eras(event_intervals(exposures, ["person_id"]), ["person_id"], pads)
+    return eras.select("pad_days", "person_id", "era_start_date", "era_end_date", "event_count")
 
 
 def new_user_cohort(

@@ -34,8 +34,7 @@ def concept_hierarchy_closure(spark: SparkSession, source: str, output: str | No
 
 def concept_patient_counts(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the patients under every concept with its descendants, to size a cohort before defining it."""
-    clinical = ClinicalSource(spark, source)
-    return approximate_patient_counts(clinical.all_events(), clinical.hierarchy())
+    return approximate_patient_counts(ClinicalSource(spark, source))
 
 
 def measurement_quantiles(spark: SparkSession, source: str, rank_error: float = 0.002) -> DataFrame:

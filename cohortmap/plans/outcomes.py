@@ -6,22 +6,20 @@ from pyspark.sql import functions as F
 from cohortmap.functions.numbers import band, within
 from cohortmap.operators.cohorts import CohortBuilder, require_buildable
 from cohortmap.operators.features import demographics
-from cohortmap.operators.labels import TIME_AT_RISK, label_in_time_at_risk, label_many_outcomes, timing_of
+from cohortmap.operators.labels import TIME_AT_RISK, label_first_events, label_many_outcomes, timing_of
 from cohortmap.operators.windows import ENTRY_KEY
-from cohortmap.plans.population import OUTCOME_ID, TARGET_ID, StudyPopulation
+from cohortmap.plans.population import OUTCOME_ID, TARGET_ID
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.cohort_table import COHORT_ID
 from cohortmap.sources.workspace import materialize
 
 
-def _followed_up(population: StudyPopulation, outcome_id: int, days: tuple[int, int] = TIME_AT_RISK) -> DataFrame:
-    """Target entries with the label that counts recurrences, and the `first_day` in the outcome cohort."""
-    first_entries = population.cohort(outcome_id).groupBy("subject_id").agg(F.min("cohort_start_date").alias("first"))
-    return (
-        label_in_time_at_risk(population.target, population.qualifying_events(outcome_id), days)
-        .join(first_entries, "subject_id", "left")
-        .withColumn("first_day", F.datediff("first", "cohort_start_date"))
-    )
+def _followed_up(
+    clinical: ClinicalSource, target_id: int, outcome_id: int, days: tuple[int, int] = TIME_AT_RISK
+) -> DataFrame:
+    builder = CohortBuilder.of(clinical, [target_id, outcome_id])
+    builder.require_first_event([target_id])
+    return label_first_events(builder.observed_events(), target_id, outcome_id, days)
 
 
 def outcome_time_at_risk(
@@ -32,9 +30,9 @@ def outcome_time_at_risk(
     days: tuple[int, int] = TIME_AT_RISK,
 ) -> DataFrame:
     """Label target patients by an outcome in the time at risk: their first one ever, and any one."""
-    return _followed_up(StudyPopulation(spark, source, target_id, outcome_id), outcome_id, days).select(
+    return _followed_up(ClinicalSource(spark, source), target_id, outcome_id, days).select(
         *ENTRY_KEY,
-        F.when(within(F.col("first_day"), *days), 1).otherwise(0).alias("first_outcome"),
+        F.when(within(F.col("first_outcome_day"), *days), 1).otherwise(0).alias("first_outcome"),
         F.col("outcome").alias("any_outcome"),
         "days_to_outcome",
     )
@@ -46,8 +44,8 @@ def label_timing_audit(
     """Show how many any-date labels come from outcomes before the index date or after the time at risk."""
     subjects = F.col("subject_count")
     return (
-        _followed_up(StudyPopulation(spark, source, target_id, outcome_id), outcome_id)
-        .groupBy(timing_of(F.col("first_day")).alias("timing"))
+        _followed_up(ClinicalSource(spark, source), target_id, outcome_id)
+        .groupBy(timing_of(F.col("first_outcome_day")).alias("timing"))
         .agg(F.count("*").alias("subject_count"), F.sum("outcome").alias("at_risk_positives"))
         # The window spans at most the five timings.
         .withColumn("share", subjects / F.sum(subjects).over(Window.partitionBy()))
@@ -59,10 +57,9 @@ def outcome_rate_by_group(
     spark: SparkSession, source: str, target_id: int = TARGET_ID, outcome_id: int = OUTCOME_ID
 ) -> DataFrame:
     """The one-year outcome rate by index year, age band and gender: the baseline for predicted risks."""
-    population = StudyPopulation(spark, source, target_id, outcome_id)
-    labelled = label_in_time_at_risk(population.target, population.qualifying_events(outcome_id))
+    clinical = ClinicalSource(spark, source)
     return (
-        demographics(labelled, population.source.persons())
+        demographics(_followed_up(clinical, target_id, outcome_id), clinical.persons())
         .groupBy(
             F.year("cohort_start_date").alias("index_year"),
             band(F.col("age_at_index"), 10).alias("age_band"),

@@ -42,10 +42,6 @@ class StudyPopulation:
     def target(self) -> DataFrame:
         return self.cohort(self.target_id)
 
-    def qualifying_events(self, cohort_id: int) -> DataFrame:
-        """Every observed event of a cohort's definition, first or not."""
-        return self.builder.only(cohort_id).observed_events()
-
     def features(self, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
         return feature_set.matrix(self.target, self.source)
 

@@ -1,7 +1,6 @@
 """Keep cohorts and outcome labels current as diagnoses arrive.
 
-Both jobs are streaming aggregates per person, and upsert only the persons that a batch touched. A later date
-of a qualifying event never has an earlier exit date, so the two minima below belong to the same event.
+Both jobs are streaming aggregates per person, and upsert only the persons that a batch touched.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortmap.errors import DefinitionError
 from cohortmap.operators.cohorts import CohortBuilder
-from cohortmap.operators.labels import TIME_AT_RISK
+from cohortmap.operators.labels import TIME_AT_RISK, label_first_events
 from cohortmap.sources.clinical import CONDITIONS, ClinicalSource
 from cohortmap.sources.cohort_table import COHORT_ID
 from cohortmap.sources.upsert_table import UpsertTable
@@ -31,8 +30,7 @@ def diagnosis_builder(source: ClinicalSource, cohort_ids: Sequence[int]) -> Coho
 
 
 def _qualifying(builder: CohortBuilder, diagnoses: DataFrame) -> DataFrame:
-    events = builder.observed_events(builder.source.replacing({CONDITIONS.name: diagnoses}))
-    return events.withColumnRenamed("person_id", "subject_id")
+    return builder.observed_events(builder.source.replacing({CONDITIONS.name: diagnoses}))
 
 
 def maintain_cohorts(
@@ -41,8 +39,10 @@ def maintain_cohorts(
     """Keep first-event cohorts in a table keyed by `COHORT_KEY`. A late diagnosis moves an entry earlier."""
     builder = diagnosis_builder(source, cohort_ids)
     builder.require_first_event(cohort_ids)
+    # A later event never has an earlier exit date, so both minima belong to the same event.
     entries = (
         _qualifying(builder, diagnoses)
+        .withColumnRenamed("person_id", "subject_id")
         .groupBy(*COHORT_KEY)
         .agg(F.min("event_date").alias("cohort_start_date"), F.min("exit_date").alias("cohort_end_date"))
     )
@@ -60,25 +60,9 @@ def maintain_outcome_labels(
 ) -> DataStreamWriter:
     """Keep time-at-risk labels in a table keyed by `subject_id`.
 
-    A late target diagnosis can move day 0 anywhere, so the state holds all of a person's distinct outcome
-    dates. The calendar bounds their number.
+    An outcome may arrive before its target diagnosis, and a late target diagnosis may turn a label either way.
     """
     builder = diagnosis_builder(source, [target_id, outcome_id])
     builder.require_first_event([target_id])
-
-    def date_if(cohort_id: int):
-        return F.when(F.col(COHORT_ID) == cohort_id, F.col("event_date"))
-
-    outcome_days = F.transform("outcome_dates", lambda date: F.datediff(date, "cohort_start_date"))
-    labels = (
-        _qualifying(builder, diagnoses)
-        .groupBy("subject_id")
-        .agg(
-            F.min(date_if(target_id)).alias("cohort_start_date"),
-            F.collect_set(date_if(outcome_id)).alias("outcome_dates"),
-        )
-        .where("cohort_start_date IS NOT NULL")
-        .withColumn("days_to_outcome", F.array_min(F.filter(outcome_days, lambda day: day.between(*days))))
-        .selectExpr("subject_id", "cohort_start_date", "int(days_to_outcome IS NOT NULL) AS outcome", "days_to_outcome")
-    )
-    return each_batch(labels, table.upsert, checkpoint, "update")
+    labels = label_first_events(_qualifying(builder, diagnoses), target_id, outcome_id, days)
+    return each_batch(labels.drop("first_outcome_day"), table.upsert, checkpoint, "update")
