@@ -5,12 +5,13 @@ from itertools import product
 from statistics import fmean
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmap.operators import models
 from cohortmap.operators.evaluation import roc_auc
+from cohortmap.operators.models import L1_PENALTY, TrainingSet, held_out_aucs, logistic
 from cohortmap.operators.splitting import DEFAULT_SEED, fold_of
 from cohortmap.session import in_parallel
 from cohortmap.sources.workspace import small_table
@@ -21,32 +22,28 @@ def tune(
 ) -> DataFrame:
     """Cross-validate candidates, keyed by (`model`, `setting`), on shared folds of the train split.
 
-    `cv_auc` is the mean AUC over the folds that have both classes. The best candidate is `chosen`, refitted on
-    all train subjects and given its `test_auc`. Test subjects play no part in the choice.
+    `cv_auc` is the mean AUC over the folds that have both classes, which MLlib's own validator cannot tell
+    apart. The best candidate is `chosen`, refitted on all train subjects and given its `test_auc`. Test subjects
+    play no part in the choice.
     """
     spark = matrix.sparkSession
-    train = models.prepare_for_fitting(matrix.where("split = 'train'").withColumn("fold", fold_of(folds, seed)))
-    classes = {(row.fold, row.outcome) for row in train.select("fold", "outcome").distinct().collect()}
-    usable_folds = [
-        fold
-        for fold in range(folds)
-        if {(fold, 0), (fold, 1)} <= classes and {label for other, label in classes if other != fold} == {0, 1}
-    ]
+    train = TrainingSet(matrix.where("split = 'train'").withColumn("fold", fold_of(folds, seed)))
+    usable_folds = _usable_folds(train, folds)
 
     def fit_without(trial: tuple[tuple[str, str], int]):
         candidate, fold = trial
         held_out = F.col("fold") == fold
-        return models.fit(candidates[candidate], train.where(~held_out), seed), train.where(held_out)
+        return train.fit(candidates[candidate], seed, only=~held_out), train.rows.where(held_out)
 
     trials = list(product(candidates, usable_folds))
-    fold_aucs = dict(zip(trials, models.held_out_aucs(in_parallel(spark, fit_without, trials))))
+    fold_aucs = dict(zip(trials, held_out_aucs(in_parallel(spark, fit_without, trials))))
     cv_aucs = {
         candidate: fmean(fold_aucs[candidate, fold] for fold in usable_folds) if usable_folds else None
         for candidate in candidates
     }
-    best = max(candidates, key=lambda candidate: cv_aucs[candidate] or 0.0)
-    refitted = models.fit(candidates[best], train, seed) if {label for _, label in classes} == {0, 1} else None
-    [test_auc] = models.held_out_aucs([(refitted, matrix.where("split = 'test'"))])
+    best, test_auc = max(candidates, key=lambda candidate: cv_aucs[candidate] or 0.0), None
+    if train.has_both_classes():
+        [test_auc] = held_out_aucs([(train.fit(candidates[best], seed), matrix.where("split = 'test'"))])
     return small_table(
         spark,
         [(*name, cv_aucs[name], name == best, test_auc if name == best else None) for name in candidates],
@@ -54,57 +51,73 @@ def tune(
     )
 
 
+def _usable_folds(train: TrainingSet, folds: int) -> list[int]:
+    """The folds that have both classes, and leave both classes to fit on."""
+    present = {tuple(row) for row in train.rows.select("fold", "outcome").distinct().collect()}
+    return [
+        fold
+        for fold in range(folds)
+        if {(fold, 0), (fold, 1)} <= present and {label for other, label in present if other != fold} == {0, 1}
+    ]
+
+
+def _objective(model: LogisticRegressionModel) -> float:
+    """The mean train log loss plus the L1 penalty that the fit reached."""
+    return model.summary.objectiveHistory[-1]
+
+
 def penalty_path(matrix: DataFrame, feature_names: Sequence[str], penalties: Sequence[float]) -> DataFrame:
     """Every coefficient of the L1 logistic regression at each penalty; a dropped feature has exactly 0."""
     spark = matrix.sparkSession
-    rows = models.prepare_for_fitting(matrix)
-    models.require_both_classes(rows)
-    fitted = in_parallel(spark, lambda penalty: models.logistic(penalty).fit(rows), penalties)
+    everyone = TrainingSet(matrix).require_both_classes()
+    fitted = in_parallel(spark, lambda penalty: everyone.fit(logistic(penalty)), penalties)
     table = []
     for penalty, model in zip(penalties, fitted):
         weights = zip([*feature_names, "intercept"], [*model.coefficients.toArray().tolist(), model.intercept])
-        objective = models.penalized_loss(model)
+        objective = _objective(model)
         table += [(penalty, name, weight, objective) for name, weight in weights]
     return small_table(spark, table, "penalty double, feature string, coefficient double, objective double")
 
 
-def screen_outcomes(matrix: DataFrame, labels: Mapping[int, Column], penalty: float = models.L1_PENALTY) -> DataFrame:
+def screen_outcomes(matrix: DataFrame, labels: Mapping[int, Column], penalty: float = L1_PENALTY) -> DataFrame:
     """Fit one L1 logistic regression per outcome and report its `objective` and `test_auc`.
 
     `labels` gives each outcome's 0 or 1 label as an expression over the matrix. An outcome whose train split
     lacks a class gets nulls and does not affect the others.
     """
     spark = matrix.sparkSession
-    label_names = {outcome_id: f"outcome_{place}" for place, outcome_id in enumerate(labels)}
-    matrix = matrix.select(
-        "subject_id", "split", "features", *[labels[key].alias(name) for key, name in label_names.items()]
-    )
-    sums = [F.count("*").alias("subjects"), *[F.sum(name).alias(name) for name in label_names.values()]]
-    totals = {row["split"]: row.asDict() for row in matrix.groupBy("split").agg(*sums).collect()}
-    in_train, in_test = totals.get("train", {}), totals.get("test", {})
-    learnable = [name for name in label_names.values() if 0 < in_train.get(name, 0) < in_train["subjects"]]
-
-    train = models.prepare_for_fitting(matrix.where("split = 'train'"))
-    fits = in_parallel(spark, lambda name: models.logistic(penalty).setLabelCol(name).fit(train), learnable)
+    names = [f"outcome_{place}" for place in range(len(labels))]
+    matrix = matrix.withColumns(dict(zip(names, labels.values()))).select("subject_id", "split", "features", *names)
+    train, test = TrainingSet(matrix.where("split = 'train'"), names), matrix.where("split = 'test'")
+    learnable = [name for name in names if train.has_both_classes(name)]
+    fits = in_parallel(spark, lambda name: train.fit(logistic(penalty).setLabelCol(name)), learnable)
     fitted = dict(zip(learnable, fits))
-    aucs = _test_aucs(fitted, matrix.where("split = 'test'")) if fitted else {}
-    objectives = {name: models.penalized_loss(model) for name, model in fitted.items()}
-    return small_table(
+
+    outcomes = small_table(
         spark,
         [
-            (outcome_id, in_train.get(name, 0), in_test.get(name, 0), objectives.get(name), aucs.get(name))
-            for outcome_id, name in label_names.items()
+            (outcome_id, name, train.positives[name], _objective(fitted[name]) if name in fitted else None)
+            for outcome_id, name in zip(labels, names)
         ],
-        "outcome_definition_id bigint, train_positives bigint, test_positives bigint, "
-        "objective double, test_auc double",
+        "outcome_definition_id bigint, label string, train_positives bigint, objective double",
+    )
+    # As plain expressions, all models score in one scan of the test rows.
+    scores = ", ".join(f"struct('{name}', {name} AS outcome, {_log_odds(fitted.get(name))})" for name in names)
+    scored = test.withColumn("features", vector_to_array("features")).selectExpr(
+        f"inline(CAST(array({scores}) AS array<struct<label: string, outcome: int, score: double>>))"
+    )
+    return outcomes.join(roc_auc(scored, "label"), "label", "left").selectExpr(
+        "outcome_definition_id",
+        "train_positives",
+        "zeroifnull(positives) AS test_positives",
+        "objective",
+        "if(objective IS NULL, NULL, auc) AS test_auc",
     )
 
 
-def _test_aucs(fitted: Mapping[str, models.LogisticRegressionModel], test: DataFrame) -> dict[str, float | None]:
-    """Each model's AUC against the label column that it is keyed by, from one scan of the test rows."""
-    scores = [
-        F.struct(F.lit(name).alias("label"), F.col(name).alias("outcome"), models.log_odds(model).alias("score"))
-        for name, model in fitted.items()
-    ]
-    scored = test.withColumn("values", vector_to_array("features")).select(F.inline(F.array(*scores)))
-    return dict(roc_auc(scored, "label").select("label", "auc").collect())
+def _log_odds(model: LogisticRegressionModel | None) -> str:
+    """A model's linear score as SQL over the array `features`; without a model, a constant."""
+    if model is None:
+        return "0D"
+    weights = enumerate(model.coefficients.toArray().tolist())
+    return " + ".join([f"{model.intercept!r}D", *(f"{value!r}D * features[{at}]" for at, value in weights if value)])

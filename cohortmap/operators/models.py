@@ -9,12 +9,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +25,12 @@ from cohortmap.sources.workspace import checkpoint
 
 L1_PENALTY = 0.0428
 
-# A fit runs hundreds of short jobs. Tasks of this size outweigh their scheduling, and still stay in memory.
-_ROWS_PER_TASK = 25_000
-_TASKS_PER_CORE = 2
+# Every task sends a full set of statistics per pass, so tasks and their rows grow alike: with the square root
+# of the rows. A thousand rows make two tasks, and a billion make about 1,600.
+_ROWS_PER_TASK_SQUARED = 400
+
+# Boosting and regression make hundreds of light passes, in which smaller tasks cost more to start than to run.
+_LEAST_ROWS_PER_LIGHT_TASK = 40_000
 
 
 def logistic(penalty: float = L1_PENALTY, max_iterations: int = 5_000) -> LogisticRegression:
@@ -49,7 +47,7 @@ def logistic(penalty: float = L1_PENALTY, max_iterations: int = 5_000) -> Logist
 
 
 def random_forest(trees: int = 100, depth: int = 10) -> RandomForestClassifier:
-    return RandomForestClassifier(labelCol="outcome", numTrees=trees, maxDepth=depth)
+    return RandomForestClassifier(labelCol="outcome", numTrees=trees, maxDepth=depth, cacheNodeIds=True)
 
 
 def boosted_trees(trees: int = 100, depth: int = 5, learning_rate: float = 0.1) -> GBTClassifier:
@@ -61,8 +59,8 @@ MODEL_KINDS = {"logistic": logistic, "random_forest": random_forest, "boosted_tr
 
 def assemble(encoded: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Replace the feature columns by one `features` vector."""
-    vector = array_to_vector(F.array(*map(column_named, feature_names)))
-    return encoded.select(*[name for name in encoded.columns if name not in feature_names], vector.alias("features"))
+    others = [name for name in encoded.columns if name not in feature_names]
+    return encoded.select(*others, array_to_vector(F.array(*map(column_named, feature_names))).alias("features"))
 
 
 def vectorize(rows: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
@@ -72,53 +70,59 @@ def vectorize(rows: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataF
 
 def in_long_form(encoded: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """One row per subject and feature: a shape whose columns do not depend on the levels in the data."""
-    cells = encoded.unpivot(["subject_id", "outcome", "split"], [*map(column_named, feature_names)], "feature", "value")
+    features = [column_named(name) for name in feature_names]
+    cells = encoded.unpivot(["subject_id", "outcome", "split"], features, "feature", "value")
     return cells.select("subject_id", "feature", "value", "outcome", "split")
 
 
-def prepare_for_fitting(rows: DataFrame) -> DataFrame:
-    """Lay rows out evenly and in a fixed order, so that a seed gives the same model from any file layout."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(math.ceil(rows.count() / _ROWS_PER_TASK), _TASKS_PER_CORE * cores))
-    return checkpoint(rows.repartition(tasks, "subject_id").sortWithinPartitions("subject_id"))
-
+class TrainingSet:
+    """Rows laid out once for any number of fits.
 
-def has_both_classes(rows: DataFrame) -> bool:
-    return bool(rows.agg(F.min("outcome") < F.max("outcome")).first()[0])
+    The layout depends on the subjects alone, so a seed gives the same model from any files and on any cluster.
+    It is checkpointed, so a lost executor costs a read and not a new feature extraction.
+    """
 
+    def __init__(self, rows: DataFrame, labels: Sequence[str] = ("outcome",)):
+        self.size, *positives = rows.agg(F.count("*"), *[F.count_if(F.col(name) == 1) for name in labels]).first()
+        self.positives = dict(zip(labels, positives))
+        tasks = max(1, math.ceil(math.sqrt(self.size / _ROWS_PER_TASK_SQUARED)))
+        self.rows = checkpoint(rows.repartition(tasks, "subject_id").sortWithinPartitions("subject_id"))
 
-def require_both_classes(rows: DataFrame) -> None:
-    if not has_both_classes(rows):
-        raise SingleClassError("The training subjects lack a class: both outcomes 0 and 1 must occur")
+    def has_both_classes(self, label: str = "outcome") -> bool:
+        return 0 < self.positives[label] < self.size
 
+    def require_both_classes(self) -> Self:
+        if not self.has_both_classes():
+            raise SingleClassError("The training subjects lack a class: both outcomes 0 and 1 must occur")
+        return self
 
-def fit(estimator: Estimator, train: DataFrame, seed: int = DEFAULT_SEED) -> Model:
-    return estimator.fit(train, {estimator.seed: seed} if estimator.hasParam("seed") else None)
+    def fit(self, estimator: Estimator, seed: int = DEFAULT_SEED, only: Column | None = None) -> Model:
+        """Fit on all rows, or on those that meet `only`."""
+        rows = self.rows if only is None else self.rows.where(only)
+        if not isinstance(estimator, RandomForestClassifier):
+            rows = rows.coalesce(math.ceil(self.size / _LEAST_ROWS_PER_LIGHT_TASK))
+        return estimator.fit(rows, {estimator.seed: seed} if estimator.hasParam("seed") else None)
 
 
-def score(model: Model | None, rows: DataFrame) -> DataFrame:
-    """Replace `features` by `probability`, the predicted chance of outcome 1; null without a model."""
+def score(model: Model, rows: DataFrame) -> DataFrame:
+    """Replace `features` by `probability`, the predicted chance of outcome 1."""
     others = [name for name in rows.columns if name != "features"]
-    if model is None:
-        return rows.select(*others, F.lit(None).cast("double").alias("probability"))
     return model.transform(rows).select(*others, vector_to_array("probability")[1].alias("probability"))
 
 
 def fit_and_score(estimator: Estimator, matrix: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit on the train split and score everyone. If train lacks a class, all get its outcome rate."""
-    train = prepare_for_fitting(matrix.where("split = 'train'"))
-    if has_both_classes(train):
-        return score(fit(estimator, train, seed), matrix)
-    rate = train.agg(F.avg("outcome")).first()[0] or 0.0
-    return matrix.drop("features").withColumn("probability", F.lit(rate))
+    train = TrainingSet(matrix.where("split = 'train'"))
+    if train.has_both_classes():
+        return score(train.fit(estimator, seed), matrix)
+    return matrix.drop("features").withColumn("probability", F.lit(1.0 if train.positives["outcome"] else 0.0))
 
 
-def held_out_aucs(trials: Sequence[tuple[Model | None, DataFrame]]) -> list[float | None]:
-    """The exact ROC AUC of each model on its rows, in one pass; None without a model or without a class."""
+def held_out_aucs(trials: Sequence[tuple[Model, DataFrame]]) -> list[float | None]:
+    """The exact ROC AUC of each model on its rows, all in one job; None where the rows lack a class."""
     scored = [
-        score(model, rows).select(F.lit(trial_no).alias("trial_no"), "outcome", F.col("probability").alias("score"))
+        score(model, rows).selectExpr(f"{trial_no} AS trial_no", "outcome", "probability AS score")
         for trial_no, (model, rows) in enumerate(trials)
-        if model is not None
     ]
     aucs = dict(roc_auc(union_all(scored), "trial_no").select("trial_no", "auc").collect()) if scored else {}
     return [aucs.get(trial_no) for trial_no in range(len(trials))]
@@ -128,27 +132,13 @@ def compare_models(
     estimators: Mapping[str, Estimator], matrix: DataFrame, seed: int = DEFAULT_SEED
 ) -> dict[str, float | None]:
     """Fit every model on the train split and return its test AUC; None if either split lacks a class."""
-    train, test = prepare_for_fitting(matrix.where("split = 'train'")), matrix.where("split = 'test'")
-    if not has_both_classes(train):
+    train, test = TrainingSet(matrix.where("split = 'train'")), matrix.where("split = 'test'")
+    if not train.has_both_classes():
         return dict.fromkeys(estimators)
-    models = in_parallel(train.sparkSession, lambda estimator: fit(estimator, train, seed), estimators.values())
+    models = in_parallel(matrix.sparkSession, lambda estimator: train.fit(estimator, seed), estimators.values())
     return dict(zip(estimators, held_out_aucs([(model, test) for model in models])))
 
 
-def log_odds(model: LogisticRegressionModel) -> Column:
-    """A logistic model's linear score over `values`, the features as an array.
-
-    As a plain expression it skips dropped features and lets many models score in one scan.
-    """
-    terms = [f"{float(weight)!r}D * values[{place}]" for place, weight in enumerate(model.coefficients) if weight]
-    return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
-
-
-def penalized_loss(model: LogisticRegressionModel) -> float:
-    """The mean train log loss plus the L1 penalty that a fitted logistic model reached."""
-    return model.summary.objectiveHistory[-1]
-
-
 @dataclass(frozen=True)
 class RiskModel:
     """A fitted classifier together with its encoding, so that it scores raw features."""
@@ -158,9 +148,8 @@ class RiskModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, labelled: DataFrame, encoding: Encoding, seed: int = DEFAULT_SEED) -> Self:
-        train = prepare_for_fitting(vectorize(labelled, encoding, ["subject_id", "outcome"]))
-        require_both_classes(train)
-        return cls(encoding, fit(estimator, train, seed))
+        train = TrainingSet(vectorize(labelled, encoding, ["subject_id", "outcome"])).require_both_classes()
+        return cls(encoding, train.fit(estimator, seed))
 
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns and `probability`. A row's score depends on that row alone."""
