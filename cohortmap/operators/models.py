@@ -33,7 +33,7 @@ _ROWS_PER_TASK_SQUARED = 400
 _LEAST_ROWS_PER_LIGHT_TASK = 40_000
 
 
-def logistic(penalty: float = L1_PENALTY, max_iterations: int = 5_000) -> LogisticRegression:
+def logistic(penalty: float = L1_PENALTY, max_iterations: int = 5_000, tolerance: float = 1e-10) -> LogisticRegression:
     """Minimize mean log loss plus `penalty` times the sum of absolute coefficients, on features as given."""
     return LogisticRegression(
         labelCol="outcome",
@@ -42,7 +42,7 @@ def logistic(penalty: float = L1_PENALTY, max_iterations: int = 5_000) -> Logist
         elasticNetParam=1.0,
         standardization=False,
         maxIter=max_iterations,
-        tol=1e-10,
+        tol=tolerance,
     )
 
 

@@ -39,6 +39,6 @@ def concept_patient_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def measurement_quantiles(spark: SparkSession, source: str, rank_error: float = 0.002) -> DataFrame:
     """The spread of every kind of measurement per unit, to find the values that would dominate a maximum."""
-    rows = ClinicalSource(spark, source).read(MEASUREMENTS.name, MEASUREMENTS.columns)
+    rows = ClinicalSource(spark, source).read(MEASUREMENTS.name, MEASUREMENTS.columns).fillna(0, "unit_concept_id")
     keys = [MEASUREMENTS.concept_column, "unit_concept_id"]
-    return approximate_quantiles(rows.fillna(0, "unit_concept_id"), keys, "value_as_number", TAILS_AND_MEDIAN, rank_error)
+    return approximate_quantiles(rows, keys, "value_as_number", TAILS_AND_MEDIAN, rank_error)

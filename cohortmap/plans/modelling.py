@@ -68,7 +68,8 @@ def model_tuning(
     outcome_id: int = OUTCOME_ID,
 ) -> DataFrame:
     """Choose among L1 penalties and forest depths by cross-validation, and test the winner."""
-    candidates = {("logistic", str(penalty)): models.logistic(penalty) for penalty in penalties}
+    # A weak penalty on a nearly separable fold spends thousands of passes on digits that a choice does not need.
+    candidates = {("logistic", str(penalty)): models.logistic(penalty, tolerance=1e-6) for penalty in penalties}
     candidates |= {("random_forest", str(depth)): models.random_forest(depth=depth) for depth in depths}
     return model_search.tune(candidates, _random_split_matrix(spark, source, seed, target_id, outcome_id), seed=seed)
 

@@ -31,7 +31,8 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None =
     """
     if not is_complete(spark, path):
         raise IncompleteOutputError(f"{path} is missing or was not written to its end")
-    reader = spark.read.options(**_FORMAT, mode="FAILFAST", enforceSchema=False)
+    # An empty field is null under any nullValue; one that never occurs keeps quoted empty text from being null.
+    reader = spark.read.options(**_FORMAT, mode="FAILFAST", enforceSchema=False, nullValue="\0")
     if columns is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=", ".join(f"`{name}` {data_type}" for name, data_type in columns.items()))

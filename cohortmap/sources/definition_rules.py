@@ -63,7 +63,8 @@ class Attributes:
 
     @classmethod
     def read(cls, section: Mapping, columns: frozenset[str], *other_fields: str) -> Self:
-        known = {name: column for name, column in (_RANGE_ATTRIBUTES | _CONCEPT_ATTRIBUTES).items() if column in columns}
+        attributes = _RANGE_ATTRIBUTES | _CONCEPT_ATTRIBUTES
+        known = {name: column for name, column in attributes.items() if column in columns}
         tests = {}
         for name, content in _filled(section, *known, *other_fields).items():
             if name in _RANGE_ATTRIBUTES:

@@ -27,13 +27,20 @@ def load_settings(
         return given if ":" in given else posixpath.join(posixpath.dirname(path) or ".", given)
 
     try:
-        return build(tomllib.loads(read_text(spark, path)), resolve)
+        return build(_with_tuples(tomllib.loads(read_text(spark, path))), resolve)
     except KeyError as fault:
         raise SettingsError(f"Settings file {path} lacks {fault}") from fault
     except (TypeError, ValueError) as fault:
         raise SettingsError(f"Settings file {path} is not valid: {fault}") from fault
 
 
+def _with_tuples(value):
+    """Parsed TOML with its lists as tuples, as frozen settings hold them."""
+    if isinstance(value, dict):
+        return {key: _with_tuples(inner) for key, inner in value.items()}
+    return tuple(value) if isinstance(value, list) else value
+
+
 def choose(options: Mapping, name: str):
     """The option that a setting names."""
     if name not in options:
