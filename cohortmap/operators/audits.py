@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmap.operators.cohorts import with_concepts
 from cohortmap.operators.concepts import ANCESTOR, DESCENDANT, with_ancestors
 from cohortmap.operators.joins import lookup_join, union_all
 from cohortmap.operators.observation import outer_periods, period_fits
@@ -59,15 +60,7 @@ def _unplaced(events: DataFrame, source: ClinicalSource) -> DataFrame:
 def concept_usage(concepts: DataFrame, source: ClinicalSource, tables: Sequence[EventTable]) -> DataFrame:
     """Add `event_count` and `person_count`, both distinct, to rows with `event_table` and `concept_id`."""
     concept = ["event_table", "concept_id"]
-    events = union_all(
-        lookup_join(
-            source.events(table),
-            concepts.where(F.col("event_table") == table.name).select("concept_id"),
-            "concept_id",
-            "left_semi",
-        )
-        for table in tables
-    )
+    events = union_all(with_concepts(source.events(table), table, concepts, "left_semi") for table in tables)
     # An event has one person, so counting in two steps avoids doubling the rows for two distinct counts.
     usage = (
         events.groupBy(*concept, "person_id")

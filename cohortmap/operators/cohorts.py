@@ -5,11 +5,12 @@ Definitions are joined to the events as data. However many there are, each event
 
 import copy
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortmap.errors import DefinitionError
@@ -20,8 +21,8 @@ from cohortmap.operators.limits import limit_entry_days
 from cohortmap.operators.observation import outer_periods, require_observation
 from cohortmap.sources.clinical import CONDITIONS, EVENT_TABLES, ClinicalSource, EventTable
 from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID
-from cohortmap.sources.definitions import check_definitions, concept_set_items, entry_criteria
-from cohortmap.sources.workspace import collect_bounded, materialize
+from cohortmap.sources.definitions import check_definitions, concept_set_items
+from cohortmap.sources.workspace import collect_bounded, materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +36,19 @@ class CheckedDefinition(NamedTuple):
     name: str
     status: str
     message: str | None
-    event_tables: list[str] | None
+    criteria: list[Row] | None
+    prior_days: int | None
+    post_days: int | None
+    era_pad: int | None
     event_limit: str
 
     def __str__(self) -> str:
         return f"Cohort {self.id} ({self.name}) is {self.status}: {self.message}"
 
 
-def require_buildable(ids: Iterable[int], buildable: Collection[int], rejected: Mapping[int, CheckedDefinition]):
+def require_buildable(
+    ids: Iterable[int], buildable: Collection[int], rejected: Mapping[int, CheckedDefinition]
+) -> None:
     """Fail, naming the cohort, if one of `ids` has no definition or one that cannot be built."""
     for cohort_id in ids:
         if cohort_id not in buildable:
@@ -57,8 +63,9 @@ def report_rejected(rejected: Mapping[int, CheckedDefinition]) -> None:
 class CohortBuilder:
     """The plain ones of a table of definitions, applied to a clinical source.
 
-    The steps are `matching_events`, `observed_events` and `cohorts`. Each runs over the builder's source, or
-    over a `delivery`: the same source with other event rows, such as newly loaded ones or a stream.
+    The steps are `matching_events`, `observed_events` and `cohorts`. By default they run over the builder's
+    source. The first can take a `delivery` instead: the same source with other event rows, such as newly loaded
+    ones or a stream. The later ones can go on from any `matching` events.
     """
 
     def __init__(self, source: ClinicalSource, definitions: DataFrame | None = None):
@@ -89,22 +96,38 @@ class CohortBuilder:
     @property
     def tables(self) -> list[EventTable]:
         """The event tables that entry criteria name. Without any, one stands in to give results a schema."""
-        named = {name for row in self.accepted.values() for name in row.event_tables}
-        return [table for table in EVENT_TABLES if table.name in named] or [CONDITIONS]
+        kinds = {criterion.kind for checked in self.accepted.values() for criterion in checked.criteria}
+        return [table for table in EVENT_TABLES if table.criterion_kind in kinds] or [CONDITIONS]
+
+    def _setting(self, name: str) -> Column:
+        """A setting of each row's own definition. Where all definitions agree, this is a constant."""
+        ids_by_value = defaultdict(list)
+        for checked in self.accepted.values():
+            ids_by_value[getattr(checked, name)].append(checked.id)
+        *others, last = ids_by_value or [None]
+        return F.coalesce(*[F.when(F.col(COHORT_ID).isin(ids_by_value[value]), value) for value in others], F.lit(last))
 
     @cached_property
     def concepts(self) -> DataFrame:
-        """One row per definition, event table and concept that enters it, with the definition's settings."""
-        members = expand_concept_sets(concept_set_items(self.definitions), self.source.hierarchy())
-        selected = members.join(entry_criteria(self.definitions), [COHORT_ID, "concept_set_id"])
-        return materialize(selected.drop("concept_set_id", "is_listed").distinct())
+        """One row per definition, `event_table` and `concept_id` that enters it."""
+        return self._resolve_concepts()
+
+    def _resolve_concepts(self) -> DataFrame:
+        table_names = {table.criterion_kind: table.name for table in EVENT_TABLES}
+        uses = [
+            (checked.id, criterion.concept_set_id, table_names[criterion.kind])
+            for checked in self.accepted.values()
+            for criterion in checked.criteria
+        ]
+        return materialize(concepts_in_use(self.definitions, self.source, uses).drop("concept_set_id").distinct())
 
     @cached_property
     def periods(self) -> DataFrame:
         return outer_periods(self.source.observation_periods())
 
     def for_many_deliveries(self) -> Self:
-        """Prepare the observation periods once, instead of again for every delivery or stream batch."""
+        """Prepare concepts and observation periods now and once, and not inside a delivery or stream batch."""
+        self.concepts = self._resolve_concepts()
         self.periods = materialize(self.periods)
         return self
 
@@ -123,30 +146,36 @@ class CohortBuilder:
 
     def matching_events(self, delivery: ClinicalSource | None = None) -> DataFrame:
         """Every event row, repeats included, once for each definition whose entry criteria it matches."""
-        return union_all(
-            lookup_join(
-                (delivery or self.source).events(table),
-                self.concepts.where(F.col("event_table") == table.name).drop("event_table"),
-                "concept_id",
-            )
-            for table in self.tables
-        )
-
-    def observed_events(self, delivery: ClinicalSource | None = None) -> DataFrame:
+        source = delivery or self.source
+        return union_all(with_concepts(source.events(table), table, self.concepts) for table in self.tables)
+
+    def observed_events(self, matching: DataFrame | None = None) -> DataFrame:
         """The matching rows that have the observation that their definition requires, with `exit_date`."""
-        matching = self.matching_events(delivery)
-        return require_observation(matching, self.periods, F.col("prior_days"), F.col("post_days"))
+        matching = self.matching_events() if matching is None else matching
+        return require_observation(matching, self.periods, self._setting("prior_days"), self._setting("post_days"))
 
-    def cohorts(self, delivery: ClinicalSource | None = None) -> DataFrame:
+    def cohorts(self, matching: DataFrame | None = None) -> DataFrame:
         """The entries of all cohorts, in the columns of the cohort table."""
-        keys = ["person_id", COHORT_ID, "era_pad"]
-        entries = as_entries(limit_entry_days(self.observed_events(delivery), keys, F.col("event_limit")))
+        days = limit_entry_days(self.observed_events(matching), ["person_id", COHORT_ID], self._setting("event_limit"))
+        entries = as_entries(days)
         if any(checked.event_limit == "All" for checked in self.accepted.values()):
             # The entries are down to one per day already, so one shuffle by subject serves the whole collapse.
-            entries = collapse_entries(entries.repartition("subject_id"), keys[1:], F.col("era_pad"))
+            entries = collapse_entries(entries.repartition("subject_id"), [COHORT_ID], self._setting("era_pad"))
         return entries.select(*COHORT_COLUMNS)
 
 
+def concepts_in_use(definitions: DataFrame, source: ClinicalSource, uses: Sequence[tuple[int, int, str]]) -> DataFrame:
+    """Each use (definition id, `concept_set_id`, `event_table`) with every `concept_id` of its set."""
+    used = small_table(source.spark, uses, f"{COHORT_ID} bigint, concept_set_id bigint, event_table string")
+    members = expand_concept_sets(concept_set_items(definitions), source.hierarchy())
+    return members.join(used, [COHORT_ID, "concept_set_id"]).drop("is_listed")
+
+
+def with_concepts(events: DataFrame, table: EventTable, concepts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one table's events to those rows of `concepts` that are meant for that table."""
+    return lookup_join(events, concepts.where(f"event_table = '{table.name}'").drop("event_table"), "concept_id", how)
+
+
 def as_entries(events: DataFrame) -> DataFrame:
     """Observed events as cohort entries, which last from the event to its exit date."""
     return events.withColumnsRenamed(

@@ -64,6 +64,11 @@ class FeatureBlock:
     def plus(self, *features: Feature) -> "FeatureBlock":
         return FeatureBlock(self.table, self.features + features, self.mapped_only)
 
+    @property
+    def needs_hierarchy(self) -> bool:
+        by_ancestor = (Summary.ANCESTORS, Summary.SUM_PER_ANCESTOR)
+        return self.mapped_only or any(item.summary in by_ancestor for item in self.features)
+
     @property
     def types(self) -> dict[str, str]:
         """Each feature has the type of its column; counts are bigint."""
@@ -113,9 +118,11 @@ def feature_types(blocks: Sequence[FeatureBlock]) -> dict[str, str]:
     return {name: data_type for block in blocks for name, data_type in block.types.items()}
 
 
-def _block_events(source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> DataFrame:
-    """The rows of all blocks' tables, with each feature's input under the feature's name."""
-    return union_all(
+def window_events(
+    entries: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock], lookback_days: int, last_day: int = 0
+) -> DataFrame:
+    """The rows of all blocks' tables in each entry's window, with each feature's input under the feature's name."""
+    events = union_all(
         source.events(block.table, block.table.value_columns).selectExpr(
             f"{block_no} AS block_no",
             "person_id",
@@ -125,9 +132,11 @@ def _block_events(source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> Dat
         )
         for block_no, block in enumerate(blocks)
     )
+    return events_around(entries.select(*ENTRY_KEY), events, -lookback_days, last_day)
 
 
-def _per_concept(events: DataFrame, keys: Sequence[str], blocks: Sequence[FeatureBlock]) -> DataFrame:
+def concept_totals(events: DataFrame, blocks: Sequence[FeatureBlock], keys: Sequence[str] = ENTRY_KEY) -> DataFrame:
+    """Reduce `window_events` to one row per key, block and concept. Sums and maxima can be reduced again."""
     concept = [*keys, "block_no", "concept_id"]
     partials = [
         F.expr(f"{item.summary.over_rows.format(value=item.name)} AS {item.name}")
@@ -138,32 +147,26 @@ def _per_concept(events: DataFrame, keys: Sequence[str], blocks: Sequence[Featur
     return events.groupBy(*concept).agg(*partials) if partials else events.select(*concept).distinct()
 
 
-def _summarize(
-    events: DataFrame, keys: Sequence[str], blocks: Sequence[FeatureBlock], source: ClinicalSource
+def summarize_totals(
+    totals: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock], keys: Sequence[str] = ENTRY_KEY
 ) -> DataFrame:
-    """The blocks' features for each value of `keys` that has a counted event."""
+    """Turn `concept_totals` into the blocks' features, for each key that has a counted event."""
+    if any(block.needs_hierarchy for block in blocks):
+        unrestricted = [block_no for block_no, block in enumerate(blocks) if not block.mapped_only]
+        totals = with_ancestors(totals, source.hierarchy(), then_grouped_by=keys).where(
+            F.col("link_count").isNotNull() | F.col("block_no").isin(unrestricted)
+        )
     summaries = {
         item.name: item.summary.over_concepts.format(value=item.name, own=f"block_no = {block_no}")
         for block_no, block in enumerate(blocks)
         for item in block.features
     }
-    concepts = _per_concept(events, keys, blocks)
-    if any(_needs_hierarchy(block) for block in blocks):
-        unrestricted = [block_no for block_no, block in enumerate(blocks) if not block.mapped_only]
-        concepts = with_ancestors(concepts, source.hierarchy(), then_grouped_by=keys).where(
-            F.col("link_count").isNotNull() | F.col("block_no").isin(unrestricted)
-        )
     types = feature_types(blocks)
-    return concepts.groupBy(*keys).agg(
+    return totals.groupBy(*keys).agg(
         *[F.expr(f"CAST({summary} AS {types[name]}) AS {name}") for name, summary in summaries.items()]
     )
 
 
-def _needs_hierarchy(block: FeatureBlock) -> bool:
-    by_ancestor = (Summary.ANCESTORS, Summary.SUM_PER_ANCESTOR)
-    return block.mapped_only or any(item.summary in by_ancestor for item in block.features)
-
-
 def event_features(
     entries: DataFrame,
     source: ClinicalSource,
@@ -176,8 +179,8 @@ def event_features(
     There is one row per entry with a counted event. A block without one gives nulls, never 0. A `last_day`
     of -1 leaves out the index date, and with it the event that caused the entry.
     """
-    events = events_around(entries.select(*ENTRY_KEY), _block_events(source, blocks), -lookback_days, last_day)
-    return _summarize(events, ENTRY_KEY, blocks, source)
+    events = window_events(entries, source, blocks, lookback_days, last_day)
+    return summarize_totals(concept_totals(events, blocks), source, blocks)
 
 
 def demographics(entries: DataFrame, persons: DataFrame, reference_year: int = REFERENCE_YEAR) -> DataFrame:
@@ -238,11 +241,11 @@ def features_by_lookback(
     entries = entries.select(*ENTRY_KEY)
     each_length = F.explode(F.lit(sorted(set(lengths))))
     events = (
-        events_around(entries, _block_events(source, blocks), -max(lengths), 0)
+        window_events(entries, source, blocks, max(lengths))
         .withColumn("lookback_days", each_length)
         .where("day >= -lookback_days")
     )
-    features = _summarize(events, keys, blocks, source)
+    features = summarize_totals(concept_totals(events, blocks, keys), source, blocks, keys)
     return entries.withColumn("lookback_days", each_length).join(features, keys, "left")
 
 

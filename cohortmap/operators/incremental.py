@@ -35,7 +35,8 @@ def merge_into_cohorts(table: CohortTable, builder: CohortBuilder, delivery: Cli
     A stored entry sums up all earlier events of its subject, so these are not read again.
     """
     builder.require_first_event(builder.ids)
-    table.upsert(with_previous_start(builder.cohorts(delivery), table.read()).where("action != 'unchanged'"))
+    arrived = builder.cohorts(builder.matching_events(delivery))
+    table.upsert(with_previous_start(arrived, table.read()).where("action != 'unchanged'"))
 
 
 def touched_entries(

@@ -114,12 +114,23 @@ def label_many_outcomes(
     )
 
 
-def timing_of(day: Column, last_day: int = TIME_AT_RISK[1]) -> Column:
-    """Where an outcome on `day` after the index date falls; a null day means that there is no outcome."""
-    return (
-        F.when(day.isNull(), "none")
-        .when(day < 0, "before")
-        .when(day == 0, "index_day")
-        .when(day <= last_day, "within_year")
-        .otherwise("later")
-    )
+def timing_summary(labels: DataFrame, last_day: int = TIME_AT_RISK[1]) -> DataFrame:
+    """Count the subjects of `label_first_events` by the `timing` of their first outcome, with each count's share."""
+    day = F.col("first_outcome_day")
+    timings = {
+        "before": day < 0,
+        "index_day": day == 0,
+        "within_year": day.between(1, last_day),
+        "later": day > last_day,
+        "none": day.isNull(),
+    }
+    summaries = [
+        F.struct(
+            F.lit(timing).alias("timing"),
+            F.count_if(applies).alias("subject_count"),
+            F.try_divide(F.count_if(applies), F.count("*")).alias("share"),
+            F.count_if(applies & (F.col("outcome") == 1)).alias("at_risk_positives"),
+        )
+        for timing, applies in timings.items()
+    ]
+    return labels.agg(F.array(*summaries).alias("rows")).select(F.inline("rows")).where("subject_count > 0")

@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from cohortmap.errors import DefinitionError
 from cohortmap.functions.dates import age_in_year, interval_end
 from cohortmap.functions.numbers import within
-from cohortmap.operators.cohorts import MOST_DEFINITIONS, CohortBuilder, as_entries, collapse_entries
-from cohortmap.operators.concepts import expand_concept_sets
+from cohortmap.operators.cohorts import (
+    MOST_DEFINITIONS,
+    CohortBuilder,
+    as_entries,
+    collapse_entries,
+    concepts_in_use,
+    with_concepts,
+)
 from cohortmap.operators.eras import collapse_eras, event_intervals
 from cohortmap.operators.joins import lookup_join, union_all
 from cohortmap.operators.limits import limit_events
@@ -35,8 +41,7 @@ from cohortmap.sources.definition_rules import (
     FixedDuration,
     Group,
 )
-from cohortmap.sources.definitions import concept_set_items
-from cohortmap.sources.workspace import collect_bounded, materialize, small_table
+from cohortmap.sources.workspace import collect_bounded, materialize
 
 # Index events that agree on these columns meet the same rules, so they are judged once.
 _INDEX_KEY = ["person_id", "event_date", "event_end_date"]
@@ -81,27 +86,12 @@ class CohortLibrary:
 
     def _events_in_use(self) -> DataFrame:
         """The events of every concept set that a criterion names, stored by definition."""
-        uses = {
-            (cohort_id, criterion.concept_set_id, criterion.table)
-            for cohort_id, rules in self.rules.items()
-            for criterion in rules.criteria()
-        }
-        sets_in_use = small_table(
-            self.source.spark,
-            [(cohort_id, set_id, table.name) for cohort_id, set_id, table in uses],
-            f"{COHORT_ID} bigint, concept_set_id bigint, event_table string",
-        )
-        items = concept_set_items(self.definitions.where(F.col(COHORT_ID).isin(list(self.rules))))
-        members = expand_concept_sets(items, self.source.hierarchy()).drop("is_listed")
-        concepts = materialize(members.join(sets_in_use, [COHORT_ID, "concept_set_id"]))
-        matched = union_all(
-            lookup_join(
-                _whole_events(self.source, table),
-                concepts.where(F.col("event_table") == table.name).drop("event_table"),
-                "concept_id",
-            )
-            for table in {table for _, _, table in uses}
-        )
+        criteria = [(cohort_id, criterion) for cohort_id, rules in self.rules.items() for criterion in rules.criteria()]
+        uses = {(cohort_id, criterion.concept_set_id, criterion.table.name) for cohort_id, criterion in criteria}
+        definitions = self.definitions.where(F.col(COHORT_ID).isin(list(self.rules)))
+        concepts = materialize(concepts_in_use(definitions, self.source, list(uses)))
+        tables = dict.fromkeys(criterion.table for _, criterion in criteria)
+        matched = union_all(with_concepts(_whole_events(self.source, table), table, concepts) for table in tables)
         return materialize(matched, partition_by=[COHORT_ID])
 
 

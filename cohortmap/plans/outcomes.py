@@ -1,12 +1,12 @@
 """Jobs about when outcomes happen, relative to a target patient's index date."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.functions.numbers import band, within
 from cohortmap.operators.cohorts import CohortBuilder, require_buildable
 from cohortmap.operators.features import demographics
-from cohortmap.operators.labels import TIME_AT_RISK, label_first_events, label_many_outcomes, timing_of
+from cohortmap.operators.labels import TIME_AT_RISK, label_first_events, label_many_outcomes, timing_summary
 from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.plans.population import OUTCOME_ID, TARGET_ID
 from cohortmap.sources.clinical import ClinicalSource
@@ -42,15 +42,7 @@ def label_timing_audit(
     spark: SparkSession, source: str, target_id: int = TARGET_ID, outcome_id: int = OUTCOME_ID
 ) -> DataFrame:
     """Show how many any-date labels come from outcomes before the index date or after the time at risk."""
-    subjects = F.col("subject_count")
-    return (
-        _followed_up(ClinicalSource(spark, source), target_id, outcome_id)
-        .groupBy(timing_of(F.col("first_outcome_day")).alias("timing"))
-        .agg(F.count("*").alias("subject_count"), F.sum("outcome").alias("at_risk_positives"))
-        # The window spans at most the five timings.
-        .withColumn("share", subjects / F.sum(subjects).over(Window.partitionBy()))
-        .select("timing", "subject_count", "share", "at_risk_positives")
-    )
+    return timing_summary(_followed_up(ClinicalSource(spark, source), target_id, outcome_id))
 
 
 def outcome_rate_by_group(

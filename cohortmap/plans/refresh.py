@@ -41,7 +41,7 @@ def cohort_incremental_merge(
     builder = CohortBuilder.of(ClinicalSource(spark, source), cohort_ids).for_many_deliveries()
     earlier, delivery = _split_by_load_time(builder.source, builder.tables, cutoff)
     table = CohortTable(spark, f"{output or new_folder(spark, 'refresh')}/cohort")
-    first_build = materialize(builder.cohorts(earlier))
+    first_build = materialize(builder.cohorts(builder.matching_events(earlier)))
     table.replace(first_build, cohort_ids)
     for _ in range(attempts):
         merge_into_cohorts(table, builder, delivery)
@@ -64,7 +64,7 @@ def feature_incremental_merge(
     cohorts = CohortTable(spark, f"{output}/cohort")
     features = UpsertTable(spark, f"{output}/current_features", ["subject_id"])
 
-    cohorts.replace(builder.cohorts(earlier), [target_id])
+    cohorts.replace(builder.cohorts(builder.matching_events(earlier)), [target_id])
     refresh_features(features, 0, cohorts.cohort(target_id), earlier, feature_set)
 
     merge_into_cohorts(cohorts, builder, delivery)

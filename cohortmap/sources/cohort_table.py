@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.errors import IncompleteOutputError
-from cohortmap.sources.files import exists
+from cohortmap.sources.files import exists, replace_output
 from cohortmap.sources.workspace import materialize, small_table
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ class CohortTable:
         for cohort_id, count in counts.items():
             # A dynamic overwrite skips a cohort that has become empty, which would keep its old rows.
             if count == 0:
-                ready.drop(COHORT_ID).limit(0).write.mode("overwrite").parquet(self._folder(cohort_id))
+                replace_output(ready.drop(COHORT_ID).limit(0), self._folder(cohort_id))
             log.info("Cohort %d: %d rows stored", cohort_id, count)
         return counts
 

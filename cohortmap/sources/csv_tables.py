@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmap.errors import IncompleteOutputError
-from cohortmap.sources.files import is_complete
+from cohortmap.sources.files import is_complete, replace_output
 
 _FORMAT = {
     "header": True,
@@ -20,7 +20,7 @@ _FORMAT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows in place of the earlier output. Null is an empty field."""
-    rows.write.options(**_FORMAT).mode("overwrite").csv(path)
+    replace_output(rows, path, "csv", **_FORMAT)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:

@@ -4,11 +4,11 @@ A table of definitions has `cohort_definition_id`, `cohort_definition_name` and
 Spark reads the documents with a declared schema, so a library of them is checked and unpacked as data.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.errors import DefinitionError
-from cohortmap.functions.text import blank_to_null, file_stem, utf8_text
+from cohortmap.functions.text import file_stem, utf8_text
 from cohortmap.sources.clinical import EVENT_TABLES
 from cohortmap.sources.files import exists, read_files
 
@@ -43,7 +43,7 @@ _SCHEMA = """
     ExpressionLimit struct<Type: string>,
     CollapseSettings struct<EraPad: bigint>
 """
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBERS = {
     "prior_days": "PrimaryCriteria.ObservationWindow.PriorDays",
     "post_days": "PrimaryCriteria.ObservationWindow.PostDays",
@@ -86,97 +86,86 @@ def read_definition_file(spark: SparkSession, path: str, definition_id: int) ->
 
 
 def _parsed(definitions: DataFrame) -> DataFrame:
-    """Add `fields` (the top level as raw JSON), `document` and `criteria`; all null for unreadable text."""
-    text = F.col("cohort_definition_syntax")
-
+    """Add `fields`, the top level as raw JSON, and the typed `document`; both are null for unreadable text."""
+    text = "cohort_definition_syntax"
     # Spark's JSON reader stops after the first value and overlooks what follows. Inside an array, text after
     # the object is an error, and a closing element shows that the reader got past the whole text.
-    def listed(ending: str) -> Column:
-        wrapped = F.concat(F.lit("["), text, F.lit(ending))
-        return F.from_json(wrapped, "array<map<string, string>>", _STRICT_JSON)
-
-    alone, followed = F.col("_alone"), F.col("_followed")
-    return (
-        definitions.withColumns({"_alone": listed("]"), "_followed": listed(",{}]")})
-        .withColumn("fields", F.when((F.size(alone) == 1) & (F.size(followed) == 2), alone[0]))
-        .withColumn("document", F.when(F.col("fields").isNotNull(), F.from_json(text, _SCHEMA)))
-        .withColumn("criteria", F.expr(_CRITERIA))
+    alone, followed = (
+        f"from_json('[' || {text} || '{ending}', 'array<map<string, string>>', {_STRICT_JSON})"
+        for ending in ("]", ",{}]")
     )
+    return definitions.selectExpr(
+        "*", f"if(array_size({alone}) = 1 AND array_size({followed}) = 2, {alone}[0], NULL) AS fields"
+    ).withColumn("document", F.from_json(F.expr(f"nvl2(fields, {text}, NULL)"), _SCHEMA))
 
 
 def _sql_list(values) -> str:
     return ", ".join(f"'{value}'" for value in values)
 
 
-def _invalid_fault() -> Column:
-    """What makes a readable definition impossible to build, or null."""
+def _invalid_fault() -> str:
+    """SQL for what makes a readable definition impossible to build, or null."""
+    limit_types = _sql_list(LIMIT_TYPES)
     faults = {
-        "ConceptSets is missing or empty": "coalesce(array_size(document.ConceptSets), 0) = 0",
-        "CriteriaList is missing or empty": "coalesce(array_size(criteria), 0) = 0",
+        "ConceptSets is missing or empty": "zeroifnull(array_size(document.ConceptSets)) = 0",
+        "CriteriaList is missing or empty": "zeroifnull(array_size(criteria)) = 0",
         **{f"{path} is missing": f"document.{path} IS NULL" for path in _NUMBERS.values()},
         "a concept set item has no CONCEPT_ID": """
             exists(document.ConceptSets, concept_set ->
                 exists(concept_set.expression.items, item -> item.concept.CONCEPT_ID IS NULL))""",
         **{
-            f"{path} is not First, Last or All": f"(document.{path} IN ({_sql_list(LIMIT_TYPES)})) IS NOT TRUE"
+            f"{path} is not First, Last or All": f"(document.{path} IN ({limit_types})) IS NOT TRUE"
             for path in _LIMITS
         },
         "the CodesetId of an entry criterion names no concept set": """
             exists(criteria, criterion ->
                 array_contains(document.ConceptSets.id, criterion.concept_set_id) IS NOT TRUE)""",
     }
-    return F.coalesce(*[F.when(F.expr(applies), fault) for fault, applies in faults.items()])
+    return "CASE " + " ".join(f"WHEN {applies} THEN '{fault}'" for fault, applies in faults.items()) + " END"
 
 
-def _unsupported_fault() -> Column:
-    """The parts of a valid definition that go beyond a plain one, or null."""
+def _unsupported_fault() -> str:
+    """SQL for the parts of a valid definition that go beyond a plain one, or null."""
     kinds = _sql_list(table.criterion_kind for table in EVENT_TABLES)
-    parts = F.expr(f"""
+    parts = f"""
         concat(
             map_keys(map_filter(fields, (name, content) ->
                 name NOT IN ({_sql_list(PLAIN_FIELDS)}) AND content NOT IN ('[]', '{{}}'))),
             filter(criteria.kind, kind -> kind NOT IN ({kinds})),
-            flatten(criteria.extras))""")
-    return F.concat(F.lit("uses "), blank_to_null(F.array_join(parts, ", ")))
-
-
-def _event_table_of(kind: Column) -> Column:
-    names = [F.lit(name) for table in EVENT_TABLES for name in (table.criterion_kind, table.name)]
-    return F.create_map(*names)[kind]
+            flatten(criteria.extras))"""
+    return f"'uses ' || nullif(array_join({parts}, ', '), '')"
 
 
 def check_definitions(definitions: DataFrame) -> DataFrame:
-    """Each definition's id and name, its `status`, a `message` naming the fault, and its `event_tables`.
+    """Each definition's id and name, its `status`, a `message` naming the fault, and its plain settings.
 
     The status is the first that applies: `unreadable` (not one JSON object), `invalid` (something needed is
-    missing), `unsupported` (it goes beyond entry criteria, limits and era collapse) or `ok`.
+    missing), `unsupported` (it goes beyond entry criteria, limits and era collapse) or `ok`. The three limits
+    come as one `event_limit`: the first that is not All leaves a single event, and the later ones keep it.
     """
+    limits = ", ".join(f"document.{path}" for path in _LIMITS)
     faults = {
-        "unreadable": F.when(F.col("fields").isNull(), "the text is not one complete JSON object"),
+        "unreadable": "nvl2(fields, NULL, 'the text is not one complete JSON object')",
         "invalid": _invalid_fault(),
         "unsupported": _unsupported_fault(),
     }
-    status = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in faults], F.lit("ok"))
+    first_fault = " ".join(f"WHEN {status} IS NOT NULL THEN '{status}'" for status in faults)
     return (
         _parsed(definitions)
-        .withColumns(faults)
-        .select(
+        .withColumn("criteria", F.expr(_CRITERIA))
+        .withColumns({status: F.expr(fault) for status, fault in faults.items()})
+        .selectExpr(
             "cohort_definition_id",
             "cohort_definition_name",
-            status.alias("status"),
-            F.coalesce(*faults).alias("message"),
-            F.transform("criteria.kind", _event_table_of).alias("event_tables"),
-            _event_limit().alias("event_limit"),
+            f"CASE {first_fault} ELSE 'ok' END AS status",
+            f"coalesce({', '.join(faults)}) AS message",
+            "criteria",
+            *[f"document.{path} AS {name}" for name, path in _NUMBERS.items()],
+            f"coalesce(get(array_remove(array({limits}), 'All'), 0), 'All') AS event_limit",
         )
     )
 
 
-def _event_limit() -> Column:
-    """The three limits as one: the first that is not All leaves a single event, and the rest keep it."""
-    limits = ", ".join(f"document.{path}" for path in _LIMITS)
-    return F.expr(f"coalesce(get(array_remove(array({limits}), 'All'), 0), 'All')")
-
-
 def concept_set_items(definitions: DataFrame) -> DataFrame:
     """One row per item of every concept set in every readable definition, buildable or not."""
     return (
@@ -196,16 +185,3 @@ def concept_set_items(definitions: DataFrame) -> DataFrame:
             "coalesce(item.isExcluded, false) AS is_excluded",
         )
     )
-
-
-def entry_criteria(definitions: DataFrame) -> DataFrame:
-    """One row per entry criterion of plain definitions, with the settings of its definition."""
-    settings = [F.col(f"document.{path}").alias(name) for name, path in _NUMBERS.items()]
-    return (
-        _parsed(definitions)
-        .select(
-            "cohort_definition_id", *settings, _event_limit().alias("event_limit"), F.inline_outer("criteria")
-        )
-        .withColumn("event_table", _event_table_of(F.col("kind")))
-        .drop("kind", "extras")
-    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmap.errors import SourceError
+from cohortmap.errors import SettingsError, SourceError
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -59,6 +59,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def replace_output(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
+    """Have Spark write rows in place of its earlier output. A path that holds anything else is left alone."""
+    file_system, located = hadoop_path(rows.sparkSession, folder)
+    if file_system.exists(located):
+        visible, parts = (len(file_system.globStatus(located.suffix(names))) for names in ("/[^_.]*", "/part-*"))
+        if visible > parts or not file_system.getFileStatus(located).isDirectory():
+            raise SettingsError(f"{folder} holds files that are not an earlier output; choose another location")
+    rows.write.save(folder, file_format, "overwrite", **options)
+
+
 def read_files(spark: SparkSession, paths: str | Sequence[str], pattern: str = "*") -> DataFrame:
     """One row (`file_name`, `file_bytes`) for each file at or in `paths` whose name matches the pattern."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortmap.errors import SourceError
 from cohortmap.operators.joins import union_all
+from cohortmap.session import in_parallel
 from cohortmap.sources.files import list_names, qualified
+from cohortmap.sources.workspace import small_table
 
 STAGING_PREFIX = "stg_"
 
@@ -90,11 +92,14 @@ class TableSource:
 
     def inventory(self) -> DataFrame:
         """Row and column counts of every table. Counting rows reads no column."""
-        return union_all(
-            self.open(name).agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.lit(len(self.open(name).columns)).alias("column_count"),
-            )
-            for name in self.names()
+        names = self.names()
+        tables = dict(zip(names, in_parallel(self.spark, self.open, names)))
+        rows = union_all(table.select(F.lit(place).alias("place")) for place, table in enumerate(tables.values()))
+        listed = small_table(
+            self.spark,
+            [(place, name, len(tables[name].columns)) for place, name in enumerate(names)],
+            "place int, table_name string, column_count int",
+        )
+        return listed.join(rows.groupBy("place").count(), "place", "left").select(
+            "table_name", F.zeroifnull("count").alias("row_count"), "column_count"
         )

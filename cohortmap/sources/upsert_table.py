@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmap.errors import IncompleteOutputError
-from cohortmap.sources.files import exists, is_complete, list_names
+from cohortmap.sources.files import exists, is_complete, list_names, replace_output
 
 
 class UpsertTable:
@@ -55,23 +55,27 @@ class UpsertTable:
         stored = self.spark.read.option("basePath", self.path).parquet(*folders)
         columns = stored.drop("update_no", "scope", "is_present").columns
         if keys is not None:
-            stored = stored.join(keys, self.key, "left_semi")
+            stored = stored.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         if len(folders) > 1:
             newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("update_no")))
             stored = stored.withColumn("_age", newest).where("_age = 1")
         return stored.where("is_present").select(*columns)
 
-    def upsert(self, rows: DataFrame, update_no: int, keys: DataFrame | None = None) -> None:
-        """Replace the stored rows of every key in `rows`. Distinct `keys` that have no row are removed."""
+    def upsert(self, rows: DataFrame, update_no: int, keys: DataFrame | None = None) -> DataFrame:
+        """Replace the stored rows of every key in `rows`, and return the new rows as stored.
+
+        Those of the distinct `keys` that have no row in `rows` are removed.
+        """
         changes = rows.withColumn("is_present", F.lit(True))
         if keys is not None:
             changes = changes.join(keys.select(*self.key), self.key, "full").select(*changes.columns)
-        changes.write.mode("overwrite").parquet(self._folder(update_no, "changes"))
+        folder = self._folder(update_no, "changes")
+        replace_output(changes, folder)
         if (update_no + 1) % self.full_copy_every == 0:
             self._write_full_copy(update_no)
+        return self.spark.read.schema(changes.schema).parquet(folder).where("is_present").drop("is_present")
 
     def _write_full_copy(self, update_no: int) -> None:
         folder = self._folder(update_no, "full")
         if not is_complete(self.spark, folder):
-            whole = self.read(before=update_no + 1).withColumn("is_present", F.lit(True))
-            whole.write.mode("overwrite").parquet(folder)
+            replace_output(self.read(before=update_no + 1).withColumn("is_present", F.lit(True)), folder)

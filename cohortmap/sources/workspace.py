@@ -6,7 +6,9 @@ Intermediate results are written there as tables, so they outlive any executor.
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,10 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortmap.errors import SettingsError, SourceError
-from cohortmap.sources.files import hadoop_path
+from cohortmap.sources.files import hadoop_path, replace_output
 
 log = logging.getLogger(__name__)
 
+_short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -44,11 +48,28 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     own_folder = new_folder(spark, "step")
     rows.write.parquet(own_folder, partitionBy=list(partition_by) or None)
-    file_system, located = hadoop_path(spark, own_folder)
-    file_system.deleteOnExit(located)
+    if (short_lived := _short_lived_folders.get()) is not None:
+        short_lived.append(own_folder)
+    else:
+        file_system, located = hadoop_path(spark, own_folder)
+        file_system.deleteOnExit(located)
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
+@contextmanager
+def short_lived_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that `materialize` makes inside a block when it ends, as a never-ending stream must."""
+    own_folders: list[str] = []
+    token = _short_lived_folders.set(own_folders)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(token)
+        for own_folder in own_folders:
+            file_system, located = hadoop_path(spark, own_folder)
+            file_system.delete(located, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but keeping the partitions and their row order, as iterative fits need."""
     context = rows.sparkSession.sparkContext
@@ -79,6 +100,6 @@ def store(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{output or new_folder(spark, 'result')}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    replace_output(rows, path)
     log.info("Wrote %s", path)
     return spark.read.schema(rows.schema).parquet(path)

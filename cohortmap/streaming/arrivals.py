@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-# Bounding a batch also bounds what one busy patient can bring to a single task.
+from cohortmap.sources.workspace import short_lived_copies
+
+# A backlog is worked off in batches of this size, so that progress is saved along the way.
 BATCH_BYTES = 8 * 2**30
 
 
@@ -18,7 +20,13 @@ def read_arrivals(
 
 
 def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, output_mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that passes each batch and its number to `handle`, and saves its progress in `checkpoint`."""
-    return stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    """A writer that passes each batch and its number to `handle`, and saves its progress below `checkpoint`."""
+
+    def handle_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
+        with short_lived_copies(batch.sparkSession):
+            handle(batch, batch_no)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy_up)
+    return writer.option("checkpointLocation", f"{checkpoint}/progress")

@@ -1,6 +1,8 @@
 """Keep cohorts and outcome labels current as diagnoses arrive.
 
-Both jobs are streaming aggregates per person, and upsert only the persons that a batch touched.
+The stream's state holds each person's distinct days with a matching diagnosis. That is all that the later steps
+need, the calendar bounds it, and a busy patient's rows are combined before they are shuffled. For every person
+that a batch touches, the ordinary batch operators then run over those days, and the result is upserted.
 """
 
 from collections.abc import Sequence
@@ -15,6 +17,7 @@ from cohortmap.operators.labels import TIME_AT_RISK, label_first_events
 from cohortmap.sources.clinical import CONDITIONS, ClinicalSource
 from cohortmap.sources.cohort_table import COHORT_ID
 from cohortmap.sources.upsert_table import UpsertTable
+from cohortmap.sources.workspace import materialize
 from cohortmap.streaming.arrivals import each_batch
 
 COHORT_KEY = (COHORT_ID, "subject_id")
@@ -24,29 +27,31 @@ def diagnosis_builder(source: ClinicalSource, cohort_ids: Sequence[int]) -> Coho
     """A builder for many batches, of cohorts that diagnoses alone decide."""
     builder = CohortBuilder.of(source, cohort_ids)
     for cohort_id, checked in builder.accepted.items():
-        if set(checked.event_tables) != {CONDITIONS.name}:
+        if any(criterion.kind != CONDITIONS.criterion_kind for criterion in checked.criteria):
             raise DefinitionError(f"Cohort {cohort_id} has entry events other than diagnoses")
     return builder.for_many_deliveries()
 
 
-def _qualifying(builder: CohortBuilder, diagnoses: DataFrame) -> DataFrame:
-    return builder.observed_events(builder.source.replacing({CONDITIONS.name: diagnoses}))
+def _days_of_touched_persons(builder: CohortBuilder, diagnoses: DataFrame) -> DataFrame:
+    """In update mode: all matching days so far of each person who has a matching row in the batch."""
+    return (
+        builder.matching_events(builder.source.replacing({CONDITIONS.name: diagnoses}))
+        .groupBy("person_id")
+        .agg(F.collect_set(F.struct(COHORT_ID, "event_date")).alias("days"))
+        .select("person_id", F.inline("days"))
+    )
 
 
 def maintain_cohorts(
     diagnoses: DataFrame, source: ClinicalSource, cohort_ids: Sequence[int], table: UpsertTable, checkpoint: str
 ) -> DataStreamWriter:
-    """Keep first-event cohorts in a table keyed by `COHORT_KEY`. A late diagnosis moves an entry earlier."""
+    """Keep cohorts in a table keyed by `COHORT_KEY`. A late diagnosis may add, move or join a subject's entries."""
     builder = diagnosis_builder(source, cohort_ids)
-    builder.require_first_event(cohort_ids)
-    # A later event never has an earlier exit date, so both minima belong to the same event.
-    entries = (
-        _qualifying(builder, diagnoses)
-        .withColumnRenamed("person_id", "subject_id")
-        .groupBy(*COHORT_KEY)
-        .agg(F.min("event_date").alias("cohort_start_date"), F.min("exit_date").alias("cohort_end_date"))
-    )
-    return each_batch(entries, table.upsert, checkpoint, "update")
+
+    def rebuild(days: DataFrame, batch_no: int) -> None:
+        table.upsert(builder.cohorts(materialize(days)), batch_no)
+
+    return each_batch(_days_of_touched_persons(builder, diagnoses), rebuild, checkpoint, "update")
 
 
 def maintain_outcome_labels(
@@ -56,7 +61,7 @@ def maintain_outcome_labels(
     outcome_id: int,
     table: UpsertTable,
     checkpoint: str,
-    days: tuple[int, int] = TIME_AT_RISK,
+    time_at_risk: tuple[int, int] = TIME_AT_RISK,
 ) -> DataStreamWriter:
     """Keep time-at-risk labels in a table keyed by `subject_id`.
 
@@ -64,5 +69,9 @@ def maintain_outcome_labels(
     """
     builder = diagnosis_builder(source, [target_id, outcome_id])
     builder.require_first_event([target_id])
-    labels = label_first_events(_qualifying(builder, diagnoses), target_id, outcome_id, days)
-    return each_batch(labels.drop("first_outcome_day"), table.upsert, checkpoint, "update")
+
+    def relabel(days: DataFrame, batch_no: int) -> None:
+        labels = label_first_events(builder.observed_events(materialize(days)), target_id, outcome_id, time_at_risk)
+        table.upsert(labels.drop("first_outcome_day"), batch_no)
+
+    return each_batch(_days_of_touched_persons(builder, diagnoses), relabel, checkpoint, "update")

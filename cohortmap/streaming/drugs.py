@@ -1,14 +1,15 @@
-"""Keep drug features and drug eras current as prescriptions arrive."""
+"""Keep drug features and drug eras current as prescriptions arrive.
+
+Both jobs combine a batch with what is stored for the keys that it touches. They read that as it stood before
+the batch, so a replayed batch is not added twice.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortmap.operators.concepts import ancestor_lists
 from cohortmap.operators.eras import collapse_eras, event_intervals
-from cohortmap.operators.features import LOOKBACK_DAYS
-from cohortmap.operators.joins import lookup_join
-from cohortmap.operators.windows import events_around
+from cohortmap.operators.features import DRUG_BLOCK, LOOKBACK_DAYS, concept_totals, summarize_totals, window_events
+from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.sources.clinical import DRUGS, ClinicalSource
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize
@@ -18,36 +19,36 @@ ERA_KEY = ("person_id", DRUGS.concept_column)
 ERA_PAD_DAYS = 30
 
 
-def _as_source(exposures: DataFrame) -> ClinicalSource:
-    return ClinicalSource.of(exposures.sparkSession, {DRUGS.name: exposures})
+def _with_stored_rows(arrived: DataFrame, table: UpsertTable, batch_no: int) -> DataFrame:
+    """The arrived rows, and the rows that their keys had in the table before this batch."""
+    if not table.is_started(before=batch_no):
+        return arrived
+    arrived = materialize(arrived)
+    return arrived.unionByName(table.read(before=batch_no, keys=arrived))
 
 
 def maintain_drug_features(
     exposures: DataFrame,
     entries: DataFrame,
-    hierarchy: DataFrame,
+    source: ClinicalSource,
     table: UpsertTable,
     checkpoint: str,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataStreamWriter:
-    """Keep the drug features of a fixed cohort in a table keyed by `subject_id`.
+    """Keep the drug features of fixed cohort entries in a table keyed by `ENTRY_KEY`.
 
-    A subject's state is two sums, a maximum and the set of ancestors seen so far, which the vocabulary bounds.
+    Distinct ancestors cannot be added up from batch to batch, so each entry's totals per drug concept are kept
+    in the checkpoint folder, and the features are derived from those.
     """
-    in_window = events_around(entries, _as_source(exposures).events(DRUGS, DRUGS.value_columns), -lookback_days, 0)
-    once = F.when(F.col("place") == 0, F.col("link_count"))
-    features = (
-        lookup_join(in_window, materialize(ancestor_lists(hierarchy)), "concept_id")
-        .select("*", F.posexplode("ancestors").alias("place", "ancestor"))
-        .groupBy("subject_id")
-        .agg(
-            F.size(F.collect_set("ancestor")).cast("bigint").alias("drug_count"),
-            F.sum(F.col("days_supply") * once).alias("total_days_supply"),
-            F.sum(F.col("quantity") * once).alias("total_quantity"),
-            F.max("route_concept_id").alias("max_common_route"),
-        )
-    )
-    return each_batch(features, table.upsert, checkpoint, "update")
+    blocks = [DRUG_BLOCK]
+    totals = UpsertTable(source.spark, f"{checkpoint}/concept_totals", ENTRY_KEY)
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        events = window_events(entries, source.replacing({DRUGS.name: batch}), blocks, lookback_days)
+        merged = concept_totals(_with_stored_rows(concept_totals(events, blocks), totals, batch_no), blocks)
+        table.upsert(summarize_totals(totals.upsert(merged, batch_no), source, blocks), batch_no)
+
+    return each_batch(exposures, update, checkpoint)
 
 
 def maintain_drug_eras(
@@ -55,16 +56,13 @@ def maintain_drug_eras(
 ) -> DataStreamWriter:
     """Keep each patient's eras on each drug in a table keyed by `ERA_KEY`.
 
-    The stream's state drops exposures that it has seen. New ones are collapsed together with the stored eras
-    of their own keys, as those stood before this batch, and the result replaces all eras of those keys.
+    The stream's state drops exposures that it has seen. New ones are collapsed together with the stored eras of
+    their keys, and the result replaces all eras of those keys, so superseded ones do not remain.
     """
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        intervals = batch
-        if table.is_started(before=batch_no):
-            intervals = materialize(batch)
-            intervals = intervals.unionByName(table.read(before=batch_no, keys=intervals))
-        table.upsert(collapse_eras(intervals, ERA_KEY, pad_days), batch_no)
+    def merge(intervals: DataFrame, batch_no: int) -> None:
+        table.upsert(collapse_eras(_with_stored_rows(intervals, table, batch_no), ERA_KEY, pad_days), batch_no)
 
-    events = _as_source(exposures).events(DRUGS, with_end=True).withColumnRenamed("concept_id", DRUGS.concept_column)
-    return each_batch(event_intervals(events, ERA_KEY), merge, checkpoint)
+    events = ClinicalSource.of(exposures.sparkSession, {DRUGS.name: exposures}).events(DRUGS, with_end=True)
+    intervals = event_intervals(events.withColumnRenamed("concept_id", DRUGS.concept_column), ERA_KEY)
+    return each_batch(intervals, merge, checkpoint)

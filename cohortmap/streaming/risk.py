@@ -45,8 +45,8 @@ def maintain_risk_scores(
 
         their_history = lookup_join(history, arrived.select("person_id").distinct(), "person_id", "left_semi")
         so_far = with_diagnoses(materialize(their_history))
-        entries = materialize(builder.cohorts(so_far))
+        entries = materialize(builder.cohorts(builder.matching_events(so_far)))
         touched = touched_entries(entries, with_diagnoses(arrived), [CONDITIONS], feature_set.lookback_days)
         table.upsert(model.score(feature_set.matrix(touched, so_far), ENTRY_KEY), batch_no, keys=touched)
 
-    return each_batch(diagnoses, rescore, f"{checkpoint}/progress")
+    return each_batch(diagnoses, rescore, checkpoint)

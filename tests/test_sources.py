@@ -10,6 +10,7 @@ from cohortmap.plans import database
 from cohortmap.sources import workspace
 from cohortmap.sources.clinical import REQUIRED_COLUMNS, ClinicalSource
 from cohortmap.sources.csv_tables import read_csv, write_csv
+from cohortmap.sources.files import exists
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import small_table
 from tests.support import clinic
@@ -48,6 +49,18 @@ def test_csv_keeps_every_value_and_null(spark, tmp_path):
         read_csv(spark, str(tmp_path), dict(reversed(columns.items()))).collect()
 
 
+def test_an_output_replaces_only_an_earlier_output(spark, tmp_path):
+    for size in (3, 2):
+        write_csv(spark.range(size), str(tmp_path))
+    assert rows(read_csv(spark, str(tmp_path))) == [(0,), (1,)]
+    notes = tmp_path / "notes.txt"
+    notes.write_text("someone's own file")
+    for path in (tmp_path, notes):
+        with pytest.raises(SettingsError, match="not an earlier output"):
+            write_csv(spark.range(1), str(path))
+    assert notes.exists()
+
+
 class TestUpsertTable:
     @pytest.fixture
     def table(self, spark, tmp_path) -> UpsertTable:
@@ -86,6 +99,13 @@ def test_working_copies_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_block_removes_its_own_working_copies_and_no_others(spark):
+    [lasting] = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with workspace.short_lived_copies(spark):
+        [passing] = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert exists(spark, lasting) and not exists(spark, passing)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

@@ -83,10 +83,11 @@ def test_measurements_are_stored_once_with_their_utc_load_date(spark, awkward, d
     assert_same_table(store.read().toArrow(), run_sql(sql, awkward))
 
 
-def test_cohorts(spark, awkward, deliver, keyed_by):
-    source, table = ClinicalSource(spark, awkward), keyed_by(*cohorts.COHORT_KEY)
-    deliver(awkward, CONDITIONS.name, lambda rows, saved: cohorts.maintain_cohorts(rows, source, [1, 2], table, saved))
-    assert_as_stated(table.read(), "study_cohorts", awkward)
+def test_first_and_last_event_cohorts(spark, awkward, deliver, keyed_by):
+    source, table, ids = ClinicalSource(spark, awkward), keyed_by(*cohorts.COHORT_KEY), (1, 2, 5)
+    deliver(awkward, CONDITIONS.name, lambda rows, saved: cohorts.maintain_cohorts(rows, source, ids, table, saved))
+    sql = f"SELECT * FROM ({statement('cohort_library_build')}) WHERE cohort_definition_id IN {ids}"
+    assert_same_table(table.read().toArrow(), run_sql(sql, awkward))
 
 
 def test_a_cohort_of_other_events_cannot_follow_diagnoses(spark, awkward):
@@ -103,11 +104,11 @@ def test_outcome_labels(spark, awkward, deliver, keyed_by):
 
 
 def test_drug_features(spark, awkward, deliver, keyed_by):
-    population, table = StudyPopulation(spark, awkward, 1), keyed_by("subject_id")
-    static = population.target, population.source.hierarchy()
+    population, table = StudyPopulation(spark, awkward, 1), keyed_by(*ENTRY_KEY)
+    static = population.target, population.source
     deliver(awkward, DRUGS.name, lambda rows, saved: drugs.maintain_drug_features(rows, *static, table, saved))
     sql = f"SELECT * EXCLUDE (exposure_days_supply, exposure_quantity) FROM ({statement('drug_features')})"
-    assert_same_table(table.read().toArrow(), run_sql(sql, awkward))
+    assert_same_table(table.read().drop("cohort_start_date").toArrow(), run_sql(sql, awkward))
 
 
 def test_drug_eras(spark, awkward, deliver, keyed_by):
