@@ -1,6 +1,7 @@
 """Ranges, code lists and scales."""
 
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ def category_of(code: Column, code_lists: Mapping[str, Collection[int | str]]) -
     return F.coalesce(*[F.when(code.isin(*codes), name) for name, codes in code_lists.items()])
 
 
+def value_for(key: Column, values: Mapping, default=None, as_column: Callable[..., Column] = F.lit) -> Column:
+    """Look a key up in a small mapping. Keys that share a value share one set test, so long mappings stay cheap."""
+    keys_by_value = defaultdict(list)
+    for each, value in values.items():
+        keys_by_value[value].append(each)
+    chosen = F.when(F.lit(False), None)
+    for value, keys in keys_by_value.items():
+        chosen = chosen.when(key.isin(keys), as_column(value))
+    return chosen.otherwise(default)
+
+
 def min_max_scaled(value: Column, peers: WindowSpec) -> Column:
     """Place a value between the lowest (0) and highest (1) of its peers; null if they are all equal."""
     lowest = F.min(value).over(peers)

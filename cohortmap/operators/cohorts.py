@@ -5,7 +5,6 @@ Definitions are joined to the events as data. However many there are, each event
 
 import copy
 import logging
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple, Self
@@ -14,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortmap.errors import DefinitionError
+from cohortmap.functions.numbers import value_for
 from cohortmap.operators.concepts import expand_concept_sets
 from cohortmap.operators.eras import collapse_eras
 from cohortmap.operators.joins import lookup_join, union_all
-from cohortmap.operators.limits import limit_entry_days
+from cohortmap.operators.limits import pick_entry_day
 from cohortmap.operators.observation import outer_periods, require_observation
 from cohortmap.sources.clinical import CONDITIONS, EVENT_TABLES, ClinicalSource, EventTable
 from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID
@@ -101,11 +101,9 @@ class CohortBuilder:
 
     def _setting(self, name: str) -> Column:
         """A setting of each row's own definition. Where all definitions agree, this is a constant."""
-        ids_by_value = defaultdict(list)
-        for checked in self.accepted.values():
-            ids_by_value[getattr(checked, name)].append(checked.id)
-        *others, last = ids_by_value or [None]
-        return F.coalesce(*[F.when(F.col(COHORT_ID).isin(ids_by_value[value]), value) for value in others], F.lit(last))
+        values = {cohort_id: getattr(checked, name) for cohort_id, checked in self.accepted.items()}
+        distinct = set(values.values())
+        return F.lit(*distinct) if len(distinct) == 1 else value_for(F.col(COHORT_ID), values)
 
     @cached_property
     def concepts(self) -> DataFrame:
@@ -156,11 +154,15 @@ class CohortBuilder:
 
     def cohorts(self, matching: DataFrame | None = None) -> DataFrame:
         """The entries of all cohorts, in the columns of the cohort table."""
-        days = limit_entry_days(self.observed_events(matching), ["person_id", COHORT_ID], self._setting("event_limit"))
-        entries = as_entries(days)
+        limit, pad = self._setting("event_limit"), self._setting("era_pad")
+        # Events that share an exit date overlap and will end up in one entry, so the earliest can stand for all.
+        will_merge = (pad >= 0) & (self._setting("post_days") >= 0)
+        slot = F.when(limit == "All", F.when(will_merge, F.col("exit_date")).otherwise(F.col("event_date")))
+        keys = ["person_id", COHORT_ID, slot.alias("slot")]
+        entries = as_entries(pick_entry_day(self.observed_events(matching), keys, latest=limit == "Last"))
         if any(checked.event_limit == "All" for checked in self.accepted.values()):
-            # The entries are down to one per day already, so one shuffle by subject serves the whole collapse.
-            entries = collapse_entries(entries.repartition("subject_id"), [COHORT_ID], self._setting("era_pad"))
+            # A subject has few entries by now, so one shuffle by subject serves the whole collapse.
+            entries = collapse_entries(entries.repartition("subject_id"), [COHORT_ID], pad)
         return entries.select(*COHORT_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""ROC curves and the area under them, for many scores at once.
+"""ROC curves, the area under them and calibration, for many scores at once.
 
 Input is in long form: a column that names the score, the `score` itself and the 0 or 1 `outcome`.
 """
@@ -61,6 +61,25 @@ def roc_curve(scored: DataFrame, by: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, by: str, bands: int = 10) -> DataFrame:
+    """Mean `predicted` probability against the `observed` outcome rate, in equally large bands of rising risk.
+
+    Subjects with the same score share a band, so heavy ties leave some band numbers out.
+    """
+    bands_below = f"{bands:d} * (positives_below + negatives_below) div (positives_total + negatives_total)"
+    return (
+        _counts_by_score(scored, by)
+        .withColumn("subjects", F.expr("positives + negatives"))
+        .groupBy(by, F.expr(f"int(1 + {bands_below}) AS band_no"))
+        .agg(
+            F.sum("subjects").alias("subject_count"),
+            F.sum("positives").alias("case_count"),
+            F.expr("sum(score * subjects) / sum(subjects) AS predicted"),
+            F.expr("sum(positives) / sum(subjects) AS observed"),
+        )
+    )
+
+
 def approximate_roc_auc(scored: DataFrame, by: str, error: float = 0.01) -> DataFrame:
     """Exact class counts and an `approx_auc` within `error` of the exact one, without sorting the scores.
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.functions.dates import age_in_year
-from cohortmap.operators.concepts import with_ancestors
+from cohortmap.operators.concepts import DESCENDANT, with_ancestors
 from cohortmap.operators.encoding import Encoding
-from cohortmap.operators.joins import union_all
+from cohortmap.operators.joins import fits_broadcast, lookup_join, union_all
 from cohortmap.operators.windows import ENTRY_KEY, events_around
 from cohortmap.sources import clinical
 from cohortmap.sources.clinical import ClinicalSource, EventTable
@@ -64,6 +64,10 @@ class FeatureBlock:
     def plus(self, *features: Feature) -> "FeatureBlock":
         return FeatureBlock(self.table, self.features + features, self.mapped_only)
 
+    @property
+    def tells_concepts_apart(self) -> bool:
+        return any(item.summary not in (Summary.MAX, Summary.SUM, Summary.DISTINCT_EVENTS) for item in self.features)
+
     @property
     def needs_hierarchy(self) -> bool:
         by_ancestor = (Summary.ANCESTORS, Summary.SUM_PER_ANCESTOR)
@@ -132,7 +136,25 @@ def window_events(
         )
         for block_no, block in enumerate(blocks)
     )
-    return events_around(entries.select(*ENTRY_KEY), events, -lookback_days, last_day)
+    return _pool_concepts(events_around(entries.select(*ENTRY_KEY), events, -lookback_days, last_day), source, blocks)
+
+
+def _pool_concepts(events: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> DataFrame:
+    """Blank the concepts of blocks that only ask whether a concept is mapped, so their rows reduce to one per entry.
+
+    That question is then answered here, which pays only if the hierarchy can be joined without a shuffle.
+    """
+    pooled = [block_no for block_no, block in enumerate(blocks) if block.mapped_only and not block.tells_concepts_apart]
+    if not pooled or not fits_broadcast(source.hierarchy()):
+        return events
+    mapped = source.hierarchy().selectExpr(f"{DESCENDANT} AS concept_id", "true AS is_mapped").distinct()
+    is_pooled = F.col("block_no").isin(pooled)
+    return (
+        lookup_join(events, mapped, "concept_id", "left")
+        .where(~is_pooled | F.col("is_mapped"))
+        .withColumn("concept_id", F.when(~is_pooled, F.col("concept_id")))
+        .drop("is_mapped")
+    )
 
 
 def concept_totals(events: DataFrame, blocks: Sequence[FeatureBlock], keys: Sequence[str] = ENTRY_KEY) -> DataFrame:
@@ -154,7 +176,7 @@ def summarize_totals(
     if any(block.needs_hierarchy for block in blocks):
         unrestricted = [block_no for block_no, block in enumerate(blocks) if not block.mapped_only]
         totals = with_ancestors(totals, source.hierarchy(), then_grouped_by=keys).where(
-            F.col("link_count").isNotNull() | F.col("block_no").isin(unrestricted)
+            F.expr("link_count IS NOT NULL OR concept_id IS NULL") | F.col("block_no").isin(unrestricted)
         )
     summaries = {
         item.name: item.summary.over_concepts.format(value=item.name, own=f"block_no = {block_no}")

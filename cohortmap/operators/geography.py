@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmap.functions.geometry import clockwise_area, multipolygon_coordinates, owner_of_each_ring
 from cohortmap.functions.text import whole_number
 
 RECORD_KEY = ["file_stem", "record_no"]
@@ -77,3 +78,21 @@ def choropleth_table(scaled_counts: DataFrame, records: DataFrame, categories: I
         .join(records.select(*RECORD_KEY, "geometry"), RECORD_KEY)
         .select("category", *RECORD_KEY, "region", "point_count", "person_count", "norm_count", "geometry")
     )
+
+
+def as_geojson(rows: DataFrame) -> DataFrame:
+    """Replace `geometry` by `feature`: the row as the text of a GeoJSON feature, with its columns as properties."""
+    properties = rows.drop("geometry").columns
+    rings = F.col("geometry")
+    shape = F.struct(
+        F.lit("MultiPolygon").alias("type"), multipolygon_coordinates(rings, F.col("_owners")).alias("coordinates")
+    )
+    feature = F.struct(
+        F.lit("Feature").alias("type"), F.struct(*properties).alias("properties"), shape.alias("geometry")
+    )
+    return (
+        rows.withColumn("_areas", F.transform(rings, clockwise_area))
+        # Coming out of a generator, the owners are found once per record and not again for every ring.
+        .withColumn("_owners", F.explode(F.array(owner_of_each_ring(rings, F.col("_areas")))))
+        .select(*properties, F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
+    )

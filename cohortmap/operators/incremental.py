@@ -1,7 +1,6 @@
-"""Bring stored cohorts and features up to date with a delivery of new and late event rows.
+"""Bring stored cohorts up to date with a delivery of new and late event rows, and find whom it affects.
 
-A delivery is a `ClinicalSource` whose event tables hold only the delivered rows. Every step here can be
-repeated with the same delivery and changes nothing the second time.
+A delivery is a `ClinicalSource` whose event tables hold only the delivered rows.
 """
 
 from collections.abc import Sequence
@@ -10,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.operators.cohorts import CohortBuilder
-from cohortmap.operators.features import FeatureSet
 from cohortmap.operators.windows import ENTRY_KEY, events_around
 from cohortmap.sources.clinical import ClinicalSource, EventTable
 from cohortmap.sources.cohort_table import COHORT_ID, CohortTable
-from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize
 
 
@@ -32,11 +29,12 @@ def with_previous_start(entries: DataFrame, previous: DataFrame) -> DataFrame:
 def merge_into_cohorts(table: CohortTable, builder: CohortBuilder, delivery: ClinicalSource) -> None:
     """Insert new subjects into first-event cohorts, and move index dates that a late row predates.
 
-    A stored entry sums up all earlier events of its subject, so these are not read again.
+    A stored entry sums up all earlier events of its subject, so these are not read again. Merging the same
+    delivery a second time writes nothing.
     """
     builder.require_first_event(builder.ids)
     arrived = builder.cohorts(builder.matching_events(delivery))
-    table.upsert(with_previous_start(arrived, table.read()).where("action != 'unchanged'"))
+    table.upsert(with_previous_start(arrived, table.read(builder.ids)).where("action != 'unchanged'"))
 
 
 def touched_entries(
@@ -48,13 +46,3 @@ def touched_entries(
     """
     delivered = events_around(entries.select(*ENTRY_KEY), delivery.all_events(tables), -lookback_days, 0)
     return materialize(delivered.select(*ENTRY_KEY).distinct())
-
-
-def refresh_features(
-    table: UpsertTable, update_no: int, entries: DataFrame, source: ClinicalSource, feature_set: FeatureSet
-) -> None:
-    """Recompute the features of `entries` from the whole source and upsert them by subject.
-
-    A subject whose moved window holds nothing that counts loses its row, as in a full rebuild.
-    """
-    table.upsert(feature_set.matrix(entries, source).drop("cohort_start_date"), update_no, keys=entries)

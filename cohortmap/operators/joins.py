@@ -2,44 +2,54 @@
 
 Clinical data is skewed: a catch-all patient or a common concept can hold a large share of a table. A lookup
 is broadcast when its size allows, so the large table is not shuffled at all. Otherwise the join shuffles,
-and the rows of the hot keys are spread over all tasks.
+and the rows of the hot keys are spread over many tasks.
 """
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmap.functions.numbers import value_for
+
 _SAMPLE_FRACTION = 0.01
 _MOST_HOT_KEYS = 1_000
 
+# Pieces of a hot key land on tasks at random, so each is kept to this part of a task's fair share.
+_PIECE_SIZE = 1 / 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the stored data behind `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether the stored data behind `rows`, cut into `parts`, is within `spark.sql.autoBroadcastJoinThreshold`.
 
     Filters and aggregates are assumed to remove nothing and joins to pair everything, so the answer errs
     towards no. Materialize the result of a join to have it judged by its true size.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return int(str(size)) <= limit * parts
 
 
-def hot_keys(rows: DataFrame, key: str, tasks: int) -> list:
-    """Keys that alone hold more than one task's fair share of the rows, judged from a sample of the column.
+def hot_keys(rows: DataFrame, key: str, tasks: int) -> dict:
+    """The keys that alone exceed one task's fair share of the rows, each with the pieces to cut it into.
 
-    The answer only steers how a join is spread; it never changes a result.
+    They are judged from a sample of the key column. That only steers how a join is spread, never its result.
     """
     counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).rollup(key).count()
     largest = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
-    total = max((row["count"] for row in largest), default=0)
-    return [row[key] for row in largest if row[key] is not None and row["count"] * tasks > total]
+    fair_share = max((count for _, count in largest), default=0) / tasks
+    return {
+        value: 2 ** math.ceil(math.log2(count / (fair_share * _PIECE_SIZE)))
+        for value, count in largest
+        if value is not None and count > fair_share
+    }
 
 
 def lookup_join(
@@ -47,20 +57,26 @@ def lookup_join(
 ) -> DataFrame:
     """Join a large, possibly skewed table to one with few rows per key.
 
-    `how` is inner, left, left_semi or left_anti, and `also` is a further condition for a match. A stream is
-    not salted: its trigger bounds each batch.
+    `how` is inner, left, left_semi or left_anti, and `also` is a further condition for a match. A stream
+    cannot be sampled, so it is not salted; reduce it by person before looking persons up.
     """
     match = F.expr(f"{key} = _key")
     lookup = lookup.withColumnRenamed(key, "_key")
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif not facts.isStreaming and (hot := hot_keys(facts, key, tasks)):
-        # Salting by input partition also spreads rows that are equal in every column, and a retried task
-        # repeats its choice.
-        salt = F.when(F.col(key).isin(hot), F.spark_partition_id() % tasks).otherwise(0)
-        last_salt = F.when(F.col("_key").isin(hot), tasks - 1).otherwise(0)
-        facts = facts.withColumn("_salt", salt)
-        lookup = lookup.withColumn("_for_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        match &= F.expr("_salt = _for_salt")
-    return facts.join(lookup, match if also is None else match & also, how).drop("_key", "_salt", "_for_salt")
+    else:
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Where a task's part of the lookup is small enough to hold, hashing it saves sorting the large table.
+        strategy = "shuffle_hash" if fits_broadcast(lookup, parts=tasks) else None
+        if pieces := {} if facts.isStreaming else hot_keys(facts, key, tasks):
+            facts = facts.withColumn("_piece", F.pmod(_spread(facts), value_for(F.col(key), pieces, 1)) + 1)
+            every_piece = F.sequence(F.lit(1), value_for(F.col("_key"), pieces, 1))
+            lookup = lookup.withColumn("_for_piece", F.explode(every_piece))
+            match &= F.expr("_piece = _for_piece")
+        lookup = lookup.hint(strategy) if strategy else lookup
+    return facts.join(lookup, match if also is None else match & also, how).drop("_key", "_piece", "_for_piece")
+
+
+def _spread(facts: DataFrame) -> Column:
+    """A salt that a retried task repeats. The input partition also parts rows that are equal in every column."""
+    return F.hash(F.spark_partition_id(), *{"event_date"}.intersection(facts.columns))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmap.operators.windows import ENTRY_KEY, events_around
@@ -48,24 +48,30 @@ def label_in_time_at_risk(
 def label_first_events(
     qualifying_events: DataFrame, target_id: int, outcome_id: int, days: Sequence[int] = TIME_AT_RISK
 ) -> DataFrame:
-    """Index date and time-at-risk label of a first-event target, from the observed events of both definitions.
+    """Entries and time-at-risk labels of a first-event target, from the observed events of both definitions.
 
     Returns `outcome` and `days_to_outcome` with recurrences counted, and `first_outcome_day`, the day of the
-    subject's first outcome ever. This is one aggregate without a join, so it also works on a stream. It holds a
-    person's distinct outcome dates, whose number the calendar bounds.
+    subject's first outcome ever. This is one aggregate without a join. It holds a person's distinct outcome
+    dates, whose number the calendar bounds.
     """
 
-    def date_if(cohort_id: int) -> Column:
-        return F.when(F.col("cohort_definition_id") == cohort_id, F.col("event_date"))
+    def date_if(cohort_id: int, name: str = "event_date") -> Column:
+        return F.when(F.col("cohort_definition_id") == cohort_id, F.col(name))
 
+    # A later event never has an earlier exit date, so both minima belong to the same event.
     return (
         qualifying_events.groupBy(F.col("person_id").alias("subject_id"))
-        .agg(F.min(date_if(target_id)).alias("cohort_start_date"), F.collect_set(date_if(outcome_id)).alias("dates"))
+        .agg(
+            F.min(date_if(target_id)).alias("cohort_start_date"),
+            F.min(date_if(target_id, "exit_date")).alias("cohort_end_date"),
+            F.collect_set(date_if(outcome_id)).alias("dates"),
+        )
         .where("cohort_start_date IS NOT NULL")
         .withColumn("days", F.transform("dates", lambda date: F.datediff(date, "cohort_start_date")))
         .withColumn("days_to_outcome", F.array_min(F.filter("days", lambda day: day.between(*days))))
         .select(
             *ENTRY_KEY,
+            "cohort_end_date",
             _flag("days_to_outcome").alias("outcome"),
             "days_to_outcome",
             F.array_min("days").alias("first_outcome_day"),
@@ -134,3 +140,21 @@ def timing_summary(labels: DataFrame, last_day: int = TIME_AT_RISK[1]) -> DataFr
         for timing, applies in timings.items()
     ]
     return labels.agg(F.array(*summaries).alias("rows")).select(F.inline("rows")).where("subject_count > 0")
+
+
+def cumulative_incidence(labels: DataFrame, stratum: str, last_day: int = TIME_AT_RISK[1]) -> DataFrame:
+    """The Kaplan-Meier risk of the outcome, per stratum and for each day on which someone's follow-up ends.
+
+    A subject of `label_first_events` is followed until the outcome, the entry's end or `last_day`. Subjects are
+    counted by that day first, so the windows see at most one row per day.
+    """
+    day = F.least("days_to_outcome", F.datediff("cohort_end_date", "cohort_start_date"), F.lit(last_day))
+    is_case = F.col("days_to_outcome").eqNullSafe(day)
+    in_stratum = Window.partitionBy(stratum)
+    survival = F.product(1 - F.col("cases") / F.col("at_risk")).over(in_stratum.orderBy("day"))
+    return (
+        labels.groupBy(stratum, day.alias("day"))
+        .agg(F.count_if(is_case).alias("cases"), F.count_if(~is_case).alias("censored"))
+        .withColumn("at_risk", F.sum(F.col("cases") + F.col("censored")).over(in_stratum.orderBy(F.desc("day"))))
+        .select(stratum, "day", "at_risk", "cases", "censored", (1 - survival).alias("cumulative_incidence"))
+    )

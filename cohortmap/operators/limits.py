@@ -6,20 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def limit_entry_days(events: DataFrame, keys: Sequence[str], keep: str | Column) -> DataFrame:
-    """Each key's `First`, `Last` or `All` event dates, one row per date, with the date's `exit_date`.
+def pick_entry_day(events: DataFrame, keys: Sequence[str | Column], latest: bool | Column = False) -> DataFrame:
+    """Each key's earliest or `latest` event date, with that date's `exit_date`.
 
-    `keep` may be an expression over the keys, so that definitions with different limits share one pass. This
+    `latest` may be an expression over the keys, so that definitions with different limits share one pass. This
     is an aggregate and not a window: a person's rows are combined before they are shuffled.
     """
-    keep = F.lit(keep)
     day = F.unix_date("event_date")
-    preference = F.when(keep == "Last", -day).otherwise(day)
-    return (
-        events.groupBy(*keys, F.when(keep == "All", day).alias("_own_day"))
-        .agg(*[F.min_by(name, preference).alias(name) for name in ("event_date", "exit_date")])
-        .drop("_own_day")
-    )
+    preference = F.when(F.lit(latest), -day).otherwise(day)
+    return events.groupBy(*keys).agg(*[F.min_by(name, preference).alias(name) for name in ("event_date", "exit_date")])
 
 
 def _whole_event(events: DataFrame, keys: Sequence[str]) -> Column:

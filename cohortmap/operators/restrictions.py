@@ -3,9 +3,10 @@
 All functions take the entries of one cohort: `subject_id`, `cohort_start_date` and `cohort_end_date`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from itertools import accumulate
 from operator import and_
 
@@ -59,37 +60,36 @@ def with_rule_counts(entries: DataFrame, rules: Sequence[CountRule]) -> DataFram
     return entries.join(counts, ENTRY_KEY, "left").fillna(0, [rule.name for rule in rules])
 
 
-def _met_so_far(rules: Sequence[CountRule]) -> list[Column]:
-    """For each rule, whether it and all rules before it are met."""
-    return list(accumulate((rule.is_met for rule in rules), and_))
-
-
 def apply_inclusion(entries: DataFrame, rules: Sequence[CountRule]) -> DataFrame:
     """The entries that meet every rule, with the rules' counts."""
-    return with_rule_counts(entries, rules).where(_met_so_far(rules)[-1])
+    return with_rule_counts(entries, rules).where(reduce(and_, (rule.is_met for rule in rules)))
 
 
-def attrition(candidate_events: DataFrame, entries: DataFrame, rules: Sequence[CountRule]) -> DataFrame:
-    """Persons `remaining` after each step, and those it `removed`.
+def passed_in_a_row(tests: Iterable[Column]) -> Column:
+    """How many tests a row passes before the first that it fails."""
+    return sum((so_far.cast("int") for so_far in accumulate(tests, and_)), F.lit(0))
 
-    Step 1 counts everyone with a candidate event, step 2 the subjects of `entries`, and every further step
-    adds one rule.
-    """
-    rules_met = sum((met.cast("int") for met in _met_so_far(rules)), F.lit(0))
-    reached = candidate_events.select(F.col("person_id").alias("subject_id"), F.lit(1).alias("step")).union(
-        with_rule_counts(entries, rules).select("subject_id", rules_met + 2)
-    )
+
+def remaining_by_step(reached: DataFrame, steps: int) -> DataFrame:
+    """Persons `remaining` after each step from 1, and those it `removed`, from rows of `person_id` and `step`."""
     furthest = F.col("furthest_step")
-    steps = [
+    summaries = [
         F.struct(
             F.lit(step_no).alias("step_no"),
             F.count_if(furthest >= step_no).alias("remaining"),
             F.count_if(furthest == step_no - 1).alias("removed"),
         )
-        for step_no in range(1, len(rules) + 3)
+        for step_no in range(1, steps + 1)
     ]
-    persons = reached.groupBy("subject_id").agg(F.max("step").alias("furthest_step"))
-    return persons.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    persons = reached.groupBy("person_id").agg(F.max("step").alias("furthest_step"))
+    return persons.agg(F.array(*summaries).alias("steps")).select(F.inline("steps"))
+
+
+def attrition(candidate_events: DataFrame, entries: DataFrame, rules: Sequence[CountRule]) -> DataFrame:
+    """`remaining_by_step`, where step 1 is having a candidate event, step 2 an entry, and each further one a rule."""
+    last_step = 2 + passed_in_a_row(rule.is_met for rule in rules)
+    entered = with_rule_counts(entries, rules).select("subject_id", last_step)
+    return remaining_by_step(candidate_events.selectExpr("person_id", "1 AS step").union(entered), 2 + len(rules))
 
 
 def censor_at_events(entries: DataFrame, events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ cohort operators over its own share of them: entry events, observation window, f
 criteria, second limit, inclusion rules, third limit, end strategy, censoring, era collapse and study period.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortmap.errors import DefinitionError
 from cohortmap.functions.dates import age_in_year, interval_end
-from cohortmap.functions.numbers import within
+from cohortmap.functions.numbers import value_for, within
 from cohortmap.operators.cohorts import (
     MOST_DEFINITIONS,
     CohortBuilder,
@@ -28,7 +28,7 @@ from cohortmap.operators.eras import collapse_eras, event_intervals
 from cohortmap.operators.joins import lookup_join, union_all
 from cohortmap.operators.limits import limit_events
 from cohortmap.operators.observation import outer_periods, require_observation
-from cohortmap.operators.restrictions import censor_at_events, clip_to_period
+from cohortmap.operators.restrictions import censor_at_events, clip_to_period, passed_in_a_row, remaining_by_step
 from cohortmap.session import in_parallel
 from cohortmap.sources.clinical import ClinicalSource, EventTable
 from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID
@@ -41,7 +41,7 @@ from cohortmap.sources.definition_rules import (
     FixedDuration,
     Group,
 )
-from cohortmap.sources.workspace import collect_bounded, materialize
+from cohortmap.sources.workspace import collect_bounded, materialize, small_table
 
 # Index events that agree on these columns meet the same rules, so they are judged once.
 _INDEX_KEY = ["person_id", "event_date", "event_end_date"]
@@ -72,23 +72,35 @@ class CohortLibrary:
 
     def cohorts(self) -> DataFrame:
         """The entries of all buildable cohorts, in the columns of the cohort table."""
-        if not self.rules:
-            return self.plain.cohorts()
-        events = self._events_in_use()
+        with_rules = self._for_each(self.rules, _RuleCohort.entries)
+        return union_all([self.plain.cohorts(), *with_rules]).select(*COHORT_COLUMNS)
+
+    def rule_attrition(self) -> DataFrame:
+        """Per definition with inclusion rules: the persons with a qualified event (step 1), and after each rule."""
+        schema = f"{COHORT_ID} bigint, step_no int, rule_name string, remaining bigint, removed bigint"
+        chosen = {cohort_id: rules for cohort_id, rules in self.rules.items() if rules.rule_names}
+        return union_all([small_table(self.source.spark, [], schema), *self._for_each(chosen, _RuleCohort.attrition)])
+
+    def _for_each(
+        self, chosen: Mapping[int, CohortRules], step: Callable[["_RuleCohort"], DataFrame]
+    ) -> list[DataFrame]:
+        """The result of a step for each chosen definition, tagged with its id."""
+        if not chosen:
+            return []
+        events = self._events_in_use(chosen)
         periods = materialize(outer_periods(self.source.observation_periods()))
 
-        def build(cohort_id: int) -> DataFrame:
-            own_events = events.where(F.col(COHORT_ID) == cohort_id)
-            entries = _RuleCohort(self.rules[cohort_id], self.source, own_events, periods).entries()
-            return entries.withColumn(COHORT_ID, F.lit(cohort_id).cast("bigint")).select(*COHORT_COLUMNS)
+        def run(cohort_id: int) -> DataFrame:
+            cohort = _RuleCohort(chosen[cohort_id], self.source, events.where(F.col(COHORT_ID) == cohort_id), periods)
+            return step(cohort).withColumn(COHORT_ID, F.lit(cohort_id).cast("bigint"))
 
-        return union_all([self.plain.cohorts(), *in_parallel(self.source.spark, build, self.rules)])
+        return in_parallel(self.source.spark, run, chosen)
 
-    def _events_in_use(self) -> DataFrame:
+    def _events_in_use(self, chosen: Mapping[int, CohortRules]) -> DataFrame:
         """The events of every concept set that a criterion names, stored by definition."""
-        criteria = [(cohort_id, criterion) for cohort_id, rules in self.rules.items() for criterion in rules.criteria()]
+        criteria = [(cohort_id, criterion) for cohort_id, rules in chosen.items() for criterion in rules.criteria()]
         uses = {(cohort_id, criterion.concept_set_id, criterion.table.name) for cohort_id, criterion in criteria}
-        definitions = self.definitions.where(F.col(COHORT_ID).isin(list(self.rules)))
+        definitions = self.definitions.where(F.col(COHORT_ID).isin(list(chosen)))
         concepts = materialize(concepts_in_use(definitions, self.source, list(uses)))
         tables = dict.fromkeys(criterion.table for _, criterion in criteria)
         matched = union_all(with_concepts(_whole_events(self.source, table), table, concepts) for table in tables)
@@ -109,13 +121,22 @@ class _RuleCohort:
     set_events: DataFrame
     periods: DataFrame
 
-    def entries(self) -> DataFrame:
+    def _qualified_events(self) -> DataFrame:
+        """The index events that the inclusion rules are applied to."""
         rules = self.rules
         events = union_all(self._events(criterion).select(*_INDEX_KEY) for criterion in rules.entry)
         events = self._index_events(events, rules.prior_days, rules.post_days)
         events = limit_events(events, ["person_id"], rules.limits[0])
-        events = limit_events(self._meeting(events, rules.additional), ["person_id"], rules.limits[1])
-        events = limit_events(self._meeting(events, rules.inclusion), ["person_id"], rules.limits[2])
+        return limit_events(self._meeting(events, rules.additional), ["person_id"], rules.limits[1])
+
+    def attrition(self) -> DataFrame:
+        events, tests = self._judged(self._qualified_events(), self.rules.inclusion)
+        steps = remaining_by_step(events.withColumn("step", 1 + passed_in_a_row(tests)), 1 + len(tests))
+        return steps.withColumn("rule_name", value_for(F.col("step_no"), dict(enumerate(self.rules.rule_names, 2))))
+
+    def entries(self) -> DataFrame:
+        rules = self.rules
+        events = limit_events(self._meeting(self._qualified_events(), rules.inclusion), ["person_id"], rules.limits[2])
         entries = as_entries(
             self._ended(events).groupBy("person_id", "event_date").agg(F.max("exit_date").alias("exit_date"))
         )
@@ -151,14 +172,22 @@ class _RuleCohort:
         return with_person.withColumn("age", age_in_year(F.year("event_date"), F.col("year_of_birth")))
 
     def _meeting(self, index_events: DataFrame, group: Group) -> DataFrame:
-        """The index events that meet a group. All its counts, at any depth, share one join and aggregate."""
+        """The index events that meet a group."""
+        events, tests = self._judged(index_events, group)
+        return events.where(_enough_of(tests, group)).select(*_INDEX_COLUMNS)
+
+    def _judged(self, index_events: DataFrame, group: Group) -> tuple[DataFrame, list[Column]]:
+        """The index events with all that a group asks about them, and a test for each of the group's members.
+
+        All counts, at any depth, share one join and one aggregate.
+        """
         counts = {count: f"count_{place}" for place, count in enumerate(group.leaves(EventCount))}
         if counts:
             index_events = materialize(index_events)
             index_events = index_events.join(self._counts(index_events, counts), _INDEX_KEY, "left")
         if any(attributes.needs_person for attributes in group.leaves(Attributes)):
             index_events = self._with_person(index_events)
-        return index_events.where(_is_met(group, counts)).select(*_INDEX_COLUMNS)
+        return index_events, [_is_met(member, counts) for member in group.members]
 
     def _counts(self, index_events: DataFrame, counts: Mapping[EventCount, str]) -> DataFrame:
         """One column per count. Events are reduced to days before they meet the index events."""
@@ -223,11 +252,13 @@ def _in_windows(count: EventCount) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def _enough_of(tests: Iterable[Column], group: Group) -> Column:
+    return within(sum((test.cast("int") for test in tests), F.lit(0)), group.at_least, group.at_most)
+
+
 def _is_met(member: EventCount | Attributes | Group, counts: Mapping[EventCount, str]) -> Column:
     if isinstance(member, Attributes):
         return F.expr(member.condition)
     if isinstance(member, EventCount):
-        found = F.zeroifnull(counts[member])
-    else:
-        found = sum((_is_met(part, counts).cast("int") for part in member.members), F.lit(0))
-    return within(found, member.at_least, member.at_most)
+        return within(F.zeroifnull(counts[member]), member.at_least, member.at_most)
+    return _enough_of((_is_met(part, counts) for part in member.members), member)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortmap.operators import geography, regions
 from cohortmap.operators.profiling import approximate_quantiles
 from cohortmap.operators.regions import EDUCATION, REGION_VARIABLE, WORK_STATUS, Measure
+from cohortmap.plans.census_map import map_table
 from cohortmap.sources import codebooks
 from cohortmap.sources.census import CensusSource
 from cohortmap.sources.microdata import MOST_VARIABLES
@@ -71,6 +72,13 @@ def region_geometry_join(
     return geography.match_counts_to_boundaries(counts, records, measure.categories)
 
 
+def choropleth_geojson(
+    spark: SparkSession, source: str, country: str = HOME_COUNTRY, measure: Measure = EDUCATION
+) -> DataFrame:
+    """The map table with each row as a GeoJSON `feature`, which any map tool can draw."""
+    return geography.as_geojson(map_table(CensusSource.from_tables(spark, source), country, measure))
+
+
 def region_weighted_shares(spark: SparkSession, source: str, measure: Measure = EDUCATION) -> DataFrame:
     """Estimate populations and shares from the sample weights, so that regions of any size compare fairly."""
     people = _people(spark, source, year="YEAR", weight="WEIGHT", code=measure.variable)

@@ -7,13 +7,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmap.errors import SourceError
-from cohortmap.operators.geography import boundary_rings, choropleth_table, clean_boundaries
+from cohortmap.operators.geography import as_geojson, boundary_rings, choropleth_table, clean_boundaries
 from cohortmap.operators.regions import EDUCATION, REGION_VARIABLE, Measure, count_by_category, with_map_scale
 from cohortmap.reporting import report
 from cohortmap.sources import codebooks
 from cohortmap.sources.boundaries import SHAPEFILE_PATTERN, BoundaryFields, read_boundaries
 from cohortmap.sources.census import CensusSource
-from cohortmap.sources.files import read_files
+from cohortmap.sources.files import read_files, replace_output
 from cohortmap.sources.settings import load_settings
 from cohortmap.sources.workspace import materialize, store
 
@@ -28,6 +28,7 @@ class MapSettings:
     country: str
     region_variable: str = REGION_VARIABLE
     id_width: int = 0
+    geojson: bool = False
     measure: Measure = EDUCATION
     boundary_fields: BoundaryFields = BoundaryFields()
 
@@ -44,11 +45,26 @@ class MapSettings:
         return cls(**content)
 
 
+def map_table(
+    census: CensusSource,
+    country: str,
+    measure: Measure = EDUCATION,
+    region_variable: str = REGION_VARIABLE,
+    fields: BoundaryFields = BoundaryFields(),
+) -> DataFrame:
+    """One row per category and boundary record of a country, with its count, place on the scale and geometry.
+
+    The scale of a category spans all counted regions, also those without a boundary.
+    """
+    records = materialize(clean_boundaries(census.boundaries(fields), country))
+    counts = count_by_category(census.columns(region=region_variable, code=measure.variable), measure)
+    return choropleth_table(with_map_scale(counts), records, measure.categories)
+
+
 def run_census_map(spark: SparkSession, settings_path: str) -> DataFrame:
     """Write the `choropleth` table that a settings file describes, and return it without its geometry.
 
-    The table has one row per category and boundary record. The scale of a category spans all counted regions,
-    also those without a boundary. Nothing is written unless all inputs are there.
+    Nothing is written unless all inputs are there.
     """
     settings = MapSettings.load(spark, settings_path)
     census = CensusSource.from_folders(spark, settings.extracts, settings.boundaries, settings.id_width)
@@ -58,11 +74,11 @@ def run_census_map(spark: SparkSession, settings_path: str) -> DataFrame:
     report("Datasets", codebooks.dataset_metadata(census.files))
     report("Variables", codebooks.codebook_variables(census.files).select("extract_name", "variable", "description"))
 
-    records = materialize(clean_boundaries(census.boundaries(settings.boundary_fields), settings.country))
-    people = census.columns(region=settings.region_variable, code=settings.measure.variable)
-    counts = with_map_scale(count_by_category(people, settings.measure))
-    table = choropleth_table(counts, records, settings.measure.categories)
-    return store(table, settings.output, "choropleth").drop("geometry")
+    table = map_table(census, settings.country, settings.measure, settings.region_variable, settings.boundary_fields)
+    stored = store(table, settings.output, "choropleth")
+    if settings.geojson:
+        replace_output(as_geojson(stored).select("feature"), f"{settings.output}/geojson", "text")
+    return stored.drop("geometry")
 
 
 def load_microdata(

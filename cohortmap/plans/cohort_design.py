@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortmap.operators.cohorts import CohortBuilder, as_entries
 from cohortmap.operators.eras import collapse_eras, event_intervals
-from cohortmap.operators.limits import limit_entry_days
+from cohortmap.operators.limits import pick_entry_day
 from cohortmap.operators.restrictions import CountRule, apply_inclusion, attrition, censor_at_events, clip_to_period
 from cohortmap.plans.population import EXPOSURE_ID, OUTCOME_ID, TARGET_ID
 from cohortmap.sources.clinical import CONDITIONS, DRUGS, VISITS, ClinicalSource
@@ -84,7 +84,7 @@ def new_user_cohort(
 ) -> DataFrame:
     """First-ever users of a drug class with a recent indication, followed until the outcome or the period's end."""
     builder = CohortBuilder.of(ClinicalSource(spark, source), [exposure_id, indication_id, outcome_id])
-    first_uses = limit_entry_days(builder.only(exposure_id).observed_events(), ["person_id"], "First")
+    first_uses = pick_entry_day(builder.only(exposure_id).observed_events(), ["person_id"])
     rules = [
         CountRule("earlier_uses", builder.events_of(exposure_id, DRUGS), None, -1, at_most=0),
         CountRule("indications", builder.events_of(indication_id, CONDITIONS), -365, 0, at_least=1),

@@ -71,7 +71,7 @@ def _store_all(spark: SparkSession, library: CohortBuilder | CohortLibrary, outp
     report_rejected(library.rejected)
     table = _cohort_table(spark, output)
     table.replace(library.cohorts(), library.ids)
-    return table.read().where(F.col(COHORT_ID).isin(library.ids))
+    return table.read(library.ids)
 
 
 def cohort_library_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -84,6 +84,11 @@ def cohort_full_language_build(spark: SparkSession, source: str, output: str | N
     return _store_all(spark, CohortLibrary(ClinicalSource(spark, source)), output)
 
 
+def inclusion_rule_attrition(spark: SparkSession, source: str) -> DataFrame:
+    """The persons left after each inclusion rule of every definition that has any, to see which rule costs most."""
+    return CohortLibrary(ClinicalSource(spark, source)).rule_attrition()
+
+
 def cohort_counts(spark: SparkSession, source: str) -> DataFrame:
     """The size of every cohort: 0 for an empty one, and null for a definition that is not plain and complete."""
     builder = CohortBuilder(ClinicalSource(spark, source))
@@ -115,7 +120,7 @@ def cohort_revisions(
 
     table = _cohort_table(spark, output)
     for cohort_id in first_ids:
-        table.append(entries(cohort_id, cohort_id))
+        table.append(entries(cohort_id, cohort_id), cohort_id)
     for revision in revisions:
         table.replace(union_all(entries(*change) for change in revision.items()), revision.keys())
     return table.read()

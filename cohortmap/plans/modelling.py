@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortmap.operators import evaluation, model_search, models
-from cohortmap.operators.features import FeatureSet
+from cohortmap.operators.features import DEMOGRAPHIC_CODES, FeatureSet
 from cohortmap.operators.labels import had_outcome, outcome_timings
 from cohortmap.operators.models import RiskModel
 from cohortmap.operators.running_totals import with_rank
@@ -25,10 +26,12 @@ from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.workspace import materialize, new_folder, store
 
 
-def _random_split_matrix(spark: SparkSession, source: str, seed: int, target_id: int, outcome_id: int) -> DataFrame:
+def _random_split_matrix(
+    spark: SparkSession, source: str, seed: int, target_id: int, outcome_id: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """The study's model matrix, without the detour through CSV."""
     rows = split_at_random(labelled_features(spark, source, target_id, outcome_id), seed=seed)
-    return models.vectorize(rows, FeatureSet().fit_encoding(rows), ["subject_id", "outcome", "split"])
+    return models.vectorize(rows, FeatureSet().fit_encoding(rows), ["subject_id", "outcome", "split", *keep])
 
 
 def patient_risks(
@@ -38,9 +41,14 @@ def patient_risks(
     seed: int = DEFAULT_SEED,
     target_id: int = TARGET_ID,
     outcome_id: int = OUTCOME_ID,
+    codes: Sequence[str] = (),
 ) -> DataFrame:
-    """Fit any MLlib classifier on a random train split, and give every target patient's `probability`."""
-    return models.fit_and_score(estimator, _random_split_matrix(spark, source, seed, target_id, outcome_id), seed)
+    """Fit any MLlib classifier on a random train split, and give every target patient's `probability`.
+
+    `codes` names demographic codes to return with it.
+    """
+    matrix = _random_split_matrix(spark, source, seed, target_id, outcome_id, codes)
+    return models.fit_and_score(estimator, matrix, seed)
 
 
 def logistic_risks(spark: SparkSession, source: str, **options) -> DataFrame:
@@ -58,6 +66,22 @@ def boosted_tree_risks(spark: SparkSession, source: str, **options) -> DataFrame
     return patient_risks(spark, source, models.boosted_trees(), **options)
 
 
+def model_calibration(spark: SparkSession, source: str, estimator: Estimator | None = None, **options) -> DataFrame:
+    """Predicted against observed risk by tenth of risk and split; AUC alone says nothing about absolute risks."""
+    risks = patient_risks(spark, source, estimator or models.logistic(), **options)
+    return evaluation.calibration(risks.withColumnRenamed("probability", "score"), "split")
+
+
+def model_subgroup_auc(spark: SparkSession, source: str, estimator: Estimator | None = None, **options) -> DataFrame:
+    """Test AUC within each gender, race and ethnicity, to find the patients that a model serves worse."""
+    risks = patient_risks(spark, source, estimator or models.logistic(), codes=DEMOGRAPHIC_CODES, **options)
+    groups = [F.struct(F.lit(name).alias("attribute"), F.zeroifnull(name).alias("code")) for name in DEMOGRAPHIC_CODES]
+    scored = risks.where("split = 'test'").select(
+        F.explode(F.array(*groups)).alias("subgroup"), "outcome", F.col("probability").alias("score")
+    )
+    return evaluation.roc_auc(scored, "subgroup").select("subgroup.*", "positives", "negatives", "auc")
+
+
 def model_tuning(
     spark: SparkSession,
     source: str,

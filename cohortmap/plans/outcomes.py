@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from cohortmap.functions.numbers import band, within
 from cohortmap.operators.cohorts import CohortBuilder, require_buildable
 from cohortmap.operators.features import demographics
-from cohortmap.operators.labels import TIME_AT_RISK, label_first_events, label_many_outcomes, timing_summary
+from cohortmap.operators.labels import (
+    TIME_AT_RISK,
+    cumulative_incidence,
+    label_first_events,
+    label_many_outcomes,
+    timing_summary,
+)
 from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.plans.population import OUTCOME_ID, TARGET_ID
 from cohortmap.sources.clinical import ClinicalSource
@@ -62,6 +68,18 @@ def outcome_rate_by_group(
     )
 
 
+def outcome_cumulative_incidence(
+    spark: SparkSession, source: str, target_id: int = TARGET_ID, outcome_id: int = OUTCOME_ID
+) -> DataFrame:
+    """The outcome's risk day by day through the first year, apart for patients with and without an earlier one.
+
+    A plain one-year rate counts a patient who leaves observation early as free of the outcome; this does not.
+    """
+    labels = _followed_up(ClinicalSource(spark, source), target_id, outcome_id)
+    labels = labels.withColumn("had_outcome_before", F.expr("(first_outcome_day < 0) IS TRUE"))
+    return cumulative_incidence(labels, "had_outcome_before")
+
+
 def target_and_other_cohorts(clinical: ClinicalSource, target_id: int) -> tuple[DataFrame, DataFrame, list[int]]:
     """Build the whole library; return the target's entries, all other entries and the other cohorts' ids."""
     builder = CohortBuilder(clinical)

@@ -1,6 +1,7 @@
-"""Jobs that build tables as of a load time and then merge in everything loaded since, as one delivery.
+"""Keep stored cohorts and features up to date as event rows are loaded, without rebuilding them.
 
-They show what a delivery changed. `loaded_at` says when an event row first arrived.
+`loaded_at` says when an event row first arrived. Build once, and then merge whenever rows have been loaded.
+Merging rows again is harmless, so the load times of two merges may overlap.
 """
 
 from collections.abc import Sequence
@@ -11,19 +12,61 @@ from pyspark.sql import functions as F
 
 from cohortmap.operators.cohorts import CohortBuilder
 from cohortmap.operators.features import FeatureSet
-from cohortmap.operators.incremental import merge_into_cohorts, refresh_features, touched_entries, with_previous_start
+from cohortmap.operators.incremental import merge_into_cohorts, touched_entries, with_previous_start
 from cohortmap.plans.population import OUTCOME_ID, TARGET_ID
-from cohortmap.sources.clinical import ClinicalSource, EventTable
+from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.cohort_table import CohortTable
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize, new_folder
 
 
-def _split_by_load_time(
-    source: ClinicalSource, tables: Sequence[EventTable], cutoff: datetime
-) -> tuple[ClinicalSource, ClinicalSource]:
-    is_earlier = F.col("loaded_at") < cutoff
-    return source.where_events(is_earlier, tables), source.where_events(~is_earlier, tables)
+class MaintainedCohorts:
+    """First-event cohorts in the table `cohort` of an output folder."""
+
+    def __init__(self, spark: SparkSession, source: str, output: str, cohort_ids: Sequence[int]):
+        self.builder = CohortBuilder.of(ClinicalSource(spark, source), cohort_ids).for_many_deliveries()
+        self.table = CohortTable(spark, f"{output}/cohort")
+
+    def build(self, loaded_before: datetime) -> None:
+        earlier = self.builder.source.loaded_before(loaded_before, self.builder.tables)
+        self.table.replace(self.builder.cohorts(self.builder.matching_events(earlier)), self.builder.ids)
+
+    def merge(self, loaded_from: datetime) -> None:
+        self.table.require_stored(self.builder.ids)
+        merge_into_cohorts(self.table, self.builder, self.builder.source.loaded_from(loaded_from, self.builder.tables))
+
+
+class MaintainedFeatures:
+    """A target cohort, and its feature matrix in the table `current_features` of an output folder."""
+
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, target_id: int, feature_set: FeatureSet = FeatureSet()
+    ):
+        self.cohorts = MaintainedCohorts(spark, source, output, [target_id])
+        self.table = UpsertTable(spark, f"{output}/current_features", ["subject_id"])
+        self._target_id = target_id
+        self._feature_set = feature_set
+        self._source = self.cohorts.builder.source
+        self._event_tables = list(dict.fromkeys([*self.cohorts.builder.tables, *feature_set.tables]))
+
+    def _matrix(self, entries: DataFrame, source: ClinicalSource) -> DataFrame:
+        return self._feature_set.matrix(entries, source).drop("cohort_start_date")
+
+    def build(self, loaded_before: datetime) -> None:
+        self.cohorts.build(loaded_before)
+        earlier = self._source.loaded_before(loaded_before, self._event_tables)
+        self.table.rewrite(self._matrix(self.cohorts.table.cohort(self._target_id), earlier))
+
+    def merge(self, loaded_from: datetime) -> None:
+        """Recompute only the subjects with a newly loaded row in their window.
+
+        A subject whose moved window holds nothing that counts loses its row, as in a full rebuild.
+        """
+        self.cohorts.merge(loaded_from)
+        entries = self.cohorts.table.cohort(self._target_id)
+        delivery = self._source.loaded_from(loaded_from, self._event_tables)
+        touched = touched_entries(entries, delivery, self._event_tables, self._feature_set.lookback_days)
+        self.table.upsert(self._matrix(touched, self._source), keys=touched)
 
 
 def cohort_incremental_merge(
@@ -34,18 +77,16 @@ def cohort_incremental_merge(
     cohort_ids: Sequence[int] = (TARGET_ID, OUTCOME_ID),
     attempts: int = 2,
 ) -> DataFrame:
-    """Merge newly loaded diagnoses into stored cohorts; return each entry with what the merge did to it.
+    """Build cohorts as of a load time, merge all later diagnoses, and show what that did to each entry.
 
     The merge runs `attempts` times, as under a scheduler that retries; only the first one writes anything.
     """
-    builder = CohortBuilder.of(ClinicalSource(spark, source), cohort_ids).for_many_deliveries()
-    earlier, delivery = _split_by_load_time(builder.source, builder.tables, cutoff)
-    table = CohortTable(spark, f"{output or new_folder(spark, 'refresh')}/cohort")
-    first_build = materialize(builder.cohorts(builder.matching_events(earlier)))
-    table.replace(first_build, cohort_ids)
+    cohorts = MaintainedCohorts(spark, source, output or new_folder(spark, "refresh"), cohort_ids)
+    cohorts.build(cutoff)
+    first_build = materialize(cohorts.table.read(cohort_ids))
     for _ in range(attempts):
-        merge_into_cohorts(table, builder, delivery)
-    return with_previous_start(table.read(), first_build)
+        cohorts.merge(cutoff)
+    return with_previous_start(cohorts.table.read(cohort_ids), first_build)
 
 
 def feature_incremental_merge(
@@ -54,22 +95,10 @@ def feature_incremental_merge(
     output: str | None = None,
     cutoff: datetime = datetime(2024, 10, 1, tzinfo=UTC),
     target_id: int = TARGET_ID,
-    feature_set: FeatureSet = FeatureSet(),
 ) -> DataFrame:
-    """Update stored features for just the patients whose window a delivery touches; `is_new` marks added ones."""
-    output = output or new_folder(spark, "refresh")
-    builder = CohortBuilder.of(ClinicalSource(spark, source), [target_id]).for_many_deliveries()
-    tables = list(dict.fromkeys([*builder.tables, *feature_set.tables]))
-    earlier, delivery = _split_by_load_time(builder.source, tables, cutoff)
-    cohorts = CohortTable(spark, f"{output}/cohort")
-    features = UpsertTable(spark, f"{output}/current_features", ["subject_id"])
-
-    cohorts.replace(builder.cohorts(builder.matching_events(earlier)), [target_id])
-    refresh_features(features, 0, cohorts.cohort(target_id), earlier, feature_set)
-
-    merge_into_cohorts(cohorts, builder, delivery)
-    touched = touched_entries(cohorts.cohort(target_id), delivery, tables, feature_set.lookback_days)
-    refresh_features(features, 1, touched, builder.source, feature_set)
-
-    known = features.read(before=1).select("subject_id", F.lit(False).alias("is_new"))
-    return features.read().join(known, "subject_id", "left").fillna(True, "is_new")
+    """Build features as of a load time, and merge all later events; `is_new` marks the subjects that this added."""
+    features = MaintainedFeatures(spark, source, output or new_folder(spark, "refresh"), target_id)
+    features.build(cutoff)
+    known = features.table.read().select("subject_id", F.lit(False).alias("is_new"))
+    features.merge(cutoff)
+    return features.table.read().join(known, "subject_id", "left").fillna(True, "is_new")

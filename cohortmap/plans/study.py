@@ -188,7 +188,7 @@ def study_cohorts(spark: SparkSession, source: str, output: str | None = None) -
     """Build and store the target and outcome cohorts, and return them as stored."""
     study = open_study(spark, source, output)
     study.store_cohorts()
-    return study.cohort_table.read().where(F.col(COHORT_ID).isin(study.cohort_ids))
+    return study.cohort_table.read(study.cohort_ids)
 
 
 def feature_matrix(

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,6 +163,14 @@ class ClinicalSource(TableSource):
     def all_events(self, tables: Sequence[EventTable] = EVENT_TABLES) -> DataFrame:
         return union_all(self.events(table) for table in tables)
 
-    def where_events(self, condition: Column, tables: Sequence[EventTable]) -> "ClinicalSource":
-        """This source with only those rows of `tables` that meet a condition, such as one on load time."""
-        return self.replacing({table.name: self.open(table.name).where(condition) for table in tables})
+    def loaded_before(self, instant: datetime, tables: Sequence[EventTable]) -> Self:
+        """This source with the rows that `tables` held just before an instant, going by `loaded_at`."""
+        return self._by_load_time(F.col("loaded_at") < instant, tables)
+
+    def loaded_from(self, instant: datetime, tables: Sequence[EventTable]) -> Self:
+        """This source with only the rows that `tables` have gained from an instant on: a delivery."""
+        return self._by_load_time(F.col("loaded_at") >= instant, tables)
+
+    def _by_load_time(self, condition: Column, tables: Sequence[EventTable]) -> Self:
+        names = [table.name for table in tables]
+        return self.replacing({name: self.require(name, ["loaded_at"]).where(condition) for name in names})

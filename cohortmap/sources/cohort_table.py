@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmap.errors import IncompleteOutputError
+from cohortmap.errors import IncompleteOutputError, SettingsError
 from cohortmap.sources.files import exists, replace_output
 from cohortmap.sources.workspace import materialize, small_table
 
@@ -30,20 +30,38 @@ class CohortTable:
     def _folder(self, cohort_id: int) -> str:
         return f"{self.path}/{COHORT_ID}={cohort_id:d}"
 
-    def read(self) -> DataFrame:
-        """All stored entries; none before the first write."""
+    def is_stored(self, cohort_id: int) -> bool:
+        """Whether a cohort has been written, with or without rows. Its folder appears only when a write commits."""
+        return exists(self.spark, self._folder(cohort_id))
+
+    def require_stored(self, cohort_ids: Collection[int]) -> None:
+        for cohort_id in cohort_ids:
+            if not self.is_stored(cohort_id):
+                raise IncompleteOutputError(f"Cohort {cohort_id} has not been stored in {self.path}")
+
+    def read(self, cohort_ids: Collection[int] | None = None) -> DataFrame:
+        """The stored entries of some cohorts or of all; none before the first write."""
         if not exists(self.spark, self.path):
             return small_table(self.spark, [], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self.path).select(*COHORT_COLUMNS)
+        entries = self.spark.read.schema(_SCHEMA).parquet(self.path).select(*COHORT_COLUMNS)
+        return entries if cohort_ids is None else entries.where(F.col(COHORT_ID).isin(list(cohort_ids)))
 
     def cohort(self, cohort_id: int) -> DataFrame:
         """The entries of one cohort. A cohort that was never stored is an error, not an empty cohort."""
-        if not exists(self.spark, self._folder(cohort_id)):
-            raise IncompleteOutputError(f"Cohort {cohort_id} has not been stored in {self.path}")
+        self.require_stored([cohort_id])
         return self.spark.read.schema(_ENTRY_SCHEMA).parquet(self._folder(cohort_id))
 
-    def append(self, entries: DataFrame) -> None:
-        entries.select(*COHORT_COLUMNS).write.partitionBy(COHORT_ID).mode("append").parquet(self.path)
+    def append(self, entries: DataFrame, cohort_id: int) -> None:
+        """Add entries as a new cohort. An id that is already stored is refused, so no rerun can double its rows."""
+        if self.is_stored(cohort_id):
+            raise SettingsError(f"Cohort {cohort_id} is already stored in {self.path}; replace it instead")
+        tagged = entries.select(F.lit(cohort_id).alias(COHORT_ID), *ENTRY_COLUMNS)
+        tagged.write.partitionBy(COHORT_ID).mode("append").parquet(self.path)
+        if not self.is_stored(cohort_id):
+            self._store_as_empty(cohort_id)
+
+    def _store_as_empty(self, cohort_id: int) -> None:
+        replace_output(small_table(self.spark, [], _ENTRY_SCHEMA), self._folder(cohort_id))
 
     def replace(self, entries: DataFrame, cohort_ids: Collection[int]) -> dict[int, int]:
         """Make the given cohorts hold exactly their rows of `entries`, and return each one's row count.
@@ -53,12 +71,13 @@ class CohortTable:
         """
         ready = materialize(entries.where(F.col(COHORT_ID).isin(list(cohort_ids))).select(*COHORT_COLUMNS))
         counts = dict.fromkeys(cohort_ids, 0) | dict(ready.groupBy(COHORT_ID).count().collect())
-        writer = ready.write.partitionBy(COHORT_ID).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        # Rebalancing splits large cohorts and gathers small ones, instead of a file per task for every cohort.
+        writer = ready.hint("rebalance", COHORT_ID).write.partitionBy(COHORT_ID)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         for cohort_id, count in counts.items():
             # A dynamic overwrite skips a cohort that has become empty, which would keep its old rows.
             if count == 0:
-                replace_output(ready.drop(COHORT_ID).limit(0), self._folder(cohort_id))
+                self._store_as_empty(cohort_id)
             log.info("Cohort %d: %d rows stored", cohort_id, count)
         return counts
 
@@ -70,5 +89,5 @@ class CohortTable:
         changes = materialize(entries.select(*COHORT_COLUMNS))
         changed_ids = [row[COHORT_ID] for row in changes.select(COHORT_ID).distinct().collect()]
         if changed_ids:
-            kept = self.read().join(changes, [COHORT_ID, "subject_id"], "left_anti")
+            kept = self.read(changed_ids).join(changes, [COHORT_ID, "subject_id"], "left_anti")
             self.replace(kept.unionByName(changes), changed_ids)

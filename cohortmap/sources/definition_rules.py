@@ -258,6 +258,7 @@ class CohortRules:
     limits: tuple[str, str, str]
     additional: Group
     inclusion: Group
+    rule_names: tuple[str | None, ...]
     end: FixedDuration | ContinuousExposure | None
     censoring: tuple[Criterion, ...]
     era_pad: int
@@ -286,6 +287,7 @@ class CohortRules:
             limits=tuple(limit["Type"] for limit in limits),
             additional=Group.read(filled.get("AdditionalCriteria", {})),
             inclusion=Group.all_of(Group.read(rule["expression"]) for rule in filled.get("InclusionRules", ())),
+            rule_names=tuple(rule.get("name") for rule in filled.get("InclusionRules", ())),
             end=_end_strategy(filled.get("EndStrategy", {})),
             censoring=tuple(map(Criterion.read, filled.get("CensoringCriteria", ()))),
             era_pad=int(filled["CollapseSettings"]["EraPad"]),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.errors import SourceError
+from cohortmap.functions.numbers import value_for
 from cohortmap.functions.text import column_named, whole_number
 from cohortmap.operators.joins import union_all
 from cohortmap.sources.codebooks import NO_DESCRIPTION
@@ -66,34 +67,29 @@ class RecordLayouts:
             .select(*keep, *[column_named(name).alias(name.lower(), metadata=self._notes(name)) for name in names])
         )
 
-    def _by_extract(self, name: str, properties: Sequence[str], expression) -> Column:
-        """An expression of the variable's `properties`, with one branch for all extracts that agree on them."""
-        extracts = defaultdict(list)
-        for row in self._fields.get(name, ()):
-            extracts[tuple(row[key] for key in properties)].append(row.extract_name)
-        chosen = F.when(F.lit(False), F.lit(None))
-        for values, members in extracts.items():
-            chosen = chosen.when(F.col("extract_name").isin(members), expression(*values))
-        return chosen
-
     def _text(self, name: str) -> Column:
-        def field(start: int, width: int) -> Column:
-            return F.expr(f"if(line_length >= {start + width - 1}, substring(line_text, {start}, {width}), NULL)")
+        """The variable's field without surrounding spaces, cut out by the layout of the line's extract."""
+
+        def field(span: range) -> Column:
+            cut = f"substring(line_text, {span.start}, {len(span)})"
+            return F.expr(f"if(line_length >= {span[-1]}, {cut}, NULL)")
 
-        return F.trim(self._by_extract(name, ["start_pos", "width"], field))
+        spans = {row.extract_name: range(row.start_pos, row.start_pos + row.width) for row in self._fields[name]}
+        return F.trim(value_for(F.col("extract_name"), spans, as_column=field))
 
     def _value(self, name: str) -> Column:
         """Text if any codebook says so, a double if any implies decimals, and otherwise a bigint."""
-        fields, text = self._fields.get(name, ()), column_named(name)
+        fields, text = self._fields[name], column_named(name)
         if any(row.var_type == "character" for row in fields):
             return F.when(text != "", text)
         if any(row.decimals for row in fields):
-            return whole_number(text) / self._by_extract(name, ["decimals"], lambda places: F.lit(10.0**places))
+            divisors = {row.extract_name: 10.0**row.decimals for row in fields}
+            return whole_number(text) / value_for(F.col("extract_name"), divisors)
         return whole_number(text)
 
     def _notes(self, name: str) -> dict[str, str]:
         """Column metadata: the variable's description, of each extract where they differ."""
-        known = [row for row in self._fields.get(name, ()) if row.description != NO_DESCRIPTION]
+        known = [row for row in self._fields[name] if row.description != NO_DESCRIPTION]
         if len({row.description for row in known}) > 1:
             description = "\n\n".join(f"{row.extract_name}: {row.description}" for row in known)
         else:

@@ -1,8 +1,8 @@
 """A Parquet table that is updated by key, at a cost that follows the update and not the table.
 
 Each update writes only its changed rows, into a numbered folder; a read takes every key from the newest
-finished folder that has it. Nothing stored is rewritten, so a stop in mid-write loses nothing and repeating
-an update under the same number is harmless.
+finished folder that has it. Earlier updates are never touched, so a stop in mid-write loses nothing, a frame that
+was read keeps its rows, and repeating the last update under the same number is harmless.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortmap.errors import IncompleteOutputError
+from cohortmap.errors import IncompleteOutputError, SettingsError
 from cohortmap.sources.files import exists, is_complete, list_names, replace_output
 
 
@@ -30,12 +30,15 @@ class UpsertTable:
     def _folder(self, update_no: int, scope: str) -> str:
         return f"{self.path}/update_no={update_no:d}/scope={scope}"
 
+    def _update_numbers(self) -> list[int]:
+        """The updates that were begun, newest first."""
+        names = list_names(self.spark, self.path) if exists(self.spark, self.path) else []
+        return sorted((int(name.removeprefix("update_no=")) for name in names), reverse=True)
+
     def _folders_in_use(self, before: int | None) -> list[str]:
         """Finished folders, from the newest back to the last full copy."""
-        names = list_names(self.spark, self.path) if exists(self.spark, self.path) else []
-        numbers = sorted((int(name.removeprefix("update_no=")) for name in names), reverse=True)
         folders = []
-        for update_no in numbers:
+        for update_no in self._update_numbers():
             if before is not None and update_no >= before:
                 continue
             if is_complete(self.spark, self._folder(update_no, "full")):
@@ -61,21 +64,28 @@ class UpsertTable:
             stored = stored.withColumn("_age", newest).where("_age = 1")
         return stored.where("is_present").select(*columns)
 
-    def upsert(self, rows: DataFrame, update_no: int, keys: DataFrame | None = None) -> DataFrame:
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make the table hold exactly these rows."""
+        self._write_full_copy(rows, max(self._update_numbers(), default=-1) + 1)
+
+    def upsert(self, rows: DataFrame, update_no: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Replace the stored rows of every key in `rows`, and return the new rows as stored.
 
-        Those of the distinct `keys` that have no row in `rows` are removed.
+        A stream passes its batch number as `update_no`; by default the next free number is taken. Those of the
+        distinct `keys` that have no row in `rows` are removed.
         """
+        newest = max(self._update_numbers(), default=-1)
+        update_no = newest + 1 if update_no is None else update_no
+        if update_no < newest:
+            raise SettingsError(f"{self.path} is already at update {newest}; it belongs to another stream checkpoint")
         changes = rows.withColumn("is_present", F.lit(True))
         if keys is not None:
             changes = changes.join(keys.select(*self.key), self.key, "full").select(*changes.columns)
         folder = self._folder(update_no, "changes")
         replace_output(changes, folder)
-        if (update_no + 1) % self.full_copy_every == 0:
-            self._write_full_copy(update_no)
+        if (update_no + 1) % self.full_copy_every == 0 and not is_complete(self.spark, self._folder(update_no, "full")):
+            self._write_full_copy(self.read(), update_no)
         return self.spark.read.schema(changes.schema).parquet(folder).where("is_present").drop("is_present")
 
-    def _write_full_copy(self, update_no: int) -> None:
-        folder = self._folder(update_no, "full")
-        if not is_complete(self.spark, folder):
-            replace_output(self.read(before=update_no + 1).withColumn("is_present", F.lit(True)), folder)
+    def _write_full_copy(self, rows: DataFrame, update_no: int) -> None:
+        replace_output(rows.withColumn("is_present", F.lit(True)), self._folder(update_no, "full"))

@@ -67,6 +67,7 @@ class _Patient:
         self.own = own
         self.document = document
         self.concepts = concepts
+        self.found: dict[str, list[dict]] = {}
         self.person = next(iter(own["person"]), {})
 
     def passes(self, event: dict, tests: dict) -> bool:
@@ -84,6 +85,11 @@ class _Patient:
         )
 
     def events(self, criterion: dict) -> list[dict]:
+        if (key := repr(criterion)) not in self.found:
+            self.found[key] = self.find_events(criterion)
+        return self.found[key]
+
+    def find_events(self, criterion: dict) -> list[dict]:
         [(kind, body)] = criterion.items()
         [table] = [table for table in EVENT_TABLES if table.criterion_kind == kind]
         wanted = self.concepts.get(body.get("CodesetId"))

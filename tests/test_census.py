@@ -1,6 +1,7 @@
 """Census readers by round trip, and the map workflow on a country of four regions."""
 
 import gzip
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from cohortmap.__main__ import main
 from cohortmap.errors import SourceError
 from cohortmap.operators import regions
-from cohortmap.plans import census_map
+from cohortmap.plans import census_indicators, census_map
 from cohortmap.plans.census_map import MapSettings
 from cohortmap.sources import codebooks
 from cohortmap.sources.census import CensusSource
@@ -68,6 +69,31 @@ def test_the_measure_is_a_setting_and_an_uncounted_category_gets_no_map(spark, t
     assert rows(table, "category", "region", "person_count") == [("NONE", 11, 1), ("NONE", 12, 1), ("NONE", 22, None)]
 
 
+def test_geojson_gives_each_hole_to_the_smallest_ring_around_it(spark, tmp_path):
+    land, island, far = square(0, 0, 9), square(2, 2, 5), square(20, 0)
+    lake, pond = square(1, 1, 7)[::-1], square(3, 3)[::-1]
+    bay = [(9.0, 4.0), (8.5, 5.0), (8.5, 3.0), (9.0, 4.0)]
+    shapes = [[pond, land, far, lake, island, bay], *SHAPES[1:]]
+    census_map.run_census_map(spark, small_country(tmp_path, "geojson = true", shp=shp(shapes)))
+
+    features = [json.loads(line) for (line,) in spark.read.text(f"{tmp_path}/out/geojson").collect()]
+    by_key = {(each["properties"]["category"], each["properties"]["region"]): each for each in features}
+    polygons = [[island, pond], [land, lake, bay], [far]]
+    assert by_key["PRIMARY", 11]["geometry"] == {
+        "type": "MultiPolygon",
+        "coordinates": [[[list(point) for point in reversed(ring)] for ring in polygon] for polygon in polygons],
+    }
+    assert len(features) == 9 and by_key["PRIMARY", 22]["properties"]["person_count"] is None
+
+
+def test_the_sample_map_as_geojson_keeps_every_row_and_point(spark, tiny):
+    table = census_indicators.choropleth_geojson(spark, tiny)
+    assert_as_stated(table.drop("feature"), "education_choropleth", tiny)
+    for point_count, feature in table.select("point_count", "feature").collect():
+        polygons = json.loads(feature)["geometry"]["coordinates"]
+        assert sum(len(ring) for polygon in polygons for ring in polygon) == point_count
+
+
 @pytest.mark.parametrize("suffix", ["xml", "dat", "shp", "dbf"])
 def test_a_missing_input_is_named_before_anything_is_written(spark, tmp_path, suffix):
     with pytest.raises(SourceError, match=f"lacks home.{suffix}"):

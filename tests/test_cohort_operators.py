@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmap.errors import DefinitionError, IncompleteOutputError
+from cohortmap.errors import DefinitionError, IncompleteOutputError, SettingsError
 from cohortmap.operators.cohorts import CohortBuilder
 from cohortmap.operators.concepts import complete_hierarchy
 from cohortmap.operators.eras import collapse_eras
@@ -83,10 +83,16 @@ class TestCohortTable:
     @pytest.fixture
     def table(self, spark, tmp_path) -> CohortTable:
         table = CohortTable(spark, str(tmp_path))
-        entries = [(cohort_id, 7, jan(1), jan(2)) for cohort_id in (1, 2)]
-        table.append(small_table(spark, entries, f"cohort_definition_id bigint, {ENTRY}"))
+        for cohort_id in (1, 2):
+            table.append(small_table(spark, [(7, jan(1), jan(2))], ENTRY), cohort_id)
         return table
 
+    def test_an_appended_cohort_counts_as_stored_even_if_empty_and_cannot_be_doubled(self, table):
+        table.append(table.cohort(1).limit(0), 3)
+        assert table.cohort(3).isEmpty()
+        with pytest.raises(SettingsError, match="Cohort 1 is already stored"):
+            table.append(table.cohort(2), 1)
+
     def test_a_cohort_that_becomes_empty_loses_its_rows_and_others_keep_their_files(self, table, tmp_path):
         before = modification_times(tmp_path / "cohort_definition_id=2")
         assert table.replace(table.read().limit(0), [1]) == {1: 0}

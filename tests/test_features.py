@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from cohortmap.errors import IncompleteOutputError
 from cohortmap.operators import features
 from cohortmap.plans import outcomes, refresh, study
 from cohortmap.plans.population import StudyPopulation
@@ -101,3 +102,17 @@ def test_a_merge_removes_a_subject_whose_moved_window_is_empty(spark, tmp_path):
         ],
     )
     assert rows(refresh.feature_incremental_merge(spark, source), "subject_id", "is_new") == [(2, True)]
+
+
+def test_a_later_run_can_merge_into_stored_features_and_overlapping_merges_are_harmless(spark, awkward, tmp_path):
+    def maintained() -> refresh.MaintainedFeatures:
+        return refresh.MaintainedFeatures(spark, awkward, str(tmp_path), target_id=1)
+
+    cutoff = datetime(2023, 1, 1, tzinfo=UTC)
+    with pytest.raises(IncompleteOutputError):
+        maintained().merge(cutoff)
+    maintained().build(cutoff)
+    later_run = maintained()
+    for loaded_from in (cutoff, datetime(2024, 6, 1, tzinfo=UTC)):
+        later_run.merge(loaded_from)
+        assert_as_stated(later_run.table.read(), "feature_matrix", awkward)

@@ -51,6 +51,7 @@ CLINICAL_JOBS = [
     outcomes.outcome_time_at_risk,
     outcomes.label_timing_audit,
     outcomes.outcome_rate_by_group,
+    outcomes.outcome_cumulative_incidence,
     outcomes.multi_outcome_labels,
     study.study_cohorts,
     study.feature_matrix,

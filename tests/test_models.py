@@ -28,6 +28,11 @@ def study_matrix(spark, small):
     return widened(study.model_matrix(spark, small).toPandas())
 
 
+@pytest.fixture(scope="module")
+def risks(spark, small) -> pd.DataFrame:
+    return modelling.logistic_risks(spark, small).toPandas().set_index("subject_id").sort_index()
+
+
 @pytest.fixture(scope="module")
 def dated_matrix(small):
     return widened(stated("model_matrix_train_fitted", small))
@@ -52,15 +57,40 @@ def test_the_model_matrix_is_scaled_encoded_and_split(small, study_matrix):
     assert (subjects.split == "train").sum() == round(0.8 * len(subjects))
 
 
-def test_logistic_risks_are_those_of_the_exact_minimizer(spark, small, study_matrix):
+def test_logistic_risks_are_those_of_the_exact_minimizer(risks, study_matrix):
     features, subjects = study_matrix
-    risks = modelling.logistic_risks(spark, small).toPandas().set_index("subject_id").sort_index()
     pd.testing.assert_frame_equal(risks[["outcome", "split"]], subjects)
     train = subjects.split == "train"
     weights = lasso.minimize(features[train].values, subjects.outcome[train].values, L1_PENALTY)
     assert risks.probability.values == pytest.approx(lasso.probabilities(features.values, weights), abs=1e-6)
 
 
+def test_calibration_bands_equal_brute_force(spark, small, risks):
+    by_split = risks.groupby("split").probability
+    band_no = 1 + 10 * (by_split.rank(method="min") - 1) // by_split.transform("size")
+    expected = risks.groupby(["split", band_no]).agg(
+        subject_count=("outcome", "size"),
+        case_count=("outcome", "sum"),
+        predicted=("probability", "mean"),
+        observed=("outcome", "mean"),
+    )
+    found = rows(modelling.model_calibration(spark, small))
+    assert [row[:2] for row in found] == list(expected.index)
+    assert np.array([row[2:] for row in found]) == pytest.approx(expected.values)
+
+
+def test_subgroup_aucs_equal_brute_force(spark, small, risks):
+    codes = stated("feature_matrix", small).set_index("subject_id").filter(like="_concept_id").fillna(0)
+    test = risks[risks.split == "test"].join(codes)
+    expected = {
+        (name, code): pairwise_auc(group.outcome, group.probability)
+        for name in codes
+        for code, group in test.groupby(name)
+    }
+    found = {(row.attribute, row.code): row.auc for row in modelling.model_subgroup_auc(spark, small).collect()}
+    assert found == pytest.approx(expected)
+
+
 def test_selected_coefficients_are_optimal(spark, small, study_matrix):
     features, outcomes = study_matrix[0], study_matrix[1].outcome.values
     for penalty, fit in modelling.logistic_feature_selection(spark, small).toPandas().groupby("penalty"):

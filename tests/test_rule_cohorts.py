@@ -129,9 +129,14 @@ DOCUMENTS = {
 
 
 @pytest.fixture(scope="module")
-def built(spark, awkward_tables, tmp_path_factory) -> list[tuple]:
+def source(awkward_tables, tmp_path_factory) -> str:
     tables = awkward_tables | {"cohort_definition": definition_rows(dict(enumerate(DOCUMENTS.values())))}
-    return rows(library.cohort_full_language_build(spark, write_database(tmp_path_factory.mktemp("rules"), **tables)))
+    return write_database(tmp_path_factory.mktemp("rules"), **tables)
+
+
+@pytest.fixture(scope="module")
+def built(spark, source) -> list[tuple]:
+    return rows(library.cohort_full_language_build(spark, source))
 
 
 @pytest.mark.parametrize("cohort_id, name", list(enumerate(DOCUMENTS)), ids=list(DOCUMENTS))
@@ -141,6 +146,18 @@ def test_cohort_equals_brute_force(built, awkward_tables, cohort_id, name):
     assert [entry[1:] for entry in built if entry[0] == cohort_id] == expected
 
 
+def test_each_attrition_step_counts_the_cohort_with_only_the_rules_so_far(spark, source, awkward_tables):
+    expected = []
+    for cohort_id, content in enumerate(DOCUMENTS.values()):
+        rules, before = content.get("InclusionRules", []), None
+        for used in range(len(rules) + 1 if rules else 0):
+            entries = slow_cohorts.build(awkward_tables, content | {"InclusionRules": rules[:used]})
+            persons = len({person_id for person_id, _, _ in entries})
+            expected.append((cohort_id, used + 1, "rule" if used else None, persons, before - persons if used else 0))
+            before = persons
+    assert rows(library.inclusion_rule_attrition(spark, source)) == expected
+
+
 def test_the_sample_library(spark, tiny):
     entries = library.cohort_full_language_build(spark, tiny)
     statuses = dict(rows(library.cohort_definition_check(spark, tiny), "cohort_definition_id", "status"))

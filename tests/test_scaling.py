@@ -25,8 +25,8 @@ def lookup(spark):
     return spark.range(4_000).selectExpr("id AS person_id", "explode(array(1, 2)) AS entry_no")
 
 
-def test_hot_keys_are_found(facts):
-    assert hot_keys(facts, "person_id", tasks=8) == [HOT_KEY]
+def test_a_hot_key_is_cut_into_pieces_well_below_a_fair_share(facts):
+    assert hot_keys(facts, "person_id", tasks=8) == {HOT_KEY: 32}
 
 
 def test_a_hot_key_is_spread_evenly_over_the_tasks(spark, facts, lookup, without_broadcast):

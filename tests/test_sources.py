@@ -77,6 +77,13 @@ class TestUpsertTable:
         assert rows(table.read()) == [(1, "e"), (3, "d"), (4, None)]
         assert rows(table.read(before=1)) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
 
+    def test_a_rewrite_forgets_earlier_rows_and_old_update_numbers_are_refused(self, table):
+        self.put(table, 0, [(1, "a"), (2, "b")])
+        table.rewrite(table.read().where("id = 2"))
+        assert rows(table.read()) == [(2, "b")]
+        with pytest.raises(SettingsError, match="already at update 1"):
+            self.put(table, 0, [(3, "c")])
+
     def test_an_unfinished_update_is_not_read(self, table, tmp_path):
         with pytest.raises(IncompleteOutputError):
             table.read()
