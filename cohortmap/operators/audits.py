@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmap.frames import small_table, union_all
 from cohortmap.operators.cohorts import with_concepts
 from cohortmap.operators.concepts import ANCESTOR, DESCENDANT, with_ancestors
-from cohortmap.operators.joins import lookup_join, union_all
+from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.observation import outer_periods, period_fits
 from cohortmap.operators.windows import events_around
 from cohortmap.sources.clinical import EVENT_TABLES, ClinicalSource, EventTable
-from cohortmap.sources.workspace import small_table
 
 # 2^14 registers give a relative standard error of about 0.8%, in at most 16 KB per sketch.
 _SKETCH_BITS = 14

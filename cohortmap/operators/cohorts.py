@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortmap.errors import DefinitionError
+from cohortmap.frames import collect_bounded, small_table, union_all
 from cohortmap.functions.numbers import value_for
 from cohortmap.operators.concepts import expand_concept_sets
 from cohortmap.operators.eras import collapse_eras
-from cohortmap.operators.joins import lookup_join, union_all
+from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.limits import pick_entry_day
 from cohortmap.operators.observation import outer_periods, require_observation
 from cohortmap.sources.clinical import CONDITIONS, EVENT_TABLES, ClinicalSource, EventTable
 from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID
 from cohortmap.sources.definitions import check_definitions, concept_set_items
-from cohortmap.sources.workspace import collect_bounded, materialize, small_table
+from cohortmap.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, NumericType, StringType, StructField
 
+from cohortmap.frames import collect_bounded
 from cohortmap.functions.text import column_named
 from cohortmap.sources.files import read_text, write_bytes
-from cohortmap.sources.workspace import collect_bounded
 
 UNKNOWN = "unknown"
 

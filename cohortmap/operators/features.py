@@ -12,10 +12,11 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmap.frames import union_all
 from cohortmap.functions.dates import age_in_year
 from cohortmap.operators.concepts import DESCENDANT, with_ancestors
 from cohortmap.operators.encoding import Encoding
-from cohortmap.operators.joins import fits_broadcast, lookup_join, union_all
+from cohortmap.operators.joins import fits_broadcast, lookup_join
 from cohortmap.operators.windows import ENTRY_KEY, events_around
 from cohortmap.sources import clinical
 from cohortmap.sources.clinical import ClinicalSource, EventTable

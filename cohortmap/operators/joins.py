@@ -6,8 +6,6 @@ and the rows of the hot keys are spread over many tasks.
 """
 
 import math
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +19,6 @@ _MOST_HOT_KEYS = 1_000
 _PIECE_SIZE = 1 / 8
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     """Whether the stored data behind `rows`, cut into `parts`, is within `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -60,23 +53,27 @@ def lookup_join(
     `how` is inner, left, left_semi or left_anti, and `also` is a further condition for a match. A stream
     cannot be sampled, so it is not salted; reduce it by person before looking persons up.
     """
-    match = F.expr(f"{key} = _key")
+    match = F.expr(f"{key} = _key") if also is None else F.expr(f"{key} = _key") & also
     lookup = lookup.withColumnRenamed(key, "_key")
     if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    else:
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Where a task's part of the lookup is small enough to hold, hashing it saves sorting the large table.
-        strategy = "shuffle_hash" if fits_broadcast(lookup, parts=tasks) else None
-        if pieces := {} if facts.isStreaming else hot_keys(facts, key, tasks):
-            facts = facts.withColumn("_piece", F.pmod(_spread(facts), value_for(F.col(key), pieces, 1)) + 1)
-            every_piece = F.sequence(F.lit(1), value_for(F.col("_key"), pieces, 1))
-            lookup = lookup.withColumn("_for_piece", F.explode(every_piece))
-            match &= F.expr("_piece = _for_piece")
-        lookup = lookup.hint(strategy) if strategy else lookup
-    return facts.join(lookup, match if also is None else match & also, how).drop("_key", "_piece", "_for_piece")
-
-
-def _spread(facts: DataFrame) -> Column:
-    """A salt that a retried task repeats. The input partition also parts rows that are equal in every column."""
-    return F.hash(F.spark_partition_id(), *{"event_date"}.intersection(facts.columns))
+        return facts.join(F.broadcast(lookup), match, how).drop("_key")
+
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits_per_task = fits_broadcast(lookup, parts=tasks)
+    pieces = {} if facts.isStreaming else hot_keys(facts, key, tasks)
+    if pieces:
+        facts = facts.withColumn("_piece", 1 + F.pmod(_salt(facts), value_for(F.col(key), pieces, 1)))
+        lookup = lookup.withColumn("_for_piece", F.explode(F.sequence(F.lit(1), value_for(F.col("_key"), pieces, 1))))
+        match &= F.expr("_piece = _for_piece")
+    if fits_per_task:
+        # Hashing each task's part of the lookup saves sorting the large table.
+        lookup = lookup.hint("shuffle_hash")
+    return facts.join(lookup, match, how).drop("_key", "_piece", "_for_piece")
+
+
+def _salt(facts: DataFrame) -> Column:
+    """A number that varies within a key, and that a retried task repeats.
+
+    The input partition parts even rows that are equal in every column; events also vary by their date.
+    """
+    return F.hash(F.spark_partition_id(), F.col("event_date") if "event_date" in facts.columns else F.lit(0))

@@ -10,11 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmap.frames import small_table
 from cohortmap.operators.evaluation import roc_auc
 from cohortmap.operators.models import L1_PENALTY, TrainingSet, held_out_aucs, logistic
 from cohortmap.operators.splitting import DEFAULT_SEED, fold_of
 from cohortmap.session import in_parallel
-from cohortmap.sources.workspace import small_table
 
 
 def tune(

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.errors import SingleClassError
+from cohortmap.frames import union_all
 from cohortmap.functions.text import column_named
 from cohortmap.operators.encoding import Encoding
 from cohortmap.operators.evaluation import roc_auc
-from cohortmap.operators.joins import union_all
 from cohortmap.operators.splitting import DEFAULT_SEED
 from cohortmap.session import in_parallel
 from cohortmap.sources.workspace import checkpoint

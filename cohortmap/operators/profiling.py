@@ -18,8 +18,8 @@ def _number(field: StructField) -> Column:
 
 
 def _quantile_sketch(value: Column, quantiles: Mapping[str, float], rank_error: float) -> Column:
-    # A tenth of the allowed error leaves room for the slack that merging many partial sketches can add.
-    return F.percentile_approx(value, list(quantiles.values()), round(10 / rank_error)).alias("quantiles")
+    # Half of the allowed error leaves room for rounding a rank to a whole number.
+    return F.percentile_approx(value, list(quantiles.values()), round(2 / rank_error)).alias("quantiles")
 
 
 def _named_quantiles(quantiles: Mapping[str, float]) -> list[Column]:

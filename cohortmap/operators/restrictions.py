@@ -13,8 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmap.frames import union_all
 from cohortmap.functions.numbers import within
-from cohortmap.operators.joins import union_all
 from cohortmap.operators.windows import ENTRY_KEY, events_around
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.errors import DefinitionError
+from cohortmap.frames import collect_bounded, small_table, union_all
 from cohortmap.functions.dates import age_in_year, interval_end
 from cohortmap.functions.numbers import value_for, within
 from cohortmap.operators.cohorts import (
@@ -25,7 +26,7 @@ from cohortmap.operators.cohorts import (
     with_concepts,
 )
 from cohortmap.operators.eras import collapse_eras, event_intervals
-from cohortmap.operators.joins import lookup_join, union_all
+from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.limits import limit_events
 from cohortmap.operators.observation import outer_periods, require_observation
 from cohortmap.operators.restrictions import censor_at_events, clip_to_period, passed_in_a_row, remaining_by_step
@@ -41,7 +42,7 @@ from cohortmap.sources.definition_rules import (
     FixedDuration,
     Group,
 )
-from cohortmap.sources.workspace import collect_bounded, materialize, small_table
+from cohortmap.sources.workspace import materialize
 
 # Index events that agree on these columns meet the same rules, so they are judged once.
 _INDEX_KEY = ["person_id", "event_date", "event_end_date"]

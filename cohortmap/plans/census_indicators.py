@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmap.frames import collect_bounded
 from cohortmap.operators import geography, regions
 from cohortmap.operators.profiling import approximate_quantiles
 from cohortmap.operators.regions import EDUCATION, REGION_VARIABLE, WORK_STATUS, Measure
@@ -10,7 +11,6 @@ from cohortmap.plans.census_map import map_table
 from cohortmap.sources import codebooks
 from cohortmap.sources.census import CensusSource
 from cohortmap.sources.microdata import MOST_VARIABLES
-from cohortmap.sources.workspace import collect_bounded
 
 HOME_COUNTRY = "Orvalia"
 INCOME_NOT_STATED = 9_999_999

@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmap.frames import union_all
 from cohortmap.operators import overlap
 from cohortmap.operators.audits import concept_usage
 from cohortmap.operators.cohorts import CohortBuilder, cohort_sizes, report_rejected
 from cohortmap.operators.concepts import expand_concept_sets
-from cohortmap.operators.joins import union_all
 from cohortmap.operators.limits import first_and_last_events
 from cohortmap.operators.rule_cohorts import CohortLibrary
 from cohortmap.sources import definitions

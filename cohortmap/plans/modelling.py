@@ -15,13 +15,7 @@ from cohortmap.operators.running_totals import with_rank
 from cohortmap.operators.splitting import DEFAULT_SEED, split_at_random
 from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.plans.outcomes import target_and_other_cohorts
-from cohortmap.plans.population import (
-    NEW_PATIENTS_FROM,
-    OUTCOME_ID,
-    TARGET_ID,
-    labelled_features,
-    split_by_index_date,
-)
+from cohortmap.plans.population import NEW_PATIENTS_FROM, OUTCOME_ID, TARGET_ID, labelled_features, split_by_index_date
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.workspace import materialize, new_folder, store
 

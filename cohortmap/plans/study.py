@@ -15,12 +15,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmap.frames import small_table, union_all
 from cohortmap.operators import models
 from cohortmap.operators.cohorts import require_buildable
 from cohortmap.operators.encoding import Encoding
 from cohortmap.operators.evaluation import roc_auc
 from cohortmap.operators.features import LOOKBACK_DAYS, REFERENCE_YEAR, FeatureSet
-from cohortmap.operators.joins import union_all
 from cohortmap.operators.labels import TIME_AT_RISK, entries_as_events, label_at_any_time, label_in_time_at_risk
 from cohortmap.operators.profiling import profile
 from cohortmap.operators.rule_cohorts import CohortLibrary
@@ -32,7 +32,7 @@ from cohortmap.sources.cohort_table import COHORT_ID, CohortTable
 from cohortmap.sources.csv_tables import read_csv, write_csv
 from cohortmap.sources.definitions import read_definition_file
 from cohortmap.sources.files import write_bytes
-from cohortmap.sources.workspace import materialize, new_folder, small_table
+from cohortmap.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 

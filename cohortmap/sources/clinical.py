@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.errors import SourceError
-from cohortmap.operators.joins import union_all
+from cohortmap.frames import union_all
 from cohortmap.sources.tables import TableSource
 
 

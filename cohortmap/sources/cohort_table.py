@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.errors import IncompleteOutputError, SettingsError
+from cohortmap.frames import small_table
 from cohortmap.sources.files import exists, replace_output
-from cohortmap.sources.workspace import materialize, small_table
+from cohortmap.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

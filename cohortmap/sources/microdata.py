@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.errors import SourceError
+from cohortmap.frames import collect_bounded, union_all
 from cohortmap.functions.numbers import value_for
 from cohortmap.functions.text import column_named, whole_number
-from cohortmap.operators.joins import union_all
 from cohortmap.sources.codebooks import NO_DESCRIPTION
-from cohortmap.sources.workspace import collect_bounded
 
 MOST_VARIABLES = 200_000
 
@@ -26,9 +25,7 @@ def read_extracts(spark: SparkSession, paths: dict[str, str], id_width: int = 0)
     A path is one file or a folder of parts. With `id_width`, every line starts with an id of that many
     characters, and codebook positions count from after it. Otherwise lines get ids that are merely unique.
     """
-    lines = union_all(
-        spark.read.text(path).withColumn("extract_name", F.lit(name)) for name, path in paths.items()
-    )
+    lines = union_all(spark.read.text(path).withColumn("extract_name", F.lit(name)) for name, path in paths.items())
     line_id = F.substring("value", 1, id_width).cast("bigint") if id_width else F.monotonically_increasing_id()
     text = F.substr("value", F.lit(id_width + 1)) if id_width else F.col("value")
     return lines.select(line_id.alias("line_id"), "extract_name", text.alias("line_text"))

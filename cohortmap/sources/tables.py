@@ -1,18 +1,22 @@
 """A set of named tables: a folder of Parquet tables or a catalog namespace."""
 
 import copy
+import logging
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.errors import SourceError
-from cohortmap.operators.joins import union_all
+from cohortmap.frames import small_table, union_all
 from cohortmap.session import in_parallel
 from cohortmap.sources.files import list_names, qualified
-from cohortmap.sources.workspace import small_table
+
+log = logging.getLogger(__name__)
 
 STAGING_PREFIX = "stg_"
 
@@ -90,14 +94,22 @@ class TableSource:
         casts = [f"CAST(`{column}` AS {data_type}) AS `{column}`" for column, data_type in columns.items()]
         return self.require(name, columns).selectExpr(*casts)
 
+    def _open_if_table(self, name: str) -> DataFrame | None:
+        try:
+            return self.open(name)
+        except (PySparkException, Py4JJavaError):
+            log.warning("%s in %s cannot be read as a table and is not listed", name, self.location)
+            return None
+
     def inventory(self) -> DataFrame:
         """Row and column counts of every table. Counting rows reads no column."""
         names = self.names()
-        tables = dict(zip(names, in_parallel(self.spark, self.open, names)))
+        opened = in_parallel(self.spark, self._open_if_table, names)
+        tables = {name: table for name, table in zip(names, opened) if table is not None}
         rows = union_all(table.select(F.lit(place).alias("place")) for place, table in enumerate(tables.values()))
         listed = small_table(
             self.spark,
-            [(place, name, len(tables[name].columns)) for place, name in enumerate(names)],
+            [(place, name, len(tables[name].columns)) for place, name in enumerate(tables)],
             "place int, table_name string, column_count int",
         )
         return listed.join(rows.groupBy("place").count(), "place", "left").select(

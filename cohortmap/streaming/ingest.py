@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortmap.frames import small_table
 from cohortmap.functions.dates import utc_date
 from cohortmap.sources.clinical import EventTable
 from cohortmap.sources.files import exists
-from cohortmap.sources.workspace import small_table
 from cohortmap.streaming.arrivals import each_batch
 
 

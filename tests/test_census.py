@@ -9,13 +9,13 @@ import pytest
 
 from cohortmap.__main__ import main
 from cohortmap.errors import SourceError
+from cohortmap.frames import small_table
 from cohortmap.operators import regions
 from cohortmap.plans import census_indicators, census_map
 from cohortmap.plans.census_map import MapSettings
 from cohortmap.sources import codebooks
 from cohortmap.sources.census import CensusSource
 from cohortmap.sources.files import read_files
-from cohortmap.sources.workspace import small_table
 from tests.support.census_files import codebook, dbf, shp, square, variable
 from tests.support.compare import assert_as_stated, executed_plan, rows, stated
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmap.errors import DefinitionError, IncompleteOutputError, SettingsError
+from cohortmap.frames import small_table
 from cohortmap.operators.cohorts import CohortBuilder
 from cohortmap.operators.concepts import complete_hierarchy
 from cohortmap.operators.eras import collapse_eras
@@ -12,7 +13,6 @@ from cohortmap.operators.observation import outer_periods, require_observation
 from cohortmap.operators.restrictions import censor_at_events, clip_to_period
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.cohort_table import CohortTable
-from cohortmap.sources.workspace import small_table
 from tests.support.clinic import day
 from tests.support.compare import rows
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from cohortmap.frames import small_table
 from cohortmap.operators.encoding import Encoding, impute
 from cohortmap.operators.evaluation import roc_auc, roc_curve
 from cohortmap.operators.profiling import profile
@@ -14,7 +15,6 @@ from cohortmap.operators.running_totals import with_rank
 from cohortmap.operators.splitting import split_at_random
 from cohortmap.plans import preparation
 from cohortmap.session import case_sensitive_names
-from cohortmap.sources.workspace import small_table
 from tests.support.compare import pairwise_auc, rows, session_setting, stated
 
 SCORED = "name string, outcome int, score double"

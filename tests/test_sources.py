@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from cohortmap.errors import IncompleteOutputError, SettingsError, SourceError
+from cohortmap.frames import collect_bounded, small_table
 from cohortmap.plans import database
 from cohortmap.sources import workspace
 from cohortmap.sources.clinical import REQUIRED_COLUMNS, ClinicalSource
 from cohortmap.sources.csv_tables import read_csv, write_csv
 from cohortmap.sources.files import exists
 from cohortmap.sources.upsert_table import UpsertTable
-from cohortmap.sources.workspace import small_table
 from tests.support import clinic
 from tests.support.compare import rows
 
@@ -22,7 +22,9 @@ def test_a_folder_and_a_namespace_list_the_same_tables_without_staging(spark, aw
     folder = clinic.write_database(tmp_path, person=persons)
     for name in ("stg_person", "stgxperson"):
         clinic.write_rows(tmp_path / f"{name}.parquet", "person", persons)
-    (tmp_path / "README.txt").write_text("not a table")
+    (tmp_path / "notes").mkdir()
+    for path in ("README.txt", "notes/plan.txt"):
+        (tmp_path / path).write_text("not a table")
     spark.sql("CREATE DATABASE inventory_test")
     for path in tmp_path.glob("*.parquet"):
         spark.catalog.createTable(f"inventory_test.{path.stem}", str(path))
@@ -121,4 +123,4 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 def test_an_oversized_lookup_fails_instead_of_being_cut_short(spark):
     with pytest.raises(SourceError, match="more than 2 levels"):
-        workspace.collect_bounded(spark.range(3), 2, "levels")
+        collect_bounded(spark.range(3), 2, "levels")
