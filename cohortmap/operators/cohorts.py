@@ -80,6 +80,7 @@ class CohortBuilder:
         self.rejected = {key: found for key, found in checked.items() if found.status != "ok"}
         self.ids = sorted(self.accepted)
         self.definitions = given.where(F.col(COHORT_ID).isin(self.ids))
+        source.open_ahead(["concept_ancestor", "observation_period", *(table.name for table in self.tables)])
 
     @classmethod
     def of(cls, source: ClinicalSource, ids: Collection[int]) -> Self:

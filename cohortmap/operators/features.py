@@ -127,6 +127,7 @@ def window_events(
     entries: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock], lookback_days: int, last_day: int = 0
 ) -> DataFrame:
     """The rows of all blocks' tables in each entry's window, with each feature's input under the feature's name."""
+    source.open_ahead(block.table.name for block in blocks)
     events = union_all(
         source.events(block.table, block.table.value_columns).selectExpr(
             f"{block_no} AS block_no",

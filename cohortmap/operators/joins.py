@@ -19,6 +19,11 @@ _MOST_HOT_KEYS = 1_000
 _PIECE_SIZE = 1 / 8
 
 
+def _sql_settings(rows: DataFrame):
+    """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     """Whether the stored data behind `rows`, cut into `parts`, is within `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -26,8 +31,7 @@ def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     towards no. Materialize the result of a join to have it judged by its true size.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit * parts
+    return int(str(size)) <= _sql_settings(rows).autoBroadcastJoinThreshold() * parts
 
 
 def hot_keys(rows: DataFrame, key: str, tasks: int) -> dict:
@@ -58,7 +62,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), match, how).drop("_key")
 
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _sql_settings(facts).numShufflePartitions()
     fits_per_task = fits_broadcast(lookup, parts=tasks)
     pieces = {} if facts.isStreaming else hot_keys(facts, key, tasks)
     if pieces:

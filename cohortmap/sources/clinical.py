@@ -117,6 +117,7 @@ class ClinicalSource(TableSource):
 
     def check(self) -> None:
         """Fail, naming every required table and column that the source lacks."""
+        self.open_ahead(REQUIRED_COLUMNS)
         faults = []
         for name, columns in REQUIRED_COLUMNS.items():
             try:
@@ -161,6 +162,7 @@ class ClinicalSource(TableSource):
         return events.select(F.lit(table.name).alias("event_table"), "*")
 
     def all_events(self, tables: Sequence[EventTable] = EVENT_TABLES) -> DataFrame:
+        self.open_ahead(table.name for table in tables)
         return union_all(self.events(table) for table in tables)
 
     def loaded_before(self, instant: datetime, tables: Sequence[EventTable]) -> Self:

@@ -3,6 +3,7 @@
 import copy
 import logging
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from functools import cached_property
 from typing import Self
 
@@ -94,18 +95,21 @@ class TableSource:
         casts = [f"CAST(`{column}` AS {data_type}) AS `{column}`" for column, data_type in columns.items()]
         return self.require(name, columns).selectExpr(*casts)
 
-    def _open_if_table(self, name: str) -> DataFrame | None:
-        try:
-            return self.open(name)
-        except (PySparkException, Py4JJavaError):
-            log.warning("%s in %s cannot be read as a table and is not listed", name, self.location)
-            return None
+    def open_ahead(self, names: Iterable[str]) -> None:
+        """List the files and read the schemas of several tables side by side. Faults wait until a table is used."""
+
+        def try_to_open(name: str) -> None:
+            with suppress(PySparkException, Py4JJavaError):
+                self.open(name)
+
+        in_parallel(self.spark, try_to_open, (self._addresses.keys() & set(names)) - self._opened.keys())
 
     def inventory(self) -> DataFrame:
         """Row and column counts of every table. Counting rows reads no column."""
-        names = self.names()
-        opened = in_parallel(self.spark, self._open_if_table, names)
-        tables = {name: table for name, table in zip(names, opened) if table is not None}
+        self.open_ahead(self.names())
+        tables = {name: self._opened[name] for name in self.names() if name in self._opened}
+        for name in sorted(set(self.names()) - tables.keys()):
+            log.warning("%s in %s cannot be read as a table and is not listed", name, self.location)
         rows = union_all(table.select(F.lit(place).alias("place")) for place, table in enumerate(tables.values()))
         listed = small_table(
             self.spark,
