@@ -9,7 +9,7 @@ from cohortmap.frames import small_table, union_all
 from cohortmap.operators.cohorts import with_concepts
 from cohortmap.operators.concepts import ANCESTOR, DESCENDANT, with_ancestors
 from cohortmap.operators.joins import lookup_join
-from cohortmap.operators.observation import outer_periods, period_fits
+from cohortmap.operators.observation import outer_periods, with_period
 from cohortmap.operators.windows import events_around
 from cohortmap.sources.clinical import EVENT_TABLES, ClinicalSource, EventTable
 
@@ -45,15 +45,12 @@ def _unmapped(events: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 
 def _unplaced(events: DataFrame, source: ClinicalSource) -> DataFrame:
-    """Rows per person that lie outside observation, and those that belong to no known person."""
-    rows = (
-        lookup_join(events, outer_periods(source.observation_periods()), "person_id", "left", period_fits())
-        .groupBy("person_id", "event_table")
-        .agg(F.count("*").alias("own_rows"), F.count_if(F.isnull("exit_date")).alias("unobserved_rows"))
-    )
+    """Rows per person and day that lie outside observation, and those that belong to no known person."""
+    days = events.groupBy("person_id", "event_date", "event_table").count()
+    placed = with_period(days, outer_periods(source.observation_periods()), how="left", reduced=True)
     known = source.persons().selectExpr("person_id", "true AS is_known")
-    return rows.join(known, "person_id", "left").selectExpr(
-        "event_table", "unobserved_rows", "if(is_known, 0, own_rows) AS orphan_rows"
+    return lookup_join(placed, known, "person_id", "left", reduced=True).selectExpr(
+        "event_table", "nvl2(exit_date, 0, count) AS unobserved_rows", "if(is_known, 0, count) AS orphan_rows"
     )
 
 

@@ -19,7 +19,7 @@ from cohortmap.operators.concepts import expand_concept_sets
 from cohortmap.operators.eras import collapse_eras
 from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.limits import pick_entry_day
-from cohortmap.operators.observation import outer_periods, require_observation
+from cohortmap.operators.observation import outer_periods, with_period
 from cohortmap.sources.clinical import CONDITIONS, EVENT_TABLES, ClinicalSource, EventTable
 from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID
 from cohortmap.sources.definitions import check_definitions, concept_set_items
@@ -64,7 +64,7 @@ def report_rejected(rejected: Mapping[int, CheckedDefinition]) -> None:
 class CohortBuilder:
     """The plain ones of a table of definitions, applied to a clinical source.
 
-    The steps are `matching_events`, `observed_events` and `cohorts`. By default they run over the builder's
+    The steps are `matching_events`, `observed_days` and `cohorts`. By default they run over the builder's
     source. The first can take a `delivery` instead: the same source with other event rows, such as newly loaded
     ones or a stream. The later ones can go on from any `matching` events.
     """
@@ -149,10 +149,20 @@ class CohortBuilder:
         source = delivery or self.source
         return union_all(with_concepts(source.events(table), table, self.concepts) for table in self.tables)
 
-    def observed_events(self, matching: DataFrame | None = None) -> DataFrame:
+    def observed(self, matching: DataFrame, reduced: bool = False) -> DataFrame:
         """The matching rows that have the observation that their definition requires, with `exit_date`."""
+        window = self._setting("prior_days"), self._setting("post_days")
+        return with_period(matching, self.periods, *window, reduced=reduced)
+
+    def observed_days(self, matching: DataFrame | None = None) -> DataFrame:
+        """Each person's distinct days with an observed event of each definition, partitioned by person.
+
+        A busy patient's rows are combined before they are shuffled, so one task can take all of a person's days.
+        The period join and every later step per person then share that one partitioning.
+        """
         matching = self.matching_events() if matching is None else matching
-        return require_observation(matching, self.periods, self._setting("prior_days"), self._setting("post_days"))
+        days = matching.select("person_id", COHORT_ID, "event_date").distinct()
+        return self.observed(days.repartition("person_id"), reduced=True)
 
     def cohorts(self, matching: DataFrame | None = None) -> DataFrame:
         """The entries of all cohorts, in the columns of the cohort table."""
@@ -161,10 +171,9 @@ class CohortBuilder:
         will_merge = (pad >= 0) & (self._setting("post_days") >= 0)
         slot = F.when(limit == "All", F.when(will_merge, F.col("exit_date")).otherwise(F.col("event_date")))
         keys = ["person_id", COHORT_ID, slot.alias("slot")]
-        entries = as_entries(pick_entry_day(self.observed_events(matching), keys, latest=limit == "Last"))
+        entries = as_entries(pick_entry_day(self.observed_days(matching), keys, latest=limit == "Last"))
         if any(checked.event_limit == "All" for checked in self.accepted.values()):
-            # A subject has few entries by now, so one shuffle by subject serves the whole collapse.
-            entries = collapse_entries(entries.repartition("subject_id"), [COHORT_ID], pad)
+            entries = collapse_entries(entries, [COHORT_ID], pad)
         return entries.select(*COHORT_COLUMNS)
 
 

@@ -26,6 +26,9 @@ LOOKBACK_DAYS = 365
 REFERENCE_YEAR = 2025
 DEMOGRAPHIC_CODES = ("gender_concept_id", "race_concept_id", "ethnicity_concept_id")
 
+# From about this many windows on, comparing a busy subject's rows with each costs more than one more shuffle.
+_MANY_WINDOWS = 32
+
 
 class Summary(Enum):
     """A way to summarize events, as SQL: first over the rows of one concept, then over the concepts.
@@ -123,12 +126,10 @@ def feature_types(blocks: Sequence[FeatureBlock]) -> dict[str, str]:
     return {name: data_type for block in blocks for name, data_type in block.types.items()}
 
 
-def window_events(
-    entries: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock], lookback_days: int, last_day: int = 0
-) -> DataFrame:
-    """The rows of all blocks' tables in each entry's window, with each feature's input under the feature's name."""
+def _block_events(source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> DataFrame:
+    """The rows of all blocks' tables, with each feature's input under the feature's name."""
     source.open_ahead(block.table.name for block in blocks)
-    events = union_all(
+    return union_all(
         source.events(block.table, block.table.value_columns).selectExpr(
             f"{block_no} AS block_no",
             "person_id",
@@ -138,7 +139,14 @@ def window_events(
         )
         for block_no, block in enumerate(blocks)
     )
-    return _pool_concepts(events_around(entries.select(*ENTRY_KEY), events, -lookback_days, last_day), source, blocks)
+
+
+def window_events(
+    entries: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock], lookback_days: int, last_day: int = 0
+) -> DataFrame:
+    """The rows of all blocks' tables that lie in each entry's window."""
+    events = events_around(entries.select(*ENTRY_KEY), _block_events(source, blocks), -lookback_days, last_day)
+    return _pool_concepts(events, source, blocks)
 
 
 def _pool_concepts(events: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> DataFrame:
@@ -281,10 +289,17 @@ def features_of_all_entries(
 ) -> DataFrame:
     """Add `age_at_index` and event features to the entries of many cohorts, keeping every entry.
 
-    Entries with the same subject and start share one window, which is summarized once.
+    Entries with the same subject and start share one window, which is summarized once. An event is compared
+    with every window of its subject, so if anyone has many, events are first reduced to days and concepts.
     """
     windows = materialize(entries.select(*ENTRY_KEY).distinct())
-    features = event_features(windows, source, blocks, lookback_days)
+    events = _pool_concepts(_block_events(source, blocks), source, blocks)
+    most_windows = windows.groupBy("subject_id").count().agg(F.max("count")).first()[0] or 0
+    can_reduce = all(item.summary is not Summary.DISTINCT_EVENTS for block in blocks for item in block.features)
+    if most_windows > _MANY_WINDOWS and can_reduce:
+        events = materialize(concept_totals(events, blocks, ["person_id", "event_date"]))
+    totals = concept_totals(events_around(windows, events, -lookback_days, 0), blocks)
+    features = summarize_totals(totals, source, blocks)
     ages = demographics(windows, source.persons()).select(*ENTRY_KEY, "age_at_index")
     return (
         entries.join(ages, ENTRY_KEY, "left")

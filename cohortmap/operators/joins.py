@@ -50,12 +50,13 @@ def hot_keys(rows: DataFrame, key: str, tasks: int) -> dict:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: Column | None = None
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: Column | None = None, reduced: bool = False
 ) -> DataFrame:
     """Join a large, possibly skewed table to one with few rows per key.
 
-    `how` is inner, left, left_semi or left_anti, and `also` is a further condition for a match. A stream
-    cannot be sampled, so it is not salted; reduce it by person before looking persons up.
+    `how` is inner, left, left_semi or left_anti, and `also` is a further condition for a match. Facts that are
+    already `reduced` to a bounded number of rows per key need no salt. A stream cannot be sampled and gets none
+    either, so reduce it by person before looking persons up.
     """
     match = F.expr(f"{key} = _key") if also is None else F.expr(f"{key} = _key") & also
     lookup = lookup.withColumnRenamed(key, "_key")
@@ -64,7 +65,7 @@ def lookup_join(
 
     tasks = _sql_settings(facts).numShufflePartitions()
     fits_per_task = fits_broadcast(lookup, parts=tasks)
-    pieces = {} if facts.isStreaming else hot_keys(facts, key, tasks)
+    pieces = {} if reduced or facts.isStreaming else hot_keys(facts, key, tasks)
     if pieces:
         facts = facts.withColumn("_piece", 1 + F.pmod(_salt(facts), value_for(F.col(key), pieces, 1)))
         lookup = lookup.withColumn("_for_piece", F.explode(F.sequence(F.lit(1), value_for(F.col("_key"), pieces, 1))))

@@ -1,10 +1,12 @@
 """Limits on how many of a person's events become cohort entries."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PICKS = {"First": F.min, "Last": F.max}
+
 
 def pick_entry_day(events: DataFrame, keys: Sequence[str | Column], latest: bool | Column = False) -> DataFrame:
     """Each key's earliest or `latest` event date, with that date's `exit_date`.
@@ -17,25 +19,31 @@ def pick_entry_day(events: DataFrame, keys: Sequence[str | Column], latest: bool
     return events.groupBy(*keys).agg(*[F.min_by(name, preference).alias(name) for name in ("event_date", "exit_date")])
 
 
-def _whole_event(events: DataFrame, keys: Sequence[str]) -> Column:
-    """An event as a struct that sorts by date; the other columns, in their order, settle same-day ties."""
-    return F.struct("event_date", *events.drop(*keys, "event_date").columns)
-
-
 def limit_events(events: DataFrame, keys: Sequence[str], keep: str) -> DataFrame:
-    """Keep each key's `First` or `Last` event with all its columns, or `All` of them."""
+    """Keep each key's `First` or `Last` event with all its columns, or `All` of them.
+
+    The other columns, in their order, settle same-day ties.
+    """
     if keep == "All":
         return events
-    pick = {"First": F.min, "Last": F.max}[keep]
-    return events.groupBy(*keys).agg(pick(_whole_event(events, keys)).alias("event")).select(*keys, "event.*")
+    event = F.struct("event_date", *events.drop(*keys, "event_date").columns)
+    return events.groupBy(*keys).agg(_PICKS[keep](event).alias("event")).select(*keys, "event.*")
+
 
+def first_and_last_events(
+    events: DataFrame, keys: Sequence[str], keep_observed: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each key's first and last observed event, with its `limit_type`. Table and id settle same-day ties.
 
-def first_and_last_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Both limits from one aggregate: two events per key, with `limit_type` First and Last."""
-    event = _whole_event(events, keys)
+    Events are reduced to the two candidates of each day before `keep_observed` filters the days and adds their
+    `exit_date`.
+    """
+    event = F.struct("event_table", "event_id")
+    days = events.groupBy(*keys, "event_date").agg(*[pick(event).alias(limit) for limit, pick in _PICKS.items()])
     return (
-        events.groupBy(*keys)
-        .agg(F.min(event).alias("First"), F.max(event).alias("Last"))
-        .unpivot(list(keys), ["First", "Last"], "limit_type", "event")
+        keep_observed(days)
+        .groupBy(*keys)
+        .agg(*[pick(F.struct("event_date", "exit_date", f"{limit}.*")).alias(limit) for limit, pick in _PICKS.items()])
+        .unpivot(list(keys), list(_PICKS), "limit_type", "event")
         .select(*keys, "limit_type", "event.*")
     )

@@ -22,22 +22,27 @@ def outer_periods(periods: DataFrame) -> DataFrame:
     )
 
 
-def period_fits(prior_days: int | Column = 0, post_days: int | Column = 0) -> Column:
-    """Whether a row of `outer_periods` is the latest-ending period that fits the `event_date`.
+def with_period(
+    events: DataFrame,
+    periods: DataFrame,
+    prior_days: int | Column = 0,
+    post_days: int | Column = 0,
+    how: str = "inner",
+    reduced: bool = False,
+) -> DataFrame:
+    """Add `observed_from` and `exit_date` of the latest-ending of the `outer_periods` that fits each event.
 
     A period fits if it alone covers `prior_days` before the event through `post_days` after it; touching
-    periods are not joined. Only the last period that starts early enough is tried, so an event matches at most
-    one row and needs no regrouping after the join.
-    """
-    return (
-        (F.datediff("event_date", "observed_from") >= prior_days)
-        & (F.isnull("next_start") | (F.datediff("event_date", "next_start") < prior_days))
-        & (F.datediff("exit_date", "event_date") >= post_days)
-    )
+    periods are not joined. Only the last period that starts early enough can qualify, so an event matches at
+    most one and needs no regrouping. An event that none fits is dropped, unless `how` is left.
 
-
-def require_observation(
-    events: DataFrame, periods: DataFrame, prior_days: int | Column = 0, post_days: int | Column = 0
-) -> DataFrame:
-    """The events that one of the `outer_periods` fits, with its start and end. Works on a stream too."""
-    return lookup_join(events, periods, "person_id").where(period_fits(prior_days, post_days)).drop("next_start")
+    Each event is still compared with all periods of its person. Where single events do not matter, reduce them
+    to distinct days first and pass `reduced`; the calendar then bounds the work for any one person.
+    """
+    day = F.unix_date("event_date")
+    needs = events.withColumns({"_from": day - prior_days, "_until": day + post_days})
+    fits = F.expr("""
+        unix_date(observed_from) <= _from
+        AND _until <= unix_date(exit_date)
+        AND (next_start IS NULL OR _from < unix_date(next_start))""")
+    return lookup_join(needs, periods, "person_id", how, fits, reduced).drop("_from", "_until", "next_start")

@@ -28,7 +28,7 @@ from cohortmap.operators.cohorts import (
 from cohortmap.operators.eras import collapse_eras, event_intervals
 from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.limits import limit_events
-from cohortmap.operators.observation import outer_periods, require_observation
+from cohortmap.operators.observation import outer_periods, with_period
 from cohortmap.operators.restrictions import censor_at_events, clip_to_period, passed_in_a_row, remaining_by_step
 from cohortmap.session import in_parallel
 from cohortmap.sources.clinical import ClinicalSource, EventTable
@@ -123,9 +123,11 @@ class _RuleCohort:
     periods: DataFrame
 
     def _qualified_events(self) -> DataFrame:
-        """The index events that the inclusion rules are applied to."""
+        """The index events that the inclusion rules are applied to; one per day, unless their ends matter."""
         rules = self.rules
         events = union_all(self._events(criterion).select(*_INDEX_KEY) for criterion in rules.entry)
+        if not rules.entry_end_matters:
+            events = events.withColumn("event_end_date", F.col("event_date"))
         events = self._index_events(events, rules.prior_days, rules.post_days)
         events = limit_events(events, ["person_id"], rules.limits[0])
         return limit_events(self._meeting(events, rules.additional), ["person_id"], rules.limits[1])
@@ -166,7 +168,7 @@ class _RuleCohort:
 
     def _index_events(self, events: DataFrame, prior_days: int = 0, post_days: int = 0) -> DataFrame:
         distinct = events.select(*_INDEX_KEY).distinct()
-        return require_observation(distinct, self.periods, prior_days, post_days).select(*_INDEX_COLUMNS)
+        return with_period(distinct, self.periods, prior_days, post_days, reduced=True).select(*_INDEX_COLUMNS)
 
     def _with_person(self, events: DataFrame) -> DataFrame:
         with_person = lookup_join(events, self.source.persons(), "person_id", "left")
@@ -200,7 +202,7 @@ class _RuleCohort:
             for count, name in counts.items()
         ]
         return (
-            lookup_join(days, index_events, "person_id")
+            lookup_join(days, index_events, "person_id", reduced=True)
             .where(in_window)
             .groupBy(*_INDEX_KEY, "which", "distinct_value")
             .agg(F.sum("events").alias("events"))

@@ -84,7 +84,7 @@ def new_user_cohort(
 ) -> DataFrame:
     """First-ever users of a drug class with a recent indication, followed until the outcome or the period's end."""
     builder = CohortBuilder.of(ClinicalSource(spark, source), [exposure_id, indication_id, outcome_id])
-    first_uses = pick_entry_day(builder.only(exposure_id).observed_events(), ["person_id"])
+    first_uses = pick_entry_day(builder.only(exposure_id).observed_days(), ["person_id"])
     rules = [
         CountRule("earlier_uses", builder.events_of(exposure_id, DRUGS), None, -1, at_most=0),
         CountRule("indications", builder.events_of(indication_id, CONDITIONS), -365, 0, at_least=1),

@@ -1,6 +1,7 @@
 """Jobs over a whole library of cohort definitions: the source's `cohort_definition` table."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +57,15 @@ def cohort_entry_events(spark: SparkSession, source: str) -> DataFrame:
 
 def cohort_observation_window(spark: SparkSession, source: str) -> DataFrame:
     """The entry events with the observation that their definition requires, and their exit dates."""
-    events = CohortBuilder(ClinicalSource(spark, source)).observed_events()
-    return events.select(*_EVENT, "event_date", "exit_date").distinct()
+    builder = CohortBuilder(ClinicalSource(spark, source))
+    return builder.observed(builder.matching_events()).select(*_EVENT, "event_date", "exit_date").distinct()
 
 
 def cohort_event_limit(spark: SparkSession, source: str) -> DataFrame:
     """Each person's first and last observed entry event of every definition, to compare the two limits."""
-    keys = [COHORT_ID, "person_id"]
-    events = CohortBuilder(ClinicalSource(spark, source)).observed_events()
-    return first_and_last_events(events.select(*keys, "event_date", "exit_date", "event_table", "event_id"), keys)
+    builder = CohortBuilder(ClinicalSource(spark, source))
+    keep_observed = partial(builder.observed, reduced=True)
+    return first_and_last_events(builder.matching_events(), [COHORT_ID, "person_id"], keep_observed)
 
 
 def _store_all(spark: SparkSession, library: CohortBuilder | CohortLibrary, output: str | None) -> DataFrame:

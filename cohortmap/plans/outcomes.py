@@ -25,7 +25,7 @@ def _followed_up(
 ) -> DataFrame:
     builder = CohortBuilder.of(clinical, [target_id, outcome_id])
     builder.require_first_event([target_id])
-    return label_first_events(builder.observed_events(), target_id, outcome_id, days)
+    return label_first_events(builder.observed_days(), target_id, outcome_id, days)
 
 
 def outcome_time_at_risk(

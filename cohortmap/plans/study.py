@@ -100,7 +100,7 @@ class Study:
         outcome_id = self.settings.outcome.id
         if outcome_id in self.library.rules:
             return entries_as_events(outcome_entries)
-        return self.library.plain.only(outcome_id).observed_events()
+        return self.library.plain.only(outcome_id).observed_days()
 
     def labelled(self) -> DataFrame:
         return read_csv(self.spark, self.path("labelled"), {**self._feature_columns, "outcome": "int"})

@@ -299,6 +299,16 @@ class CohortRules:
                 raise DefinitionError(f"uses CodesetId {criterion.concept_set_id}, which names no concept set")
         return rules
 
+    @property
+    def entry_end_matters(self) -> bool:
+        """Whether any rule, or the end strategy, looks at the day on which an entry event ends."""
+        rules = Group.all_of([self.additional, self.inclusion])
+        return (
+            any(window.from_index_end for count in rules.leaves(EventCount) for window in count.windows)
+            or any("event_end_date" in attributes.tests for attributes in rules.leaves(Attributes))
+            or (isinstance(self.end, FixedDuration) and self.end.from_event_end)
+        )
+
     def criteria(self) -> Iterator[Criterion]:
         """Every criterion of the definition, wherever it stands."""
         for criterion in (*self.entry, *self.censoring):

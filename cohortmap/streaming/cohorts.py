@@ -71,7 +71,7 @@ def maintain_outcome_labels(
     builder.require_first_event([target_id])
 
     def relabel(days: DataFrame, batch_no: int) -> None:
-        labels = label_first_events(builder.observed_events(materialize(days)), target_id, outcome_id, time_at_risk)
+        labels = label_first_events(builder.observed_days(materialize(days)), target_id, outcome_id, time_at_risk)
         table.upsert(labels.drop("cohort_end_date", "first_outcome_day"), batch_no)
 
     return each_batch(_days_of_touched_persons(builder, diagnoses), relabel, checkpoint, "update")

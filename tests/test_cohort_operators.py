@@ -9,7 +9,7 @@ from cohortmap.operators.cohorts import CohortBuilder
 from cohortmap.operators.concepts import complete_hierarchy
 from cohortmap.operators.eras import collapse_eras
 from cohortmap.operators.incremental import merge_into_cohorts
-from cohortmap.operators.observation import outer_periods, require_observation
+from cohortmap.operators.observation import outer_periods, with_period
 from cohortmap.operators.restrictions import censor_at_events, clip_to_period
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.cohort_table import CohortTable
@@ -49,7 +49,7 @@ def test_one_period_alone_must_fit_an_event(spark, prior, post, exits):
     spans = [(1, 10), (11, 20), (11, 20), (12, 13), (15, 25), (30, 28)]
     schema = "person_id bigint, observation_period_start_date date, observation_period_end_date date"
     periods = outer_periods(small_table(spark, [(1, jan(start), jan(end)) for start, end in spans], schema))
-    observed = require_observation(events_on(spark, 1, 10, 11, 16, 25, 26, 29), periods, prior, post)
+    observed = with_period(events_on(spark, 1, 10, 11, 16, 25, 26, 29), periods, prior, post)
     assert rows(observed, "event_date", "exit_date") == [(jan(on), jan(end)) for on, end in exits.items()]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortmap.operators import joins
+from cohortmap.operators import features, joins
 from cohortmap.plans import (
     census_indicators,
     cohort_design,
@@ -110,6 +110,11 @@ def test_with_every_join_shuffled_and_hot_keys_salted(spark, awkward, without_br
     assert_as_stated(job(spark, awkward), job.__name__, awkward)
 
 
+def test_entry_features_with_events_reduced_to_days_first(spark, awkward, monkeypatch):
+    monkeypatch.setattr(features, "_MANY_WINDOWS", 1)
+    assert_as_stated(lookback.cohort_entry_features(spark, awkward), "cohort_entry_features", awkward)
+
+
 @each_job([database.clinical_event_audit, library.cohort_counts, cohort_design.cohort_attrition, study.outcome_label])
 def test_on_a_database_without_patients(spark, awkward_tables, tmp_path, job):
     empty = clinic.write_database(tmp_path, cohort_definition=awkward_tables["cohort_definition"])
