@@ -7,7 +7,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
-def within(value: Column, lowest: int | None, highest: int | None) -> Column:
+def within(value: Column, lowest: int | Column | None, highest: int | Column | None) -> Column:
     """Whether a value lies in a range with both ends included; an end of None is open."""
     if lowest is None:
         return F.lit(True) if highest is None else value <= highest

@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from cohortmap.functions.dates import interval_end
 
 
-def event_intervals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct event as an interval that `collapse_eras` can take. Works on a stream too."""
-    return (
-        events.select(
-            *keys,
-            "event_id",
-            F.col("event_date").alias("era_start_date"),
-            interval_end(F.col("event_date"), F.col("event_end_date")).alias("era_end_date"),
-        )
-        .distinct()
-        .withColumn("event_count", F.lit(1).cast("bigint"))
-        .drop("event_id")
+def as_intervals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of events as an interval that `collapse_eras` can take."""
+    return events.select(
+        *keys,
+        F.col("event_date").alias("era_start_date"),
+        interval_end(F.col("event_date"), F.col("event_end_date")).alias("era_end_date"),
+        F.lit(1).cast("bigint").alias("event_count"),
     )
 
 
+def event_intervals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `as_intervals`, but counting an event that was delivered twice only once."""
+    return as_intervals(events, [*keys, "event_id"]).distinct().drop("event_id")
+
+
 def collapse_eras(
     intervals: DataFrame, keys: Sequence[str], pad_days: int | Column | Sequence[int] = 0
 ) -> DataFrame:

@@ -49,8 +49,10 @@ def with_rule_counts(entries: DataFrame, rules: Sequence[CountRule]) -> DataFram
             for rule_no, rule in enumerate(rules)
         ]
     )
+    first_days, last_days = [rule.first_day for rule in rules], [rule.last_day for rule in rules]
+    widest = None if None in first_days else min(first_days), None if None in last_days else max(last_days)
     counts = (
-        events_around(entries.select(*ENTRY_KEY), events)
+        events_around(entries.select(*ENTRY_KEY), events, *widest)
         .where(in_window)
         .select(*ENTRY_KEY, "rule_no", "event_id")
         .distinct()

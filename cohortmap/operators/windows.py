@@ -1,10 +1,10 @@
 """The interval join between cohort entries and their subjects' events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.functions.numbers import within
-from cohortmap.operators.joins import lookup_join
+from cohortmap.operators.joins import fits_broadcast, lookup_join
 
 # A subject may enter a cohort more than once; each entry has its own index date and its own windows.
 ENTRY_KEY = ["subject_id", "cohort_start_date"]
@@ -18,8 +18,20 @@ def events_around(
     Day 0 is the entry's `cohort_start_date`, its index date, and None leaves an end open. The result has the
     columns of both sides and the event's `day`.
     """
+    if not events.isStreaming and not fits_broadcast(events):
+        events = events.where(_within_any_window(entries, first_day, last_day))
     return (
         lookup_join(events.withColumnRenamed("person_id", "subject_id"), entries, "subject_id")
         .withColumn("day", F.datediff("event_date", "cohort_start_date"))
         .where(within(F.col("day"), first_day, last_day))
     )
+
+
+def _within_any_window(entries: DataFrame, first_day: int | None, last_day: int | None) -> Column:
+    """Constant bounds on `event_date`. Unlike the join's condition they reach the scan, and skip whole files."""
+    earliest, latest = entries.agg(F.min("cohort_start_date"), F.max("cohort_start_date")).first()
+    if earliest is None:
+        return F.lit(False)
+    lowest = None if first_day is None else F.date_add(F.lit(earliest), first_day)
+    highest = None if last_day is None else F.date_add(F.lit(latest), last_day)
+    return within(F.col("event_date"), lowest, highest)

@@ -15,7 +15,14 @@ from cohortmap.operators.running_totals import with_rank
 from cohortmap.operators.splitting import DEFAULT_SEED, split_at_random
 from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.plans.outcomes import target_and_other_cohorts
-from cohortmap.plans.population import NEW_PATIENTS_FROM, OUTCOME_ID, TARGET_ID, labelled_features, split_by_index_date
+from cohortmap.plans.population import (
+    NEW_PATIENTS_FROM,
+    OUTCOME_ID,
+    TARGET_ID,
+    StudyPopulation,
+    labelled_features,
+    split_by_index_date,
+)
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.workspace import materialize, new_folder, store
 
@@ -155,5 +162,18 @@ def risk_score_new_patients(
     output = output or new_folder(spark, "scores")
     rows = split_by_index_date(labelled_features(spark, source, target_id, outcome_id), new_from)
     save_risk_model(spark, rows.where("split = 'train'"), f"{output}/model")
-    scores = RiskModel.load(spark, f"{output}/model").score(rows.where("split = 'test'"), ["subject_id"])
+    return _store_ranked_scores(rows.where("split = 'test'"), f"{output}/model", output)
+
+
+def score_with_saved_model(
+    spark: SparkSession, source: str, model_folder: str, output: str, new_from: date, target_id: int = TARGET_ID
+) -> DataFrame:
+    """Write the ranked `risk_scores` of the patients who entered from a date on, reading only their lookback years."""
+    population = StudyPopulation(spark, source, target_id)
+    entries = population.target.where(F.col("cohort_start_date") >= new_from)
+    return _store_ranked_scores(FeatureSet().matrix(entries, population.source), model_folder, output)
+
+
+def _store_ranked_scores(features: DataFrame, model_folder: str, output: str) -> DataFrame:
+    scores = RiskModel.load(features.sparkSession, model_folder).score(features, ["subject_id"])
     return store(with_rank(scores, "probability", "risk_rank"), output, "risk_scores")

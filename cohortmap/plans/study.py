@@ -7,7 +7,6 @@ Below the output folder: `cohort` (Parquet), `features`, `labelled`, `train` and
 `encoding.json`.
 """
 
-import json
 import logging
 from collections.abc import Mapping
 from functools import cached_property
@@ -25,13 +24,13 @@ from cohortmap.operators.labels import TIME_AT_RISK, entries_as_events, label_at
 from cohortmap.operators.profiling import profile
 from cohortmap.operators.rule_cohorts import CohortLibrary
 from cohortmap.operators.splitting import split_at_random
-from cohortmap.plans.study_settings import StudySettings
+from cohortmap.plans.study_settings import StudySettings, default_settings_text
 from cohortmap.reporting import report
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.cohort_table import COHORT_ID, CohortTable
 from cohortmap.sources.csv_tables import read_csv, write_csv
 from cohortmap.sources.definitions import read_definition_file
-from cohortmap.sources.files import write_bytes
+from cohortmap.sources.files import exists, write_bytes
 from cohortmap.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -168,19 +167,12 @@ def run_study(spark: SparkSession, settings_path: str) -> DataFrame:
 
 
 def start_study(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write default settings to `study.toml` in the output folder and run them; edit that file to go on."""
-    defaults = StudySettings(source, output or new_folder(spark, "study"))
-    clinical = ClinicalSource(spark, source)
-    clinical.check()
-    lines = [
-        f"source = {json.dumps(clinical.full_location, ensure_ascii=False)}",
-        'output = "."',
-        f"seed = {defaults.seed}",
-        f"target.id = {defaults.target.id}",
-        f"outcome.id = {defaults.outcome.id}",
-    ]
-    settings_path = f"{defaults.output}/study.toml"
-    write_bytes(spark, settings_path, "".join(f"{line}\n" for line in lines).encode())
+    """Run the `study.toml` of an output folder, first writing one with default settings if there is none."""
+    settings_path = f"{output or new_folder(spark, 'study')}/study.toml"
+    if not exists(spark, settings_path):
+        clinical = ClinicalSource(spark, source)
+        clinical.check()
+        write_bytes(spark, settings_path, default_settings_text(clinical.full_location).encode())
     return run_study(spark, settings_path)
 
 

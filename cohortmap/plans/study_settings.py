@@ -1,5 +1,6 @@
 """The settings of a prediction study. `examples/study.toml` shows them all."""
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Self
@@ -75,3 +76,15 @@ class StudySettings:
             return choose(MODEL_KINDS, kind)(**arguments)
 
         return {name: estimator(**{"kind": name, **arguments}) for name, arguments in self.models.items()}
+
+
+def default_settings_text(source: str) -> str:
+    """A settings file for the default study of a source, which writes into the file's own folder."""
+    lines = [
+        f"source = {json.dumps(source, ensure_ascii=False)}",
+        'output = "."',
+        f"seed = {DEFAULT_SEED}",
+        f"target.id = {TARGET_ID}",
+        f"outcome.id = {OUTCOME_ID}",
+    ]
+    return "".join(f"{line}\n" for line in lines)

@@ -7,13 +7,14 @@ the batch, so a replayed batch is not added twice.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortmap.operators.eras import collapse_eras, event_intervals
+from cohortmap.operators.eras import as_intervals, collapse_eras
 from cohortmap.operators.features import DRUG_BLOCK, LOOKBACK_DAYS, concept_totals, summarize_totals, window_events
 from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.sources.clinical import DRUGS, ClinicalSource
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize
 from cohortmap.streaming.arrivals import each_batch
+from cohortmap.streaming.ingest import EventStore
 
 ERA_KEY = ("person_id", DRUGS.concept_column)
 ERA_PAD_DAYS = 30
@@ -23,6 +24,7 @@ def _with_stored_rows(arrived: DataFrame, table: UpsertTable, batch_no: int) ->
     """The arrived rows, and the rows that their keys had in the table before this batch."""
     if not table.is_started(before=batch_no):
         return arrived
+    # Once its true size is known, a small batch is broadcast, and the stored table is not shuffled.
     arrived = materialize(arrived)
     return arrived.unionByName(table.read(before=batch_no, keys=arrived))
 
@@ -56,13 +58,15 @@ def maintain_drug_eras(
 ) -> DataStreamWriter:
     """Keep each patient's eras on each drug in a table keyed by `ERA_KEY`.
 
-    The stream's state drops exposures that it has seen. New ones are collapsed together with the stored eras of
-    their keys, and the result replaces all eras of those keys, so superseded ones do not remain.
+    An event store in the checkpoint folder drops exposures that came before. New ones are collapsed together with
+    the stored eras of their keys, and the result replaces all eras of those keys, so superseded ones do not remain.
     """
+    spark = exposures.sparkSession
+    seen = EventStore(spark, f"{checkpoint}/exposures", DRUGS)
 
-    def merge(intervals: DataFrame, batch_no: int) -> None:
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        new = ClinicalSource.of(spark, {DRUGS.name: seen.keep_new(batch, batch_no)}).events(DRUGS, with_end=True)
+        intervals = as_intervals(new.withColumnRenamed("concept_id", DRUGS.concept_column), ERA_KEY)
         table.upsert(collapse_eras(_with_stored_rows(intervals, table, batch_no), ERA_KEY, pad_days), batch_no)
 
-    events = ClinicalSource.of(exposures.sparkSession, {DRUGS.name: exposures}).events(DRUGS, with_end=True)
-    intervals = event_intervals(events.withColumnRenamed("concept_id", DRUGS.concept_column), ERA_KEY)
-    return each_batch(intervals, merge, checkpoint)
+    return each_batch(exposures, merge, checkpoint)

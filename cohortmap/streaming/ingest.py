@@ -1,5 +1,8 @@
 """Store arriving event rows exactly once."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortmap.frames import small_table
 from cohortmap.functions.dates import utc_date
 from cohortmap.sources.clinical import EventTable
-from cohortmap.sources.files import exists
+from cohortmap.sources.files import exists, list_names
 from cohortmap.streaming.arrivals import each_batch
 
 
@@ -32,35 +35,48 @@ class EventStore:
         """The schema of the files that this store takes in."""
         return self._schema(loaded_at="timestamp")
 
-    def _stored(self) -> DataFrame:
-        schema = self._schema(load_date="date", load_month="date")
-        if not exists(self.spark, self.path):
+    def _stored(self, months: Iterable[date] | None = None) -> DataFrame:
+        """The stored rows; with `months`, no other month's files are even listed."""
+        schema = self._schema(load_date="date", batch_no="bigint")
+        folders = set(list_names(self.spark, self.path)) if exists(self.spark, self.path) else set()
+        if months is not None:
+            folders &= {f"load_month={month}" for month in months}
+        if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in sorted(folders)])
 
     def read(self) -> DataFrame:
         """The stored events, with the UTC `load_date` in place of `loaded_at`."""
-        return self._stored().drop("load_month")
+        return self._stored().drop("batch_no")
+
+    def append_new(self, batch: DataFrame, batch_no: int) -> list[date]:
+        """Append the events that are not stored yet, and return the months that the batch's rows were loaded in.
 
-    def append_new(self, batch: DataFrame) -> None:
-        """Append the events that are not stored yet. After a stop in mid-write, this adds just the rest."""
+        A replayed batch adds only what a stop in mid-write left out.
+        """
         rows = batch.select(*self._columns, utc_date(F.col("loaded_at")).alias("load_date"))
-        days = [row.load_date for row in rows.select("load_date").distinct().collect()]
-        if not days:
-            return
-        months = sorted({day.replace(day=1) for day in days})
-        same_days = F.col("load_month").isin(months) & F.col("load_date").between(min(days), max(days))
+        month = F.trunc("load_date", "month")
+        spans = rows.groupBy(month).agg(F.min("load_date"), F.max("load_date")).collect()
+        if not spans:
+            return []
+        months, first_days, last_days = zip(*spans)
+        same_days = self._stored(months).where(F.col("load_date").between(min(first_days), max(last_days)))
         (
             rows.dropDuplicates([self.table.id_column])
-            .join(self._stored().where(same_days), self.table.id_column, "left_anti")
-            .withColumn("load_month", F.trunc("load_date", "month"))
+            .join(same_days, self.table.id_column, "left_anti")
+            .withColumns({"batch_no": F.lit(batch_no).cast("bigint"), "load_month": month})
             .hint("rebalance", "load_month")
             .write.partitionBy("load_month")
             .mode("append")
             .parquet(self.path)
         )
+        return list(months)
+
+    def keep_new(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch, and return the events that it was the first to bring. A replay returns the same ones."""
+        return self._stored(self.append_new(batch, batch_no)).where(F.col("batch_no") == batch_no)
 
 
 def ingest_events(arrivals: DataFrame, store: EventStore, checkpoint: str) -> DataStreamWriter:
     """Append a stream of event rows to a store, whatever is delivered twice, late or replayed."""
-    return each_batch(arrivals, lambda batch, _: store.append_new(batch), checkpoint)
+    return each_batch(arrivals, store.append_new, checkpoint)

@@ -104,11 +104,15 @@ def test_selected_coefficients_are_optimal(spark, small, study_matrix):
         assert fit.objective.values == pytest.approx(lasso.objective(features.values, outcomes, weights, penalty))
 
 
-def test_new_patients_are_scored_and_ranked_by_the_reloaded_model(spark, small, dated_matrix):
+def test_new_patients_are_scored_and_ranked_by_the_reloaded_model(spark, small, dated_matrix, tmp_path):
     features, subjects = dated_matrix
     train = subjects.split == "train"
     weights = lasso.minimize(features[train].values, subjects.outcome[train].values, L1_PENALTY)
-    scores = modelling.risk_score_new_patients(spark, small).toPandas().set_index("subject_id").sort_index()
+    ranked = modelling.risk_score_new_patients(spark, small, str(tmp_path))
+    later_run = modelling.score_with_saved_model(spark, small, f"{tmp_path}/model", f"{tmp_path}/b", date(2024, 1, 1))
+    assert rows(later_run) == rows(ranked)
+
+    scores = ranked.toPandas().set_index("subject_id").sort_index()
     assert list(scores.index) == list(features[~train].index)
     assert scores.probability.values == pytest.approx(lasso.probabilities(features[~train].values, weights), abs=1e-6)
     assert list(scores.risk_rank) == list(scores.probability.rank(method="min", ascending=False))

@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmap.frames import small_table
 from cohortmap.operators.joins import fits_broadcast, hot_keys, lookup_join
+from cohortmap.operators.windows import events_around
 from cohortmap.plans import census_indicators, database, library, lookback, outcomes
 from cohortmap.plans.population import StudyPopulation
+from cohortmap.sources.clinical import MEASUREMENTS, ClinicalSource
 from cohortmap.sources.workspace import materialize
 from tests.support.compare import executed_plan, rows, session_setting
 
@@ -64,6 +68,15 @@ def test_features_scan_each_event_table_once_and_only_for_the_columns_they_need(
     assert not re.search("value_as_string|loaded_at|measurement_id|end_date", " ".join(scans))
 
 
+def test_the_span_of_all_windows_is_pushed_into_a_large_scan(spark, tiny, without_broadcast):
+    schema = "subject_id bigint, cohort_start_date date"
+    entries = small_table(spark, [(1, date(2024, 3, 1)), (2, date(2024, 6, 1))], schema)
+    events = events_around(entries, ClinicalSource(spark, tiny).events(MEASUREMENTS), -30, 0)
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = executed_plan(events)
+    assert "GreaterThanOrEqual(measurement_date,2024-01-31), LessThanOrEqual(measurement_date,2024-06-01)" in plan
+
+
 def test_a_whole_library_scans_each_event_table_once(spark, tiny):
     scans = scans_of(library.cohort_overlap(spark, tiny))
     for column in ("condition_start_date", "drug_exposure_start_date", "measurement_date", "visit_start_date"):
