@@ -149,13 +149,16 @@ def window_events(
     return _pool_concepts(events, source, blocks)
 
 
-def _pool_concepts(events: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> DataFrame:
-    """Blank the concepts of blocks that only ask whether a concept is mapped, so their rows reduce to one per entry.
-
-    That question is then answered here, which pays only if the hierarchy can be joined without a shuffle.
-    """
+def _pooled_blocks(source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> list[int]:
+    """The blocks that only ask whether a concept is mapped, if that can be answered per row without a shuffle."""
     pooled = [block_no for block_no, block in enumerate(blocks) if block.mapped_only and not block.tells_concepts_apart]
-    if not pooled or not fits_broadcast(source.hierarchy()):
+    return pooled if pooled and fits_broadcast(source.hierarchy()) else []
+
+
+def _pool_concepts(events: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> DataFrame:
+    """In pooled blocks, drop unmapped rows and blank the other concepts, so that they reduce to one row per entry."""
+    pooled = _pooled_blocks(source, blocks)
+    if not pooled:
         return events
     mapped = source.hierarchy().selectExpr(f"{DESCENDANT} AS concept_id", "true AS is_mapped").distinct()
     is_pooled = F.col("block_no").isin(pooled)
@@ -183,11 +186,11 @@ def summarize_totals(
     totals: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock], keys: Sequence[str] = ENTRY_KEY
 ) -> DataFrame:
     """Turn `concept_totals` into the blocks' features, for each key that has a counted event."""
-    if any(block.needs_hierarchy for block in blocks):
-        unrestricted = [block_no for block_no, block in enumerate(blocks) if not block.mapped_only]
-        totals = with_ancestors(totals, source.hierarchy(), then_grouped_by=keys).where(
-            F.expr("link_count IS NOT NULL OR concept_id IS NULL") | F.col("block_no").isin(unrestricted)
-        )
+    pooled = _pooled_blocks(source, blocks)
+    if any(block.needs_hierarchy and block_no not in pooled for block_no, block in enumerate(blocks)):
+        unchecked = pooled + [block_no for block_no, block in enumerate(blocks) if not block.mapped_only]
+        totals = with_ancestors(totals, source.hierarchy(), then_grouped_by=keys)
+        totals = totals.where(F.col("link_count").isNotNull() | F.col("block_no").isin(unchecked))
     summaries = {
         item.name: item.summary.over_concepts.format(value=item.name, own=f"block_no = {block_no}")
         for block_no, block in enumerate(blocks)

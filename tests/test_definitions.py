@@ -1,4 +1,5 @@
 import json
+from collections.abc import Iterator
 
 import pytest
 
@@ -73,6 +74,30 @@ def test_status_and_message(verdicts, case):
     assert message is None if expected_words is None else expected_words in message
 
 
+def damaged_copies(value) -> Iterator:
+    """Every way to drop one part of a JSON value, or to replace it with something of another type."""
+    yield from (None, "x", 1.5, True, [], {}, [None], {"x": None})
+    if isinstance(value, dict):
+        for name in value:
+            yield without(value, name)
+            yield from (value | {name: damaged} for damaged in damaged_copies(value[name]))
+    if isinstance(value, list):
+        yield from ([damaged, *value[1:]] for damaged in damaged_copies(value[0]))
+
+
+def test_no_damaged_definition_stops_the_library_or_selects_other_patients(spark, awkward_tables, tmp_path):
+    sound = document([{"concept": {"CONCEPT_ID": 10, "CONCEPT_NAME": "ten"}}, item(20)])
+    documents = dict(enumerate(map(json.dumps, [sound, *damaged_copies(sound)])))
+    source = write_database(tmp_path, **awkward_tables | {"cohort_definition": definition_rows(documents)})
+    statuses = dict(rows(library.cohort_definition_check(spark, source), "cohort_definition_id", "status"))
+    sizes = dict(rows(library.cohort_full_language_build(spark, source).groupBy("cohort_definition_id").count()))
+    # A concept set without items is allowed, and matches nobody.
+    with_items = [cohort_id for cohort_id, text in documents.items() if "CONCEPT_ID" in text]
+    assert sizes == {cohort_id: sizes[0] for cohort_id in with_items if statuses[cohort_id] == "ok"}
+    for cohort_id, text in documents.items():
+        assert (statuses[cohort_id] == "unreadable") == (not text.startswith("{"))
+
+
 def test_statuses_of_the_sample_library(spark, tiny):
     expected = stated("definition_status", tiny)
     found = rows(library.cohort_definition_check(spark, tiny), "cohort_definition_id", "status")

@@ -25,6 +25,7 @@ EXPOSURES = [
     (1, 41, "2020-06-01", 30, 5),
     (1, 41, "2020-06-02", 90, 9),
     (2, 99, "2020-05-01", 30, 5),
+    (2, None, "2020-05-02", 30, 5),
     (3, 40, "2020-05-01", None, None),
 ]
 OBSERVED_FROM = {3: "2020-01-01", 6: "2020-06-01"}
