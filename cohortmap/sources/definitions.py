@@ -61,6 +61,13 @@ _CRITERIA = """
             array_remove(map_keys(get(map_values(criterion), 0)), 'CodesetId'))))
 """
 
+# Items are judged one by one from their text, because the typed reader drops a whole list for one malformed item.
+_HAS_ITEM_WITHOUT_ID = """
+    exists(from_json(fields['ConceptSets'], 'array<struct<expression: struct<items: array<string>>>>'), concept_set ->
+        exists(concept_set.expression.items, item ->
+            from_json(item, 'concept struct<CONCEPT_ID: bigint>').concept.CONCEPT_ID IS NULL))
+"""
+
 
 def read_definition_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Definitions from files named `ID.json` or `ID_NAME.json`, one document each."""
@@ -110,9 +117,7 @@ def _invalid_fault() -> str:
         "ConceptSets is missing or empty": "zeroifnull(array_size(document.ConceptSets)) = 0",
         "CriteriaList is missing or empty": "zeroifnull(array_size(criteria)) = 0",
         **{f"{path} is missing": f"document.{path} IS NULL" for path in _NUMBERS.values()},
-        "a concept set item has no CONCEPT_ID": """
-            exists(document.ConceptSets, concept_set ->
-                exists(concept_set.expression.items, item -> item.concept.CONCEPT_ID IS NULL))""",
+        "a concept set item has no CONCEPT_ID": _HAS_ITEM_WITHOUT_ID,
         **{
             f"{path} is not First, Last or All": f"(document.{path} IN ({limit_types})) IS NOT TRUE"
             for path in _LIMITS
