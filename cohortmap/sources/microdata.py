@@ -57,7 +57,7 @@ class RecordLayouts:
         length = F.when(F.col("extract_name").isin(self.extracts), F.length("line_text")).otherwise(unknown)
         record = F.struct(*[self._value(name).alias(name) for name in names])
         return (
-            lines.withColumn("line_length", length)
+            lines.withColumns({"line_length": length, "line_bytes": F.col("line_text").cast("binary")})
             .select(*keep, *[self._text(name).alias(name) for name in names])
             # Coming out of a generator, a field is parsed once; else every later filter would parse it again.
             .select(*keep, F.inline(F.array(record)))
@@ -68,8 +68,11 @@ class RecordLayouts:
         """The variable's field without surrounding spaces, cut out by the layout of the line's extract."""
 
         def field(span: range) -> Column:
-            cut = f"substring(line_text, {span.start}, {len(span)})"
-            return F.expr(f"if(line_length >= {span[-1]}, {cut}, NULL)")
+            # Finding a character means walking the line; in an ASCII line, its byte can be addressed directly.
+            return F.expr(f"""
+                CASE WHEN line_length < {span[-1]} THEN NULL
+                     WHEN line_length = length(line_bytes) THEN string(substring(line_bytes, {span[0]}, {len(span)}))
+                     ELSE substring(line_text, {span[0]}, {len(span)}) END""")
 
         spans = {row.extract_name: range(row.start_pos, row.start_pos + row.width) for row in self._fields[name]}
         return F.trim(value_for(F.col("extract_name"), spans, as_column=field))

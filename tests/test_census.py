@@ -152,8 +152,8 @@ def test_a_faulty_shapefile_is_named(spark, tmp_path, main_file, attributes, wor
 
 
 def test_each_extract_is_decoded_by_its_own_layout_and_bad_fields_stay_alone(spark, tmp_path):
-    # The odd lines are made up: padded, blank, starred, signed, cut off and empty.
-    old_lines = ["007 Ab 0125", " -7    -  5 trailing", "1*2abcd  +5", "1.0 a b12", "  3\ta  \t125", "   ", ""]
+    # The odd lines are made up: padded, blank, starred, signed, cut off, empty and accented.
+    old_lines = ["007 Ab 0125", " -7    -  5 x", "1*2abcd  +5", "1.0 a b12", "  3\ta  \t125", "   ", "", "009Łódź0200"]
     old_variables = [
         variable("AGE", 1, 3, inner="<txt>Years lived</txt>"),
         variable("TOWN", 4, 4, "character"),
@@ -174,13 +174,24 @@ def test_each_extract_is_decoded_by_its_own_layout_and_bad_fields_stay_alone(spa
         ("old", -7, None, None),
         ("old", 3, "\ta", None),
         ("old", 7, "Ab", 1.25),
+        ("old", 9, "Łódź", 2.0),
     ]
-    assert people.select("line_id").distinct().count() == 9
+    assert people.select("line_id").distinct().count() == 10
     assert people.schema["age"].metadata["description"] == "Years lived"
     assert people.schema["town"].metadata["description"] == codebooks.NO_DESCRIPTION
     assert "Exchange" not in executed_plan(people) and "Python" not in executed_plan(people)
 
 
+def test_an_extract_with_hundreds_of_variables(spark, tmp_path):
+    count = 300
+    files = {
+        "wide.xml": codebook(*[variable(f"V{place}", 1 + 3 * place, 3) for place in range(count)]),
+        "wide.dat": "".join(f"{place:03}" for place in range(count)).encode(),
+    }
+    people = census_map.load_microdata(spark, write_files(tmp_path, files))
+    assert rows(people.drop("line_id", "extract_name")) == [tuple(range(count))]
+
+
 def test_a_line_without_a_codebook_is_named(spark, tiny):
     lines = small_table(spark, [(1, "stray", "2011")], "line_id bigint, extract_name string, line_text string")
     with pytest.raises(Exception, match="Extract stray has no codebook"):
