@@ -18,12 +18,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("workflow", choices=WORKFLOWS)
     parser.add_argument("settings", help="path of the workflow's TOML settings file")
     parser.add_argument("--master", help="Spark master, if spark-submit does not give one")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a further Spark setting")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortmap").setLevel(logging.INFO)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     try:
-        result = WORKFLOWS[options.workflow](build_session(options.master), options.settings)
+        result = WORKFLOWS[options.workflow](spark, options.settings)
     except CohortmapError as fault:
         print(f"cohortmap: {fault}", file=sys.stderr)
         return 1

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Two entries have a day in common exactly if both are open on the day that the later one starts.
+# Two entries have a day in common exactly if both are open on the day that the first of them ends. A subject's
+# entries mostly end together, with an observation period, so there are few such days.
 _COHORTS_OPEN_TOGETHER = """
-    array_distinct(transform(array_distinct(entries.cohort_start_date), day ->
+    array_distinct(transform(array_distinct(entries.cohort_end_date), day ->
         filter(entries, entry -> day BETWEEN entry.cohort_start_date AND entry.cohort_end_date)
             .cohort_definition_id))
 """
-_CONCURRENT_WITH_A = """
-    sort_array(array_distinct(flatten(filter(open_together, cohorts -> array_contains(cohorts, cohort_a)))))
-"""
+_CONCURRENT_WITH_A = "array_distinct(flatten(filter(open_together, open -> array_contains(open, cohort_a))))"
 
 
 def cohort_overlap(entries: DataFrame) -> DataFrame:
@@ -25,17 +24,19 @@ def cohort_overlap(entries: DataFrame) -> DataFrame:
     patterns = (
         entries.groupBy("subject_id")
         .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
-        .selectExpr(
-            "array_distinct(entries.cohort_definition_id) AS cohorts",
-            f"{_COHORTS_OPEN_TOGETHER} AS open_together",
+        .groupBy(
+            F.array_distinct("entries.cohort_definition_id").alias("cohorts"),
+            F.sort_array(F.expr(_COHORTS_OPEN_TOGETHER)).alias("open_together"),
         )
-        .withColumn("cohort_a", F.explode_outer("cohorts"))
-        .groupBy("cohort_a", "cohorts", F.expr(_CONCURRENT_WITH_A).alias("concurrent"))
         .agg(F.count("*").alias("subjects"))
     )
-    is_concurrent = F.array_contains("concurrent", F.col("cohort_b"))
+    # A union keeps the order of its arrays, so a cohort's concurrent partners come before its other ones.
+    is_concurrent = F.col("place") < F.col("concurrent_count")
     pairs = (
-        patterns.withColumn("cohort_b", F.explode("cohorts"))
+        patterns.withColumn("cohort_a", F.explode_outer("cohorts"))
+        .withColumn("concurrent", F.expr(_CONCURRENT_WITH_A))
+        .withColumn("concurrent_count", F.size("concurrent"))
+        .select("*", F.posexplode(F.array_union("concurrent", "cohorts")).alias("place", "cohort_b"))
         .where("cohort_a <= cohort_b")
         .groupBy("cohort_a", "cohort_b")
         .agg(

@@ -145,24 +145,29 @@ def feature_roc_curve(
     return evaluation.roc_curve(_features_as_scores(spark, source, target_id, outcome_id), "score_name")
 
 
-def save_risk_model(spark: SparkSession, train: DataFrame, folder: str) -> None:
-    """Fit the encoding and the L1 logistic regression on labelled features, and save both together."""
-    RiskModel.fit(models.logistic(), train, FeatureSet().fit_encoding(train)).save(spark, folder)
-
-
-def risk_score_new_patients(
+def train_risk_model(
     spark: SparkSession,
     source: str,
-    output: str | None = None,
+    model_folder: str,
     new_from: date = NEW_PATIENTS_FROM,
     target_id: int = TARGET_ID,
     outcome_id: int = OUTCOME_ID,
 ) -> DataFrame:
-    """Save a `model` of earlier patients, reload it, and write the `risk_scores` of new patients with ranks."""
-    output = output or new_folder(spark, "scores")
+    """Fit the encoding and the L1 logistic regression on patients who entered before a date, and save both.
+
+    Returns the features of the later patients, whom the model has not seen.
+    """
     rows = split_by_index_date(labelled_features(spark, source, target_id, outcome_id), new_from)
-    save_risk_model(spark, rows.where("split = 'train'"), f"{output}/model")
-    return _store_ranked_scores(rows.where("split = 'test'"), f"{output}/model", output)
+    train = rows.where("split = 'train'")
+    RiskModel.fit(models.logistic(), train, FeatureSet().fit_encoding(train)).save(spark, model_folder)
+    return rows.where("split = 'test'")
+
+
+def risk_score_new_patients(spark: SparkSession, source: str, output: str | None = None, **options) -> DataFrame:
+    """Save a `model` by `train_risk_model`, reload it, and write the `risk_scores` of new patients with ranks."""
+    output = output or new_folder(spark, "scores")
+    new_patients = train_risk_model(spark, source, f"{output}/model", **options)
+    return _store_ranked_scores(new_patients, f"{output}/model", output)
 
 
 def score_with_saved_model(

@@ -27,7 +27,7 @@ _CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; `master` and `settings` override what spark-submit provides."""
+    """Start or reuse a session. `settings` override the recommended ones, which override spark-submit's."""
     builder = SparkSession.builder.appName("cohortmap")
     if master:
         builder = builder.master(master)

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -128,7 +129,7 @@ def test_region_counts(spark, tiny, deliver, keyed_by):
 def test_risk_scores(spark, awkward, deliver, keyed_by, tmp_path):
     source, table, folder = ClinicalSource(spark, awkward), keyed_by("subject_id"), f"{tmp_path}/model"
     labelled = labelled_features(spark, awkward, 1, 2)
-    modelling.save_risk_model(spark, labelled, folder)
+    modelling.train_risk_model(spark, awkward, folder, new_from=date(2100, 1, 1))
     model = RiskModel.load(spark, folder)
     assert model.classifier.coefficients[model.encoding.feature_names.index("condition_count")] != 0
 
