@@ -23,6 +23,7 @@ from cohortmap.operators.splitting import DEFAULT_SEED
 from cohortmap.session import in_parallel
 from cohortmap.sources.workspace import checkpoint
 
+# The standard study's L1 weight, relative to the mean log loss.
 L1_PENALTY = 0.0428
 
 # Every task sends a full set of statistics per pass, so tasks and their rows grow alike: with the square root
@@ -47,10 +48,12 @@ def logistic(penalty: float = L1_PENALTY, max_iterations: int = 5_000, tolerance
 
 
 def random_forest(trees: int = 100, depth: int = 10) -> RandomForestClassifier:
+    """A forest of classification trees. Caching each row's node saves walking every tree again at each level."""
     return RandomForestClassifier(labelCol="outcome", numTrees=trees, maxDepth=depth, cacheNodeIds=True)
 
 
 def boosted_trees(trees: int = 100, depth: int = 5, learning_rate: float = 0.1) -> GBTClassifier:
+    """Gradient-boosted trees with log loss."""
     return GBTClassifier(labelCol="outcome", maxIter=trees, maxDepth=depth, stepSize=learning_rate)
 
 

@@ -29,9 +29,10 @@ def events_around(
 
 def _within_any_window(entries: DataFrame, first_day: int | None, last_day: int | None) -> Column:
     """Constant bounds on `event_date`. Unlike the join's condition they reach the scan, and skip whole files."""
-    earliest, latest = entries.agg(F.min("cohort_start_date"), F.max("cohort_start_date")).first()
+    index_day = F.unix_date("cohort_start_date")
+    earliest, latest = entries.agg(F.min(index_day), F.max(index_day)).first()
     if earliest is None:
         return F.lit(False)
-    lowest = None if first_day is None else F.date_add(F.lit(earliest), first_day)
-    highest = None if last_day is None else F.date_add(F.lit(latest), last_day)
+    lowest = None if first_day is None else F.date_from_unix_date(F.lit(earliest + first_day))
+    highest = None if last_day is None else F.date_from_unix_date(F.lit(latest + last_day))
     return within(F.col("event_date"), lowest, highest)

@@ -12,6 +12,7 @@ from cohortmap.sources import codebooks
 from cohortmap.sources.census import CensusSource
 from cohortmap.sources.microdata import MOST_VARIABLES
 
+# The country that is mapped unless another is given, and the code that the extracts use for an income not stated.
 HOME_COUNTRY = "Orvalia"
 INCOME_NOT_STATED = 9_999_999
 

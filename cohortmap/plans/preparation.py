@@ -18,7 +18,7 @@ from cohortmap.plans.population import (
     labelled_features,
     split_by_index_date,
 )
-from cohortmap.session import case_sensitive_names
+from cohortmap.session import case_sensitive_copy
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.workspace import materialize, new_folder, store
 
@@ -50,12 +50,14 @@ def feature_one_hot(spark: SparkSession, source: str, output: str | None = None)
 
     Levels may differ only in case, so read the wide table with `spark.sql.caseSensitive` on.
     """
-    persons = ClinicalSource(spark, source).read("person", {"person_id": "bigint", **_PERSON_CATEGORIES})
-    encoding = Encoding.fit(persons, categorical=list(_PERSON_CATEGORIES))
-    wide = encoding.apply(persons, ["person_id"])
-    with case_sensitive_names(spark):
-        store(wide, output, "person_indicators")
-    return indicators_in_long_form(wide, encoding)
+
+    def persons(session: SparkSession) -> DataFrame:
+        return ClinicalSource(session, source).read("person", {"person_id": "bigint", **_PERSON_CATEGORIES})
+
+    rows = persons(spark)
+    encoding = Encoding.fit(rows, categorical=list(_PERSON_CATEGORIES))
+    store(encoding.apply(persons(case_sensitive_copy(spark)), ["person_id"]), output, "person_indicators")
+    return indicators_in_long_form(encoding.apply(rows, ["person_id"]), encoding)
 
 
 def feature_standardize(

@@ -26,6 +26,7 @@ from cohortmap.operators.rule_cohorts import CohortLibrary
 from cohortmap.operators.splitting import split_at_random
 from cohortmap.plans.study_settings import StudySettings, default_settings_text
 from cohortmap.reporting import report
+from cohortmap.session import in_parallel
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.cohort_table import COHORT_ID, CohortTable
 from cohortmap.sources.csv_tables import read_csv, write_csv
@@ -111,11 +112,14 @@ class Study:
         fitted_on = rows.where("split = 'train'") if self.settings.fit_encoding_on_train else rows
         encoding = self.settings.features.fit_encoding(fitted_on)
         encoding.save(self.spark, self.path("encoding.json"))
-        for split in SPLITS:
-            write_csv(encoding.apply(rows.where(F.col("split") == split), ["subject_id", "outcome"]), self.path(split))
-        counts = dict(rows.groupBy("split").count().collect())
-        sizes = {f"{split}_count": counts.get(split, 0) for split in SPLITS}
-        sizes["feature_count"] = len(encoding.feature_names)
+
+        def write(split: str) -> int:
+            part = rows.where(F.col("split") == split)
+            write_csv(encoding.apply(part, ["subject_id", "outcome"]), self.path(split))
+            return part.count()
+
+        train_count, test_count = in_parallel(self.spark, write, SPLITS)
+        sizes = {"train_count": train_count, "test_count": test_count, "feature_count": len(encoding.feature_names)}
         log.info("Train: %(train_count)d rows, test: %(test_count)d rows, %(feature_count)d features", sizes)
         return sizes
 

@@ -1,8 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,15 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
-    """Let the session tell columns apart that differ only in case, for the length of a block."""
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)
+def case_sensitive_copy(spark: SparkSession) -> SparkSession:
+    """A copy of a session that tells columns apart which differ only in case. The original is not changed."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.caseSensitive", "true")
+    return copy
 
 
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable) -> list:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortmap.functions.text import blank_to_null, file_stem, file_suffix, strip, utf8_text, whole_number
 
+# The text that stands in for a description that the codebook lacks.
 NO_DESCRIPTION = "description metadata not available"
 
 # The DDI elements that describe an extract as a whole.

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortmap.operators import features, joins
@@ -86,14 +88,35 @@ def each_job(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
+def compare_side_by_side(request, test_name: str, spark, folder: str) -> dict:
+    """Run the comparisons of all selected cases of a test at once; each is mostly a wait for short Spark jobs."""
+    jobs = [case.callspec.params["job"] for case in request.session.items if case.originalname == test_name]
+
+    def compare(job) -> None:
+        assert_as_stated(job(spark, folder), job.__name__, folder)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, small) -> dict:
+    return compare_side_by_side(request, "test_on_the_sample_tables", spark, small)
+
+
+@pytest.fixture(scope="module")
+def on_edge_cases(request, spark, awkward) -> dict:
+    return compare_side_by_side(request, "test_on_a_database_of_edge_cases", spark, awkward)
+
+
 @each_job(CLINICAL_JOBS + CENSUS_JOBS)
-def test_on_the_sample_tables(spark, small, job):
-    assert_as_stated(job(spark, small), job.__name__, small)
+def test_on_the_sample_tables(on_samples, job):
+    on_samples[job].result()
 
 
 @each_job(CLINICAL_JOBS)
-def test_on_a_database_of_edge_cases(spark, awkward, job):
-    assert_as_stated(job(spark, awkward), job.__name__, awkward)
+def test_on_a_database_of_edge_cases(on_edge_cases, job):
+    on_edge_cases[job].result()
 
 
 @each_job(
@@ -119,3 +142,9 @@ def test_entry_features_with_events_reduced_to_days_first(spark, awkward, monkey
 def test_on_a_database_without_patients(spark, awkward_tables, tmp_path, job):
     empty = clinic.write_database(tmp_path, cohort_definition=awkward_tables["cohort_definition"])
     assert_as_stated(job(spark, empty), job.__name__, empty)
+
+
+@each_job([library.cohort_library_build, library.cohort_counts, library.concept_set_usage])
+def test_on_a_library_without_a_buildable_definition(spark, awkward_tables, tmp_path, job):
+    tables = awkward_tables | {"cohort_definition": clinic.definition_rows({1: None, 2: {}})}
+    assert_as_stated(job(spark, clinic.write_database(tmp_path, **tables)), job.__name__, str(tmp_path))

@@ -14,7 +14,7 @@ from cohortmap.operators.profiling import profile
 from cohortmap.operators.running_totals import with_rank
 from cohortmap.operators.splitting import split_at_random
 from cohortmap.plans import preparation
-from cohortmap.session import case_sensitive_names
+from cohortmap.session import case_sensitive_copy
 from tests.support.compare import pairwise_auc, rows, session_setting, stated
 
 SCORED = "name string, outcome int, score double"
@@ -56,9 +56,9 @@ def test_a_stored_encoding_gives_an_unseen_level_all_zeros(spark, tmp_path):
 def test_the_wide_table_keeps_levels_that_differ_only_in_case(spark, awkward, tmp_path):
     levels = rows(preparation.feature_one_hot(spark, awkward, str(tmp_path)), "source_column", "level_no", "level")
     typed = [f"{name}_{level}" for name, _, level in dict.fromkeys(levels) if name == "gender_source_value"]
-    with case_sensitive_names(spark):
-        assert spark.read.parquet(f"{tmp_path}/person_indicators").columns[-len(typed) :] == typed
+    assert case_sensitive_copy(spark).read.parquet(f"{tmp_path}/person_indicators").columns[-len(typed) :] == typed
     assert {"gender_source_value_F", "gender_source_value_f"} < set(typed)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
 def train_ids(subjects, **options) -> set[int]:

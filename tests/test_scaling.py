@@ -33,12 +33,13 @@ def test_a_hot_key_is_cut_into_pieces_well_below_a_fair_share(facts):
     assert hot_keys(facts, "person_id", tasks=8) == {HOT_KEY: 32}
 
 
-def test_a_hot_key_is_spread_evenly_over_the_tasks(spark, facts, lookup, without_broadcast):
+def test_a_hot_key_is_spread_evenly_and_the_same_way_when_recomputed(spark, facts, lookup, without_broadcast):
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = lookup_join(facts, lookup, "person_id")
         assert "Broadcast" not in executed_plan(joined)
-        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(per_task) == 8 and max(per_task) < 1.6 * sum(per_task) / 8
+        per_task, again = (dict(rows(joined.groupBy(F.spark_partition_id()).count())) for _ in range(2))
+    assert len(per_task) == 8 and max(per_task.values()) < 1.6 * sum(per_task.values()) / 8
+    assert again == per_task
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
