@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmap.errors import SourceError
 from cohortmap.sources.boundaries import SHAPEFILE_PATTERN, BoundaryFields, read_boundaries
-from cohortmap.sources.codebooks import codebook_variables
+from cohortmap.sources.codebooks import variables_with_structure
 from cohortmap.sources.files import list_names, read_files
 from cohortmap.sources.microdata import RecordLayouts, read_extracts
 from cohortmap.sources.tables import TableSource
@@ -52,7 +52,7 @@ class CensusSource:
 
     @cached_property
     def layouts(self) -> RecordLayouts:
-        return RecordLayouts(codebook_variables(self.files))
+        return RecordLayouts(variables_with_structure(self.files))
 
     def microdata(self, variables: Sequence[str] | None = None) -> DataFrame:
         """One typed row per line, with the given variables or all of them."""

@@ -16,6 +16,7 @@ NO_DESCRIPTION = "description metadata not available"
 METADATA_ELEMENTS = ("titl", "producer", "prodDate", "citReq", "conditions", "notes")
 
 _SCHEMA = """
+    fileDscr array<struct<fileTxt: struct<fileStrc: struct<_type: string>>>>,
     dataDscr array<struct<var: array<struct<
         _name: string,
         _dcml: int,
@@ -38,13 +39,19 @@ def _variable_elements(files: DataFrame) -> DataFrame:
     return (
         _documents(files)
         .withColumn("codebook", F.from_xml("xml", _SCHEMA, {"mode": "FAILFAST"}))
-        .select("extract_name", F.explode_outer("codebook.dataDscr").alias("section"))
-        .select("extract_name", F.inline("section.var"))
+        .withColumn("structure", F.get("codebook.fileDscr.fileTxt.fileStrc._type", 0))
+        .select("extract_name", "structure", F.explode_outer("codebook.dataDscr").alias("section"))
+        .select("extract_name", "structure", F.inline("section.var"))
     )
 
 
 def codebook_variables(files: DataFrame) -> DataFrame:
     """One row per variable of every codebook, with its place in the line, type, label and description."""
+    return variables_with_structure(files).drop("structure")
+
+
+def variables_with_structure(files: DataFrame) -> DataFrame:
+    """`codebook_variables` with the `structure` that each codebook declares for its extract, if any."""
     start = F.col("location._StartPos")
     return _variable_elements(files).select(
         "extract_name",
@@ -55,6 +62,7 @@ def codebook_variables(files: DataFrame) -> DataFrame:
         F.col("varFormat._type").alias("var_type"),
         strip(F.col("labl")).alias("label"),
         F.coalesce(blank_to_null(strip(F.col("txt"))), F.lit(NO_DESCRIPTION)).alias("description"),
+        "structure",
     )
 
 

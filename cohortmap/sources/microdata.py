@@ -32,12 +32,15 @@ def read_extracts(spark: SparkSession, paths: dict[str, str], id_width: int = 0)
 
 
 class RecordLayouts:
-    """Where each variable lies in the lines of each extract, from the rows of `codebook_variables`."""
+    """Where each variable lies in the lines of each extract, from the rows of `variables_with_structure`."""
 
     def __init__(self, variables: DataFrame):
         self._fields: dict[str, list[Row]] = defaultdict(list)
         rows = collect_bounded(variables, MOST_VARIABLES, "codebook variables")
         for row in rows:
+            # A hierarchical extract mixes household and person lines, which one layout would silently misread.
+            if row.structure not in (None, "rectangular"):
+                raise SourceError(f"Extract {row.extract_name} is {row.structure}; only rectangular ones can be read")
             if not row.start_pos or not row.width:
                 raise SourceError(f"Variable {row.variable} of {row.extract_name} has no location")
         for row in sorted(rows, key=lambda row: (row.extract_name, row.start_pos)):

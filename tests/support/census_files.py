@@ -11,10 +11,11 @@ def variable(name: str, start: int, width: int, kind: str = "numeric", attribute
     return f'<var name="{name}" {attributes}>{location}{inner}<varFormat type="{kind}"/></var>'
 
 
-def codebook(*variables: str, study: str = "") -> bytes:
+def codebook(*variables: str, study: str = "", structure: str = "rectangular") -> bytes:
     return (
         '<?xml version="1.0" encoding="UTF-8"?>\n<codeBook xmlns="ddi:codebook:2_5">'
-        f"<stdyDscr>{study}</stdyDscr><dataDscr>{''.join(variables)}</dataDscr></codeBook>"
+        f'<stdyDscr>{study}</stdyDscr><fileDscr><fileTxt><fileStrc type="{structure}"/></fileTxt></fileDscr>'
+        f"<dataDscr>{''.join(variables)}</dataDscr></codeBook>"
     ).encode()
 
 

@@ -101,6 +101,21 @@ def test_a_missing_input_is_named_before_anything_is_written(spark, tmp_path, su
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "content, words",
+    [
+        (codebook(variable("EDUCPL", 1, 2), structure="hierarchical"), "home is hierarchical"),
+        (codebook('<var name="EDUCPL"/>'), "EDUCPL of home has no location"),
+        (codebook(variable("EDUCPL", 1, 2)), "has the variable ENUTS2_2013"),
+    ],
+    ids=["hierarchical", "no location", "no region"],
+)
+def test_a_codebook_that_cannot_serve_the_map_is_refused(spark, tmp_path, content, words):
+    with pytest.raises(SourceError, match=words):
+        census_map.run_census_map(spark, small_country(tmp_path, xml=content))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_kept_record_with_a_bad_key_is_named_before_anything_is_written(spark, tmp_path):
     settings = small_country(tmp_path, dbf=dbf([RECORDS[0], ("Home", "1.5", ""), *RECORDS[2:]]))
     with pytest.raises(Exception, match="Record 2 of home has the key '1.5'"):
