@@ -1,11 +1,18 @@
-"""Command line: `python -m cohortmap study SETTINGS` and `python -m cohortmap census SETTINGS`."""
+"""The command line: run one of the two workflows from its settings file, or list and run single jobs."""
 
 import argparse
+import importlib
+import inspect
 import logging
+import pkgutil
 import sys
-from collections.abc import Sequence
+import tomllib
+from collections.abc import Callable, Sequence
 
-from cohortmap.errors import CohortmapError
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortmap import plans
+from cohortmap.errors import CohortmapError, SettingsError
 from cohortmap.plans.census_map import run_census_map
 from cohortmap.plans.study import run_study
 from cohortmap.session import build_session
@@ -13,23 +20,85 @@ from cohortmap.session import build_session
 WORKFLOWS = {"study": run_study, "census": run_census_map}
 
 
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of `cohortmap.plans` that need only a session and an input location, as `module.function`."""
+    jobs = {}
+    for listed in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"{plans.__name__}.{listed.name}")
+        for name, member in vars(module).items():
+            if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member):
+                jobs[f"{listed.name}.{name}"] = member
+    return jobs
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [
+        name
+        for name, parameter in signature.parameters.items()
+        if parameter.default is parameter.empty and parameter.kind is not parameter.VAR_KEYWORD
+    ]
+    takes_a_location = required in (["spark", "source"], ["spark", "folder"])
+    return takes_a_location and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, if spark-submit does not give one")
+    session.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+
+    parser = argparse.ArgumentParser(prog="cohortmap", description="Population-health analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, workflow in WORKFLOWS.items():
+        command = commands.add_parser(name, parents=[session], help=_summary(workflow))
+        command.add_argument("settings", help="path of the TOML settings file")
+    commands.add_parser("jobs", help="List the single jobs and what each is for.")
+    run = commands.add_parser("run", parents=[session], help="Run a single job.")
+    run.add_argument("job", help="a name from the list of jobs")
+    run.add_argument("source", help="the folder or catalog namespace that holds the input")
+    run.add_argument("--set", type=tomllib.loads, action="append", default=[], help="a job argument, as a TOML line")
+    run.add_argument("--write", metavar="FOLDER", help="a new folder for the result; else its first rows are shown")
+    return parser
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = find_jobs().get(options.job)
+    if job is None:
+        raise SettingsError(f"There is no job {options.job}; the command 'jobs' lists them")
+    result = job(spark, options.source, **{name: value for line in options.set for name, value in line.items()})
+    if options.write:
+        result.write.parquet(options.write)
+    else:
+        result.show()
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="cohortmap", description="Run a prediction study or a census map.")
-    parser.add_argument("workflow", choices=WORKFLOWS)
-    parser.add_argument("settings", help="path of the workflow's TOML settings file")
-    parser.add_argument("--master", help="Spark master, if spark-submit does not give one")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a further Spark setting")
-    options = parser.parse_args(arguments)
+    options = _parser().parse_args(arguments)
+    if options.command == "jobs":
+        for name, job in find_jobs().items():
+            print(f"{name}\n    {_summary(job)}")
+        return 0
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortmap").setLevel(logging.INFO)
-    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    spark = build_session(options.master, dict(options.conf))
     try:
-        result = WORKFLOWS[options.workflow](spark, options.settings)
+        if options.command == "run":
+            _run_job(spark, options)
+        else:
+            WORKFLOWS[options.command](spark, options.settings).show(truncate=False)
     except CohortmapError as fault:
         print(f"cohortmap: {fault}", file=sys.stderr)
         return 1
-    result.show(truncate=False)
     return 0
 
 

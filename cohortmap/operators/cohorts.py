@@ -95,6 +95,10 @@ class CohortBuilder:
             if self.accepted[cohort_id].event_limit != "First":
                 raise DefinitionError(f"Cohort {cohort_id} does not keep first events; rebuild it instead")
 
+    def enters_once(self, cohort_id: int) -> bool:
+        """Whether this is a plain cohort whose limits leave each subject a single entry."""
+        return cohort_id in self.accepted and self.accepted[cohort_id].event_limit != "All"
+
     @property
     def tables(self) -> list[EventTable]:
         """The event tables that entry criteria name. Without any, one stands in to give results a schema."""
@@ -172,7 +176,7 @@ class CohortBuilder:
         slot = F.when(limit == "All", F.when(will_merge, F.col("exit_date")).otherwise(F.col("event_date")))
         keys = ["person_id", COHORT_ID, slot.alias("slot")]
         entries = as_entries(pick_entry_day(self.observed_days(matching), keys, latest=limit == "Last"))
-        if any(checked.event_limit == "All" for checked in self.accepted.values()):
+        if not all(map(self.enters_once, self.ids)):
             entries = collapse_entries(entries, [COHORT_ID], pad)
         return entries.select(*COHORT_COLUMNS)
 
@@ -196,6 +200,12 @@ def as_entries(events: DataFrame) -> DataFrame:
     )
 
 
+def first_entries(entries: DataFrame) -> DataFrame:
+    """Each subject's first entry of one cohort. Entries never overlap, so it is also the first to end."""
+    dates = ("cohort_start_date", "cohort_end_date")
+    return entries.groupBy("subject_id").agg(*[F.min(name).alias(name) for name in dates])
+
+
 def collapse_entries(entries: DataFrame, keys: Sequence[str], pad_days: int | Column) -> DataFrame:
     """Merge the entries of a subject, within `keys`, that overlap or lie at most `pad_days` apart."""
     as_era = {"cohort_start_date": "era_start_date", "cohort_end_date": "era_end_date"}

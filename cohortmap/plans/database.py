@@ -28,8 +28,8 @@ def clinical_event_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def concept_hierarchy_closure(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the completed concept hierarchy, and show which of its pairs the source lacks."""
-    return store(complete_hierarchy(ClinicalSource(spark, source).hierarchy()), output, "concept_ancestor")
+    """Write the `completed_hierarchy` of concepts, and show which of its pairs the source lacks."""
+    return store(complete_hierarchy(ClinicalSource(spark, source).hierarchy()), output, "completed_hierarchy")
 
 
 def concept_patient_counts(spark: SparkSession, source: str) -> DataFrame:

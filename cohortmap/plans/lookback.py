@@ -43,14 +43,17 @@ def block_features(
     target_id: int = TARGET_ID,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """One block of features for the target patients who have an event that it counts."""
+    """One block of features for the target patients who have an event that it counts.
+
+    The jobs for the single blocks below pass their options on to this one.
+    """
     population = StudyPopulation(spark, source, target_id)
     summary = features.event_features(population.target, population.source, [block], lookback_days)
     return summary.drop("cohort_start_date")
 
 
 def condition_features(spark: SparkSession, source: str, **options) -> DataFrame:
-    """The number of distinct diagnosis concepts, with all their ancestors. Options as in `block_features`."""
+    """Count each target patient's distinct diagnosis concepts in the lookback window, with all their ancestors."""
     return block_features(spark, source, features.CONDITION_BLOCK, **options)
 
 
@@ -65,7 +68,7 @@ def measurement_features(spark: SparkSession, source: str, **options) -> DataFra
 
 
 def procedure_features(spark: SparkSession, source: str, **options) -> DataFrame:
-    """The number of distinct procedure concepts, with all their ancestors."""
+    """Count each target patient's distinct procedure concepts in the lookback window, with all their ancestors."""
     return block_features(spark, source, features.PROCEDURE_BLOCK, **options)
 
 

@@ -53,17 +53,17 @@ def patient_risks(
 
 
 def logistic_risks(spark: SparkSession, source: str, **options) -> DataFrame:
-    """`patient_risks` by L1 logistic regression."""
+    """Train the L1 logistic regression and score every target patient. Options as in `patient_risks`."""
     return patient_risks(spark, source, models.logistic(), **options)
 
 
 def random_forest_risks(spark: SparkSession, source: str, **options) -> DataFrame:
-    """`patient_risks` by a random forest."""
+    """Train the random forest and score every target patient. Options as in `patient_risks`."""
     return patient_risks(spark, source, models.random_forest(), **options)
 
 
 def boosted_tree_risks(spark: SparkSession, source: str, **options) -> DataFrame:
-    """`patient_risks` by gradient-boosted trees."""
+    """Train gradient-boosted trees and score every target patient. Options as in `patient_risks`."""
     return patient_risks(spark, source, models.boosted_trees(), **options)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.functions.numbers import band, within
-from cohortmap.operators.cohorts import CohortBuilder, require_buildable
+from cohortmap.operators.cohorts import CohortBuilder, first_entries, require_buildable
 from cohortmap.operators.features import demographics
 from cohortmap.operators.labels import (
     TIME_AT_RISK,
@@ -81,12 +81,13 @@ def outcome_cumulative_incidence(
 
 
 def target_and_other_cohorts(clinical: ClinicalSource, target_id: int) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Build the whole library; return the target's entries, all other entries and the other cohorts' ids."""
+    """Build the whole library; return the target's first entries, all other entries and the other cohorts' ids."""
     builder = CohortBuilder(clinical)
     require_buildable([target_id], builder.ids, builder.rejected)
     entries, is_target = materialize(builder.cohorts()), F.col(COHORT_ID) == target_id
     other_ids = [cohort_id for cohort_id in builder.ids if cohort_id != target_id]
-    return entries.where(is_target).select(*ENTRY_KEY), entries.where(~is_target), other_ids
+    target = entries.where(is_target) if builder.enters_once(target_id) else first_entries(entries.where(is_target))
+    return target.select(*ENTRY_KEY), entries.where(~is_target), other_ids
 
 
 def multi_outcome_labels(spark: SparkSession, source: str, target_id: int = TARGET_ID) -> DataFrame:

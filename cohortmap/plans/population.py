@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmap.operators.cohorts import CohortBuilder
+from cohortmap.operators.cohorts import CohortBuilder, first_entries
 from cohortmap.operators.features import FeatureSet
 from cohortmap.operators.labels import label_at_any_time
 from cohortmap.operators.splitting import split_where
@@ -40,7 +40,9 @@ class StudyPopulation:
 
     @property
     def target(self) -> DataFrame:
-        return self.cohort(self.target_id)
+        """One entry per target subject: the first, where the definition lets a subject enter again."""
+        entries = self.cohort(self.target_id)
+        return entries if self.builder.enters_once(self.target_id) else first_entries(entries)
 
     def features(self, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
         return feature_set.matrix(self.target, self.source)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortmap.frames import small_table, union_all
 from cohortmap.operators import models
-from cohortmap.operators.cohorts import require_buildable
+from cohortmap.operators.cohorts import first_entries, require_buildable
 from cohortmap.operators.encoding import Encoding
 from cohortmap.operators.evaluation import roc_auc
 from cohortmap.operators.features import LOOKBACK_DAYS, REFERENCE_YEAR, FeatureSet
@@ -70,9 +70,7 @@ class Study:
         """One stored entry per target subject: the first, where the definition lets a subject enter again."""
         target_id = self.settings.target.id
         entries = self.cohort_table.cohort(target_id)
-        if target_id in self.library.rules or self.library.plain.accepted[target_id].event_limit == "All":
-            return entries.groupBy("subject_id").agg(F.min("cohort_start_date").alias("cohort_start_date"))
-        return entries
+        return entries if self.library.plain.enters_once(target_id) else first_entries(entries)
 
     @cached_property
     def _feature_columns(self) -> dict[str, str]:

@@ -10,7 +10,7 @@ from cohortmap.plans import outcomes, refresh, study
 from cohortmap.plans.population import StudyPopulation
 from cohortmap.sources.clinical import CONDITIONS, DRUGS
 from tests.support.clinic import day, definition_rows, document, event, item, links, period, write_database
-from tests.support.compare import assert_as_stated, rows
+from tests.support.compare import assert_as_stated, rows, stated
 
 DIAGNOSES = {
     1: [(30, "2019-06-02"), (12, "2020-06-01"), (10, "2021-01-01"), (21, "2021-06-01")],
@@ -82,6 +82,13 @@ def test_the_index_date_can_be_left_out(spark, six_patients):
     assert rows(counts, "subject_id", "condition_count") == [(1, 1), (2, 1)]
 
 
+def test_a_target_that_allows_reentry_is_indexed_at_each_subjects_first_entry(spark, awkward):
+    entries = stated("cohort_library_build", awkward).query("cohort_definition_id == 8")
+    first = entries.sort_values("cohort_start_date").groupby("subject_id").first()
+    assert len(first) < len(entries)
+    assert rows(StudyPopulation(spark, awkward, 8).target) == list(first.iloc[:, 1:].itertuples())
+
+
 def test_an_added_block_gives_its_own_features_and_changes_no_other(spark, awkward):
     feature_set = features.FeatureSet(blocks=(*features.STANDARD_BLOCKS, *features.EXTRA_BLOCKS.values()))
     matrix = StudyPopulation(spark, awkward, 1).features(feature_set)
