@@ -4,7 +4,7 @@ WITH pairs AS (
     SELECT a.cohort_definition_id AS cohort_a, b.cohort_definition_id AS cohort_b,
            count(DISTINCT subject_id) AS shared_subjects,
            count(DISTINCT subject_id) FILTER (
-               a.cohort_start_date <= b.cohort_end_date AND b.cohort_start_date <= a.cohort_end_date
+               greatest(a.cohort_start_date, b.cohort_start_date) <= least(a.cohort_end_date, b.cohort_end_date)
            ) AS concurrent_subjects
     FROM cohort_library_build a
     JOIN cohort_library_build b USING (subject_id)
