@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.frames import union_all
@@ -37,7 +37,7 @@ class Summary(Enum):
     """
 
     ANCESTORS = (None, "nullif(size(array_distinct(flatten(collect_list(if({own}, ancestors, NULL))))), 0)")
-    CONCEPTS = (None, "sum(if({own}, 1, NULL))")
+    CONCEPTS = (None, "nullif(size(collect_set(if({own}, concept_id, NULL))), 0)")
     DISTINCT_EVENTS = ("count(DISTINCT {value})", "sum(if({own}, {value}, NULL))")
     MAX = ("max({value})", "max({value})")
     SUM = ("sum({value})", "sum({value})")
@@ -182,24 +182,30 @@ def concept_totals(events: DataFrame, blocks: Sequence[FeatureBlock], keys: Sequ
     return events.groupBy(*concept).agg(*partials) if partials else events.select(*concept).distinct()
 
 
-def summarize_totals(
-    totals: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock], keys: Sequence[str] = ENTRY_KEY
-) -> DataFrame:
-    """Turn `concept_totals` into the blocks' features, for each key that has a counted event."""
+def _counted_totals(totals: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> DataFrame:
+    """The totals that count, with their concepts' ancestors if any block needs them."""
     pooled = _pooled_blocks(source, blocks)
-    if any(block.needs_hierarchy and block_no not in pooled for block_no, block in enumerate(blocks)):
-        unchecked = pooled + [block_no for block_no, block in enumerate(blocks) if not block.mapped_only]
-        totals = with_ancestors(totals, source.hierarchy(), then_grouped_by=keys)
-        totals = totals.where(F.col("link_count").isNotNull() | F.col("block_no").isin(unchecked))
-    summaries = {
-        item.name: item.summary.over_concepts.format(value=item.name, own=f"block_no = {block_no}")
+    if not any(block.needs_hierarchy and block_no not in pooled for block_no, block in enumerate(blocks)):
+        return totals
+    unchecked = pooled + [block_no for block_no, block in enumerate(blocks) if not block.mapped_only]
+    totals = with_ancestors(totals, source.hierarchy(), then_grouped_by=ENTRY_KEY)
+    return totals.where(F.col("link_count").isNotNull() | F.col("block_no").isin(unchecked))
+
+
+def _summaries(blocks: Sequence[FeatureBlock]) -> list[Column]:
+    """Every feature as an aggregate over counted totals."""
+    return [
+        F.expr(item.summary.over_concepts.format(value=item.name, own=f"block_no = {block_no}"))
+        .cast(block.types[item.name])
+        .alias(item.name)
         for block_no, block in enumerate(blocks)
         for item in block.features
-    }
-    types = feature_types(blocks)
-    return totals.groupBy(*keys).agg(
-        *[F.expr(f"CAST({summary} AS {types[name]}) AS {name}") for name, summary in summaries.items()]
-    )
+    ]
+
+
+def summarize_totals(totals: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> DataFrame:
+    """Turn `concept_totals` into the blocks' features, for each entry that has a counted event."""
+    return _counted_totals(totals, source, blocks).groupBy(*ENTRY_KEY).agg(*_summaries(blocks))
 
 
 def event_features(
@@ -271,17 +277,23 @@ def features_by_lookback(
     lengths: Sequence[int],
     blocks: Sequence[FeatureBlock] = STANDARD_BLOCKS,
 ) -> DataFrame:
-    """Event features of every entry for each of several `lookback_days`, from one scan and one join."""
-    keys = [*ENTRY_KEY, "lookback_days"]
-    entries = entries.select(*ENTRY_KEY)
-    each_length = F.explode(F.lit(sorted(set(lengths))))
-    events = (
-        window_events(entries, source, blocks, max(lengths))
+    """Event features of every entry for each of several `lookback_days`, from one scan and one join.
+
+    An event is totalled once, under the shortest length that reaches it. Only after the shuffles is that total
+    handed to the longer lengths as well.
+    """
+    lengths, keys = sorted(set(lengths)), [*ENTRY_KEY, "lookback_days"]
+    shortest = F.coalesce(*[F.when(F.col("day") >= -length, length) for length in lengths])
+    events = window_events(entries, source, blocks, lengths[-1]).withColumn("shortest", shortest)
+    each_length = F.explode(F.lit(lengths))
+    features = (
+        _counted_totals(concept_totals(events, blocks, [*ENTRY_KEY, "shortest"]), source, blocks)
         .withColumn("lookback_days", each_length)
-        .where("day >= -lookback_days")
+        .where("lookback_days >= shortest")
+        .groupBy(*keys)
+        .agg(*_summaries(blocks))
     )
-    features = summarize_totals(concept_totals(events, blocks, keys), source, blocks, keys)
-    return entries.withColumn("lookback_days", each_length).join(features, keys, "left")
+    return entries.select(*ENTRY_KEY, each_length.alias("lookback_days")).join(features, keys, "left")
 
 
 def features_of_all_entries(
