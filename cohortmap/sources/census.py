@@ -39,14 +39,13 @@ class CensusSource:
         Fails at once, naming any extract, codebook or shapefile part that is missing.
         """
         names = list_names(spark, extracts)
+        _require_complete_sets(extracts, [name.removesuffix(".gz") for name in names], needed=("dat", "xml"))
         paths = {
             name.rpartition(".dat")[0]: f"{extracts}/{name}" for name in names if name.endswith((".dat", ".dat.gz"))
         }
-        _require_pairs(extracts, ("dat", set(paths)), ("xml", _stems(names, "xml")))
         files = read_files(spark, extracts, "*.xml")
         if boundaries:
-            names = list_names(spark, boundaries)
-            _require_pairs(boundaries, ("shp", _stems(names, "shp")), ("dbf", _stems(names, "dbf")))
+            _require_complete_sets(boundaries, list_names(spark, boundaries), ("shp", "dbf"), optional=("shx", "cpg"))
             files = files.unionByName(read_files(spark, boundaries, SHAPEFILE_PATTERN))
         return cls(read_extracts(spark, paths, id_width), files)
 
@@ -67,15 +66,12 @@ class CensusSource:
         return read_boundaries(self.files, fields)
 
 
-def _stems(names: Sequence[str], suffix: str) -> set[str]:
-    return {name.removesuffix(f".{suffix}") for name in names if name.endswith(f".{suffix}")}
-
-
-def _require_pairs(folder: str, *stems_by_suffix: tuple[str, set[str]]) -> None:
-    """Fail unless there is at least one stem, and every stem comes with every suffix."""
-    every_stem = set().union(*(stems for _, stems in stems_by_suffix))
-    if not every_stem:
-        raise SourceError(f"{folder} holds no .{stems_by_suffix[0][0]} file")
-    missing = [f"{stem}.{suffix}" for suffix, stems in stems_by_suffix for stem in sorted(every_stem - stems)]
-    if missing:
-        raise SourceError(f"{folder} lacks {', '.join(missing)}")
+def _require_complete_sets(
+    folder: str, names: Sequence[str], needed: tuple[str, ...], optional: tuple[str, ...] = ()
+) -> None:
+    """Fail unless the folder has a set of files, and every stem that has one of a set's suffixes has all it needs."""
+    stems = {stem for stem, _, suffix in (name.rpartition(".") for name in names) if suffix in needed + optional}
+    if not stems:
+        raise SourceError(f"{folder} holds no .{needed[0]} file")
+    if missing := {f"{stem}.{suffix}" for stem in stems for suffix in needed} - set(names):
+        raise SourceError(f"{folder} lacks {', '.join(sorted(missing))}")

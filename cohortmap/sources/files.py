@@ -66,7 +66,8 @@ def replace_output(rows: DataFrame, folder: str, file_format: str = "parquet", *
         visible, parts = (len(file_system.globStatus(located.suffix(names))) for names in ("/[^_.]*", "/part-*"))
         if visible > parts or not file_system.getFileStatus(located).isDirectory():
             raise SettingsError(f"{folder} holds files that are not an earlier output; choose another location")
-    rows.write.save(folder, file_format, "overwrite", **options)
+    marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marking.save(folder, file_format, "overwrite", **options)
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str], pattern: str = "*") -> DataFrame:

@@ -60,7 +60,7 @@ class UpsertTable:
         if keys is not None:
             stored = stored.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         if len(folders) > 1:
-            newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("update_no")))
+            newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.col("update_no").cast("bigint").desc()))
             stored = stored.withColumn("_age", newest).where("_age = 1")
         return stored.where("is_present").select(*columns)
 

@@ -16,7 +16,8 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    # By default, Spark skips a file that is moved in with a modification time a week before the newest it has seen.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(folder)
 
 
 def each_batch(

@@ -101,6 +101,12 @@ def test_a_missing_input_is_named_before_anything_is_written(spark, tmp_path, su
     assert not (tmp_path / "out").exists()
 
 
+def test_a_leftover_index_file_gives_a_missing_shapefile_away(spark, tmp_path):
+    (tmp_path / "north.shx").touch()
+    with pytest.raises(SourceError, match="lacks north.dbf, north.shp"):
+        census_map.run_census_map(spark, small_country(tmp_path))
+
+
 @pytest.mark.parametrize(
     "content, words",
     [

@@ -1,6 +1,6 @@
 """Features and labels of six made-up patients, worked out by hand."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -8,7 +8,7 @@ from cohortmap.errors import IncompleteOutputError
 from cohortmap.operators import features
 from cohortmap.plans import outcomes, refresh, study
 from cohortmap.plans.population import StudyPopulation
-from cohortmap.sources.clinical import CONDITIONS, DRUGS
+from cohortmap.sources.clinical import CONDITIONS, DRUGS, EVENT_TABLES, EventTable
 from tests.support.clinic import day, definition_rows, document, event, item, links, period, write_database
 from tests.support.compare import assert_as_stated, rows, stated
 
@@ -82,6 +82,17 @@ def test_the_index_date_can_be_left_out(spark, six_patients):
     assert rows(counts, "subject_id", "condition_count") == [(1, 1), (2, 1)]
 
 
+def test_no_event_after_the_index_date_feeds_a_feature(spark, awkward, awkward_tables, tmp_path):
+    index_dates = stated("target_cohort", awkward).set_index("subject_id").cohort_start_date.to_dict()
+
+    def until_index_date(table: EventTable) -> list[dict]:
+        events = awkward_tables[table.name]
+        return [row for row in events if row[table.date_column] <= index_dates.get(row["person_id"], date.min)]
+
+    past = write_database(tmp_path, **awkward_tables | {table.name: until_index_date(table) for table in EVENT_TABLES})
+    assert_as_stated(study.feature_matrix(spark, past), "feature_matrix", awkward)
+
+
 def test_a_target_that_allows_reentry_is_indexed_at_each_subjects_first_entry(spark, awkward):
     entries = stated("cohort_library_build", awkward).query("cohort_definition_id == 8")
     first = entries.sort_values("cohort_start_date").groupby("subject_id").first()

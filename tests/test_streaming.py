@@ -1,8 +1,9 @@
 """Each streaming job ends with the batch result, from shuffled deliveries, restarts and a replayed batch."""
 
+import os
 import random
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,7 +54,7 @@ def keyed_by(spark, tmp_path) -> Callable[..., UpsertTable]:
 @pytest.fixture
 def deliver(spark, tmp_path) -> Callable:
     def run(source: str, name: str, job: Callable[[DataFrame, str], DataStreamWriter]) -> None:
-        """Deliver a table in random order, with a newly made job for every start."""
+        """Deliver a table in random order and in ever older files, with a newly made job for every start."""
         path, inbox = f"{source}/{name}.parquet", tmp_path / "inbox"
         table, schema = pq.read_table(path), spark.read.parquet(path).schema
         order = random.Random(name).sample(range(len(table)), len(table))
@@ -64,7 +65,9 @@ def deliver(spark, tmp_path) -> Callable:
             writer.trigger(availableNow=True).start().awaitTermination()
 
         for delivery in range(DELIVERIES):
-            pq.write_table(table.take(order[delivery::DELIVERIES]), inbox / f"{delivery}.parquet")
+            arrival, written_at = inbox / f"{delivery}.parquet", datetime(2020 - delivery, 1, 1).timestamp()
+            pq.write_table(table.take(order[delivery::DELIVERIES]), arrival)
+            os.utime(arrival, (written_at, written_at))
             if delivery == 1:
                 with pytest.raises(StreamingQueryException, match="stopped before progress"):
                     catch_up()
