@@ -55,14 +55,22 @@ class UpsertTable:
         folders = self._folders_in_use(before)
         if not folders:
             raise IncompleteOutputError(f"Nothing has been stored in {self.path}")
-        stored = self.spark.read.option("basePath", self.path).parquet(*folders)
-        columns = stored.drop("update_no", "scope", "is_present").columns
-        if keys is not None:
-            stored = stored.join(keys.select(*self.key).distinct(), self.key, "left_semi")
-        if len(folders) > 1:
-            newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.col("update_no").cast("bigint").desc()))
-            stored = stored.withColumn("_age", newest).where("_age = 1")
-        return stored.where("is_present").select(*columns)
+        *later, oldest = folders
+        stored = self._of_keys(self.spark.read.parquet(oldest), keys)
+        if later:
+            # Only the changes are ranked. While they are small, the bulk of the table is read without a shuffle.
+            scan = self.spark.read.schema(stored.schema).option("basePath", self.path).parquet(*later)
+            changes = self._of_keys(scan, keys)
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.col("update_no").cast("bigint").desc()))
+            newest = changes.withColumn("_age", age).where("_age = 1")
+            unchanged = stored.join(changes, self.key, "left_anti")
+            stored = newest.select(*stored.columns).unionByName(unchanged)
+        return stored.where("is_present").drop("is_present")
+
+    def _of_keys(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        if keys is None:
+            return rows
+        return rows.join(keys.select(*self.key).distinct(), self.key, "left_semi").select(*rows.columns)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""

@@ -12,6 +12,7 @@ from cohortmap.operators.windows import events_around
 from cohortmap.plans import census_indicators, database, library, lookback, outcomes
 from cohortmap.plans.population import StudyPopulation
 from cohortmap.sources.clinical import MEASUREMENTS, ClinicalSource
+from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize
 from tests.support.compare import executed_plan, rows, session_setting
 
@@ -56,6 +57,14 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, facts, lookup):
         assert "Broadcast" not in executed_plan(lookup_join(facts, stored, "person_id"))
 
 
+def test_a_small_update_does_not_make_readers_shuffle_the_whole_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    table.rewrite(spark.range(1_000))
+    table.upsert(spark.range(3))
+    plan = executed_plan(table.read())
+    assert plan.count("Exchange hashpartitioning") == 1 and re.search("BroadcastHashJoin.*LeftAnti", plan)
+
+
 def scans_of(frame) -> list[str]:
     """The columns that each file scan reads."""
     with session_setting(frame.sparkSession, "spark.sql.maxMetadataStringLength", "1000"):
