@@ -102,13 +102,16 @@ class Encoding:
 
 
 def _fit_scales(rows: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
-    def statistics(name: str) -> Column:
-        value = _filled(rows.schema[name]).cast("double")
+    """Means first, then deviations from them: in one pass, large values that lie close together lose digits."""
+
+    def deviation(value: Column, mean: float | None) -> Column:
         # Comparing the extremes finds a constant column even where its computed deviation is not quite 0.
-        return F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_samp(value)).otherwise(0.0))
+        return F.when(F.min(value) < F.max(value), F.stddev_samp(value - F.lit(mean))).otherwise(0.0)
 
-    fitted = rows.agg(*map(statistics, names)).first()
-    return {name: Scale(*pair) for name, pair in zip(names, fitted)}
+    values = [_filled(rows.schema[name]).cast("double") for name in names]
+    means = rows.agg(*map(F.avg, values)).first()
+    deviations = rows.agg(*map(deviation, values, means)).first()
+    return dict(zip(names, map(Scale, means, deviations)))
 
 
 def _fit_levels(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:

@@ -6,10 +6,13 @@ WITH subjects AS (
 ),
 train AS (SELECT subject_id FROM subjects WHERE split = 'train'),
 scales AS (
-    SELECT feature, avg(value) AS mean, stddev_samp(value) AS deviation
-    FROM numeric_predictors
-    SEMI JOIN train USING (subject_id)
-    GROUP BY feature
+    SELECT feature, mean, stddev_samp(value - mean) AS deviation
+    FROM (
+        SELECT *, avg(value) OVER (PARTITION BY feature) AS mean
+        FROM numeric_predictors
+        SEMI JOIN train USING (subject_id)
+    )
+    GROUP BY feature, mean
     HAVING count(DISTINCT value) > 1
 ),
 codes AS (

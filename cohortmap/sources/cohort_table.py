@@ -79,7 +79,7 @@ class CohortTable:
             # A dynamic overwrite skips a cohort that has become empty, which would keep its old rows.
             if count == 0:
                 self._store_as_empty(cohort_id)
-            log.info("Cohort %d: %d rows stored", cohort_id, count)
+            log.info("Cohort %d: %d rows stored in %s", cohort_id, count, self.path)
         return counts
 
     def upsert(self, entries: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Files on any file system that the Spark session can reach."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortmap.errors import SettingsError, SourceError
 
+log = logging.getLogger(__name__)
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as a Hadoop object."""
@@ -57,6 +60,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+    log.info("Wrote %s", path)
 
 
 def replace_output(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
@@ -68,6 +72,7 @@ def replace_output(rows: DataFrame, folder: str, file_format: str = "parquet", *
             raise SettingsError(f"{folder} holds files that are not an earlier output; choose another location")
     marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     marking.save(folder, file_format, "overwrite", **options)
+    log.info("Wrote %s", folder)
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str], pattern: str = "*") -> DataFrame:

@@ -3,7 +3,6 @@
 Intermediate results are written there as tables, so they outlive any executor.
 """
 
-import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmap.errors import SettingsError
 from cohortmap.sources.files import hadoop_path, replace_output
 
-log = logging.getLogger(__name__)
-
 _short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
 
@@ -83,5 +80,4 @@ def store(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{output or new_folder(spark, 'result')}/{name}"
     replace_output(rows, path)
-    log.info("Wrote %s", path)
     return spark.read.schema(rows.schema).parquet(path)

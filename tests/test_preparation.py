@@ -47,6 +47,12 @@ def test_filled_zeros_count_towards_a_scale_and_constants_stay(spark):
     assert rows(Encoding.fit(single, table.columns).apply(single, [])) == [(70.0, 0.1)]
 
 
+def test_the_deviation_of_large_close_values_keeps_its_digits(spark):
+    ids = [69_000_000 + place * place % 257 for place in range(54)]
+    encoding = Encoding.fit(small_table(spark, [(each,) for each in ids], "unit bigint"), ["unit"])
+    assert encoding.scales["unit"].deviation == pytest.approx(statistics.stdev(ids), rel=1e-14, abs=0)
+
+
 def test_a_stored_encoding_gives_an_unseen_level_all_zeros(spark, tmp_path):
     path, schema = f"{tmp_path}/encoding.json", "amount double, code bigint"
     Encoding.fit(small_table(spark, [(1.0, 4), (2.0, 5), (3.0, 5)], schema), ["amount"], ["code"]).save(spark, path)
