@@ -1,11 +1,13 @@
-"""The join that all per-patient and per-concept lookups go through.
+"""The join that all lookups by a possibly skewed key go through.
 
-Clinical data is skewed: a catch-all patient or a common concept can hold a large share of a table. A lookup
-is broadcast when its size allows, so the large table is not shuffled at all. Otherwise the join shuffles,
-and the rows of the hot keys are spread over many tasks.
+A catch-all patient or a common concept can hold a large share of a table. A lookup is broadcast when its size
+allows, so the large table is not shuffled at all. Otherwise the join shuffles, and the rows of the hot keys are
+spread over many tasks.
 """
 
 import math
+from collections.abc import Callable, Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,67 +15,97 @@ from pyspark.sql import functions as F
 from cohortmap.functions.numbers import value_for
 
 _SAMPLE_FRACTION = 0.01
-_MOST_HOT_KEYS = 1_000
 
 # Pieces of a hot key land on tasks at random, so each is kept to this part of a task's fair share.
 _PIECE_SIZE = 1 / 8
 
+# The least memory that Spark needs for one column of one row.
+_BYTES_PER_VALUE = 8
+
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def _sql_settings(rows: DataFrame):
     """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
-    """Whether the stored data behind `rows`, cut into `parts`, is within `spark.sql.autoBroadcastJoinThreshold`.
+def shuffle_tasks(rows: DataFrame) -> int:
+    return _sql_settings(rows).numShufflePartitions()
+
 
-    Filters and aggregates are assumed to remove nothing and joins to pair everything, so the answer errs
-    towards no. Materialize the result of a join to have it judged by its true size.
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the stored data behind `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Filters and aggregates are assumed to remove nothing and joins to pair everything. Materialize the result of a
+    join to have it judged by its true size.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _sql_settings(rows).autoBroadcastJoinThreshold() * parts
+    return int(str(size)) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are within the broadcast threshold both as stored and as counted.
 
-def hot_keys(rows: DataFrame, key: str, tasks: int) -> dict:
-    """The keys that alone exceed one task's fair share of the rows, each with the pieces to cut it into.
+    File sizes alone prove nothing, since millions of regular rows compress to a few bytes each.
+    """
+    if not looks_small(rows):
+        return False
+    if rows not in _row_counts:
+        _row_counts[rows] = rows.count()
+    return _row_counts[rows] * len(rows.columns) * _BYTES_PER_VALUE <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def heavy_keys(counts: DataFrame, key: str, tasks: int | None = None) -> dict:
+    """The keys whose `count` exceeds one task's fair share, each with the number of pieces to cut it into.
 
-    They are judged from a sample of the key column. That only steers how a join is spread, never its result.
+    Fewer keys than there are tasks can do so, which bounds what is fetched.
     """
-    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).rollup(key).count()
-    largest = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
-    fair_share = max((count for _, count in largest), default=0) / tasks
+    tasks = tasks or shuffle_tasks(counts)
+    largest = counts.rollup(key).agg(F.sum("count").alias("total")).orderBy(F.desc("total")).take(tasks + 1)
+    fair_share = max((total for _, total in largest), default=0) / tasks
     return {
-        value: 2 ** math.ceil(math.log2(count / (fair_share * _PIECE_SIZE)))
-        for value, count in largest
-        if value is not None and count > fair_share
+        value: 2 ** math.ceil(math.log2(total / (fair_share * _PIECE_SIZE)))
+        for value, total in largest
+        if value is not None and total > fair_share
     }
 
 
+def hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> dict:
+    """The heavy keys of a table, judged from a sample. That only steers how a join is spread, never its result."""
+    sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0)
+    return heavy_keys(sample.withColumn("count", F.lit(1)), key, tasks)
+
+
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: Column | None = None, reduced: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    also: Column | None = None,
+    reduced: bool = False,
+    hot: Callable[[], Mapping] | None = None,
 ) -> DataFrame:
     """Join a large, possibly skewed table to one with few rows per key.
 
-    `how` is inner, left, left_semi or left_anti, and `also` is a further condition for a match. Facts that are
-    already `reduced` to a bounded number of rows per key need no salt. A stream cannot be sampled and gets none
-    either, so reduce it by person before looking persons up.
+    `how` is inner, left, left_semi or left_anti, and `also` is a further condition for a match. If the join has to
+    shuffle, `hot` is asked for the heavy keys; without it, the facts are sampled. Facts that are already `reduced` to
+    a bounded number of rows per key need no salt. A stream cannot be sampled, so it must be reduced or bring `hot`.
     """
     match = F.expr(f"{key} = _key") if also is None else F.expr(f"{key} = _key") & also
-    lookup = lookup.withColumnRenamed(key, "_key")
+    keyed = lookup.withColumnRenamed(key, "_key")
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), match, how).drop("_key")
+        return facts.join(F.broadcast(keyed), match, how).drop("_key")
 
-    tasks = _sql_settings(facts).numShufflePartitions()
-    fits_per_task = fits_broadcast(lookup, parts=tasks)
-    pieces = {} if reduced or facts.isStreaming else hot_keys(facts, key, tasks)
+    pieces = hot() if hot else {} if reduced or facts.isStreaming else hot_keys(facts, key)
     if pieces:
         facts = facts.withColumn("_piece", 1 + F.pmod(_salt(facts), value_for(F.col(key), pieces, 1)))
-        lookup = lookup.withColumn("_for_piece", F.explode(F.sequence(F.lit(1), value_for(F.col("_key"), pieces, 1))))
+        keyed = keyed.withColumn("_for_piece", F.explode(F.sequence(F.lit(1), value_for(F.col("_key"), pieces, 1))))
         match &= F.expr("_piece = _for_piece")
-    if fits_per_task:
-        # Hashing each task's part of the lookup saves sorting the large table.
-        lookup = lookup.hint("shuffle_hash")
-    return facts.join(lookup, match, how).drop("_key", "_piece", "_for_piece")
+    if looks_small(lookup):
+        # Spark's planner goes by the file size too, and would broadcast the rows after all.
+        keyed = keyed.hint("merge")
+    return facts.join(keyed, match, how).drop("_key", "_piece", "_for_piece")
 
 
 def _salt(facts: DataFrame) -> Column:
