@@ -64,6 +64,21 @@ def short_lived_copies(spark: SparkSession) -> Iterator[None]:
             file_system.delete(located, True)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in a block when it ends, not at some later garbage collection.
+
+    Steps that are materialized never read them again, so the disks then hold one step's shuffles at a time.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but keeping the partitions and their row order, as iterative fits need."""
     context = rows.sparkSession.sparkContext
