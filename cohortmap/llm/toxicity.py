@@ -1,8 +1,9 @@
 """Grading toxicity by cumulative-link ordinal regression on sparse text features.
 
 The chance that a text's grade is above k is sigmoid(weights . features - threshold k): one weight vector serves all
-the ordered thresholds. A feature is the presence of a word, or of a word's first bytes, which carries a stem over to
-inflections that were never labelled. Weights are not negative, so no amount of harmless text can hide an insult.
+the ordered thresholds. A feature says that a term occurs at least so many times. Terms are words, and the first bytes
+of longer words, which carry a stem over to inflections that were never labelled. Weights are not negative, so no
+amount of harmless text can hide an insult.
 """
 
 from dataclasses import dataclass
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 
 from cohortmap.llm.batches import as_lists, from_lists, map_texts, ragged, text_udf
 from cohortmap.llm.training import Weights, labelled_sample, minimize, sigmoid
-from cohortmap.llm.words import NOT_ALPHANUMERIC, Words, mixed
+from cohortmap.llm.words import NOT_ALPHANUMERIC, Words, chained, mixed
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7)
+_OCCURRENCES = (1, 2, 3, 5)
 _LEARNING_RATE = 0.3
 _LEAST_GAP = 1e-3
 
 # The standard errors by which a feature must go with higher grades to be considered at all.
-_LEAST_EVIDENCE = 3.5
+_LEAST_EVIDENCE = 4
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def train_severity_model(
     most_documents: int = 30_000,
     most_bytes: int = 96 << 20,
     most_features: int = 4_096,
-    penalty: float = 0.5,
+    penalty: float = 0.1,
     steps: int = 600,
     seed: int = 0,
 ) -> SeverityModel:
@@ -89,35 +91,32 @@ def train_severity_model(
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of a feature, the number of its text and its hash."""
+    """For each feature of each text, the number of the text and the feature's hash."""
     words = Words(texts, NOT_ALPHANUMERIC, lower=True)
     text_no = ragged(words.counts)[0]
     owners, hashes = [text_no], [mixed(words.hashes())]
     for size in _STEM_BYTES:
-        has_stem = words.lengths >= size
+        has_stem = words.lengths > size
         owners.append(text_no[has_stem])
         hashes.append(words.hashes(size)[has_stem])
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
-
-
-def _distinct_pairs(text_no: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort((text_no << 32) + column)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    terms = pa.array(np.concatenate(hashes)).dictionary_encode()
+    pairs, counts = np.unique_counts((np.concatenate(owners) << 32) + terms.indices.to_numpy())
+    pair, step = ragged(np.searchsorted(_OCCURRENCES, counts, "right"))
+    text_no, term = np.divmod(pairs[pair], 1 << 32)
+    return text_no, chained(terms.dictionary.to_numpy()[term], step.view(np.uint64)).view(np.int64)
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the ones in the matrix of texts by `features`."""
+    """The rows and columns of the ones in the matrix of texts by `features`, row by row."""
     text_no, hashes = _features(texts)
     column = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-    return _distinct_pairs(text_no[column >= 0], column[column >= 0])
+    return np.divmod(np.sort((text_no[column >= 0] << 32) + column[column >= 0]), 1 << 32)
 
 
 def _texts_per_feature(sample: pa.RecordBatch) -> dict:
     """How many texts of each grade have each feature."""
     text_no, hashes = _features(sample["text"])
-    coded = pa.array(hashes).dictionary_encode()
-    text_no, column = _distinct_pairs(text_no, coded.indices.to_numpy())
-    present = pa.table({"feature": coded.dictionary.take(column), "label": sample["label"].take(text_no)})
+    present = pa.table({"feature": hashes, "label": sample["label"].take(text_no)})
     counted = present.group_by(["feature", "label"], use_threads=False).aggregate([([], "count_all")])
     return {name: column.to_numpy() for name, column in zip(("feature", "label", "texts"), counted.columns)}
 
