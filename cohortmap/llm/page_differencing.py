@@ -8,6 +8,7 @@ Only hashes of lines travel to the comparison. Neighbours come from a range-part
 size.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -56,11 +57,11 @@ def extract_main_text(pages: DataFrame, partners: int = 6) -> DataFrame:
     outlines = materialize(outlines).select("key", "host", "path", "outline.*")
     shared = _shared_lines(outlines.where("host != '' AND length(zones) > 0"), partners)
 
-    lines = text_udf(_unmarked_lines, "array<string>")(html)
+    lines = text_udf(_packed_lines, "binary")(html)
     rows = pages.select(key, F.struct("*").dropFields("html").alias("page"), lines.alias("lines"))
     rows = rows.join(shared, "key", "left").withColumn("shared", F.coalesce("shared", F.array()))
-    kept = F.expr("transform(array_except(transform(lines, (_, n) -> n), shared), n -> lines[n])")
-    page = F.col("page").withField("text", F.array_join(kept, "\n")).withField("n_shared", F.size("shared"))
+    rows = rows.withColumn("text", text_udf(_kept_text, "string")("lines", "shared"))
+    page = F.col("page").withField("text", F.col("text")).withField("n_shared", F.size("shared"))
     return rows.select(page.alias("page")).select("page.*")
 
 
@@ -81,10 +82,20 @@ def _outlines(htmls: pa.Array) -> pa.StructArray:
     return pa.array(found, pa.struct(dict.fromkeys(("title", "lines", "zones"), pa.binary())))
 
 
-def _unmarked_lines(htmls: pa.Array) -> pa.ListArray:
-    """Each page's lines, with null for those that its markup rules out."""
-    found = [[None if zone == FURNITURE else line for line, zone in zip(*page[1:])] for page in _pages(htmls)]
-    return pa.array(found, pa.list_(pa.string()))
+def _packed_lines(htmls: pa.Array) -> pa.Array:
+    """Each page's lines, with those that its markup rules out left empty.
+
+    They are most of what is shuffled, and deflating prose saves a third over Spark's own codec.
+    """
+    kept = (("" if zone == FURNITURE else line for line, zone in zip(page.lines, page.zones)) for page in _pages(htmls))
+    return pa.array([zlib.compress("\n".join(lines).encode()) for lines in kept], pa.binary())
+
+
+def _kept_text(packed: pa.Array, shared: pa.ListArray) -> pa.Array:
+    def without(lines: bytes, numbers: set[int]) -> bytes:
+        return b"\n".join(line for number, line in enumerate(lines.split(b"\n")) if line and number not in numbers)
+
+    return pa.array(map(without, map(zlib.decompress, as_bytes(packed)), map(set, shared.to_pylist())), pa.string())
 
 
 def _shared_lines(outlines: DataFrame, partners: int) -> DataFrame:
