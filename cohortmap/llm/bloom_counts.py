@@ -12,8 +12,9 @@ import numpy as np
 from cohortmap.llm.batches import ragged
 from cohortmap.llm.words import chained
 
-# These give about one false positive in a hundred probes.
-_BITS_PER_ENTRY, _PROBES = 10, 5
+# An entry sets three bits in each of two 64-bit words. That gives about one false positive in a hundred probes, nearly
+# as few as six separate bits would, for a third of the memory accesses.
+_BITS_PER_ENTRY, _WORDS_PER_ENTRY = 10, 2
 
 
 def level_starts(base: float) -> np.ndarray:
@@ -27,36 +28,35 @@ def level_counts(base: float) -> np.ndarray:
     return np.r_[0, np.sqrt(starts[:-1] * (starts[1:] - 1)), starts[-1]]
 
 
-def _bit_places(keys: np.ndarray, level: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
-    """The bits that stand for keys at a level, in filters of so many `bits`, by double hashing."""
-    entry = chained(keys, level)
-    place, stride = (entry >> 32).astype(np.uint32), entry.astype(np.uint32)
-    for _ in range(_PROBES):
-        yield (place * bits) >> 32
-        place += stride
+def _places(keys: np.ndarray, level: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words, and the bits in them, that stand for keys at a level in filters of `size` words."""
+    one = np.uint64(1)
+    for part in range(_WORDS_PER_ENTRY):
+        entry = chained(keys, level * _WORDS_PER_ENTRY + part)
+        bits = one << (entry & 63) | one << (entry >> 6 & 63) | one << (entry >> 12 & 63)
+        yield ((entry >> 32).view(np.int64) * size) >> 32, bits
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray, base: float) -> bytes:
     """A filter of the right size for distinct keys with their counts."""
     key, level = ragged(np.searchsorted(level_starts(base), counts, "right"))
-    bits = np.zeros(8 * (64 + len(key) * _BITS_PER_ENTRY // 8), bool)
-    for place in _bit_places(keys[key], (level + 1).view(np.uint64), np.int64(len(bits))):
-        bits[place] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+    words = np.zeros(8 + len(key) * _BITS_PER_ENTRY // 64, np.uint64)
+    for word, bits in _places(keys[key], (level + 1).view(np.uint64), np.int64(len(words))):
+        np.bitwise_or.at(words, word, bits)
+    return words.tobytes()
 
 
 def probe_counts(
     filters: np.ndarray, start: np.ndarray, size: np.ndarray, keys: np.ndarray, base: float
 ) -> np.ndarray:
     """Estimate each key's count from its filter, the `size` bytes at `start` in `filters`. Size 0 holds nothing."""
-    counts = level_counts(base)
-    found = np.zeros(len(keys), np.int64)
-    asking = np.flatnonzero(size)
+    counts, words = level_counts(base), filters.view(np.uint64)
+    found, asking = np.zeros(len(keys), np.int64), np.flatnonzero(size)
     for level in range(1, len(counts)):
-        present, first_byte = np.ones(len(asking), np.uint8), start[asking]
-        for place in _bit_places(keys[asking], np.uint64(level), 8 * size[asking]):
-            present &= filters[first_byte + (place >> 3)] >> (place & 7).astype(np.uint8)
-        asking = asking[present.view(bool)]
+        first_word, missing = start[asking] >> 3, np.zeros(len(asking), np.uint64)
+        for word, bits in _places(keys[asking], np.uint64(level), size[asking] >> 3):
+            missing |= bits & ~words[first_word + word]
+        asking = asking[missing == 0]
         if not len(asking):
             break
         found[asking] = level

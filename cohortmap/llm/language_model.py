@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.frames import union_all
-from cohortmap.llm.batches import as_lists, from_lists, map_texts, offsets, ragged
+from cohortmap.llm.batches import PIECE_BYTES, as_lists, from_lists, map_texts, offsets, ragged
 from cohortmap.llm.bloom_counts import build_filter, probe_counts
 from cohortmap.llm.documents import texts_of
 from cohortmap.llm.words import Words, chained
@@ -28,7 +28,6 @@ from cohortmap.sources.workspace import materialize
 
 _END_TOKEN = 1 << 63
 _ADDED_COUNT = 0.5
-_PIECE_BYTES = 2 << 20
 _TEXT_BYTES_PER_SHARD, _LEAST_SHARDS = 4 << 20, 64
 
 _COUNTS = "shard long, is_token boolean, keys array<long>, counts array<int>"
@@ -77,7 +76,7 @@ class LanguageModel:
         def with_broadcast(rows: pa.RecordBatch) -> dict:
             return scored(rows, partial(_look_up, tables.value, settings))
 
-        return map_texts(texts, with_broadcast, _SCORES, _PIECE_BYTES)
+        return map_texts(texts, with_broadcast, _SCORES)
 
 
 def train_language_model(documents: DataFrame, order: int = 2, base: float = 1.5) -> LanguageModel:
@@ -94,7 +93,7 @@ def train_language_model(documents: DataFrame, order: int = 2, base: float = 1.5
     def build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _built_shard(batches, base)
 
-    counts = map_texts(texts, partial(_count, order=order, shard_count=shard_count), _COUNTS, 2 * _PIECE_BYTES)
+    counts = map_texts(texts, partial(_count, order=order, shard_count=shard_count), _COUNTS, 2 * PIECE_BYTES)
     shards = materialize(counts.groupBy("shard").applyInArrow(build_shard, _SHARDS))
     tokens, types, size_bytes = shards.selectExpr(
         "sum(token_total)", "sum(size(tokens))", "sum(24L + octet_length(filter) + 16L * size(tokens))"
@@ -167,7 +166,7 @@ def _tables(shards: Iterable[Mapping]) -> dict[str, np.ndarray]:
         "filters": np.frombuffer(filters, np.uint8),
         "places": np.array(sorted(places)).T.copy(),
         "tokens": tokens[in_order],
-        "counts": counts[in_order],
+        "counts": counts[in_order].astype(np.min_scalar_type(counts.max())),
     }
 
 
@@ -176,7 +175,7 @@ def _look_up(tables: Mapping[str, np.ndarray], settings: Settings, keys: np.ndar
     shard, start, size = tables["places"][:, np.searchsorted(tables["places"][0], wanted)]
     estimates = probe_counts(tables["filters"], start, np.where(shard == wanted, size, 0), keys, settings.base)
     token = np.searchsorted(tables["tokens"], keys.view(np.int64))
-    return estimates, np.where(tables["tokens"][token] == keys.view(np.int64), tables["counts"][token], 0)
+    return estimates, tables["counts"][token].astype(np.int64) * (tables["tokens"][token] == keys.view(np.int64))
 
 
 def _scored(documents: pa.RecordBatch, look_up: CountLookup, settings: Settings, context_weight: float) -> dict:
@@ -220,7 +219,7 @@ def _score_by_shuffle(texts: DataFrame, shards: DataFrame, settings: Settings, s
         return pa.table(scored(rows, lambda _: (from_lists(answers["estimates"])[0], from_lists(answers["exact"])[0])))
 
     numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
-    pieces = materialize(map_texts(numbered, as_piece, "piece long, doc_id long, text string", _PIECE_BYTES))
+    pieces = materialize(map_texts(numbered, as_piece, "piece long, doc_id long, text string", 2 * PIECE_BYTES))
     questions = pieces.groupBy("piece").applyInArrow(questions_of, "piece long, shard long, keys array<long>")
     answers = (
         union_all([shards, questions])
