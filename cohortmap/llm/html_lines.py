@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple, Self
@@ -39,6 +40,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_DEEPEST_LAYOUT = 100
+
+# The characters that the paragraphs of one element must reach to be taken for the body of an undeclared article.
+_LEAST_BODY = 200
+
 
 class Page(NamedTuple):
     title: str
@@ -48,13 +54,19 @@ class Page(NamedTuple):
 
 @dataclass(eq=False)
 class _Element:
-    """An open element, with what holds for all text in it. `suspect` is the nearest one named like furniture."""
+    """An element, with what holds for all text in it.
+
+    `suspect` is the nearest enclosing element that is named like furniture, and `article` the outermost that declares
+    an article. Elements with the same tags and classes all the way up have the same `path`.
+    """
 
     tag: str = ""
     parent: Self | None = None
+    path: int = 0
     is_furniture: bool = False
     suspect: Self | None = None
-    container: str = ""
+    article: Self | None = None
+    in_main: bool = False
     in_link: bool = False
     in_headline: bool = False
 
@@ -62,37 +74,60 @@ class _Element:
         attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
         words = {word.lower() for word in _NAME_PART.findall(names)}
-        child = _Element(tag, self, self.is_furniture, self.suspect, self.container, self.in_link, self.in_headline)
+        path = hash((self.path, tag, attributes.get("class")))
+        child = _Element(**vars(self) | {"tag": tag, "parent": self, "path": path})
+        if tag == "main" or attributes.get("role", "").strip("'\"") == "main":
+            child.in_main, child.suspect, words = True, None, set()
+        elif tag == "article" or "articleBody" in attributes.get("itemprop", ""):
+            child.article = self.article or child
+        is_declared = child.article or child.in_main
         child.in_link |= tag == "a" and "href" in attributes
         child.in_headline |= tag == "h1"
-        child.is_furniture |= tag in _FURNITURE_TAGS or (tag == "header" and not self.container)
+        child.is_furniture |= tag in _FURNITURE_TAGS or (tag == "header" and not is_declared)
         child.is_furniture |= "hidden" in attributes or bool(_UNSEEN.search(attributes.get("style", "")))
-        if tag == "main" or attributes.get("role", "").strip("'\"") == "main":
-            child.container, child.suspect = self.container or "main", None
-        elif tag == "article" or "articleBody" in attributes.get("itemprop", ""):
-            child.container = "article"
-        is_named = words & _FURNITURE_WORDS or ("header" in words and not child.container)
-        if tag == "form" or (is_named and tag not in ("html", "body", "main")):
+        is_named = words & _FURNITURE_WORDS or ("header" in words and not is_declared)
+        if tag == "form" or (is_named and tag not in ("html", "body")):
             child.suspect = child
         return child
 
+    def lineage(self) -> Iterator[Self]:
+        """The element and its nearest ancestors. No layout is deeper than these; only unclosed tags are."""
+        element = self
+        for _ in range(_DEEPEST_LAYOUT):
+            yield element
+            if (element := element.parent) is None:
+                return
+
+
+# The pieces of text between two block borders, each with its element.
+_Block = list[tuple[str, _Element]]
+
 
 def read_page(html: str) -> Page:
     """Cut a page into lines at its block elements. References are decoded, and white space becomes single spaces."""
     title, blocks = _blocks(html)
     wrappers = _wrappers(blocks)
-    lines, owners = [], []
-    for block in blocks:
-        own = [(text, element) for text, element in block if not element.is_furniture and element.suspect in wrappers]
-        line = " ".join("".join(text for text, _ in own).split())
-        owners.append([(text, element) for text, element in own if not text.isspace()])
-        lines.append(line or " ".join("".join(text for text, _ in block).split()))
-    container = _article_container(owners)
-    return Page(title, lines, [_zone(own, container) for own in owners])
-
-
-def _blocks(html: str) -> tuple[str, list[list[tuple[str, _Element]]]]:
-    """The title, and the pieces of text between each two block borders, with their elements."""
+    kept = [[(text, at) for text, at in block if not at.is_furniture and at.suspect in wrappers] for block in blocks]
+    lines = [_line(own) or _line(block) for own, block in zip(kept, blocks)]
+    candidates = {number: pieces for number, own in enumerate(kept) if (pieces := _filled(own))}
+    zones = dict.fromkeys(_declared(candidates), ARTICLE) or dict.fromkeys(_undeclared(candidates), UNMARKED)
+    return Page(title, lines, [zones.get(number, FURNITURE) for number in range(len(lines))])
+
+
+def _line(block: _Block) -> str:
+    return " ".join("".join(text for text, _ in block).split())
+
+
+def _filled(block: _Block) -> _Block:
+    return [(text, element) for text, element in block if not text.isspace()]
+
+
+def _unlinked_size(block: _Block) -> int:
+    return sum(len(text.strip(" \n|·»›/-")) for text, element in block if not element.in_link)
+
+
+def _blocks(html: str) -> tuple[str, list[_Block]]:
+    """The title, and the blocks that hold more than white space."""
     title, blocks, open_tags, element = "", [[]], Counter(), _Element()
 
     def closed(tag: str) -> _Element:
@@ -123,42 +158,57 @@ def _blocks(html: str) -> tuple[str, list[list[tuple[str, _Element]]]]:
                 element = closed(element.tag)
             open_tags[tag] += 1
             element = element.child(tag, attribute_text)
-    return title, [block for block in blocks if not all(text.isspace() for text, _ in block)]
-
-
-def _wrappers(blocks: list[list[tuple[str, _Element]]]) -> set[_Element | None]:
-    """The suspects that wrap the article, like a form around a whole page: they hold a headline and most text."""
-    sizes, with_headline = Counter(), set()
-    for block in blocks:
-        for text, element in block:
-            if not element.is_furniture and element.in_headline:
-                with_headline.add(element.suspect)
-            elif not element.is_furniture and not element.in_link:
-                sizes[element.suspect] += len(text.strip())
-    if None in with_headline:
-        return {None}
-    return {None, *(suspect for suspect in with_headline if 2 * sizes[suspect] > sizes.total())}
-
-
-def _article_container(owners: list[list[tuple[str, _Element]]]) -> set[str]:
-    """The kinds of element that declare this page's article. Teasers that are marked as articles hold too little."""
-    sizes, with_headline = Counter(), set()
-    for own in owners:
-        for text, element in own:
-            sizes[element.container] += 0 if element.in_link else len(text)
-            if element.in_headline:
-                with_headline.add(element.container)
-    if "article" in with_headline or 3 * sizes["article"] > sizes.total():
-        return {"article"}
-    return {"article", "main"} if "main" in sizes else set()
-
-
-def _zone(own: list[tuple[str, _Element]], container: set[str]) -> int:
-    if not own:
-        return FURNITURE
-    element = own[0][1]
-    if container:
-        return ARTICLE if element.container in container or (element.container and element.in_headline) else FURNITURE
-    linked = sum(len(text) for text, at in own if at.in_link)
-    plain = sum(len(text.strip(" |·»›/-")) for text, at in own if not at.in_link)
-    return FURNITURE if linked > 4 * plain and not element.in_headline else UNMARKED
+    return title, list(filter(_filled, blocks))
+
+
+def _wrappers(blocks: list[_Block]) -> set[_Element | None]:
+    """The suspects that wrap the article, like a form around a whole page. They hold a headline that is its own."""
+    sizes, headlines = Counter(), []
+    for text, element in (piece for block in blocks for piece in block if not piece[1].is_furniture):
+        if element.in_headline:
+            headlines.append(element)
+        elif not element.in_link:
+            sizes[element.suspect] += len(text.strip())
+    half = sizes.total() / 2
+    return {None, *(headline.suspect for headline in headlines if headline.article or sizes[headline.suspect] > half)}
+
+
+def _declared(candidates: dict[int, _Block]) -> list[int]:
+    """The lines of the article that a page declares. Teasers that are marked as articles hold too little to count."""
+    firsts = {number: block[0][1] for number, block in candidates.items()}
+    if headed := {first.article for first in firsts.values() if first.article and first.in_headline}:
+        return [number for number, first in firsts.items() if first.article in headed]
+    sizes = {number: _unlinked_size(block) for number, block in candidates.items()}
+    if 3 * sum(size for number, size in sizes.items() if firsts[number].article) > sum(sizes.values()):
+        start = min(number for number, first in firsts.items() if first.article)
+        headline = [number for number, first in firsts.items() if first.in_headline and start - 3 <= number < start]
+        return headline + [number for number, first in firsts.items() if first.article]
+    return _undeclared({number: block for number, block in candidates.items() if firsts[number].in_main})
+
+
+def _undeclared(candidates: dict[int, _Block]) -> list[int]:
+    """The lines that may belong to an article which no element marks off: no menus, and nothing far from its body.
+
+    The body is the element with the most text in its own paragraphs. If a headline comes with it, the article is the
+    least element that holds both, and whatever is laid out like the body.
+    """
+    homes, sizes = {}, Counter()
+    for number, block in candidates.items():
+        size, first = _unlinked_size(block), block[0][1]
+        if first.in_headline or 4 * size >= sum(len(text) for text, element in block if element.in_link):
+            paragraph = next((element for element in first.lineage() if element.tag in _BLOCKS), first)
+            homes[number] = paragraph.parent or paragraph
+            sizes[homes[number]] += size
+    if max(sizes.values(), default=0) < _LEAST_BODY:
+        return list(homes)
+    [(body, _)] = sizes.most_common(1)
+    end = max(number for number, home in homes.items() if home is body)
+    headlines = [home for number, home in homes.items() if number <= end and candidates[number][0][1].in_headline]
+    around = set(headlines[-1].lineage()) if headlines else set()
+    article = next((element for element in body.lineage() if element in around), None)
+    return [n for n, home in homes.items() if not article or home.path == body.path or _may_be_in(home, article)]
+
+
+def _may_be_in(element: _Element, outer: _Element) -> bool:
+    lineage = list(element.lineage())
+    return outer in lineage or len(lineage) == _DEEPEST_LAYOUT

@@ -53,11 +53,19 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<div>x</div><article><header><h1>Head</h1></header><ul><li>a<li>b</ul></article>y", ["Head", "a", "b"]),
         ('<div><a href="/">Home</a> | <a href="/b">Shop</a></div><p>See <a href="/c">this</a>.', ["See this."]),
         ('<body class="has-sidebar"><form><h1>Head</h1><p>All text</p><nav>n</nav></form>', ["Head", "All text"]),
+        ('<div id="no-ads"><article><h1>Head</h1>a</article></div><article>A long teaser</article>', ["Head", "a"]),
+        ("<p>x</p><main><h1>Head</h1><article>Body text</article><p>y</p></main>", ["Head", "Body text"]),
+        (
+            f"<div class=a><div class=b><h1>Head</h1></div><div class=c><p>{prose(1)}<ul><li>b</ul></div></div>"
+            "<div class=d><div class=e><b>A reader</b><p>Well said</div></div>",
+            ["Head", prose(1), "b"],
+        ),
+        (f"<section><h1>Head</h1><p>{prose(1)}</section><section><p>b</section><div>x</div>", ["Head", prose(1), "b"]),
         ("<p>cut off <a hre", ["cut off"]),
         ("<p>a</i></div>b<script>never closed", ["a", "b"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_markup_is_read_into_lines(html, expected):
     page = read_page(html)
