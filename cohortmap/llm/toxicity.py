@@ -24,7 +24,7 @@ _LEARNING_RATE = 0.3
 _LEAST_GAP = 1e-3
 
 # The standard errors by which a feature must go with higher grades to be considered at all.
-_LEAST_EVIDENCE = 4
+_LEAST_EVIDENCE = 3.5
 
 
 @dataclass(frozen=True)
@@ -63,18 +63,19 @@ def train_severity_model(
     most_documents: int = 30_000,
     most_bytes: int = 96 << 20,
     most_features: int = 4_096,
-    penalty: float = 0.1,
+    penalty: float = 1.0,
     steps: int = 600,
     seed: int = 0,
 ) -> SeverityModel:
     """Fit a model to the integer grades in the `label` column of `labels`; higher is more severe.
 
     It is fitted on a `labelled_sample` of at most `most_documents` whole texts and `most_bytes` in all. Spark picks
-    the `most_features` features that go most clearly with high grades, and the L1 `penalty`, relative to the summed
-    log loss, thins them out. With only one grade in the sample, every text gets that grade; with none, grade 0.
+    the `most_features` features that go most clearly with high grades. An L1 `penalty` on the summed log loss thins
+    them out, and weighs less on a feature the clearer it is. With only one grade in the sample, every text gets that
+    grade; with none, grade 0.
     """
     sample = labelled_sample(documents, labels, label, most_documents, most_bytes, seed)
-    features = _telling_features(sample, most_features)
+    features, evidence = _telling_features(sample, most_features)
 
     def columns_of(texts: pa.Array) -> pa.ListArray:
         text_no, column = _present(texts, features)
@@ -86,7 +87,8 @@ def train_severity_model(
     if len(grades) < 2:
         return SeverityModel(grades if len(grades) else np.zeros(1, int), np.zeros(0), features[:0], np.zeros(0))
     column, counts = from_lists(rows["columns"])
-    weights, thresholds = fit_ordinal(ragged(counts)[0], column, level, len(features), penalty, steps)
+    penalties = penalty * (_LEAST_EVIDENCE / evidence) ** 2
+    weights, thresholds = fit_ordinal(ragged(counts)[0], column, level, penalties, steps)
     return SeverityModel(grades, thresholds, features[weights > 0], weights[weights > 0])
 
 
@@ -121,8 +123,8 @@ def _texts_per_feature(sample: pa.RecordBatch) -> dict:
     return {name: column.to_numpy() for name, column in zip(("feature", "label", "texts"), counted.columns)}
 
 
-def _telling_features(sample: DataFrame, most: int) -> np.ndarray:
-    """The features whose texts lie above some threshold most clearly more often than all texts do."""
+def _telling_features(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose texts reach some grade more often than all texts do, and by how many standard errors."""
     texts_by_grade = dict(sample.groupBy("label").count().collect())
     evidence = [F.lit(0.0)] * 2
     for grade in sorted(texts_by_grade)[1:]:
@@ -135,16 +137,18 @@ def _telling_features(sample: DataFrame, most: int) -> np.ndarray:
         .agg(F.greatest(*evidence).alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
+        .take(most)
     )
-    return np.array([row.feature for row in telling.take(most)], np.int64)
+    return np.array([row.feature for row in telling], np.int64), np.array([row.evidence for row in telling])
 
 
 def fit_ordinal(
-    row: np.ndarray, column: np.ndarray, level: np.ndarray, columns: int, penalty: float, steps: int
+    row: np.ndarray, column: np.ndarray, level: np.ndarray, penalties: np.ndarray, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds of the greatest penalized likelihood.
 
-    The feature matrix has its ones at (`row`, `column`), and `level` numbers each row's grade from 0.
+    The feature matrix has its ones at (`row`, `column`), and one of the L1 `penalties` for each column. `level`
+    numbers each row's grade from 0.
     """
     share_below = np.cumsum(np.bincount(level))[:-1] / len(level)
     first_guess = np.log(share_below / (1 - share_below))
@@ -160,9 +164,9 @@ def fit_ordinal(
         by_gap = 1 / np.expm1(np.diff(borders))[level]
         by_border = np.bincount(level, lower + by_gap, len(borders)) + np.bincount(level + 1, upper - 1 - by_gap)
         by_step = np.cumsum(by_border[-2:0:-1])[::-1]
-        by_weight = np.bincount(column, (1 - upper - lower)[row], columns)
-        return {"weights": by_weight + penalty, "first": by_step[:1], "gaps": by_step[1:]}
+        by_weight = np.bincount(column, (1 - upper - lower)[row], len(penalties))
+        return {"weights": by_weight + penalties, "first": by_step[:1], "gaps": by_step[1:]}
 
-    start = {"weights": np.zeros(columns), "first": first_guess[:1], "gaps": np.diff(first_guess)}
+    start = {"weights": np.zeros(len(penalties)), "first": first_guess[:1], "gaps": np.diff(first_guess)}
     fitted = minimize(start, gradient, steps, _LEARNING_RATE, lowest={"weights": 0, "gaps": _LEAST_GAP})
     return fitted["weights"], thresholds_of(fitted)

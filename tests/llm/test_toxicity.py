@@ -17,7 +17,7 @@ def test_the_fit_recovers_the_weights_and_thresholds_of_simulated_grades():
     random = np.random.default_rng(0)
     features, weights, thresholds = random.random((20_000, 5)) < 0.3, np.array([0, 0.5, 1, 2, 3]), [0.5, 2, 4]
     level = np.searchsorted(thresholds, features @ weights + random.logistic(size=20_000))
-    found_weights, found_thresholds = fit_ordinal(*np.nonzero(features), level, 5, penalty=0, steps=600)
+    found_weights, found_thresholds = fit_ordinal(*np.nonzero(features), level, np.zeros(5), steps=600)
     assert found_weights == pytest.approx(weights, abs=0.1) and found_thresholds == pytest.approx(thresholds, abs=0.1)
 
 
