@@ -10,6 +10,7 @@ from cohortmap.errors import SourceError
 from cohortmap.operators.geography import as_geojson, boundary_rings, choropleth_table, clean_boundaries
 from cohortmap.operators.regions import EDUCATION, REGION_VARIABLE, Measure, count_by_category, with_map_scale
 from cohortmap.reporting import report
+from cohortmap.session import in_parallel
 from cohortmap.sources import codebooks
 from cohortmap.sources.boundaries import SHAPEFILE_PATTERN, BoundaryFields, read_boundaries
 from cohortmap.sources.census import CensusSource
@@ -64,17 +65,17 @@ def map_table(
 def run_census_map(spark: SparkSession, settings_path: str) -> DataFrame:
     """Write the `choropleth` table that a settings file describes, and return it without its geometry.
 
-    Nothing is written unless all inputs are there.
+    The datasets' metadata and variables are stored in `reports`. Nothing is written unless all inputs are there.
     """
     settings = MapSettings.load(spark, settings_path)
     census = CensusSource.from_folders(spark, settings.extracts, settings.boundaries, settings.id_width)
     for variable in (settings.region_variable, settings.measure.variable):
         if variable.upper() not in census.layouts.variables:
             raise SourceError(f"No codebook in {settings.extracts} has the variable {variable}")
-    report("Datasets", codebooks.dataset_metadata(census.files))
-    report("Variables", codebooks.codebook_variables(census.files).select("extract_name", "variable", "description"))
 
     table = map_table(census, settings.country, settings.measure, settings.region_variable, settings.boundary_fields)
+    reports = {"Datasets": codebooks.dataset_metadata, "Variables": codebooks.codebook_variables}
+    in_parallel(spark, lambda title: report(title, reports[title](census.files), settings.output), reports)
     stored = store(table, settings.output, "choropleth")
     if settings.geojson:
         replace_output(as_geojson(stored).select("feature"), f"{settings.output}/geojson", "text")

@@ -1,18 +1,20 @@
-"""Small tables in the job log, for the person who checks a run."""
+"""Reports for the person who checks a run."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
+from cohortmap.sources.workspace import store
+
 log = logging.getLogger(__name__)
 
-_MOST_LINES = 1_000
+_PREVIEW_ROWS = 30
 
 
-def report(title: str, rows: DataFrame) -> None:
-    """Log a summary table. A long one is cut short in the log, and says so."""
-    fetched = rows.take(_MOST_LINES + 1)
-    lines = [" | ".join(map(str, row)) for row in [rows.columns, *fetched[:_MOST_LINES]]]
-    if len(fetched) > _MOST_LINES:
-        lines.append("(further rows not shown)")
-    log.info("%s\n%s", title, "\n".join(lines))
+def report(title: str, rows: DataFrame, output: str) -> None:
+    """Store a report whole, as a Parquet table in `reports` below the output folder, and log how it begins."""
+    name = f"reports/{title.lower().replace(' ', '_')}"
+    stored = store(rows, output, name)
+    if log.isEnabledFor(logging.INFO):
+        lines = [" | ".join(map(str, row)) for row in [stored.columns, *stored.take(_PREVIEW_ROWS)]]
+        log.info("%s, in full in %s/%s\n%s", title, output, name, "\n".join(lines))

@@ -1,7 +1,6 @@
 """A set of named tables: a folder of Parquet tables or a catalog namespace."""
 
 import copy
-import logging
 from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from functools import cached_property
@@ -11,14 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NullType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from cohortmap.errors import SourceError
 from cohortmap.frames import small_table, union_all
 from cohortmap.session import in_parallel
 from cohortmap.sources.files import list_names, qualified
 
-log = logging.getLogger(__name__)
-
 STAGING_PREFIX = "stg_"
 
 
@@ -85,11 +83,20 @@ class TableSource:
         """Open a table, failing with the names of those `columns` that it lacks."""
         table = self.open(name)
         present = {column.lower() for column in table.columns}
-        missing = [column for column in columns if column not in present]
+        missing = [column for column in columns if column.lower() not in present]
         if missing:
             raise SourceError(f"Table {name} lacks the columns {', '.join(missing)}")
         return table
 
+    def require_types(self, name: str, columns: Mapping[str, str]) -> None:
+        """Like `require`, and fail if a column that must give numbers or dates holds neither those nor text."""
+        stored = {field.name.lower(): field.dataType for field in self.require(name, columns).schema}
+        for column, wanted in columns.items():
+            usable = (DateType, TimestampType, TimestampNTZType) if wanted == "date" else (NumericType,)
+            if not isinstance(stored[column.lower()], (*usable, StringType, NullType)):
+                found = stored[column.lower()].simpleString()
+                raise SourceError(f"Column {column} of table {name} holds {found}, which cannot be read as {wanted}")
+
     def read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         """The given columns of a table, cast to the given types."""
         casts = [f"CAST(`{column}` AS {data_type}) AS `{column}`" for column, data_type in columns.items()]
@@ -105,17 +112,24 @@ class TableSource:
         in_parallel(self.spark, try_to_open, (self._addresses.keys() & set(names)) - self._opened.keys())
 
     def inventory(self) -> DataFrame:
-        """Row and column counts of every table. Counting rows reads no column."""
+        """Row and column counts of every table; both are null for one that cannot be read.
+
+        Counting rows reads no column. A subfolder that is neither named nor filled like a table is not listed.
+        """
         self.open_ahead(self.names())
         tables = {name: self._opened[name] for name in self.names() if name in self._opened}
-        for name in sorted(set(self.names()) - tables.keys()):
-            log.warning("%s in %s cannot be read as a table and is not listed", name, self.location)
+        unreadable = [
+            name
+            for name in self.names()
+            if name not in tables and (self._addresses[name].endswith(".parquet") or not is_folder(self.location))
+        ]
         rows = union_all(table.select(F.lit(place).alias("place")) for place, table in enumerate(tables.values()))
         listed = small_table(
             self.spark,
-            [(place, name, len(tables[name].columns)) for place, name in enumerate(tables)],
+            [(place, name, len(tables[name].columns)) for place, name in enumerate(tables)]
+            + [(None, name, None) for name in unreadable],
             "place int, table_name string, column_count int",
         )
-        return listed.join(rows.groupBy("place").count(), "place", "left").select(
-            "table_name", F.zeroifnull("count").alias("row_count"), "column_count"
+        return listed.join(rows.groupBy("place").count(), "place", "left").selectExpr(
+            "table_name", "nvl2(place, zeroifnull(count), NULL) AS row_count", "column_count"
         )
