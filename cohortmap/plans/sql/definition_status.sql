@@ -8,18 +8,25 @@ WITH settings AS (
            document ->> '$.PrimaryCriteria.PrimaryCriteriaLimit.Type' AS primary_limit,
            document ->> '$.QualifiedLimit.Type' AS qualified_limit,
            document ->> '$.ExpressionLimit.Type' AS expression_limit,
-           json_extract(document, '$.ConceptSets[*].id')::BIGINT[] AS set_ids
+           (SELECT list(concept_set_id) FROM concept_set_items items
+            WHERE items.cohort_definition_id = cohort_definition.cohort_definition_id) AS set_ids
     FROM cohort_definition
     LEFT JOIN readable_definitions USING (cohort_definition_id)
 ),
 criteria AS (
     SELECT cohort_definition_id,
-           bool_and(coalesce(list_contains(set_ids, concept_set_id), false)) AS name_known_sets,
-           bool_and(event_table IS NOT NULL AND is_plain) AS are_plain
+           bool_and(concept_set_id IS NULL OR coalesce(list_contains(set_ids, concept_set_id), false)) AS name_known_sets,
+           bool_and(event_table IS NOT NULL AND concept_set_id IS NOT NULL AND is_plain) AS are_plain
     FROM entry_criteria
     JOIN settings USING (cohort_definition_id)
     GROUP BY ALL
 ),
+flags AS (
+    SELECT cohort_definition_id, flag, json_extract(item, flag)::VARCHAR AS content
+    FROM (SELECT *, unnest(json_extract(document, '$.ConceptSets[*].expression.items[*]')) AS item
+          FROM readable_definitions),
+         (VALUES ('includeDescendants'), ('isExcluded'), ('includeMapped')) AS names(flag)
+),
 further_fields AS (
     SELECT cohort_definition_id
     FROM (SELECT *, unnest(json_keys(document)) AS field FROM readable_definitions)
@@ -36,8 +43,15 @@ SELECT cohort_definition_id,
                  AND qualified_limit IN ('First', 'Last', 'All')
                  AND expression_limit IN ('First', 'Last', 'All')) IS NOT TRUE
              OR cohort_definition_id IN (SELECT cohort_definition_id FROM concept_set_items WHERE concept_id IS NULL)
+             OR cohort_definition_id IN (
+                 SELECT cohort_definition_id FROM flags WHERE content NOT IN ('true', 'false', 'null'))
                THEN 'invalid'
-           WHEN NOT are_plain OR cohort_definition_id IN (FROM further_fields) THEN 'unsupported'
+           WHEN NOT are_plain
+             OR cohort_definition_id IN (FROM further_fields)
+             OR cohort_definition_id IN (
+                 SELECT cohort_definition_id FROM flags WHERE flag = 'includeMapped' AND content = 'true')
+             OR (document ->> '$.CollapseSettings.CollapseType') != 'ERA'
+               THEN 'unsupported'
            ELSE 'ok'
        END AS status,
        prior_days, post_days, era_pad, primary_limit, qualified_limit, expression_limit

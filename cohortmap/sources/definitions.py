@@ -41,7 +41,7 @@ _SCHEMA = """
         PrimaryCriteriaLimit: struct<Type: string>>,
     QualifiedLimit struct<Type: string>,
     ExpressionLimit struct<Type: string>,
-    CollapseSettings struct<EraPad: bigint>
+    CollapseSettings struct<CollapseType: string, EraPad: bigint>
 """
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBERS = {
@@ -56,17 +56,23 @@ _CRITERIA = """
     transform(document.PrimaryCriteria.CriteriaList, criterion -> named_struct(
         'kind', get(map_keys(criterion), 0),
         'concept_set_id', try_cast(get(map_values(criterion), 0)['CodesetId'] AS bigint),
+        'names_a_set', get(map_values(criterion), 0)['CodesetId'] IS NOT NULL,
         'extras', concat(
             filter(map_keys(criterion), (kind, place) -> place > 0),
             array_remove(map_keys(get(map_values(criterion), 0)), 'CodesetId'))))
 """
 
-# Items are judged one by one from their text, because the typed reader drops a whole list for one malformed item.
-_HAS_ITEM_WITHOUT_ID = """
-    exists(from_json(fields['ConceptSets'], 'array<struct<expression: struct<items: array<string>>>>'), concept_set ->
-        exists(concept_set.expression.items, item ->
-            from_json(item, 'concept struct<CONCEPT_ID: bigint>').concept.CONCEPT_ID IS NULL))
-"""
+_ITEM_FLAGS = ("includeDescendants", "isExcluded", "includeMapped")
+
+
+def _any_item(field: str, field_type: str, test: str) -> str:
+    """SQL for whether a field of some concept set item, read as a type, passes a `test` on `{}`.
+
+    Items are judged one by one from their text, because the typed reader drops a whole list for one malformed item.
+    """
+    concept_sets = "from_json(fields['ConceptSets'], 'array<struct<expression: struct<items: array<string>>>>')"
+    passes = test.format(f"from_json(item, '{field} {field_type}').{field}")
+    return f"exists({concept_sets}, concept_set -> exists(concept_set.expression.items, item -> {passes}))"
 
 
 def read_definition_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,14 +123,22 @@ def _invalid_fault() -> str:
         "ConceptSets is missing or empty": "zeroifnull(array_size(document.ConceptSets)) = 0",
         "CriteriaList is missing or empty": "zeroifnull(array_size(criteria)) = 0",
         **{f"{path} is missing": f"document.{path} IS NULL" for path in _NUMBERS.values()},
-        "a concept set item has no CONCEPT_ID": _HAS_ITEM_WITHOUT_ID,
+        "a concept set item has no CONCEPT_ID": _any_item(
+            "concept", "struct<CONCEPT_ID: bigint>", "{}.CONCEPT_ID IS NULL"
+        ),
+        **{
+            f"{flag} of a concept set item is neither true nor false": _any_item(
+                flag, "variant", "to_json({}) NOT IN ('true', 'false', 'null')"
+            )
+            for flag in _ITEM_FLAGS
+        },
         **{
             f"{path} is not First, Last or All": f"(document.{path} IN ({limit_types})) IS NOT TRUE"
             for path in _LIMITS
         },
-        "the CodesetId of an entry criterion names no concept set": """
-            exists(criteria, criterion ->
-                array_contains(document.ConceptSets.id, criterion.concept_set_id) IS NOT TRUE)""",
+        "the CodesetId of an entry criterion names no concept set, or one without items": """
+            exists(criteria, criterion -> criterion.names_a_set AND exists(document.ConceptSets, named ->
+                named.id = criterion.concept_set_id AND array_size(named.expression.items) > 0) IS NOT TRUE)""",
     }
     return "CASE " + " ".join(f"WHEN {applies} THEN '{fault}'" for fault, applies in faults.items()) + " END"
 
@@ -132,12 +146,18 @@ def _invalid_fault() -> str:
 def _unsupported_fault() -> str:
     """SQL for the parts of a valid definition that go beyond a plain one, or null."""
     kinds = _sql_list(table.criterion_kind for table in EVENT_TABLES)
+    # Read as text, an empty object and the string "{}" look alike; a variant tells them apart.
+    is_text = "schema_of_variant(from_json(cohort_definition_syntax, 'map<string, variant>')[name]) = 'STRING'"
     parts = f"""
         concat(
             map_keys(map_filter(fields, (name, content) ->
-                name NOT IN ({_sql_list(PLAIN_FIELDS)}) AND content NOT IN ('[]', '{{}}'))),
+                name NOT IN ({_sql_list(PLAIN_FIELDS)}) AND (content NOT IN ('[]', '{{}}') OR {is_text}))),
             filter(criteria.kind, kind -> kind NOT IN ({kinds})),
-            flatten(criteria.extras))"""
+            flatten(array_compact(criteria.extras)),
+            array(
+                if(array_contains(criteria.names_a_set, false), 'an entry criterion without a CodesetId', NULL),
+                if({_any_item("includeMapped", "boolean", "{}")}, 'includeMapped', NULL),
+                'CollapseType ' || nullif(document.CollapseSettings.CollapseType, 'ERA')))"""
     return f"'uses ' || nullif(array_join({parts}, ', '), '')"
 
 

@@ -1,4 +1,5 @@
 import json
+import re
 from collections.abc import Iterator
 
 import pytest
@@ -8,6 +9,7 @@ from cohortmap.operators.cohorts import CohortBuilder
 from cohortmap.plans import library
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.definitions import read_definition_folder
+from tests.support import slow_cohorts
 from tests.support.clinic import definition_rows, document, item, write_database
 from tests.support.compare import assert_as_stated, rows, stated
 
@@ -52,6 +54,16 @@ CASES = {
     "unknown field": (PLAIN | {"Other": False}, "unsupported", "Other"),
     "unknown kind": (entered_by({"Death": {"CodesetId": 0}}), "unsupported", "Death"),
     "further attribute": (entered_by({"Measurement": {"CodesetId": 0, "Age": {"Op": "gt"}}}), "unsupported", "Age"),
+    "flag as text": (document([item(10, descendants="true")]), "invalid", "includeDescendants"),
+    "flag as number in an unused set": (document([item(10)], [item(20, excluded=0)]), "invalid", "isExcluded"),
+    "null flags": (document([item(10, None, None) | {"includeMapped": False}]), "ok", None),
+    "entry set without items": (document([]), "invalid", "without items"),
+    "unused set without items": (document([item(10)], []), "ok", None),
+    "empty object as text": (PLAIN | {"EndStrategy": "{}"}, "unsupported", "EndStrategy"),
+    "unknown kind without a set": (entered_by({"Death": {}}), "unsupported", "Death"),
+    "any visit": (entered_by({"VisitOccurrence": {}}), "unsupported", "without a CodesetId"),
+    "mapped codes": (document([item(10) | {"includeMapped": True}]), "unsupported", "includeMapped"),
+    "other collapse": (PLAIN | {"CollapseSettings": {"CollapseType": "era", "EraPad": 0}}, "unsupported", "era"),
 }
 
 
@@ -91,9 +103,11 @@ def test_no_damaged_definition_stops_the_library_or_selects_other_patients(spark
     source = write_database(tmp_path, **awkward_tables | {"cohort_definition": definition_rows(documents)})
     statuses = dict(rows(library.cohort_definition_check(spark, source), "cohort_definition_id", "status"))
     sizes = dict(rows(library.cohort_full_language_build(spark, source).groupBy("cohort_definition_id").count()))
-    # A concept set without items is allowed, and matches nobody.
-    with_items = [cohort_id for cohort_id, text in documents.items() if "CONCEPT_ID" in text]
-    assert sizes == {cohort_id: sizes[0] for cohort_id in with_items if statuses[cohort_id] == "ok"}
+    # A criterion that has lost its concept set is no damage that can be seen: it asks for any diagnosis.
+    any_diagnosis = len(slow_cohorts.build(awkward_tables, entered_by({"ConditionOccurrence": {}})))
+    without_set = re.compile(r'"ConditionOccurrence": {("\w+": null)?}')
+    expected = {cohort_id: any_diagnosis for cohort_id, text in documents.items() if without_set.search(text)}
+    assert sizes == expected | {cohort_id: sizes[0] for cohort_id in documents if statuses[cohort_id] == "ok"}
     for cohort_id, text in documents.items():
         assert (statuses[cohort_id] == "unreadable") == (not text.startswith("{"))
 
