@@ -1,6 +1,7 @@
 """Region boundaries from shapefiles. Geometry is an array of rings, each an array of (x, y) points."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ cloudpickle.register_pickle_by_value(shapefile_records)
 SHAPEFILE_PARTS = ("shp", "dbf", "cpg")
 SHAPEFILE_PATTERN = "*.{shp,dbf,cpg}"
 
+_PORTION_SCHEMA = "file_stem string, records_before int, shp binary, dbf binary, encoding string"
 _RECORD_SCHEMA = """
     file_stem string,
     record_no int,
@@ -31,11 +33,14 @@ class BoundaryFields:
     region_name: str = "REGION_NM"
 
 
-def read_boundaries(files: DataFrame, fields: BoundaryFields = BoundaryFields()) -> DataFrame:
+def read_boundaries(
+    files: DataFrame, fields: BoundaryFields = BoundaryFields(), portion_bytes: int = 4 << 20
+) -> DataFrame:
     """One row per record of every shapefile among `files`, with its attributes and geometry.
 
-    Spark brings the parts of each shapefile together and decodes the shapefiles in parallel. `record_no` counts
-    from 1, and deleted records use up their number. A null shape has null geometry.
+    Spark brings the parts of each shapefile together, cuts them into portions of about `portion_bytes` and decodes
+    those in parallel. `record_no` counts from 1, and deleted records use up their number. A null shape has null
+    geometry.
     """
     name = F.col("file_name")
     file_sets = (
@@ -46,7 +51,9 @@ def read_boundaries(files: DataFrame, fields: BoundaryFields = BoundaryFields())
         .agg(F.first("file_bytes"))
         .where("shp IS NOT NULL")
     )
-    return file_sets.mapInArrow(shapefile_records.decode_file_sets, _RECORD_SCHEMA).select(
+    split = partial(shapefile_records.split_file_sets, portion_bytes=portion_bytes)
+    portions = file_sets.mapInArrow(split, _PORTION_SCHEMA).repartition("file_stem", "records_before")
+    return portions.mapInArrow(shapefile_records.decode_portions, _RECORD_SCHEMA).select(
         "file_stem",
         "record_no",
         *[F.col("attributes")[field].alias(column) for column, field in vars(fields).items()],

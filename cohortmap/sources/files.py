@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    file_system, located = hadoop_path(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme, and from the root of its file system."""
     file_system, located = hadoop_path(spark, path)

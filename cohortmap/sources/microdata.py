@@ -1,7 +1,7 @@
 """Fixed-width census microdata, decoded by the layout in each extract's own codebook.
 
-Extracts are read as splittable text and decoded by generated column expressions, so a load runs no Python and
-no shuffle, and cuts out only the variables that are asked for.
+Extracts are read as splittable text and decoded by generated column expressions, so a load runs no Python and,
+except for large gzip files, no shuffle. It cuts out only the variables that are asked for.
 """
 
 from collections import defaultdict
@@ -15,9 +15,13 @@ from cohortmap.frames import collect_bounded, union_all
 from cohortmap.functions.numbers import value_for
 from cohortmap.functions.text import column_named, whole_number
 from cohortmap.sources.codebooks import NO_DESCRIPTION
+from cohortmap.sources.files import size_of
 
 MOST_VARIABLES = 200_000
 
+# A gzip file can only be unpacked by one task, but the far costlier decoding is shared out in parts of this size.
+_GZIP_BYTES_PER_TASK = 8 << 20
+
 
 def read_extracts(spark: SparkSession, paths: dict[str, str], id_width: int = 0) -> DataFrame:
     """The lines of extracts, given by name and path, as `line_id`, `extract_name` and `line_text`.
@@ -25,7 +29,12 @@ def read_extracts(spark: SparkSession, paths: dict[str, str], id_width: int = 0)
     A path is one file or a folder of parts. With `id_width`, every line starts with an id of that many
     characters, and codebook positions count from after it. Otherwise lines get ids that are merely unique.
     """
-    lines = union_all(spark.read.text(path).withColumn("extract_name", F.lit(name)) for name, path in paths.items())
+
+    def lines_of(path: str) -> DataFrame:
+        tasks = 1 + size_of(spark, path) // _GZIP_BYTES_PER_TASK if path.endswith(".gz") else 1
+        return spark.read.text(path).repartition(tasks) if tasks > 1 else spark.read.text(path)
+
+    lines = union_all(lines_of(path).withColumn("extract_name", F.lit(name)) for name, path in paths.items())
     line_id = F.substring("value", 1, id_width).cast("bigint") if id_width else F.monotonically_increasing_id()
     text = F.substr("value", F.lit(id_width + 1)) if id_width else F.col("value")
     return lines.select(line_id.alias("line_id"), "extract_name", text.alias("line_text"))

@@ -1,10 +1,12 @@
-"""The part of shapefile ingestion that runs inside tasks: the bytes of one file set to Arrow rows.
+"""The part of shapefile ingestion that runs inside tasks: cutting file sets into portions, and decoding those.
 
 It imports nothing else of this package, so it can be sent to executors with the job.
 """
 
 import struct
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,15 @@ _DBF_END_OF_FIELDS = 0x0D
 _DBF_DELETED = ord("*")
 
 
-def _shapes(stem: str, shp: bytes) -> Iterator[list[np.ndarray] | None]:
-    """Each record's rings as arrays of (x, y), or None for a null shape."""
-    at = _SHP_HEADER_BYTES
+def _record_starts(shp: bytes, at: int = 0) -> Iterator[int]:
     while at < len(shp):
-        (words,) = struct.unpack_from(">I", shp, at + 4)
+        yield at
+        at += 8 + 2 * struct.unpack_from(">I", shp, at + 4)[0]
+
+
+def _shapes(stem: str, shp: bytes) -> Iterator[list[np.ndarray] | None]:
+    """The rings of consecutive records as arrays of (x, y), or None for a null shape."""
+    for at in _record_starts(shp):
         (shape_type,) = struct.unpack_from("<i", shp, at + 8)
         if shape_type == _NULL_SHAPE:
             yield None
@@ -33,19 +39,18 @@ def _shapes(stem: str, shp: bytes) -> Iterator[list[np.ndarray] | None]:
             yield np.split(xy, starts[1:]) if rings else None
         else:
             raise ValueError(f"{stem}.shp holds a shape of type {shape_type}, which is neither polygon nor null")
-        at += 8 + 2 * words
 
 
 def _attributes(dbf: bytes, encoding: str) -> Iterator[list[tuple[str, str | None]] | None]:
     """Each record's fields as trimmed text, or None for a deleted record."""
-    records, header_bytes, record_bytes = struct.unpack_from("<IHH", dbf, 4)
+    header_bytes, record_bytes = struct.unpack_from("<HH", dbf, 8)
     fields, offset = {}, 1
     for at in range(_DBF_DESCRIPTOR_BYTES, header_bytes, _DBF_DESCRIPTOR_BYTES):
         if dbf[at] == _DBF_END_OF_FIELDS:
             break
         fields[dbf[at : at + 11].split(b"\0")[0].decode(encoding)] = slice(offset, offset + dbf[at + 16])
         offset += dbf[at + 16]
-    for at in range(header_bytes, header_bytes + records * record_bytes, record_bytes):
+    for at in range(header_bytes, len(dbf), record_bytes):
         record = dbf[at : at + record_bytes]
         if record[0] == _DBF_DELETED:
             yield None
@@ -75,28 +80,59 @@ def _geometry_column(shapes: list[list[np.ndarray] | None]) -> pa.Array:
     )
 
 
-def _records(file_stem: str, shp: bytes, dbf: bytes | None, cpg: bytes | None) -> pa.RecordBatch:
-    if dbf is None:
-        raise ValueError(f"{file_stem}.shp has no {file_stem}.dbf")
+@contextmanager
+def _reading(file_stem: str) -> Iterator[None]:
     try:
-        shapes, attributes = list(_shapes(file_stem, shp)), list(_attributes(dbf, _encoding(cpg)))
+        yield
     except (struct.error, LookupError, ValueError) as fault:
         raise ValueError(f"Cannot read shapefile {file_stem}: {fault}") from fault
-    if len(shapes) != len(attributes):
-        raise ValueError(f"{file_stem}.shp has {len(shapes)} records, but its .dbf has {len(attributes)}")
+
+
+def _portions(file_stem: str, shp: bytes, dbf: bytes | None, cpg: bytes | None, portion_bytes: int) -> Iterator[dict]:
+    """Runs of records with their attributes, each after a copy of the attribute header. Only lengths are read."""
+    if dbf is None:
+        raise ValueError(f"{file_stem}.shp has no {file_stem}.dbf")
+    with _reading(file_stem):
+        starts, encoding = [*_record_starts(shp, _SHP_HEADER_BYTES), len(shp)], _encoding(cpg)
+        records, header_bytes, record_bytes = struct.unpack_from("<IHH", dbf, 4)
+        records = min(records, (len(dbf) - header_bytes) // max(record_bytes, 1))
+    if records != len(starts) - 1:
+        raise ValueError(f"{file_stem}.shp has {len(starts) - 1} records, but its .dbf has {records}")
+    firsts = np.flatnonzero(np.diff(np.array(starts[:-1]) // portion_bytes, prepend=-1)).tolist()
+    for first, end in pairwise([*firsts, records]):
+        yield {
+            "file_stem": [file_stem],
+            "records_before": pa.array([first], pa.int32()),
+            "shp": [shp[starts[first] : starts[end]]],
+            "dbf": [dbf[:header_bytes] + dbf[header_bytes + first * record_bytes : header_bytes + end * record_bytes]],
+            "encoding": [encoding],
+        }
+
+
+def _records(file_stem: str, records_before: int, shp: bytes, dbf: bytes, encoding: str) -> pa.RecordBatch:
+    with _reading(file_stem):
+        shapes, attributes = list(_shapes(file_stem, shp)), list(_attributes(dbf, encoding))
     kept = [place for place, fields in enumerate(attributes) if fields is not None]
     return pa.record_batch(
         {
             "file_stem": pa.array([file_stem] * len(kept), pa.string()),
-            "record_no": pa.array([place + 1 for place in kept], pa.int32()),
+            "record_no": pa.array([records_before + place + 1 for place in kept], pa.int32()),
             "attributes": pa.array([attributes[place] for place in kept], pa.map_(pa.string(), pa.string())),
             "geometry": _geometry_column([shapes[place] for place in kept]),
         }
     )
 
 
-def decode_file_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (`file_stem`, `shp`, `dbf`, `cpg`) into one row per record that is not deleted."""
-    for batch in batches:
-        for place in range(batch.num_rows):
-            yield _records(**batch.slice(place, 1).to_pylist()[0])
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(batch.num_rows))
+
+
+def split_file_sets(batches: Iterator[pa.RecordBatch], portion_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (`file_stem`, `shp`, `dbf`, `cpg`) into portions of about `portion_bytes` of shapes."""
+    for file_set in _one_by_one(batches):
+        yield from map(pa.record_batch, _portions(**file_set, portion_bytes=portion_bytes))
+
+
+def decode_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn portions into one row per record that is not deleted."""
+    return (_records(**portion) for portion in _one_by_one(batches))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortmap.__main__ import main
 from cohortmap.errors import SourceError
@@ -13,11 +14,12 @@ from cohortmap.frames import small_table
 from cohortmap.operators import regions
 from cohortmap.plans import census_indicators, census_map
 from cohortmap.plans.census_map import MapSettings
-from cohortmap.sources import codebooks
+from cohortmap.sources import codebooks, microdata
+from cohortmap.sources.boundaries import read_boundaries
 from cohortmap.sources.census import CensusSource
 from cohortmap.sources.files import read_files
 from tests.support.census_files import codebook, dbf, shp, square, variable
-from tests.support.compare import assert_as_stated, executed_plan, rows, stated
+from tests.support.compare import assert_as_stated, executed_plan, rows, session_setting, stated
 
 CODES = {11: (12, 20, 20, 40, 70, 0), 12: (12, 41, 42, 71, 99), 21: (20, 20, 43, 43, 50, 72)}
 RECORDS = [("Home", "011", "Łąka"), ("Home", " 12", ""), ("Home", "21", "c"), ("Home", "22", "d"), ("HOME", "x", "e")]
@@ -63,6 +65,27 @@ def test_the_map_table_scales_over_all_counted_regions_and_a_rerun_replaces_it(s
     assert len(stored) == 9 and all(row.geometry == SHAPES[row.record_no - 1] for row in stored)
 
 
+def test_the_report_of_variables_is_stored_whole(spark, tmp_path):
+    many = [variable(f"V{number}", 6 + number, 1) for number in range(1_498)]
+    layout = codebook(variable("EDUCPL", 1, 2), variable("ENUTS2_2013", 3, 3), *many)
+    census_map.run_census_map(spark, small_country(tmp_path, xml=layout))
+    assert spark.read.parquet(f"{tmp_path}/out/reports/variables").select("variable").distinct().count() == 1_500
+
+
+def test_one_shapefile_and_one_gzipped_extract_are_decoded_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(microdata, "_GZIP_BYTES_PER_TASK", 10)
+    records, shapes = [("Home", str(key), "é") for key in range(200)], [[square(key, 0)] for key in range(200)]
+    files = {"a.xml": codebook(variable("N", 1, 3)), "a.dat.gz": gzip.compress(b"123\n" * 100)}
+    folder = write_files(tmp_path, files | {"a.shp": shp(shapes), "a.dbf": dbf(records, deleted=(77,))})
+    census = CensusSource.from_folders(spark, folder, folder)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        in_portions = read_boundaries(census.files, portion_bytes=1_000)
+        for decoded in (in_portions, census.microdata()):
+            assert decoded.select(F.spark_partition_id()).distinct().count() > 1
+        assert in_portions.orderBy("record_no").collect() == census.boundaries().orderBy("record_no").collect()
+    assert in_portions.count() == 199 and rows(census.microdata(), "n") == [(123,)] * 100
+
+
 def test_the_measure_is_a_setting_and_an_uncounted_category_gets_no_map(spark, tmp_path):
     settings = small_country(tmp_path, 'measure = { variable = "educpl", categories = { NONE = [0, 99], ODD = [5] } }')
     table = census_map.run_census_map(spark, settings)
