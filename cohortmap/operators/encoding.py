@@ -36,13 +36,6 @@ def _level(field: StructField) -> Column:
     return F.coalesce(_filled(field).cast("string"), F.lit(UNKNOWN))
 
 
-def _indicator(field: StructField, level: str) -> Column:
-    """Numbers are compared as numbers, which saves turning every row's value into text for every level."""
-    if isinstance(field.dataType, NumericType):
-        return _filled(field).eqNullSafe(F.lit(level).try_cast(field.dataType)).cast("double")
-    return (_level(field) == level).cast("double")
-
-
 def impute(rows: DataFrame) -> DataFrame:
     """Replace nulls by 0 in numeric columns and by 'unknown' in text. Types and other values stay."""
     return rows.select(*[_filled(field).alias(field.name) for field in rows.schema])
@@ -85,12 +78,24 @@ class Encoding:
 
     def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns, then one double per feature. A level that was not fitted gives all zeros."""
-        schema = rows.schema
-        features = [
-            *(scale.apply(_filled(schema[name]).cast("double")) for name, scale in self.scales.items()),
-            *(_indicator(schema[name], level) for name, level in self.indicators),
+        scaled = [scale.apply(_filled(rows.schema[name]).cast("double")) for name, scale in self.scales.items()]
+        # Coming out of a generator, a row's levels are looked up once, and not again for every indicator.
+        numbered = rows.select(*keep, *scaled, F.explode(F.array(self.level_numbers(rows))))
+        slots = [f"_{place}" for place in range(len(keep) + len(scaled))]
+        indicators = [
+            f"double(level_numbers[{column_no}] = {level_no})"
+            for column_no, levels in enumerate(self.levels.values())
+            for level_no in range(1, len(levels) + 1)
+        ]
+        return numbered.toDF(*slots, "level_numbers").selectExpr(*slots, *indicators).toDF(*keep, *self.feature_names)
+
+    def level_numbers(self, rows: DataFrame) -> Column:
+        """For each categorical column, the place of the row's level among the fitted ones, from 1; 0 if it has none."""
+        numbers = [
+            F.array_position(F.from_json(F.lit(json.dumps(levels)), "array<string>"), _level(rows.schema[name]))
+            for name, levels in self.levels.items()
         ]
-        return rows.select(*keep, *features).toDF(*keep, *self.feature_names)
+        return F.array(*numbers)
 
     def save(self, spark: SparkSession, path: str) -> None:
         write_bytes(spark, path, json.dumps(asdict(self), indent=2).encode())
@@ -125,18 +130,19 @@ def _fit_levels(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     }
 
 
-def indicators_in_long_form(encoded: DataFrame, encoding: Encoding) -> DataFrame:
-    """The indicator columns of `Encoding.apply` as rows: `source_column`, `level`, `level_no` and `value`.
+def indicators_in_long_form(rows: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns and every indicator of a row as `source_column`, `level`, `level_no` and `value`.
 
-    Columns are taken by position, because levels that differ only in case give names that Spark confuses.
+    The levels are one constant table, so the plan is the same size for any number of them.
     """
-    slots = [f"_indicator_{place}" for place in range(len(encoding.indicators))]
-    keep = encoded.columns[: len(encoded.columns) - len(slots)]
-    level_numbers = [number for levels in encoding.levels.values() for number in range(1, len(levels) + 1)]
-    cells = [
-        F.struct(F.lit(name), F.lit(level), F.lit(level_no), slot)
-        for (name, level), level_no, slot in zip(encoding.indicators, level_numbers, slots)
+    levels = [
+        {"column_no": column_no, "source_column": name, "level": level, "level_no": level_no}
+        for column_no, (name, fitted) in enumerate(encoding.levels.items())
+        for level_no, level in enumerate(fitted, 1)
     ]
-    cell_type = "struct<source_column: string, level: string, level_no: int, value: double>"
-    table = F.array(*[cell.cast(cell_type) for cell in cells]).cast(f"array<{cell_type}>")
-    return encoded.toDF(*keep, *slots).select(*keep, F.inline(table))
+    schema = "array<struct<column_no: int, source_column: string, level: string, level_no: int>>"
+    return (
+        rows.select(*keep, encoding.level_numbers(rows).alias("level_numbers"))
+        .select("*", F.inline(F.from_json(F.lit(json.dumps(levels)), schema)))
+        .selectExpr(*keep, "source_column", "level", "level_no", "double(level_numbers[column_no] = level_no) AS value")
+    )

@@ -10,7 +10,11 @@ _COHORTS_OPEN_TOGETHER = """
         filter(entries, entry -> day BETWEEN entry.cohort_start_date AND entry.cohort_end_date)
             .cohort_definition_id))
 """
-_CONCURRENT_WITH_A = "array_distinct(flatten(filter(open_together, open -> array_contains(open, cohort_a))))"
+_CONCURRENT_FROM_A = """
+    filter(
+        array_distinct(flatten(filter(open_together, open -> array_contains(open, cohort_a)))),
+        cohort -> cohort >= cohort_a)
+"""
 
 
 def cohort_overlap(entries: DataFrame) -> DataFrame:
@@ -32,12 +36,12 @@ def cohort_overlap(entries: DataFrame) -> DataFrame:
     )
     # A union keeps the order of its arrays, so a cohort's concurrent partners come before its other ones.
     is_concurrent = F.col("place") < F.col("concurrent_count")
+    from_a = F.expr("slice(cohorts, place_a + 1, size(cohorts))")
     pairs = (
-        patterns.withColumn("cohort_a", F.explode_outer("cohorts"))
-        .withColumn("concurrent", F.expr(_CONCURRENT_WITH_A))
+        patterns.select("*", F.posexplode("cohorts").alias("place_a", "cohort_a"))
+        .withColumn("concurrent", F.expr(_CONCURRENT_FROM_A))
         .withColumn("concurrent_count", F.size("concurrent"))
-        .select("*", F.posexplode(F.array_union("concurrent", "cohorts")).alias("place", "cohort_b"))
-        .where("cohort_a <= cohort_b")
+        .select("*", F.posexplode(F.array_union("concurrent", from_a)).alias("place", "cohort_b"))
         .groupBy("cohort_a", "cohort_b")
         .agg(
             F.sum("subjects").alias("shared_subjects"),

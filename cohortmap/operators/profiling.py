@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from cohortmap.functions.text import column_named
 from cohortmap.operators.running_totals import running_totals
+from cohortmap.sources.workspace import materialize
 
 TAILS_AND_MEDIAN = {"p01": 0.01, "median": 0.5, "p99": 0.99}
 
@@ -67,7 +68,11 @@ def exact_medians(rows: DataFrame) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Exact mean, min, median and max, the count of nulls and the type of every column."""
+    """Exact mean, min, median and max, the count of nulls and the type of every column.
+
+    The input, which is often CSV, is read once; the passes then go over a columnar copy.
+    """
+    rows = materialize(rows)
     return (
         _column_summaries(rows)
         .join(exact_medians(rows), "variable", "left")

@@ -57,7 +57,7 @@ def feature_one_hot(spark: SparkSession, source: str, output: str | None = None)
     rows = persons(spark)
     encoding = Encoding.fit(rows, categorical=list(_PERSON_CATEGORIES))
     store(encoding.apply(persons(case_sensitive_copy(spark)), ["person_id"]), output, "person_indicators")
-    return indicators_in_long_form(encoding.apply(rows, ["person_id"]), encoding)
+    return indicators_in_long_form(rows, encoding, ["person_id"])
 
 
 def feature_standardize(
