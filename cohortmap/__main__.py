@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmap import plans
 from cohortmap.errors import CohortmapError, SettingsError
 from cohortmap.plans.census_map import run_census_map
-from cohortmap.plans.study import run_study
+from cohortmap.plans.study import STAGES, Study, run_study
+from cohortmap.plans.study_settings import StudySettings
 from cohortmap.session import build_session
 
 WORKFLOWS = {"study": run_study, "census": run_census_map}
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, workflow in WORKFLOWS.items():
         command = commands.add_parser(name, parents=[session], help=_summary(workflow))
         command.add_argument("settings", help="path of the TOML settings file")
+    commands.choices["study"].add_argument("--stage", choices=STAGES, help="run only this stage")
     commands.add_parser("jobs", help="List the single jobs and what each is for.")
     run = commands.add_parser("run", parents=[session], help="Run a single job.")
     run.add_argument("job", help="a name from the list of jobs")
@@ -94,6 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if options.command == "run":
             _run_job(spark, options)
+        elif options.command == "study" and options.stage:
+            Study(spark, StudySettings.load(spark, options.settings)).run_stage(options.stage)
         else:
             WORKFLOWS[options.command](spark, options.settings).show(truncate=False)
     except CohortmapError as fault:

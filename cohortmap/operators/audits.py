@@ -10,9 +10,14 @@ from cohortmap.operators.cohorts import with_concepts
 from cohortmap.operators.concepts import ANCESTOR, DESCENDANT, with_ancestors
 from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.observation import outer_periods, with_period
+from cohortmap.operators.skew import busy_persons
 from cohortmap.operators.windows import events_around
+from cohortmap.sources import clinical
 from cohortmap.sources.clinical import EVENT_TABLES, ClinicalSource, EventTable
 
+# The tables whose concepts the hierarchy sorts into groups.
+GROUPED_TABLES = (clinical.CONDITIONS, clinical.DRUGS, clinical.MEASUREMENTS, clinical.PROCEDURES)
+
 # 2^14 registers give a relative standard error of about 0.8%, in at most 16 KB per sketch.
 _SKETCH_BITS = 14
 
@@ -57,7 +62,7 @@ def _unplaced(events: DataFrame, source: ClinicalSource) -> DataFrame:
 def concept_usage(concepts: DataFrame, source: ClinicalSource, tables: Sequence[EventTable]) -> DataFrame:
     """Add `event_count` and `person_count`, both distinct, to rows with `event_table` and `concept_id`."""
     concept = ["event_table", "concept_id"]
-    events = union_all(with_concepts(source.events(table), table, concepts, "left_semi") for table in tables)
+    events = union_all(with_concepts(source.events(table), table, concepts, source, "left_semi") for table in tables)
     # An event has one person, so counting in two steps avoids doubling the rows for two distinct counts.
     usage = (
         events.groupBy(*concept, "person_id")
@@ -91,22 +96,26 @@ def approximate_patient_counts(source: ClinicalSource, tables: Sequence[EventTab
     )
 
 
-def concept_prevalence(
-    labelled_entries: DataFrame, events: DataFrame, hierarchy: DataFrame, lookback_days: int
-) -> DataFrame:
+def concept_groups(entries: DataFrame, source: ClinicalSource, lookback_days: int) -> DataFrame:
+    """For each entry and `event_table` with events in the lookback window, the distinct `ancestors` of those."""
+    keys, busy = [*entries.columns, "event_table"], busy_persons(source, GROUPED_TABLES)
+    events = events_around(entries, source.all_events(GROUPED_TABLES), -lookback_days, 0, busy)
+    return (
+        with_ancestors(events.select(*keys, "concept_id").distinct(), source.hierarchy(), then_grouped_by=keys)
+        .groupBy(*keys)
+        .agg(F.array_distinct(F.flatten(F.collect_list("ancestors"))).alias("ancestors"))
+    )
+
+
+def concept_prevalence(labelled_entries: DataFrame, source: ClinicalSource, lookback_days: int) -> DataFrame:
     """Per event table and ancestor: the subjects with an event below it in their lookback window.
 
-    `outcome_subjects` counts those among them with `outcome` 1, and `prevalence` is the share of all subjects.
+    Each subject has one entry. `outcome_subjects` counts those with `outcome` 1, and `prevalence` is the share of all.
     """
-    cohort_size = labelled_entries.select("subject_id").distinct().count()
-    subject = ["subject_id", "outcome", "event_table"]
-    concepts = events_around(labelled_entries, events, -lookback_days, 0).select(*subject, "concept_id")
     return (
-        with_ancestors(concepts.distinct(), hierarchy, then_grouped_by=subject)
-        .groupBy(*subject)
-        .agg(F.array_distinct(F.flatten(F.collect_list("ancestors"))).alias("ancestors"))
+        concept_groups(labelled_entries, source, lookback_days)
         .withColumn(ANCESTOR, F.explode("ancestors"))
         .groupBy("event_table", ANCESTOR)
         .agg(F.count("*").alias("subject_count"), F.sum("outcome").alias("outcome_subjects"))
-        .withColumn("prevalence", F.col("subject_count") / cohort_size)
+        .withColumn("prevalence", F.col("subject_count") / labelled_entries.count())
     )

@@ -20,6 +20,7 @@ from cohortmap.operators.eras import collapse_eras
 from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.limits import pick_entry_day
 from cohortmap.operators.observation import outer_periods, with_period
+from cohortmap.operators.skew import busy_persons, common_concepts
 from cohortmap.sources.clinical import CONDITIONS, EVENT_TABLES, ClinicalSource, EventTable
 from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID
 from cohortmap.sources.definitions import check_definitions, concept_set_items
@@ -85,7 +86,7 @@ class CohortBuilder:
     @classmethod
     def of(cls, source: ClinicalSource, ids: Collection[int]) -> Self:
         """A builder of exactly these cohorts of the source's definitions; fails naming one it cannot build."""
-        builder = cls(source, source.definitions().where(F.col(COHORT_ID).isin(list(ids))))
+        builder = cls(source, source.definitions_of(ids))
         require_buildable(ids, builder.ids, builder.rejected)
         return builder
 
@@ -146,17 +147,21 @@ class CohortBuilder:
     def events_of(self, cohort_id: int, table: EventTable) -> DataFrame:
         """The rows of one event table that have a concept of one definition, observed or not."""
         concepts = self.concepts.where(F.col(COHORT_ID) == cohort_id).select("concept_id")
-        return lookup_join(self.source.events(table), concepts, "concept_id", "left_semi")
+        common = common_concepts(self.source, table)
+        return lookup_join(self.source.events(table), concepts, "concept_id", "left_semi", hot=common)
 
     def matching_events(self, delivery: ClinicalSource | None = None) -> DataFrame:
         """Every event row, repeats included, once for each definition whose entry criteria it matches."""
         source = delivery or self.source
-        return union_all(with_concepts(source.events(table), table, self.concepts) for table in self.tables)
+        return union_all(
+            with_concepts(source.events(table), table, self.concepts, self.source) for table in self.tables
+        )
 
     def observed(self, matching: DataFrame, reduced: bool = False) -> DataFrame:
         """The matching rows that have the observation that their definition requires, with `exit_date`."""
         window = self._setting("prior_days"), self._setting("post_days")
-        return with_period(matching, self.periods, *window, reduced=reduced)
+        busy = None if reduced else busy_persons(self.source, self.tables)
+        return with_period(matching, self.periods, *window, reduced=reduced, busy_persons=busy)
 
     def observed_days(self, matching: DataFrame | None = None) -> DataFrame:
         """Each person's distinct days with an observed event of each definition, partitioned by person.
@@ -188,9 +193,12 @@ def concepts_in_use(definitions: DataFrame, source: ClinicalSource, uses: Sequen
     return members.join(used, [COHORT_ID, "concept_set_id"]).drop("is_listed")
 
 
-def with_concepts(events: DataFrame, table: EventTable, concepts: DataFrame, how: str = "inner") -> DataFrame:
+def with_concepts(
+    events: DataFrame, table: EventTable, concepts: DataFrame, source: ClinicalSource, how: str = "inner"
+) -> DataFrame:
     """Join one table's events to those rows of `concepts` that are meant for that table."""
-    return lookup_join(events, concepts.where(f"event_table = '{table.name}'").drop("event_table"), "concept_id", how)
+    meant = concepts.where(f"event_table = '{table.name}'").drop("event_table")
+    return lookup_join(events, meant, "concept_id", how, hot=common_concepts(source, table))
 
 
 def as_entries(events: DataFrame) -> DataFrame:

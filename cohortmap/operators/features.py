@@ -5,6 +5,7 @@ and concept, and only then given their ancestors. The hierarchy therefore never
 vocabulary bounds what any one subject brings to the last aggregate.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -17,6 +18,7 @@ from cohortmap.functions.dates import age_in_year
 from cohortmap.operators.concepts import DESCENDANT, with_ancestors
 from cohortmap.operators.encoding import Encoding
 from cohortmap.operators.joins import fits_broadcast, lookup_join
+from cohortmap.operators.skew import busy_persons
 from cohortmap.operators.windows import ENTRY_KEY, events_around
 from cohortmap.sources import clinical
 from cohortmap.sources.clinical import ClinicalSource, EventTable
@@ -26,6 +28,14 @@ LOOKBACK_DAYS = 365
 REFERENCE_YEAR = 2025
 DEMOGRAPHIC_CODES = ("gender_concept_id", "race_concept_id", "ethnicity_concept_id")
 
+# Columns that stand beside the features at some step.
+_RESERVED_NAMES = (
+    *ENTRY_KEY,
+    *DEMOGRAPHIC_CODES,
+    *"age age_at_index outcome split features block_no person_id event_date day concept_id counted_id".split(),
+    *"ancestors link_count is_mapped".split(),
+)
+
 # From about this many windows on, comparing a busy subject's rows with each costs more than one more shuffle.
 _MANY_WINDOWS = 32
 
@@ -38,7 +48,7 @@ class Summary(Enum):
 
     ANCESTORS = (None, "nullif(size(array_distinct(flatten(collect_list(if({own}, ancestors, NULL))))), 0)")
     CONCEPTS = (None, "nullif(size(collect_set(if({own}, concept_id, NULL))), 0)")
-    DISTINCT_EVENTS = ("count(DISTINCT {value})", "sum(if({own}, {value}, NULL))")
+    DISTINCT_EVENTS = ("count(DISTINCT counted_id)", "sum(if({own}, {value}, NULL))")
     MAX = ("max({value})", "max({value})")
     SUM = ("sum({value})", "sum({value})")
     SUM_PER_ANCESTOR = ("sum({value})", "sum({value} * link_count)")
@@ -56,6 +66,10 @@ class Feature:
     summary: Summary
     column: str | None = None
 
+    @property
+    def input(self) -> str:
+        return "counted_id" if self.summary is Summary.DISTINCT_EVENTS else self.name
+
 
 @dataclass(frozen=True)
 class FeatureBlock:
@@ -127,7 +141,10 @@ def feature_types(blocks: Sequence[FeatureBlock]) -> dict[str, str]:
 
 
 def _block_events(source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> DataFrame:
-    """The rows of all blocks' tables, with each feature's input under the feature's name."""
+    """The rows of all blocks' tables, with each feature's input under the feature's name.
+
+    Counted ids share one column, since each further distinct column would make Spark copy every row once more.
+    """
     source.open_ahead(block.table.name for block in blocks)
     return union_all(
         source.events(block.table, block.table.value_columns).selectExpr(
@@ -135,7 +152,7 @@ def _block_events(source: ClinicalSource, blocks: Sequence[FeatureBlock]) -> Dat
             "person_id",
             "event_date",
             "concept_id",
-            *[f"{item.column} AS {item.name}" for item in block.features if item.column],
+            *dict.fromkeys(f"`{item.column}` AS {item.input}" for item in block.features if item.column),
         )
         for block_no, block in enumerate(blocks)
     )
@@ -145,7 +162,8 @@ def window_events(
     entries: DataFrame, source: ClinicalSource, blocks: Sequence[FeatureBlock], lookback_days: int, last_day: int = 0
 ) -> DataFrame:
     """The rows of all blocks' tables that lie in each entry's window."""
-    events = events_around(entries.select(*ENTRY_KEY), _block_events(source, blocks), -lookback_days, last_day)
+    busy = busy_persons(source, [block.table for block in blocks])
+    events = events_around(entries.select(*ENTRY_KEY), _block_events(source, blocks), -lookback_days, last_day, busy)
     return _pool_concepts(events, source, blocks)
 
 
@@ -245,6 +263,15 @@ class FeatureSet:
     age_at_index: bool = False
     not_modelled: tuple[str, ...] = ("total_quantity", "max_observation_value")
 
+    def __post_init__(self):
+        if not isinstance(self.lookback_days, int) or self.lookback_days < 0:
+            raise ValueError("lookback_days must be a whole number of 0 or more")
+        taken = set(_RESERVED_NAMES)
+        for name in (item.name for block in self.blocks for item in block.features):
+            if name in taken or not re.fullmatch("[a-z][a-z0-9_]*", name):
+                raise ValueError(f"the feature name {name} is taken, or is not made of a to z, digits and _")
+            taken.add(name)
+
     @property
     def types(self) -> dict[str, str]:
         """Names and types of the features, in the order of the matrix."""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cohortmap.operators.cohorts import CohortBuilder
 from cohortmap.operators.windows import ENTRY_KEY, events_around
 from cohortmap.sources.clinical import ClinicalSource, EventTable
-from cohortmap.sources.cohort_table import COHORT_ID, CohortTable
+from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID
+from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize
 
 
@@ -26,15 +27,18 @@ def with_previous_start(entries: DataFrame, previous: DataFrame) -> DataFrame:
     return entries.join(starts, key, "left").withColumn("action", action)
 
 
-def merge_into_cohorts(table: CohortTable, builder: CohortBuilder, delivery: ClinicalSource) -> None:
+def merge_into_cohorts(table: UpsertTable, builder: CohortBuilder, delivery: ClinicalSource) -> None:
     """Insert new subjects into first-event cohorts, and move index dates that a late row predates.
 
-    A stored entry sums up all earlier events of its subject, so these are not read again. Merging the same
-    delivery a second time writes nothing.
+    A stored entry sums up all earlier events of its subject, so these are not read again, and only the entries that
+    change are written. Merging the same delivery a second time writes nothing.
     """
     builder.require_first_event(builder.ids)
-    arrived = builder.cohorts(builder.matching_events(delivery))
-    table.upsert(with_previous_start(arrived, table.read(builder.ids)).where("action != 'unchanged'"))
+    arrived = materialize(builder.cohorts(builder.matching_events(delivery)))
+    changed = with_previous_start(arrived, table.read(keys=arrived)).where("action != 'unchanged'")
+    changed = materialize(changed.select(*COHORT_COLUMNS))
+    if not changed.isEmpty():
+        table.upsert(changed)
 
 
 def touched_entries(

@@ -6,7 +6,7 @@ spread over many tasks.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,9 @@ _PIECE_SIZE = 1 / 8
 # The least memory that Spark needs for one column of one row.
 _BYTES_PER_VALUE = 8
 
+# What has been found out about a table is kept for as long as its DataFrame lives.
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[str, dict]] = WeakKeyDictionary()
 
 
 def _sql_settings(rows: DataFrame):
@@ -77,6 +79,17 @@ def hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> dict:
     return heavy_keys(sample.withColumn("count", F.lit(1)), key, tasks)
 
 
+def stored_hot_keys(columns: Iterable[tuple[DataFrame, str]]) -> dict:
+    """The hot keys of some columns of stored tables. Each is sampled once, however many joins its rows go through."""
+    pieces = {}
+    for table, column in columns:
+        known = _known_hot_keys.setdefault(table, {})
+        if column not in known:
+            known[column] = {} if table.isStreaming else hot_keys(table.select(F.col(column).cast("bigint")), column)
+        pieces |= {value: max(count, pieces.get(value, 1)) for value, count in known[column].items()}
+    return pieces
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -111,6 +124,6 @@ def lookup_join(
 def _salt(facts: DataFrame) -> Column:
     """A number that varies within a key, and that a retried task repeats.
 
-    The input partition parts even rows that are equal in every column; events also vary by their date.
+    The input partition parts even rows that are equal in every column; events also vary by their dates.
     """
-    return F.hash(F.spark_partition_id(), F.col("event_date") if "event_date" in facts.columns else F.lit(0))
+    return F.hash(F.spark_partition_id(), *[name for name, data_type in facts.dtypes if data_type == "date"])

@@ -12,19 +12,34 @@ from pyspark.sql import functions as F
 
 from cohortmap.frames import small_table
 from cohortmap.operators.evaluation import roc_auc
-from cohortmap.operators.models import L1_PENALTY, TrainingSet, held_out_aucs, logistic
+from cohortmap.operators.models import (
+    L1_PENALTY,
+    TrainingSet,
+    fit_and_test,
+    held_out_aucs,
+    logistic,
+    objective,
+    random_forest,
+)
 from cohortmap.operators.splitting import DEFAULT_SEED, fold_of
 from cohortmap.session import in_parallel
 
+Candidates = Mapping[tuple[str, str], Estimator]
 
-def tune(
-    candidates: Mapping[tuple[str, str], Estimator], matrix: DataFrame, folds: int = 3, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Cross-validate candidates, keyed by (`model`, `setting`), on shared folds of the train split.
+TUNED_PENALTIES, TUNED_DEPTHS = (0.001, 0.01, L1_PENALTY), (5, 10)
 
-    `cv_auc` is the mean AUC over the folds that have both classes, which MLlib's own validator cannot tell
-    apart. The best candidate is `chosen`, refitted on all train subjects and given its `test_auc`. Test subjects
-    play no part in the choice.
+
+def tuning_candidates(penalties: Sequence[float] = TUNED_PENALTIES, depths: Sequence[int] = TUNED_DEPTHS) -> Candidates:
+    """Logistic regressions by L1 penalty and forests by depth, keyed by (`model`, `setting`)."""
+    # A weak penalty on a nearly separable fold spends thousands of passes on digits that a choice does not need.
+    candidates = {("logistic", str(penalty)): logistic(penalty, tolerance=1e-6) for penalty in penalties}
+    return candidates | {("random_forest", str(depth)): random_forest(depth=depth) for depth in depths}
+
+
+def cross_validate(candidates: Candidates, matrix: DataFrame, folds: int = 3, seed: int = DEFAULT_SEED) -> dict:
+    """Each candidate's mean AUC over shared folds of the train split, the best first.
+
+    Folds that lack a class are skipped, which MLlib's own validator cannot do; if all do, the AUC is None.
     """
     spark = matrix.sparkSession
     train = TrainingSet(matrix.where("split = 'train'").withColumn("fold", fold_of(folds, seed)))
@@ -41,11 +56,19 @@ def tune(
         candidate: fmean(fold_aucs[candidate, fold] for fold in usable_folds) if usable_folds else None
         for candidate in candidates
     }
-    best, test_auc = max(candidates, key=lambda candidate: cv_aucs[candidate] or 0.0), None
-    if train.has_both_classes():
-        [test_auc] = held_out_aucs([(train.fit(candidates[best], seed), matrix.where("split = 'test'"))])
+    return dict(sorted(cv_aucs.items(), key=lambda pair: -(pair[1] or 0.0)))
+
+
+def tune(candidates: Candidates, matrix: DataFrame, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every candidate's `cv_auc`. The best is `chosen`, refitted on all train subjects and given its `test_auc`.
+
+    Test subjects play no part in the choice.
+    """
+    cv_aucs = cross_validate(candidates, matrix, folds, seed)
+    best = next(iter(cv_aucs))
+    _, test_auc = fit_and_test({"best": candidates[best]}, matrix, seed).get("best", (None, None))
     return small_table(
-        spark,
+        matrix.sparkSession,
         [(*name, cv_aucs[name], name == best, test_auc if name == best else None) for name in candidates],
         "model string, setting string, cv_auc double, chosen boolean, test_auc double",
     )
@@ -61,11 +84,6 @@ def _usable_folds(train: TrainingSet, folds: int) -> list[int]:
     ]
 
 
-def _objective(model: LogisticRegressionModel) -> float:
-    """The mean train log loss plus the L1 penalty that the fit reached."""
-    return model.summary.objectiveHistory[-1]
-
-
 def penalty_path(matrix: DataFrame, feature_names: Sequence[str], penalties: Sequence[float]) -> DataFrame:
     """Every coefficient of the L1 logistic regression at each penalty; a dropped feature has exactly 0."""
     spark = matrix.sparkSession
@@ -74,8 +92,8 @@ def penalty_path(matrix: DataFrame, feature_names: Sequence[str], penalties: Seq
     table = []
     for penalty, model in zip(penalties, fitted):
         weights = zip([*feature_names, "intercept"], [*model.coefficients.toArray().tolist(), model.intercept])
-        objective = _objective(model)
-        table += [(penalty, name, weight, objective) for name, weight in weights]
+        reached = objective(model)
+        table += [(penalty, name, weight, reached) for name, weight in weights]
     return small_table(spark, table, "penalty double, feature string, coefficient double, objective double")
 
 
@@ -96,7 +114,7 @@ def screen_outcomes(matrix: DataFrame, labels: Mapping[int, Column], penalty: fl
     outcomes = small_table(
         spark,
         [
-            (outcome_id, name, train.positives[name], _objective(fitted[name]) if name in fitted else None)
+            (outcome_id, name, train.positives[name], objective(fitted[name]) if name in fitted else None)
             for outcome_id, name in zip(labels, names)
         ],
         "outcome_definition_id bigint, label string, train_positives bigint, objective double",

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,15 +131,25 @@ def held_out_aucs(trials: Sequence[tuple[Model, DataFrame]]) -> list[float | Non
     return [aucs.get(trial_no) for trial_no in range(len(trials))]
 
 
-def compare_models(
+def fit_and_test(
     estimators: Mapping[str, Estimator], matrix: DataFrame, seed: int = DEFAULT_SEED
-) -> dict[str, float | None]:
-    """Fit every model on the train split and return its test AUC; None if either split lacks a class."""
+) -> dict[str, tuple[Model, float | None]]:
+    """Fit every model on the train split, and give it with its test AUC. If train lacks a class, there are none."""
     train, test = TrainingSet(matrix.where("split = 'train'")), matrix.where("split = 'test'")
     if not train.has_both_classes():
-        return dict.fromkeys(estimators)
+        return {}
     models = in_parallel(matrix.sparkSession, lambda estimator: train.fit(estimator, seed), estimators.values())
-    return dict(zip(estimators, held_out_aucs([(model, test) for model in models])))
+    return dict(zip(estimators, zip(models, held_out_aucs([(model, test) for model in models]))))
+
+
+def settings_of(model: Model) -> dict:
+    """A fitted model's kind and all its MLlib parameters."""
+    return {"kind": type(model).__name__} | {setting.name: value for setting, value in model.extractParamMap().items()}
+
+
+def objective(model: LogisticRegressionModel) -> float:
+    """The mean train log loss plus the L1 penalty that a fit reached."""
+    return model.summary.objectiveHistory[-1]
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Observation periods: the spans in which a patient's care is on record."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ def with_period(
     post_days: int | Column = 0,
     how: str = "inner",
     reduced: bool = False,
+    busy_persons: Callable[[], Mapping] | None = None,
 ) -> DataFrame:
     """Add `observed_from` and `exit_date` of the latest-ending of the `outer_periods` that fits each event.
 
@@ -45,4 +48,5 @@ def with_period(
         unix_date(observed_from) <= _from
         AND _until <= unix_date(exit_date)
         AND (next_start IS NULL OR _from < unix_date(next_start))""")
-    return lookup_join(needs, periods, "person_id", how, fits, reduced).drop("_from", "_until", "next_start")
+    placed = lookup_join(needs, periods, "person_id", how, fits, reduced, busy_persons)
+    return placed.drop("_from", "_until", "next_start")

@@ -1,16 +1,17 @@
 """Build cohorts from definitions that use inclusion rules, criteria groups, end strategies or censoring.
 
-One scan of each event table sets aside the events of all concept sets in use. Each definition then chains the
-cohort operators over its own share of them: entry events, observation window, first limit, additional
-criteria, second limit, inclusion rules, third limit, end strategy, censoring, era collapse and study period.
+One scan of each event table sets aside the events of all concept sets in use, each event once. Each definition then
+chains the cohort operators over them: entry events, observation window, first limit, additional criteria, second
+limit, inclusion rules, third limit, end strategy, censoring, era collapse and study period.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from operator import and_
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmap.errors import DefinitionError
@@ -23,16 +24,19 @@ from cohortmap.operators.cohorts import (
     as_entries,
     collapse_entries,
     concepts_in_use,
+    first_entries,
+    require_buildable,
     with_concepts,
 )
 from cohortmap.operators.eras import collapse_eras, event_intervals
-from cohortmap.operators.joins import lookup_join
+from cohortmap.operators.joins import heavy_keys, lookup_join
 from cohortmap.operators.limits import limit_events
 from cohortmap.operators.observation import outer_periods, with_period
 from cohortmap.operators.restrictions import censor_at_events, clip_to_period, passed_in_a_row, remaining_by_step
+from cohortmap.operators.skew import busy_persons
 from cohortmap.session import in_parallel
-from cohortmap.sources.clinical import ClinicalSource, EventTable
-from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID
+from cohortmap.sources.clinical import VISITS, ClinicalSource, EventTable
+from cohortmap.sources.cohort_table import COHORT_COLUMNS, COHORT_ID, ENTRY_COLUMNS
 from cohortmap.sources.definition_rules import (
     Attributes,
     CohortRules,
@@ -41,6 +45,7 @@ from cohortmap.sources.definition_rules import (
     EventCount,
     FixedDuration,
     Group,
+    tested_values,
 )
 from cohortmap.sources.workspace import materialize
 
@@ -48,6 +53,9 @@ from cohortmap.sources.workspace import materialize
 _INDEX_KEY = ["person_id", "event_date", "event_end_date"]
 _INDEX_COLUMNS = [*_INDEX_KEY, "observed_from", "exit_date"]
 
+# The number of a stretch of the calendar that no date falls into.
+_ALL_TIME = 1 << 40
+
 
 class CohortLibrary:
     """A table of definitions of any kind, sorted into those that can be built and those that cannot."""
@@ -66,6 +74,13 @@ class CohortLibrary:
                 self.rejected[cohort_id] = self.rejected[cohort_id]._replace(message=str(fault))
         self.ids = sorted([*self.plain.ids, *self.rules])
 
+    @classmethod
+    def of(cls, source: ClinicalSource, ids: Collection[int]) -> Self:
+        """A library of exactly these of the source's definitions; fails naming one that it cannot build."""
+        library = cls(source, source.definitions_of(ids))
+        require_buildable(ids, library.ids, library.rejected)
+        return library
+
     def _texts_beyond_plain(self) -> list:
         ids = [cohort_id for cohort_id, checked in self.rejected.items() if checked.status == "unsupported"]
         texts = self.definitions.where(F.col(COHORT_ID).isin(ids)).select(COHORT_ID, "cohort_definition_syntax")
@@ -76,40 +91,79 @@ class CohortLibrary:
         with_rules = self._for_each(self.rules, _RuleCohort.entries)
         return union_all([self.plain.cohorts(), *with_rules]).select(*COHORT_COLUMNS)
 
+    def entries(self, cohort_id: int) -> DataFrame:
+        """The entries of one cohort."""
+        if cohort_id in self.rules:
+            return self._rule_cohorts[cohort_id].entries().select(*ENTRY_COLUMNS)
+        return self.plain.only(cohort_id).cohorts().drop(COHORT_ID)
+
+    def index_entries(self, cohort_id: int, entries: DataFrame) -> DataFrame:
+        """One of a cohort's `entries` per subject: the first, where the definition lets a subject enter again."""
+        return entries if self.plain.enters_once(cohort_id) else first_entries(entries)
+
+    def entry_events(self, cohort_id: int) -> DataFrame:
+        """The events that match a definition's entry criteria, observed or not."""
+        if cohort_id in self.rules:
+            return self._rule_cohorts[cohort_id].entry_events()
+        return self.plain.only(cohort_id).matching_events()
+
+    def qualifying_days(self, cohort_id: int) -> DataFrame:
+        """The `person_id` and `event_date` of every event that meets a definition, first or not.
+
+        These are the events that would start an entry if there were no limits and entries were not merged. It means
+        the same for every kind of definition, so a setting that changes no entry changes no day either.
+        """
+        if cohort_id in self.rules:
+            return self._rule_cohorts[cohort_id].qualifying_days()
+        return self.plain.only(cohort_id).observed_days().select("person_id", "event_date")
+
     def rule_attrition(self) -> DataFrame:
-        """Per definition with inclusion rules: the persons with a qualified event (step 1), and after each rule."""
-        schema = f"{COHORT_ID} bigint, step_no int, rule_name string, remaining bigint, removed bigint"
-        chosen = {cohort_id: rules for cohort_id, rules in self.rules.items() if rules.rule_names}
-        return union_all([small_table(self.source.spark, [], schema), *self._for_each(chosen, _RuleCohort.attrition)])
-
-    def _for_each(
-        self, chosen: Mapping[int, CohortRules], step: Callable[["_RuleCohort"], DataFrame]
-    ) -> list[DataFrame]:
+        """Per definition with inclusion rules: the persons with a qualified event (step 1), and after each rule.
+
+        A definition that cannot be built has one row, without a step and with the reason as `refusal`.
+        """
+        schema = f"{COHORT_ID} bigint, step_no int, rule_name string, remaining bigint, removed bigint, refusal string"
+        refused = [(found.id, None, None, None, None, found.message) for found in self.rejected.values()]
+        chosen = [cohort_id for cohort_id, rules in self.rules.items() if rules.rule_names]
+        steps = self._for_each(chosen, _RuleCohort.attrition)
+        return union_all([small_table(self.source.spark, refused, schema), *steps])
+
+    def _for_each(self, chosen: Collection[int], step: Callable[["_RuleCohort"], DataFrame]) -> list[DataFrame]:
         """The result of a step for each chosen definition, tagged with its id."""
-        if not chosen:
-            return []
-        events = self._events_in_use(chosen)
+        found = in_parallel(self.source.spark, step, [self._rule_cohorts[cohort_id] for cohort_id in chosen])
+        return [rows.withColumn(COHORT_ID, F.lit(cohort_id).cast("bigint")) for cohort_id, rows in zip(chosen, found)]
+
+    @cached_property
+    def _rule_cohorts(self) -> dict[int, "_RuleCohort"]:
+        named = [
+            (cohort_id, criterion.concept_set_id, criterion.table)
+            for cohort_id, rules in self.rules.items()
+            for criterion in rules.criteria()
+            if criterion.concept_set_id is not None
+        ]
+        events = self._events_in_use(list(dict.fromkeys(named)))
         periods = materialize(outer_periods(self.source.observation_periods()))
+        return {key: _RuleCohort(key, rules, self.source, events, periods) for key, rules in self.rules.items()}
 
-        def run(cohort_id: int) -> DataFrame:
-            cohort = _RuleCohort(chosen[cohort_id], self.source, events.where(F.col(COHORT_ID) == cohort_id), periods)
-            return step(cohort).withColumn(COHORT_ID, F.lit(cohort_id).cast("bigint"))
+    def _events_in_use(self, uses: list[tuple[int, int, EventTable]]) -> dict[EventTable, DataFrame]:
+        """Per table, the events of all concept sets that its criteria name, each with a list of its `sets`."""
+        definitions = self.definitions.where(F.col(COHORT_ID).isin(list(self.rules)))
+        concepts = concepts_in_use(definitions, self.source, [(*ids, table.name) for *ids, table in uses])
+        sets = F.collect_list(F.concat_ws("/", COHORT_ID, "concept_set_id")).alias("sets")
+        concepts = materialize(concepts.groupBy("event_table", "concept_id").agg(sets))
 
-        return in_parallel(self.source.spark, run, chosen)
+        def set_aside(table: EventTable) -> DataFrame:
+            return materialize(with_concepts(_whole_events(self.source, table), table, concepts, self.source))
 
-    def _events_in_use(self, chosen: Mapping[int, CohortRules]) -> DataFrame:
-        """The events of every concept set that a criterion names, stored by definition."""
-        criteria = [(cohort_id, criterion) for cohort_id, rules in chosen.items() for criterion in rules.criteria()]
-        uses = {(cohort_id, criterion.concept_set_id, criterion.table.name) for cohort_id, criterion in criteria}
-        definitions = self.definitions.where(F.col(COHORT_ID).isin(list(chosen)))
-        concepts = materialize(concepts_in_use(definitions, self.source, list(uses)))
-        tables = dict.fromkeys(criterion.table for _, criterion in criteria)
-        matched = union_all(with_concepts(_whole_events(self.source, table), table, concepts) for table in tables)
-        return materialize(matched, partition_by=[COHORT_ID])
+        tables = list(dict.fromkeys(table for *_, table in uses))
+        return dict(zip(tables, in_parallel(self.source.spark, set_aside, tables)))
 
 
 def _whole_events(source: ClinicalSource, table: EventTable) -> DataFrame:
+    """A table's events with all that a criterion may test. An event without a usable end lasts one day."""
     events = source.events(table, table.value_columns, with_end=True)
+    if table == VISITS:
+        events = events.withColumn("visit_length", F.datediff("event_end_date", "event_date"))
     return events.withColumn("event_end_date", interval_end(F.col("event_date"), F.col("event_end_date")))
 
 
@@ -117,15 +171,24 @@ def _whole_events(source: ClinicalSource, table: EventTable) -> DataFrame:
 class _RuleCohort:
     """The steps that build one cohort from its rules and the events of its concept sets."""
 
+    cohort_id: int
     rules: CohortRules
     source: ClinicalSource
-    set_events: DataFrame
+    set_events: Mapping[EventTable, DataFrame]
     periods: DataFrame
 
+    def entry_events(self) -> DataFrame:
+        return union_all(self._events(criterion).select("event_id", *_INDEX_KEY) for criterion in self.rules.entry)
+
+    def qualifying_days(self) -> DataFrame:
+        unlimited = replace(self, rules=replace(self.rules, limits=("All", "All", "All")))
+        events = self._meeting(unlimited._qualified_events(), self.rules.inclusion)
+        return events.where(within(F.col("event_date"), *self.rules.period)).select("person_id", "event_date")
+
     def _qualified_events(self) -> DataFrame:
         """The index events that the inclusion rules are applied to; one per day, unless their ends matter."""
         rules = self.rules
-        events = union_all(self._events(criterion).select(*_INDEX_KEY) for criterion in rules.entry)
+        events = self.entry_events()
         if not rules.entry_end_matters:
             events = events.withColumn("event_end_date", F.col("event_date"))
         events = self._index_events(events, rules.prior_days, rules.post_days)
@@ -153,13 +216,13 @@ class _RuleCohort:
         if criterion.concept_set_id is None:
             events = _whole_events(self.source, criterion.table)
         else:
-            in_set = F.col("concept_set_id") == criterion.concept_set_id
-            events = self.set_events.where(in_set & (F.col("event_table") == criterion.table.name))
-        events = events.select("event_id", *_INDEX_KEY, "concept_id", *criterion.table.value_columns)
+            in_set = F.array_contains("sets", f"{self.cohort_id}/{criterion.concept_set_id}")
+            events = self.set_events[criterion.table].where(in_set)
+        events = events.select("event_id", *_INDEX_KEY, "concept_id", *tested_values(criterion.table))
         if criterion.first_only:
             events = limit_events(events, ["person_id"], "First")
         if criterion.attributes.needs_person:
-            events = self._with_person(events)
+            events = self._with_person(events, busy_persons(self.source, [criterion.table]))
         events = events.where(criterion.attributes.condition)
         if criterion.group:
             meeting = self._meeting(self._index_events(events), criterion.group)
@@ -170,8 +233,9 @@ class _RuleCohort:
         distinct = events.select(*_INDEX_KEY).distinct()
         return with_period(distinct, self.periods, prior_days, post_days, reduced=True).select(*_INDEX_COLUMNS)
 
-    def _with_person(self, events: DataFrame) -> DataFrame:
-        with_person = lookup_join(events, self.source.persons(), "person_id", "left")
+    def _with_person(self, events: DataFrame, busy: Callable[[], Mapping] | None = None) -> DataFrame:
+        """Add the person's codes and `age`. Without `busy` persons, the events must be reduced to days."""
+        with_person = lookup_join(events, self.source.persons(), "person_id", "left", reduced=not busy, hot=busy)
         return with_person.withColumn("age", age_in_year(F.year("event_date"), F.col("year_of_birth")))
 
     def _meeting(self, index_events: DataFrame, group: Group) -> DataFrame:
@@ -193,16 +257,35 @@ class _RuleCohort:
         return index_events, [_is_met(member, counts) for member in group.members]
 
     def _counts(self, index_events: DataFrame, counts: Mapping[EventCount, str]) -> DataFrame:
-        """One column per count. Events are reduced to days before they meet the index events."""
+        """One column per count. Events are reduced to days before they meet the index events.
+
+        Days and index events meet by person and stretch of the calendar, so a day is compared only with the windows
+        near it. All counts with an open window share one stretch. Persons with many index events are salted.
+        """
         which = F.col("which")
-        days = union_all(self._event_days(count).withColumn("which", F.lit(name)) for count, name in counts.items())
+        bounds = [day for count in counts for day in count.reach or ()] or [0]
+        width = max(bounds) - min(bounds) + 1
+        days = union_all(
+            self._event_days(count)
+            .withColumn("which", F.lit(name))
+            .withColumn("other_stretch", _stretch("other_start", 0, width) if count.reach else F.lit(_ALL_TIME))
+            for count, name in counts.items()
+        )
+        near = F.sequence(_stretch("event_date", min(bounds), width), _stretch("event_date", max(bounds), width))
+        stretches = {bool(count.reach): near if count.reach else F.array(F.lit(_ALL_TIME)) for count in counts}
+        windows = index_events.withColumn("stretch", F.explode(F.concat(*stretches.values())))
+
+        def busy() -> Mapping:
+            work = index_events.groupBy("person_id").agg(F.expr("count(*) * count(*) AS count"))
+            return heavy_keys(work, "person_id")
+
         in_window = F.coalesce(*[F.when(which == name, _in_windows(count)) for count, name in counts.items()])
         totals = [
             F.sum(F.when(which == name, F.lit(1) if count.distinct else F.col("events"))).alias(name)
             for count, name in counts.items()
         ]
         return (
-            lookup_join(days, index_events, "person_id", reduced=True)
+            lookup_join(days, windows, "person_id", also=F.expr("other_stretch = stretch"), hot=busy)
             .where(in_window)
             .groupBy(*_INDEX_KEY, "which", "distinct_value")
             .agg(F.sum("events").alias("events"))
@@ -229,19 +312,29 @@ class _RuleCohort:
             case FixedDuration(days, from_event_end):
                 end = F.date_add("event_end_date" if from_event_end else "event_date", days)
             case ContinuousExposure(drugs, gap_days, days):
-                events = self._with_era_end(events, drugs, gap_days, days)
-                end = F.coalesce("era_end_date", "exit_date")
+                events = self._with_era_end(events, drugs, gap_days)
+                end = F.coalesce(F.date_add("era_end_date", days), "exit_date")
             case _:
                 return events
         return events.withColumn("exit_date", F.least("exit_date", F.greatest(end, "event_date")))
 
-    def _with_era_end(self, events: DataFrame, drugs: Criterion, gap_days: int, days: int) -> DataFrame:
-        """Add the end of the drug era that an event starts in, with every exposure lengthened by `days`."""
-        exposures = event_intervals(self._events(drugs), ["person_id"])
-        exposures = exposures.withColumn("era_end_date", F.date_add("era_end_date", days))
-        eras = collapse_eras(exposures, ["person_id"], gap_days).withColumnRenamed("person_id", "exposed_id")
-        starts_in_era = F.expr("person_id = exposed_id AND event_date BETWEEN era_start_date AND era_end_date")
-        return events.join(eras, starts_in_era, "left")
+    def _with_era_end(self, events: DataFrame, drugs: Criterion, gap_days: int) -> DataFrame:
+        """Add the end of the drug era that an event starts in, if any.
+
+        Eras do not overlap, so that is the last era to start before the event. One pass in date order finds it.
+        """
+        eras = collapse_eras(event_intervals(self._events(drugs), ["person_id"]), ["person_id"], gap_days)
+        eras = eras.selectExpr("person_id", "era_start_date AS event_date", "era_end_date")
+        latest_end = F.max("era_end_date").over(Window.partitionBy("person_id").orderBy("event_date"))
+        return (
+            union_all([events, eras])
+            .withColumn("era_end_date", F.when(latest_end >= F.col("event_date"), latest_end))
+            .where("exit_date IS NOT NULL")
+        )
+
+
+def _stretch(date: str, days_later: int, width: int) -> Column:
+    return F.floor((F.unix_date(date) + days_later) / width)
 
 
 def _in_windows(count: EventCount) -> Column:

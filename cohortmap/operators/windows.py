@@ -1,38 +1,60 @@
 """The interval join between cohort entries and their subjects' events."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.functions.numbers import within
-from cohortmap.operators.joins import fits_broadcast, lookup_join
+from cohortmap.operators.joins import fits_broadcast, looks_small, lookup_join
+from cohortmap.operators.key_filter import may_be_among
 
 # A subject may enter a cohort more than once; each entry has its own index date and its own windows.
 ENTRY_KEY = ["subject_id", "cohort_start_date"]
 
+# For filtering, the calendar is cut into stretches of this part of a window.
+_STRETCHES_PER_WINDOW = 4
+
 
 def events_around(
-    entries: DataFrame, events: DataFrame, first_day: int | None = None, last_day: int | None = None
+    entries: DataFrame,
+    events: DataFrame,
+    first_day: int | None = None,
+    last_day: int | None = None,
+    busy_persons: Callable[[], Mapping] | None = None,
 ) -> DataFrame:
     """Pair each entry with its subject's events on days `first_day` to `last_day`, both included.
 
     Day 0 is the entry's `cohort_start_date`, its index date, and None leaves an end open. The result has the
-    columns of both sides and the event's `day`.
+    columns of both sides and the event's `day`. If the entries are too many to broadcast, events that are near no
+    window of their person are dropped before the shuffle, and those of the `busy_persons` are spread out.
     """
-    if not events.isStreaming and not fits_broadcast(events):
-        events = events.where(_within_any_window(entries, first_day, last_day))
+    if not events.isStreaming and not looks_small(events):
+        events = events.where(_near_a_window(entries, first_day, last_day))
     return (
-        lookup_join(events.withColumnRenamed("person_id", "subject_id"), entries, "subject_id")
+        lookup_join(events.withColumnRenamed("person_id", "subject_id"), entries, "subject_id", hot=busy_persons)
         .withColumn("day", F.datediff("event_date", "cohort_start_date"))
         .where(within(F.col("day"), first_day, last_day))
     )
 
 
-def _within_any_window(entries: DataFrame, first_day: int | None, last_day: int | None) -> Column:
-    """Constant bounds on `event_date`. Unlike the join's condition they reach the scan, and skip whole files."""
+def _near_a_window(entries: DataFrame, first_day: int | None, last_day: int | None) -> Column:
+    """A test that every event in a window passes. Its constant date bounds reach the scan, and skip whole files."""
     index_day = F.unix_date("cohort_start_date")
-    earliest, latest = entries.agg(F.min(index_day), F.max(index_day)).first()
+    count, earliest, latest = entries.agg(F.count("*"), F.min(index_day), F.max(index_day)).first()
     if earliest is None:
         return F.lit(False)
     lowest = None if first_day is None else F.date_from_unix_date(F.lit(earliest + first_day))
     highest = None if last_day is None else F.date_from_unix_date(F.lit(latest + last_day))
-    return within(F.col("event_date"), lowest, highest)
+    in_span = within(F.col("event_date"), lowest, highest)
+    if fits_broadcast(entries):
+        return in_span
+
+    person, subject = F.col("person_id").cast("bigint"), F.col("subject_id").cast("bigint")
+    if first_day is None or last_day is None or first_day > last_day:
+        return in_span & may_be_among(F.xxhash64(person), entries.select(F.xxhash64(subject).alias("key_hash")), count)
+    width = 1 + (last_day - first_day) // _STRETCHES_PER_WINDOW
+    covered = F.sequence(F.floor((index_day + first_day) / width), F.floor((index_day + last_day) / width))
+    hashes = entries.withColumn("stretch", F.explode(covered)).select(F.xxhash64(subject, "stretch").alias("key_hash"))
+    event_hash = F.xxhash64(person, F.floor(F.unix_date("event_date") / width))
+    return in_span & may_be_among(event_hash, hashes, count * (_STRETCHES_PER_WINDOW + 1))

@@ -10,22 +10,19 @@ from cohortmap.operators.cohorts import CohortBuilder, as_entries
 from cohortmap.operators.eras import collapse_eras, event_intervals
 from cohortmap.operators.limits import pick_entry_day
 from cohortmap.operators.restrictions import CountRule, apply_inclusion, attrition, censor_at_events, clip_to_period
+from cohortmap.operators.rule_cohorts import CohortLibrary
 from cohortmap.plans.population import EXPOSURE_ID, OUTCOME_ID, TARGET_ID
 from cohortmap.sources.clinical import CONDITIONS, DRUGS, VISITS, ClinicalSource
-from cohortmap.sources.cohort_table import COHORT_ID, ENTRY_COLUMNS
+from cohortmap.sources.cohort_table import ENTRY_COLUMNS
 from cohortmap.sources.workspace import materialize
 
 
-def _entries(builder: CohortBuilder, cohort_id: int) -> DataFrame:
-    return materialize(builder.only(cohort_id).cohorts().drop(COHORT_ID))
-
-
-def _inclusion_rules(builder: CohortBuilder, outcome_id: int) -> list[CountRule]:
+def _inclusion_rules(library: CohortLibrary, outcome_id: int) -> list[CountRule]:
     """In regular care, free of the outcome in the past year, and on few recent drugs."""
     return [
-        CountRule("visit_count", builder.source.events(VISITS), -365, 0, at_least=2),
-        CountRule("prior_outcome_count", builder.events_of(outcome_id, CONDITIONS), -365, -1, at_most=0),
-        CountRule("recent_drug_count", builder.source.events(DRUGS), -180, -1, at_most=3),
+        CountRule("visit_count", library.source.events(VISITS), -365, 0, at_least=2),
+        CountRule("prior_outcome_count", library.entry_events(outcome_id), -365, -1, at_most=0),
+        CountRule("recent_drug_count", library.source.events(DRUGS), -180, -1, at_most=3),
     ]
 
 
@@ -33,8 +30,8 @@ def cohort_inclusion(
     spark: SparkSession, source: str, target_id: int = TARGET_ID, outcome_id: int = OUTCOME_ID
 ) -> DataFrame:
     """The target entries with two or more visits, no outcome in the past year and at most three recent drugs."""
-    builder = CohortBuilder.of(ClinicalSource(spark, source), [target_id, outcome_id])
-    included = apply_inclusion(_entries(builder, target_id), _inclusion_rules(builder, outcome_id))
+    library = CohortLibrary.of(ClinicalSource(spark, source), [target_id, outcome_id])
+    included = apply_inclusion(materialize(library.entries(target_id)), _inclusion_rules(library, outcome_id))
     return included.drop("prior_outcome_count")
 
 
@@ -42,17 +39,17 @@ def cohort_attrition(
     spark: SparkSession, source: str, target_id: int = TARGET_ID, outcome_id: int = OUTCOME_ID
 ) -> DataFrame:
     """How many diagnosed patients are lost to missing observation, and then to each rule of `cohort_inclusion`."""
-    builder = CohortBuilder.of(ClinicalSource(spark, source), [target_id, outcome_id])
-    candidates = builder.only(target_id).matching_events()
-    return attrition(candidates, _entries(builder, target_id), _inclusion_rules(builder, outcome_id))
+    library = CohortLibrary.of(ClinicalSource(spark, source), [target_id, outcome_id])
+    entries = materialize(library.entries(target_id))
+    return attrition(library.entry_events(target_id), entries, _inclusion_rules(library, outcome_id))
 
 
 def cohort_censor_events(
     spark: SparkSession, source: str, target_id: int = TARGET_ID, exposure_id: int = EXPOSURE_ID
 ) -> DataFrame:
     """End each target entry when the patient first takes a drug of the exposure definition."""
-    builder = CohortBuilder.of(ClinicalSource(spark, source), [target_id, exposure_id])
-    return censor_at_events(_entries(builder, target_id), builder.events_of(exposure_id, DRUGS))
+    library = CohortLibrary.of(ClinicalSource(spark, source), [target_id, exposure_id])
+    return censor_at_events(materialize(library.entries(target_id)), library.entry_events(exposure_id))
 
 
 def cohort_censor_window(
@@ -63,7 +60,7 @@ def cohort_censor_window(
     cohort_ids: Sequence[int] = (TARGET_ID, OUTCOME_ID),
 ) -> DataFrame:
     """Clip cohorts to a calendar study period."""
-    return clip_to_period(CohortBuilder.of(ClinicalSource(spark, source), cohort_ids).cohorts(), start, end)
+    return clip_to_period(CohortLibrary.of(ClinicalSource(spark, source), cohort_ids).cohorts(), start, end)
 
 
 def drug_eras(spark: SparkSession, source: str, pads: Sequence[int] = (0, 30)) -> DataFrame:

@@ -11,10 +11,11 @@ from cohortmap.operators import overlap
 from cohortmap.operators.audits import concept_usage
 from cohortmap.operators.cohorts import CohortBuilder, cohort_sizes, report_rejected
 from cohortmap.operators.concepts import expand_concept_sets
+from cohortmap.operators.incidence import incidence_rates
 from cohortmap.operators.limits import first_and_last_events
 from cohortmap.operators.rule_cohorts import CohortLibrary
 from cohortmap.sources import definitions
-from cohortmap.sources.clinical import ClinicalSource
+from cohortmap.sources.clinical import DEFINITION_TABLE, PHENOTYPE_TABLE, ClinicalSource
 from cohortmap.sources.cohort_table import COHORT_ID, CohortTable
 from cohortmap.sources.workspace import materialize, new_folder
 
@@ -85,9 +86,26 @@ def cohort_full_language_build(spark: SparkSession, source: str, output: str | N
     return _store_all(spark, CohortLibrary(ClinicalSource(spark, source)), output)
 
 
-def inclusion_rule_attrition(spark: SparkSession, source: str) -> DataFrame:
-    """The persons left after each inclusion rule of every definition that has any, to see which rule costs most."""
-    return CohortLibrary(ClinicalSource(spark, source)).rule_attrition()
+def phenotype_library_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Build and store the rule-based definitions of the source's `phenotype_definition` table."""
+    clinical = ClinicalSource(spark, source)
+    return _store_all(spark, CohortLibrary(clinical, clinical.definitions(PHENOTYPE_TABLE)), output)
+
+
+def inclusion_rule_attrition(spark: SparkSession, source: str, table: str = DEFINITION_TABLE) -> DataFrame:
+    """The persons left after each inclusion rule of every definition that has any, to see which rule costs most.
+
+    Definitions that cannot be built are listed with the reason.
+    """
+    clinical = ClinicalSource(spark, source)
+    return CohortLibrary(clinical, clinical.definitions(table)).rule_attrition()
+
+
+def cohort_incidence_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Every plain cohort's new cases per observed person-time by year, age and gender, to compare databases."""
+    clinical = ClinicalSource(spark, source)
+    builder = CohortBuilder(clinical)
+    return incidence_rates(builder.cohorts(), builder.ids, clinical.persons(), clinical.observation_periods())
 
 
 def cohort_counts(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,7 @@ from cohortmap.operators.features import LOOKBACK_DAYS, REFERENCE_YEAR, FeatureB
 from cohortmap.operators.labels import label_at_any_time
 from cohortmap.operators.windows import ENTRY_KEY, events_around
 from cohortmap.plans.population import OUTCOME_ID, TARGET_ID, StudyPopulation
-from cohortmap.sources.clinical import CONDITIONS, DRUGS, MEASUREMENTS, PROCEDURES, ClinicalSource
+from cohortmap.sources.clinical import MEASUREMENTS, ClinicalSource
 from cohortmap.sources.cohort_table import COHORT_ID
 from cohortmap.sources.workspace import materialize
 
@@ -31,9 +31,9 @@ def demographic_features(
     spark: SparkSession, source: str, target_id: int = TARGET_ID, reference_year: int = REFERENCE_YEAR
 ) -> DataFrame:
     """Each target patient's gender, race and ethnicity, and their age in a fixed year and at the index date."""
-    builder = CohortBuilder.of(ClinicalSource(spark, source), [target_id])
-    entries = builder.cohorts().select(*ENTRY_KEY)
-    return features.demographics(entries, builder.source.persons(), reference_year).drop("cohort_start_date")
+    population = StudyPopulation(spark, source, target_id)
+    entries = population.target.select(*ENTRY_KEY)
+    return features.demographics(entries, population.source.persons(), reference_year).drop("cohort_start_date")
 
 
 def block_features(
@@ -106,9 +106,7 @@ def cohort_concept_prevalence(
 ) -> DataFrame:
     """How common every group of concepts is in the target's lookback year, by outcome, to find further features."""
     population = StudyPopulation(spark, source, target_id, outcome_id)
-    events = population.source.all_events([CONDITIONS, DRUGS, MEASUREMENTS, PROCEDURES])
-    entries = _labelled_entries(population, outcome_id)
-    return concept_prevalence(entries, events, population.source.hierarchy(), LOOKBACK_DAYS)
+    return concept_prevalence(_labelled_entries(population, outcome_id), population.source, LOOKBACK_DAYS)
 
 
 def measurement_auc_screen(

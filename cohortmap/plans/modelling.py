@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.operators import evaluation, model_search, models
+from cohortmap.operators.audits import concept_groups
+from cohortmap.operators.concept_model import fit_concept_model
 from cohortmap.operators.features import DEMOGRAPHIC_CODES, FeatureSet
-from cohortmap.operators.labels import had_outcome, outcome_timings
+from cohortmap.operators.labels import had_outcome, label_in_time_at_risk, outcome_timings
 from cohortmap.operators.models import RiskModel
 from cohortmap.operators.running_totals import with_rank
 from cohortmap.operators.splitting import DEFAULT_SEED, split_at_random
@@ -86,16 +88,14 @@ def model_subgroup_auc(spark: SparkSession, source: str, estimator: Estimator |
 def model_tuning(
     spark: SparkSession,
     source: str,
-    penalties: Sequence[float] = (0.001, 0.01, models.L1_PENALTY),
-    depths: Sequence[int] = (5, 10),
+    penalties: Sequence[float] = model_search.TUNED_PENALTIES,
+    depths: Sequence[int] = model_search.TUNED_DEPTHS,
     seed: int = DEFAULT_SEED,
     target_id: int = TARGET_ID,
     outcome_id: int = OUTCOME_ID,
 ) -> DataFrame:
     """Choose among L1 penalties and forest depths by cross-validation, and test the winner."""
-    # A weak penalty on a nearly separable fold spends thousands of passes on digits that a choice does not need.
-    candidates = {("logistic", str(penalty)): models.logistic(penalty, tolerance=1e-6) for penalty in penalties}
-    candidates |= {("random_forest", str(depth)): models.random_forest(depth=depth) for depth in depths}
+    candidates = model_search.tuning_candidates(penalties, depths)
     return model_search.tune(candidates, _random_split_matrix(spark, source, seed, target_id, outcome_id), seed=seed)
 
 
@@ -113,6 +113,28 @@ def logistic_feature_selection(
     return model_search.penalty_path(matrix, encoding.feature_names, penalties)
 
 
+def concept_risk_model(
+    spark: SparkSession,
+    source: str,
+    penalty: float = 0.001,
+    new_from: date = NEW_PATIENTS_FROM,
+    target_id: int = TARGET_ID,
+    outcome_id: int = OUTCOME_ID,
+) -> DataFrame:
+    """Predict the one-year outcome from every group of concepts, and report which of them the L1 penalty keeps.
+
+    Patients who entered before `new_from` train the model, and the later ones test it.
+    """
+    population, feature_set = StudyPopulation(spark, source, target_id, outcome_id), FeatureSet()
+    entries = population.target.select(*ENTRY_KEY)
+    labels = label_in_time_at_risk(entries, materialize(population.library.qualifying_days(outcome_id)))
+    rows = split_by_index_date(materialize(population.features().join(labels, ENTRY_KEY)), new_from)
+    encoding = feature_set.fit_encoding(rows.where("split = 'train'"))
+    matrix = models.vectorize(rows, encoding, ["subject_id", "outcome", "split"])
+    groups = concept_groups(entries, population.source, feature_set.lookback_days)
+    return fit_concept_model(matrix, encoding.feature_names, groups, penalty)
+
+
 def multi_outcome_models(
     spark: SparkSession, source: str, new_from: date = NEW_PATIENTS_FROM, target_id: int = TARGET_ID
 ) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmap.frames import union_all
 from cohortmap.functions.numbers import band, within
-from cohortmap.operators.cohorts import CohortBuilder, first_entries, require_buildable
+from cohortmap.operators.cohorts import CohortBuilder, first_entries
 from cohortmap.operators.features import demographics
 from cohortmap.operators.labels import (
     TIME_AT_RISK,
@@ -13,6 +14,7 @@ from cohortmap.operators.labels import (
     label_many_outcomes,
     timing_summary,
 )
+from cohortmap.operators.rule_cohorts import CohortLibrary
 from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.plans.population import OUTCOME_ID, TARGET_ID
 from cohortmap.sources.clinical import ClinicalSource
@@ -23,9 +25,14 @@ from cohortmap.sources.workspace import materialize
 def _followed_up(
     clinical: ClinicalSource, target_id: int, outcome_id: int, days: tuple[int, int] = TIME_AT_RISK
 ) -> DataFrame:
-    builder = CohortBuilder.of(clinical, [target_id, outcome_id])
-    builder.require_first_event([target_id])
-    return label_first_events(builder.observed_days(), target_id, outcome_id, days)
+    """Each target subject's first entry, labelled by every qualifying event of the outcome."""
+    library = CohortLibrary.of(clinical, [target_id, outcome_id])
+    if not library.rules and library.plain.accepted[target_id].event_limit == "First":
+        # The first observed day is then the entry, so one pass over the events serves both cohorts.
+        return label_first_events(library.plain.observed_days(), target_id, outcome_id, days)
+    entries = library.entries(target_id).toDF("person_id", "event_date", "exit_date")
+    both = enumerate([entries, library.qualifying_days(outcome_id)])
+    return label_first_events(union_all(rows.withColumn(COHORT_ID, F.lit(role)) for role, rows in both), 0, 1, days)
 
 
 def outcome_time_at_risk(
@@ -81,12 +88,14 @@ def outcome_cumulative_incidence(
 
 
 def target_and_other_cohorts(clinical: ClinicalSource, target_id: int) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Build the whole library; return the target's first entries, all other entries and the other cohorts' ids."""
+    """The first entries of any target, and the entries and ids of all other plain cohorts of the library."""
     builder = CohortBuilder(clinical)
-    require_buildable([target_id], builder.ids, builder.rejected)
     entries, is_target = materialize(builder.cohorts()), F.col(COHORT_ID) == target_id
     other_ids = [cohort_id for cohort_id in builder.ids if cohort_id != target_id]
-    target = entries.where(is_target) if builder.enters_once(target_id) else first_entries(entries.where(is_target))
+    if builder.enters_once(target_id):
+        target = entries.where(is_target)
+    else:
+        target = materialize(first_entries(CohortLibrary.of(clinical, [target_id]).entries(target_id)))
     return target.select(*ENTRY_KEY), entries.where(~is_target), other_ids
 
 

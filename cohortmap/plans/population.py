@@ -6,15 +6,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmap.operators.cohorts import CohortBuilder, first_entries
 from cohortmap.operators.features import FeatureSet
 from cohortmap.operators.labels import label_at_any_time
+from cohortmap.operators.rule_cohorts import CohortLibrary
 from cohortmap.operators.splitting import split_where
 from cohortmap.sources.clinical import ClinicalSource
 from cohortmap.sources.cohort_table import COHORT_ID
 from cohortmap.sources.workspace import materialize
 
-# Unless told otherwise, jobs take these rows of the source's cohort_definition table.
+# Unless told otherwise, jobs take the source's definitions with these ids. Any buildable one may be named.
 TARGET_ID = 1
 OUTCOME_ID = 2
 EXPOSURE_ID = 3
@@ -28,12 +28,12 @@ class StudyPopulation:
 
     def __init__(self, spark: SparkSession, location: str, target_id: int, *other_ids: int):
         self.source = ClinicalSource(spark, location)
-        self.builder = CohortBuilder.of(self.source, {target_id, *other_ids})
+        self.library = CohortLibrary.of(self.source, {target_id, *other_ids})
         self.target_id = target_id
 
     @cached_property
     def _entries(self) -> DataFrame:
-        return materialize(self.builder.cohorts())
+        return materialize(self.library.cohorts())
 
     def cohort(self, cohort_id: int) -> DataFrame:
         return self._entries.where(F.col(COHORT_ID) == cohort_id).drop(COHORT_ID)
@@ -41,8 +41,7 @@ class StudyPopulation:
     @property
     def target(self) -> DataFrame:
         """One entry per target subject: the first, where the definition lets a subject enter again."""
-        entries = self.cohort(self.target_id)
-        return entries if self.builder.enters_once(self.target_id) else first_entries(entries)
+        return self.library.index_entries(self.target_id, self.cohort(self.target_id))
 
     def features(self, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
         return feature_set.matrix(self.target, self.source)

@@ -15,36 +15,41 @@ from cohortmap.operators.features import FeatureSet
 from cohortmap.operators.incremental import merge_into_cohorts, touched_entries, with_previous_start
 from cohortmap.plans.population import OUTCOME_ID, TARGET_ID
 from cohortmap.sources.clinical import ClinicalSource
-from cohortmap.sources.cohort_table import CohortTable
+from cohortmap.sources.cohort_table import COHORT_KEY
+from cohortmap.sources.event_history import EventHistory
+from cohortmap.sources.sorted_tables import near_keys
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize, new_folder
 
 
 class MaintainedCohorts:
-    """First-event cohorts in the table `cohort` of an output folder."""
+    """First-event cohorts in the table `current_cohorts` of an output folder."""
 
     def __init__(self, spark: SparkSession, source: str, output: str, cohort_ids: Sequence[int]):
         self.builder = CohortBuilder.of(ClinicalSource(spark, source), cohort_ids).for_many_deliveries()
-        self.table = CohortTable(spark, f"{output}/cohort")
+        self.table = UpsertTable(spark, f"{output}/current_cohorts", COHORT_KEY)
 
     def build(self, loaded_before: datetime) -> None:
         earlier = self.builder.source.loaded_before(loaded_before, self.builder.tables)
-        self.table.replace(self.builder.cohorts(self.builder.matching_events(earlier)), self.builder.ids)
+        self.table.rewrite(materialize(self.builder.cohorts(self.builder.matching_events(earlier))))
 
     def merge(self, loaded_from: datetime) -> None:
-        self.table.require_stored(self.builder.ids)
         merge_into_cohorts(self.table, self.builder, self.builder.source.loaded_from(loaded_from, self.builder.tables))
 
 
 class MaintainedFeatures:
-    """A target cohort, and its feature matrix in the table `current_features` of an output folder."""
+    """A target cohort, and its feature matrix in the table `current_features` of an output folder.
+
+    The columns that the features need are kept by person in `events`, so that a merge finds the history of the
+    patients that it touches without scanning everyone's.
+    """
 
     def __init__(
         self, spark: SparkSession, source: str, output: str, target_id: int, feature_set: FeatureSet = FeatureSet()
     ):
         self.cohorts = MaintainedCohorts(spark, source, output, [target_id])
         self.table = UpsertTable(spark, f"{output}/current_features", ["subject_id"])
-        self._target_id = target_id
+        self.history = EventHistory(spark, f"{output}/events", feature_set.tables)
         self._feature_set = feature_set
         self._source = self.cohorts.builder.source
         self._event_tables = list(dict.fromkeys([*self.cohorts.builder.tables, *feature_set.tables]))
@@ -55,7 +60,8 @@ class MaintainedFeatures:
     def build(self, loaded_before: datetime) -> None:
         self.cohorts.build(loaded_before)
         earlier = self._source.loaded_before(loaded_before, self._event_tables)
-        self.table.rewrite(self._matrix(self.cohorts.table.cohort(self._target_id), earlier))
+        self.history.rewrite(earlier, self._feature_set.tables)
+        self.table.rewrite(materialize(self._matrix(self.cohorts.table.read(), earlier)))
 
     def merge(self, loaded_from: datetime) -> None:
         """Recompute only the subjects with a newly loaded row in their window.
@@ -63,10 +69,12 @@ class MaintainedFeatures:
         A subject whose moved window holds nothing that counts loses its row, as in a full rebuild.
         """
         self.cohorts.merge(loaded_from)
-        entries = self.cohorts.table.cohort(self._target_id)
         delivery = self._source.loaded_from(loaded_from, self._event_tables)
+        self.history.add(delivery, self._feature_set.tables)
+        patients = delivery.all_events(self._event_tables).selectExpr("person_id AS subject_id")
+        entries = materialize(self.cohorts.table.read(where=near_keys(patients, "subject_id")))
         touched = touched_entries(entries, delivery, self._event_tables, self._feature_set.lookback_days)
-        self.table.upsert(self._matrix(touched, self._source), keys=touched)
+        self.table.upsert(self._matrix(touched, self.history.around(touched, self._source)), keys=touched)
 
 
 def cohort_incremental_merge(
@@ -83,10 +91,10 @@ def cohort_incremental_merge(
     """
     cohorts = MaintainedCohorts(spark, source, output or new_folder(spark, "refresh"), cohort_ids)
     cohorts.build(cutoff)
-    first_build = materialize(cohorts.table.read(cohort_ids))
+    first_build = cohorts.table.read()
     for _ in range(attempts):
         cohorts.merge(cutoff)
-    return with_previous_start(cohorts.table.read(cohort_ids), first_build)
+    return with_previous_start(cohorts.table.read(), first_build)
 
 
 def feature_incremental_merge(

@@ -1,30 +1,34 @@
 """The prediction study: from clinical tables and two cohort definitions to held-out AUCs.
 
-Every stage reads the stored output of the one before and replaces its own, and refuses an input that was not
-written to its end. After a stop at any point, running the study again is all that is needed.
+Every stage reads the stored output of the one before and replaces its own. It refuses an input that was not written
+to its end, or that is older than an earlier stage. After a stop at any point, running the study again is all that is
+needed.
 
-Below the output folder: `cohort` (Parquet), `features`, `labelled`, `train` and `test` (CSV), and
-`encoding.json`.
+Below the output folder: `cohort` (Parquet), `features`, `labelled`, `train` and `test` (CSV), `encoding.json`,
+`models`, `reports`, and `finished_stages.txt`.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmap.errors import SettingsError, SingleClassError
 from cohortmap.frames import small_table, union_all
-from cohortmap.operators import models
-from cohortmap.operators.cohorts import first_entries, require_buildable
+from cohortmap.operators import model_search, models
+from cohortmap.operators.cohorts import require_buildable
 from cohortmap.operators.encoding import Encoding
 from cohortmap.operators.evaluation import roc_auc
 from cohortmap.operators.features import LOOKBACK_DAYS, REFERENCE_YEAR, FeatureSet
 from cohortmap.operators.labels import TIME_AT_RISK, entries_as_events, label_at_any_time, label_in_time_at_risk
+from cohortmap.operators.model_store import ModelStore, StoredModel
 from cohortmap.operators.profiling import profile
 from cohortmap.operators.rule_cohorts import CohortLibrary
 from cohortmap.operators.splitting import split_at_random
-from cohortmap.plans.study_settings import StudySettings, default_settings_text
+from cohortmap.plans.study_settings import CohortChoice, StudySettings, default_settings_text
 from cohortmap.reporting import report
 from cohortmap.session import in_parallel
 from cohortmap.sources.clinical import ClinicalSource
@@ -32,10 +36,12 @@ from cohortmap.sources.cohort_table import COHORT_ID, CohortTable
 from cohortmap.sources.csv_tables import read_csv, write_csv
 from cohortmap.sources.definitions import read_definition_file
 from cohortmap.sources.files import exists, write_bytes
+from cohortmap.sources.progress import Progress
 from cohortmap.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+STAGES = ("cohorts", "features", "labels", "matrix", "models")
 SPLITS = ("train", "test")
 AUC_PLACES = 4
 
@@ -49,6 +55,8 @@ class Study:
         self.source = ClinicalSource(spark, settings.source)
         self.cohort_ids = [settings.target.id, settings.outcome.id]
         self.cohort_table = CohortTable(spark, self.path("cohort"))
+        self.model_store = ModelStore(spark, self.path("models"))
+        self.progress = Progress(spark, self.path("finished_stages.txt"), STAGES)
         self.library = CohortLibrary(self.source, self._definitions())
         require_buildable(self.cohort_ids, self.library.ids, self.library.rejected)
 
@@ -56,21 +64,35 @@ class Study:
         return f"{self.settings.output}/{name}"
 
     def _definitions(self) -> DataFrame:
-        choices = (self.settings.target, self.settings.outcome)
-        found = [read_definition_file(self.spark, each.definition, each.id) for each in choices if each.definition]
-        if stored_ids := [each.id for each in choices if not each.definition]:
-            found.append(self.source.definitions().where(F.col(COHORT_ID).isin(stored_ids)))
+        found, ids_by_table = [], defaultdict(list)
+        for choice in (self.settings.target, self.settings.outcome):
+            if choice.definition:
+                found.append(read_definition_file(self.spark, choice.definition, choice.id))
+            else:
+                ids_by_table[choice.table].append(choice.id)
+        for table, ids in ids_by_table.items():
+            stored = self.source.definitions(table) if table else self.source.definitions_of(ids)
+            found.append(stored.where(F.col(COHORT_ID).isin(ids)))
         return union_all(found)
 
     def store_cohorts(self) -> dict[int, int]:
         """Replace the target and outcome cohorts, keeping any others, and return their row counts by id."""
-        return self.cohort_table.replace(self.library.cohorts(), self.cohort_ids)
+        with self.progress.running("cohorts"):
+            counts = self.cohort_table.replace(self.library.cohorts(), self.cohort_ids)
+        choices = {"target": self.settings.target, "outcome": self.settings.outcome}
+        sizes = [(role, each.label or role, each.id, counts[each.id]) for role, each in choices.items()]
+        schema = f"role string, label string, {COHORT_ID} bigint, row_count bigint"
+        report("Cohorts", small_table(self.spark, sizes, schema), self.settings.output)
+        return counts
+
+    def _cohort(self, choice: CohortChoice) -> DataFrame:
+        entries = self.cohort_table.cohort(choice.id)
+        self.progress.require("cohorts")
+        return entries
 
     def index_dates(self) -> DataFrame:
         """One stored entry per target subject: the first, where the definition lets a subject enter again."""
-        target_id = self.settings.target.id
-        entries = self.cohort_table.cohort(target_id)
-        return entries if self.library.plain.enters_once(target_id) else first_entries(entries)
+        return self.library.index_entries(self.settings.target.id, self._cohort(self.settings.target))
 
     @cached_property
     def _feature_columns(self) -> dict[str, str]:
@@ -78,29 +100,31 @@ class Study:
 
     def write_features(self) -> None:
         matrix = self.settings.features.matrix(self.index_dates(), self.source)
-        write_csv(matrix.select(*self._feature_columns), self.path("features"))
+        with self.progress.running("features"):
+            write_csv(matrix.select(*self._feature_columns), self.path("features"))
 
     def features(self) -> DataFrame:
+        self.progress.require("features")
         return read_csv(self.spark, self.path("features"), self._feature_columns)
 
     def write_labels(self) -> None:
-        outcome_entries = self.cohort_table.cohort(self.settings.outcome.id)
+        outcome_entries = self._cohort(self.settings.outcome)
         if self.settings.time_at_risk is None:
             labelled = label_at_any_time(self.features(), outcome_entries)
         else:
             events = self._outcome_events(outcome_entries)
             labels = label_in_time_at_risk(self.index_dates(), events, self.settings.time_at_risk)
             labelled = self.features().join(labels.select("subject_id", "outcome"), "subject_id")
-        write_csv(labelled, self.path("labelled"))
+        with self.progress.running("labels"):
+            write_csv(labelled, self.path("labelled"))
 
     def _outcome_events(self, outcome_entries: DataFrame) -> DataFrame:
-        """Of a plain definition, every qualifying event, so that recurrences count; else the cohort's entries."""
-        outcome_id = self.settings.outcome.id
-        if outcome_id in self.library.rules:
-            return entries_as_events(outcome_entries)
-        return self.library.plain.only(outcome_id).observed_days()
+        if self.settings.count_recurrences:
+            return materialize(self.library.qualifying_days(self.settings.outcome.id))
+        return entries_as_events(outcome_entries)
 
     def labelled(self) -> DataFrame:
+        self.progress.require("labels")
         return read_csv(self.spark, self.path("labelled"), {**self._feature_columns, "outcome": "int"})
 
     def write_model_matrix(self) -> dict[str, int]:
@@ -109,31 +133,56 @@ class Study:
         rows = split_at_random(materialize(self.labelled()), self.settings.train_fraction, self.settings.seed)
         fitted_on = rows.where("split = 'train'") if self.settings.fit_encoding_on_train else rows
         encoding = self.settings.features.fit_encoding(fitted_on)
-        encoding.save(self.spark, self.path("encoding.json"))
 
         def write(split: str) -> int:
             part = rows.where(F.col("split") == split)
             write_csv(encoding.apply(part, ["subject_id", "outcome"]), self.path(split))
             return part.count()
 
-        train_count, test_count = in_parallel(self.spark, write, SPLITS)
+        with self.progress.running("matrix"):
+            encoding.save(self.spark, self.path("encoding.json"))
+            train_count, test_count = in_parallel(self.spark, write, SPLITS)
         sizes = {"train_count": train_count, "test_count": test_count, "feature_count": len(encoding.feature_names)}
         log.info("Train: %(train_count)d rows, test: %(test_count)d rows, %(feature_count)d features", sizes)
         return sizes
 
+    def encoding(self) -> Encoding:
+        self.progress.require("matrix")
+        return Encoding.load(self.spark, self.path("encoding.json"))
+
     def model_matrix(self) -> tuple[DataFrame, list[str]]:
         """The stored train and test rows with their `split`, and the names of their features."""
-        names = Encoding.load(self.spark, self.path("encoding.json")).feature_names
+        names = self.encoding().feature_names
         columns = {"subject_id": "bigint", "outcome": "int", **dict.fromkeys(names, "double")}
         parts = [read_csv(self.spark, self.path(split), columns).withColumn("split", F.lit(split)) for split in SPLITS]
         return union_all(parts), names
 
+    def train_models(self) -> dict[str, StoredModel]:
+        """Fit the models on the stored train rows, test them and save them. If train lacks a class, there are none."""
+        matrix, encoding, seed = models.assemble(*self.model_matrix()), self.encoding(), self.settings.seed
+        estimators = self.settings.estimators()
+        if self.settings.tune:
+            candidates = model_search.tuning_candidates()
+            estimators["tuned"] = candidates[next(iter(model_search.cross_validate(candidates, matrix, seed=seed)))]
+        fitted = {
+            name: StoredModel(models.RiskModel(encoding, model), models.settings_of(model), auc)
+            for name, (model, auc) in models.fit_and_test(estimators, matrix, seed).items()
+        }
+        with self.progress.running("models"):
+            self.model_store.replace(fitted)
+        return fitted
+
+    def saved_models(self) -> dict[str, StoredModel]:
+        self.progress.require("models")
+        return self.model_store.load()
+
     def compare_models(self) -> DataFrame:
-        """Fit each `model` on the stored train rows and give its rounded `auc` on the stored test rows."""
-        matrix = models.assemble(*self.model_matrix())
-        aucs = models.compare_models(self.settings.estimators(), matrix, self.settings.seed)
+        """Train and save each `model`, and report its rounded `auc` on the stored test rows."""
+        aucs = dict.fromkeys(self.settings.models) | {name: each.test_auc for name, each in self.train_models().items()}
         rounded = [(name, None if auc is None else round(auc, AUC_PLACES)) for name, auc in aucs.items()]
-        return small_table(self.spark, rounded, "model string, auc double")
+        table = small_table(self.spark, rounded, "model string, auc double")
+        report("Test AUC", table, self.settings.output)
+        return table
 
     def run_data_stages(self) -> None:
         """Cohorts, features and labels."""
@@ -141,13 +190,19 @@ class Study:
         self.write_features()
         self.write_labels()
 
+    def run_stage(self, stage: str) -> None:
+        """Run one of the `STAGES` alone, from the stored output of the one before."""
+        steps = self.store_cohorts, self.write_features, self.write_labels, self.write_model_matrix, self.compare_models
+        self.source.check(self.settings.features.tables)
+        steps[STAGES.index(stage)]()
+
     def run(self) -> DataFrame:
         """All stages. Returns one row per model, with its test AUC and the sizes of cohorts, splits and matrix."""
-        self.source.check()
-        report("Tables of the source", self.source.inventory())
+        self.source.check(self.settings.features.tables)
+        report("Tables of the source", self.source.inventory(), self.settings.output)
         counts = self.store_cohorts()
         self.write_features()
-        report("Feature profile", profile(self.features()))
+        report("Feature profile", profile(self.features()), self.settings.output)
         self.write_labels()
         sizes = {"target_count": counts[self.settings.target.id], "outcome_count": counts[self.settings.outcome.id]}
         sizes |= self.write_model_matrix()
@@ -159,7 +214,14 @@ def _with_counts(rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
 
 
 def open_study(spark: SparkSession, source: str, output: str | None = None, **settings) -> Study:
-    """A study with `StudySettings` given as arguments. Without `output`, it writes to a new shared folder."""
+    """A study with `StudySettings` given as arguments. Without `output`, it writes to a new shared folder.
+
+    `target_id` and `outcome_id` choose any two of the source's buildable definitions. All the jobs below pass their
+    further arguments on to here.
+    """
+    for role in ("target", "outcome"):
+        if f"{role}_id" in settings:
+            settings[role] = CohortChoice(settings.pop(f"{role}_id"))
     return Study(spark, StudySettings(source, output or new_folder(spark, "study"), **settings))
 
 
@@ -169,18 +231,23 @@ def run_study(spark: SparkSession, settings_path: str) -> DataFrame:
 
 
 def start_study(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Run the `study.toml` of an output folder, first writing one with default settings if there is none."""
-    settings_path = f"{output or new_folder(spark, 'study')}/study.toml"
+    """Run the `study.toml` of an output folder, first writing one with default settings if there is none.
+
+    A settings file that names another source is refused.
+    """
+    settings_path, clinical = f"{output or new_folder(spark, 'study')}/study.toml", ClinicalSource(spark, source)
     if not exists(spark, settings_path):
-        clinical = ClinicalSource(spark, source)
         clinical.check()
         write_bytes(spark, settings_path, default_settings_text(clinical.full_location).encode())
-    return run_study(spark, settings_path)
+    settings = StudySettings.load(spark, settings_path)
+    if ClinicalSource(spark, settings.source).full_location != clinical.full_location:
+        raise SettingsError(f"{settings_path} is a study of {settings.source}, not of {source}")
+    return Study(spark, settings).run()
 
 
-def study_cohorts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def study_cohorts(spark: SparkSession, source: str, output: str | None = None, **settings) -> DataFrame:
     """Build and store the target and outcome cohorts, and return them as stored."""
-    study = open_study(spark, source, output)
+    study = open_study(spark, source, output, **settings)
     study.store_cohorts()
     return study.cohort_table.read(study.cohort_ids)
 
@@ -191,35 +258,58 @@ def feature_matrix(
     output: str | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     reference_year: int = REFERENCE_YEAR,
+    **settings,
 ) -> DataFrame:
     """Run the study as far as the feature CSV: one row per target patient, from their last year of care."""
     features = FeatureSet(lookback_days=lookback_days, reference_year=reference_year)
-    study = open_study(spark, source, output, features=features)
+    study = open_study(spark, source, output, features=features, **settings)
     study.store_cohorts()
     study.write_features()
     return study.features()
 
 
-def feature_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def feature_profile(spark: SparkSession, source: str, output: str | None = None, **settings) -> DataFrame:
     """Summarize every column of the feature CSV, to catch a bad extraction before modelling."""
-    return profile(feature_matrix(spark, source, output))
+    return profile(feature_matrix(spark, source, output, **settings))
 
 
-def outcome_label(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def outcome_label(spark: SparkSession, source: str, output: str | None = None, **settings) -> DataFrame:
     """Run the study as far as the labelled CSV: the features, and whether the patient ever has the outcome."""
-    study = open_study(spark, source, output)
+    study = open_study(spark, source, output, **settings)
     study.run_data_stages()
     return study.labelled()
 
 
-def model_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def model_matrix(spark: SparkSession, source: str, output: str | None = None, **settings) -> DataFrame:
     """Run the study as far as the train and test CSVs, and return them with one row per subject and feature."""
-    study = open_study(spark, source, output)
+    study = open_study(spark, source, output, **settings)
     study.run_data_stages()
     study.write_model_matrix()
     return models.in_long_form(*study.model_matrix())
 
 
+def study_model_store(spark: SparkSession, source: str, output: str | None = None, **settings) -> DataFrame:
+    """Save the study's models and the tuned winner, and score every patient's raw features from the saved files.
+
+    `fitted_probability` is what the model gave before it was saved, and `probability` what the reloaded copy gives.
+    """
+    study = open_study(spark, source, output, **{"tune": True, **settings})
+    study.run_data_stages()
+    study.write_model_matrix()
+    fitted = study.train_models()
+    if not fitted:
+        raise SingleClassError("The training subjects lack a class: both outcomes 0 and 1 must occur")
+    matrix, features = materialize(models.assemble(*study.model_matrix())), materialize(study.features())
+    before = union_all(
+        models.score(each.model.classifier, matrix).withColumn("model", F.lit(name)) for name, each in fitted.items()
+    )
+    after = union_all(
+        model.score(features, ["subject_id"]).withColumns({"model": F.lit(name), "test_auc": F.lit(auc).cast("double")})
+        for name, (model, _, auc) in study.saved_models().items()
+    )
+    return before.withColumnRenamed("probability", "fitted_probability").join(after, ["model", "subject_id"])
+
+
 def model_comparison(spark: SparkSession, source: str, output: str | None = None, **settings) -> DataFrame:
     """Train the `models` of the settings on the train CSV, and compare their AUC on the test CSV."""
     study = open_study(spark, source, output, **settings)
@@ -237,15 +327,17 @@ def time_at_risk_study(
     age_at_index: bool = True,
     time_at_risk: tuple[int, int] = TIME_AT_RISK,
     model: str = "random_forest",
+    **settings,
 ) -> DataFrame:
     """Every patient's risk under the design that avoids leakage: age at entry, and an outcome that follows it."""
-    features = FeatureSet(age_at_index=age_at_index)
-    study = open_study(spark, source, output, features=features, time_at_risk=time_at_risk, models={model: {}})
+    settings |= {"features": FeatureSet(age_at_index=age_at_index), "time_at_risk": time_at_risk, "models": {model: {}}}
+    study = open_study(spark, source, output, **settings)
     estimator = study.settings.estimators()[model]
     study.run_data_stages()
     study.write_model_matrix()
     matrix = models.assemble(*study.model_matrix())
     risks = materialize(models.fit_and_score(estimator, matrix, study.settings.seed))
-    report("Test AUC", roc_auc(risks.where("split = 'test'").withColumnRenamed("probability", "score"), "split"))
+    test_scores = risks.where("split = 'test'").withColumnRenamed("probability", "score")
+    report("Test AUC", roc_auc(test_scores, "split"), study.settings.output)
     ages = study.labelled().select("subject_id", F.col("age").alias("age_at_index" if age_at_index else "age"))
     return ages.join(risks, "subject_id")

@@ -1,34 +1,43 @@
 """The settings of a prediction study. `examples/study.toml` shows them all."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.ml import Estimator
 from pyspark.sql import SparkSession
 
-from cohortmap.operators.features import EXTRA_BLOCKS, STANDARD_BLOCKS, FeatureSet
+from cohortmap.operators.features import EXTRA_BLOCKS, STANDARD_BLOCKS, Feature, FeatureBlock, FeatureSet, Summary
 from cohortmap.operators.models import MODEL_KINDS
 from cohortmap.operators.splitting import DEFAULT_SEED, TRAIN_FRACTION
 from cohortmap.plans.population import OUTCOME_ID, TARGET_ID
+from cohortmap.sources.clinical import EventTable
 from cohortmap.sources.settings import choose, load_settings
 from cohortmap.sources.tables import is_folder
 
 
 @dataclass(frozen=True)
 class CohortChoice:
-    """A cohort's id, and the file that defines it; without one, the source's definition of that id holds."""
+    """A cohort's id, a `label` for reports, and where its definition is.
+
+    That is the file `definition`, or else the row with this id in the source's `table`. If neither is named, the id is
+    looked up in the source's usual tables of definitions.
+    """
 
     id: int
     definition: str | None = None
+    label: str | None = None
+    table: str | None = None
 
 
 @dataclass(frozen=True)
 class StudySettings:
     """Without `time_at_risk`, an outcome at any date counts; with it, only one on those days after entry.
 
-    `models` maps a model's name to its arguments; `kind` is needed where the name is not itself a kind.
+    In the time at risk, every event that qualifies for the outcome counts, or without `count_recurrences` only the
+    start of an entry in the outcome cohort. `models` maps a model's name to its arguments; `kind` is needed where the
+    name is not itself a kind. With `tune`, the winner of a cross-validated search joins them as `tuned`.
     """
 
     source: str
@@ -37,10 +46,12 @@ class StudySettings:
     outcome: CohortChoice = CohortChoice(OUTCOME_ID)
     features: FeatureSet = FeatureSet()
     time_at_risk: tuple[int, int] | None = None
+    count_recurrences: bool = True
     train_fraction: float = TRAIN_FRACTION
     fit_encoding_on_train: bool = False
     seed: int = DEFAULT_SEED
     models: Mapping[str, Mapping] = field(default_factory=lambda: {kind: {} for kind in MODEL_KINDS})
+    tune: bool = False
 
     def __post_init__(self):
         if self.target.id == self.outcome.id:
@@ -65,7 +76,8 @@ class StudySettings:
             content[role] = CohortChoice(**content[role])
         features = content.get("features", {})
         extras = tuple(choose(EXTRA_BLOCKS, name) for name in features.pop("extra_blocks", ()))
-        content["features"] = FeatureSet(blocks=STANDARD_BLOCKS + extras, **features)
+        declared = tuple(declared_block(**table) for table in features.pop("tables", ()))
+        content["features"] = FeatureSet(blocks=STANDARD_BLOCKS + extras + declared, **features)
         settings = cls(**content)
         # A mistyped model should fail now, and not after hours of feature extraction.
         settings.estimators()
@@ -78,6 +90,40 @@ class StudySettings:
         return {name: estimator(**{"kind": name, **arguments}) for name, arguments in self.models.items()}
 
 
+def declared_block(
+    name: str,
+    date_column: str,
+    features: Sequence[Mapping],
+    person_column: str = "person_id",
+    id_column: str | None = None,
+    concept_column: str | None = None,
+    mapped_only: bool = False,
+) -> FeatureBlock:
+    """The features of any table with a person and a date, as a settings file declares them."""
+    value_columns = {}
+
+    def feature(name: str, summary: str, column: str | None = None, type: str = "double") -> Feature:
+        kind = choose({each.name.lower(): each for each in Summary}, summary)
+        if kind in (Summary.ANCESTORS, Summary.CONCEPTS, Summary.SUM_PER_ANCESTOR) and not concept_column:
+            raise ValueError(f"the feature {name} needs a concept_column")
+        if kind in (Summary.ANCESTORS, Summary.CONCEPTS):
+            return Feature(name, kind)
+        if kind is Summary.DISTINCT_EVENTS:
+            if not id_column:
+                raise ValueError(f"the feature {name} needs an id_column")
+            return Feature(name, kind, "event_id")
+        if not column or type not in ("bigint", "double"):
+            raise ValueError(f"the feature {name} needs a column, of the type bigint or double")
+        value_columns[column] = type
+        return Feature(name, kind, column)
+
+    summaries = tuple(feature(**each) for each in features)
+    if not summaries or (mapped_only and not concept_column):
+        raise ValueError(f"the table {name} needs features, and a concept_column if it is mapped_only")
+    table = EventTable(name, None, id_column, concept_column, date_column, None, value_columns, person_column)
+    return FeatureBlock(table, summaries, mapped_only)
+
+
 def default_settings_text(source: str) -> str:
     """A settings file for the default study of a source, which writes into the file's own folder."""
     lines = [

@@ -16,26 +16,30 @@ from cohortmap.sources.tables import TableSource
 
 @dataclass(frozen=True)
 class EventTable:
-    """A table of dated, coded facts about patients. Rows that share an id are copies of each other."""
+    """A table of dated facts about patients. Rows that share an id are copies of each other.
+
+    A table that only serves features needs no criterion kind, and may lack the id and the concept.
+    """
 
     name: str
-    criterion_kind: str
-    id_column: str
-    concept_column: str
+    criterion_kind: str | None
+    id_column: str | None
+    concept_column: str | None
     date_column: str
     end_column: str | None = None
     value_columns: Mapping[str, str] = field(default_factory=dict, compare=False)
+    person_column: str = "person_id"
 
     @cached_property
     def columns(self) -> dict[str, str]:
         """Names and types of the columns that every source must have."""
-        return {
-            self.id_column: "bigint",
-            "person_id": "bigint",
-            self.concept_column: "bigint",
-            self.date_column: "date",
-            **self.value_columns,
-        }
+        ids = filter(None, (self.id_column, self.person_column, self.concept_column))
+        return {**dict.fromkeys(ids, "bigint"), self.date_column: "date", **self.value_columns}
+
+    @property
+    def identity(self) -> list[str]:
+        """The columns that tell a person's events apart."""
+        return [self.id_column] if self.id_column else [name for name in self.columns if name != self.person_column]
 
 
 CONDITIONS = EventTable(
@@ -105,6 +109,9 @@ REQUIRED_COLUMNS = {
     **{table.name: table.columns for table in EVENT_TABLES},
 }
 
+# The source's library of cohort definitions, and a further table in which a definition is looked up by its id.
+DEFINITION_TABLE, PHENOTYPE_TABLE = "cohort_definition", "phenotype_definition"
+
 DEFINITION_COLUMNS = {
     "cohort_definition_id": "bigint",
     "cohort_definition_name": "string",
@@ -115,17 +122,18 @@ DEFINITION_COLUMNS = {
 class ClinicalSource(TableSource):
     """The tables of one clinical database, with checked columns and uniform types."""
 
-    def check(self) -> None:
-        """Fail, naming every required table and column that the source lacks."""
-        self.open_ahead(REQUIRED_COLUMNS)
+    def check(self, further: Iterable[EventTable] = ()) -> None:
+        """Fail, naming every required or `further` table and column that is missing or of an unusable type."""
+        wanted = [*REQUIRED_COLUMNS.items(), *((table.name, table.columns) for table in further)]
+        self.open_ahead(name for name, _ in wanted)
         faults = []
-        for name, columns in REQUIRED_COLUMNS.items():
+        for name, columns in wanted:
             try:
-                self.require(name, columns)
+                self.require_types(name, columns)
             except SourceError as fault:
                 faults.append(str(fault))
         if faults:
-            raise SourceError("; ".join(faults))
+            raise SourceError("; ".join(dict.fromkeys(faults)))
 
     def persons(self) -> DataFrame:
         return self.read("person", REQUIRED_COLUMNS["person"])
@@ -136,30 +144,35 @@ class ClinicalSource(TableSource):
     def hierarchy(self) -> DataFrame:
         return self.read("concept_ancestor", REQUIRED_COLUMNS["concept_ancestor"])
 
-    def definitions(self) -> DataFrame:
-        return self.read("cohort_definition", DEFINITION_COLUMNS)
+    def definitions(self, table: str = DEFINITION_TABLE) -> DataFrame:
+        return self.read(table, DEFINITION_COLUMNS)
+
+    def definitions_of(self, ids: Iterable[int]) -> DataFrame:
+        """The definitions with some ids, from whichever of the two tables of definitions the source has."""
+        tables = [name for name in (DEFINITION_TABLE, PHENOTYPE_TABLE) if name in self.names()] or [DEFINITION_TABLE]
+        self.open_ahead(tables)
+        return union_all(map(self.definitions, tables)).where(F.col("cohort_definition_id").isin(list(ids)))
 
     def events(self, table: EventTable, values: Iterable[str] = (), with_end: bool = False) -> DataFrame:
         """An event table as `event_table`, `event_id`, `person_id`, `concept_id` and `event_date`.
 
-        `values` adds value columns under their own names. `with_end` adds `event_end_date` as recorded,
-        which is null in tables whose events have no end.
+        `values` adds value columns under their own names. `with_end` adds `event_end_date` as recorded. An id, a
+        concept or an end that the table does not have is null.
         """
-        types = dict(table.columns)
-        renamed = {
-            table.id_column: "event_id",
-            "person_id": "person_id",
-            table.concept_column: "concept_id",
-            table.date_column: "event_date",
-            **{name: name for name in values},
+        wanted = {
+            "event_id": (table.id_column, "bigint"),
+            "person_id": (table.person_column, "bigint"),
+            "concept_id": (table.concept_column, "bigint"),
+            "event_date": (table.date_column, "date"),
+            **{name: (name, table.value_columns[name]) for name in values},
+            **({"event_end_date": (table.end_column, "date")} if with_end else {}),
         }
-        if with_end and table.end_column:
-            types[table.end_column] = "date"
-            renamed[table.end_column] = "event_end_date"
-        events = self.read(table.name, {name: types[name] for name in renamed}).toDF(*renamed.values())
-        if with_end and not table.end_column:
-            events = events.withColumn("event_end_date", F.lit(None).cast("date"))
-        return events.select(F.lit(table.name).alias("event_table"), "*")
+        rows = self.require(table.name, [column for column, _ in wanted.values() if column])
+        casts = [
+            f"CAST({f'`{column}`' if column else 'NULL'} AS {data_type}) AS `{name}`"
+            for name, (column, data_type) in wanted.items()
+        ]
+        return rows.select(F.lit(table.name).alias("event_table"), *map(F.expr, casts))
 
     def all_events(self, tables: Sequence[EventTable] = EVENT_TABLES) -> DataFrame:
         self.open_ahead(table.name for table in tables)

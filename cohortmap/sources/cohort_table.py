@@ -17,6 +17,9 @@ COHORT_ID = "cohort_definition_id"
 ENTRY_COLUMNS = ("subject_id", "cohort_start_date", "cohort_end_date")
 COHORT_COLUMNS = (COHORT_ID, *ENTRY_COLUMNS)
 
+# What is replaced together when cohorts are kept current: a subject's entries in one cohort.
+COHORT_KEY = ("subject_id", COHORT_ID)
+
 _ENTRY_SCHEMA = "subject_id bigint, cohort_start_date date, cohort_end_date date"
 _SCHEMA = f"{COHORT_ID} bigint, {_ENTRY_SCHEMA}"
 
@@ -81,14 +84,3 @@ class CohortTable:
                 self._store_as_empty(cohort_id)
             log.info("Cohort %d: %d rows stored in %s", cohort_id, count, self.path)
         return counts
-
-    def upsert(self, entries: DataFrame) -> None:
-        """Replace the stored entries of each cohort and subject in `entries`.
-
-        Only cohorts that have such a row are rewritten, so an empty update writes nothing.
-        """
-        changes = materialize(entries.select(*COHORT_COLUMNS))
-        changed_ids = [row[COHORT_ID] for row in changes.select(COHORT_ID).distinct().collect()]
-        if changed_ids:
-            kept = self.read(changed_ids).join(changes, [COHORT_ID, "subject_id"], "left_anti")
-            self.replace(kept.unionByName(changes), changed_ids)

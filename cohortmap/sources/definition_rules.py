@@ -10,7 +10,7 @@ from datetime import date
 from typing import Self
 
 from cohortmap.errors import DefinitionError
-from cohortmap.sources.clinical import DRUGS, EVENT_TABLES, EventTable
+from cohortmap.sources.clinical import DRUGS, EVENT_TABLES, VISITS, EventTable
 from cohortmap.sources.definitions import PLAIN_FIELDS
 
 # The vocabulary of the definition format: attributes and the columns they test, and comparison operators.
@@ -21,6 +21,7 @@ _RANGE_ATTRIBUTES = {
     "ValueAsNumber": "value_as_number",
     "DaysSupply": "days_supply",
     "Quantity": "quantity",
+    "VisitLength": "visit_length",
 }
 _CONCEPT_ATTRIBUTES = {
     "Gender": "gender_concept_id",
@@ -38,6 +39,11 @@ PERSON_COLUMNS = frozenset({"age", "gender_concept_id", "race_concept_id", "ethn
 _ALWAYS_TESTABLE = PERSON_COLUMNS | {"event_date", "event_end_date"}
 
 
+def tested_values(table: EventTable) -> list[str]:
+    """The values of a table's events that a criterion may test."""
+    return [*table.value_columns, *(["visit_length"] if table == VISITS else [])]
+
+
 def _filled(section: Mapping, *understood: str) -> dict:
     """A section's fields that hold something; fails if one of them is not `understood`."""
     filled = {name: value for name, value in section.items() if value is not False and value not in (None, [], {})}
@@ -100,7 +106,7 @@ class Criterion:
         if not tables:
             raise DefinitionError(f"uses a criterion of kind {', '.join(section)}")
         body = section[tables[0].criterion_kind]
-        columns = _ALWAYS_TESTABLE.union(tables[0].value_columns)
+        columns = _ALWAYS_TESTABLE.union(tested_values(tables[0]))
         return cls(
             table=tables[0],
             concept_set_id=body.get("CodesetId"),
@@ -125,7 +131,7 @@ class DayWindow:
     to_event_end: bool
 
     @classmethod
-    def read(cls, section: Mapping, to_event_end: bool) -> Self:
+    def read(cls, section: Mapping) -> Self:
         def day(end: Mapping) -> int | None:
             return None if end.get("Days") is None else int(end["Days"]) * int(end["Coeff"])
 
@@ -134,7 +140,7 @@ class DayWindow:
             first_day=day(section["Start"]),
             last_day=day(section["End"]),
             from_index_end=bool(section.get("UseIndexEnd")),
-            to_event_end=bool(section.get("UseEventEnd", to_event_end)),
+            to_event_end=bool(section.get("UseEventEnd")),
         )
 
 
@@ -161,16 +167,20 @@ class EventCount:
         distinct = _DISTINCT_COLUMNS[occurrence.get("CountColumn", "DOMAIN_CONCEPT")]
         return cls(
             Criterion.read(filled["Criteria"]),
-            tuple(
-                DayWindow.read(filled[name], to_event_end=name == "EndWindow")
-                for name in ("StartWindow", "EndWindow")
-                if name in filled
-            ),
+            tuple(DayWindow.read(filled[name]) for name in ("StartWindow", "EndWindow") if name in filled),
             *bounds,
             distinct=distinct if "IsDistinct" in occurrence else None,
             within_observation="IgnoreObservationPeriod" not in filled,
         )
 
+    @property
+    def reach(self) -> tuple[int, int] | None:
+        """The first and last day, from the index event's start, on which a counted event can start; None if open."""
+        for window in self.windows:
+            if None not in (window.first_day, window.last_day) and not (window.from_index_end or window.to_event_end):
+                return window.first_day, window.last_day
+        return None
+
 
 @dataclass(frozen=True, eq=False)
 class Group:
@@ -293,6 +303,10 @@ class CohortRules:
             era_pad=int(filled["CollapseSettings"]["EraPad"]),
             period=(period.get("StartDate"), period.get("EndDate")),
         )
+        if filled["CollapseSettings"].get("CollapseType") not in (None, "ERA"):
+            raise DefinitionError(f"uses CollapseType {filled['CollapseSettings']['CollapseType']}")
+        if any(item.get("includeMapped") for each in filled["ConceptSets"] for item in each["expression"]["items"]):
+            raise DefinitionError("uses includeMapped")
         declared = {None, *(concept_set["id"] for concept_set in filled["ConceptSets"])}
         for criterion in rules.criteria():
             if criterion.concept_set_id not in declared:

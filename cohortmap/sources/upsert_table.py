@@ -2,16 +2,18 @@
 
 Each update writes only its changed rows, into a numbered folder; a read takes every key from the newest
 finished folder that has it. Earlier updates are never touched, so a stop in mid-write loses nothing, a frame that
-was read keeps its rows, and repeating the last update under the same number is harmless.
+was read keeps its rows, and repeating the last update under the same number is harmless. Files are sorted by the
+first column of the key, so a read of a few of its values skips nearly all pages.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmap.errors import IncompleteOutputError, SettingsError
 from cohortmap.sources.files import exists, is_complete, list_names, replace_output
+from cohortmap.sources.sorted_tables import SMALL_PAGES, near_keys
 
 
 class UpsertTable:
@@ -50,17 +52,23 @@ class UpsertTable:
     def is_started(self, before: int | None = None) -> bool:
         return bool(self._folders_in_use(before))
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as of the update before `before`; with `keys`, only theirs."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those as of the update before `before`.
+
+        With `keys`, whose first column must be an integer, only theirs are read; `where` is a condition on the key.
+        """
         folders = self._folders_in_use(before)
         if not folders:
             raise IncompleteOutputError(f"Nothing has been stored in {self.path}")
         *later, oldest = folders
-        stored = self._of_keys(self.spark.read.parquet(oldest), keys)
+        wanted = F.lit(True) if where is None else where
+        if keys is not None:
+            wanted &= near_keys(keys, self.key[0])
+        stored = self._of_keys(self.spark.read.parquet(oldest).where(wanted), keys)
         if later:
             # Only the changes are ranked. While they are small, the bulk of the table is read without a shuffle.
             scan = self.spark.read.schema(stored.schema).option("basePath", self.path).parquet(*later)
-            changes = self._of_keys(scan, keys)
+            changes = self._of_keys(scan.where(wanted), keys)
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.col("update_no").cast("bigint").desc()))
             newest = changes.withColumn("_age", age).where("_age = 1")
             unchanged = stored.join(changes, self.key, "left_anti")
@@ -90,10 +98,11 @@ class UpsertTable:
         if keys is not None:
             changes = changes.join(keys.select(*self.key), self.key, "full").select(*changes.columns)
         folder = self._folder(update_no, "changes")
-        replace_output(changes, folder)
+        replace_output(changes.sortWithinPartitions(self.key[0]), folder, **SMALL_PAGES)
         if (update_no + 1) % self.full_copy_every == 0 and not is_complete(self.spark, self._folder(update_no, "full")):
             self._write_full_copy(self.read(), update_no)
         return self.spark.read.schema(changes.schema).parquet(folder).where("is_present").drop("is_present")
 
     def _write_full_copy(self, rows: DataFrame, update_no: int) -> None:
-        replace_output(rows.withColumn("is_present", F.lit(True)), self._folder(update_no, "full"))
+        in_order = rows.repartitionByRange(*self.key).sortWithinPartitions(self.key[0])
+        replace_output(in_order.withColumn("is_present", F.lit(True)), self._folder(update_no, "full"), **SMALL_PAGES)

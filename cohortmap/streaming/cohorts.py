@@ -20,8 +20,6 @@ from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize
 from cohortmap.streaming.arrivals import each_batch
 
-COHORT_KEY = (COHORT_ID, "subject_id")
-
 
 def diagnosis_builder(source: ClinicalSource, cohort_ids: Sequence[int]) -> CohortBuilder:
     """A builder for many batches, of cohorts that diagnoses alone decide."""

@@ -1,6 +1,6 @@
 """Store arriving event rows exactly once."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,16 @@ from cohortmap.frames import small_table
 from cohortmap.functions.dates import utc_date
 from cohortmap.sources.clinical import EventTable
 from cohortmap.sources.files import exists, list_names
+from cohortmap.sources.sorted_tables import SMALL_PAGES, covering_ranges, in_ranges
+from cohortmap.sources.workspace import materialize
 from cohortmap.streaming.arrivals import each_batch
 
 
 class EventStore:
-    """One row per event id, in Parquet partitioned by the month of loading.
+    """One row per event id, in Parquet partitioned by the month of loading and sorted by its day.
 
-    Copies of a row share its load time, so a batch is checked against the stored ids of its own load dates
-    only. The stream therefore keeps no state, and still drops a copy that comes years later.
+    Copies of a row share its load time, so a batch reads only the pages of its own load dates, and keeps only those
+    stored ids that it has itself. The stream therefore holds no state, and still drops a copy that comes years later.
     """
 
     def __init__(self, spark: SparkSession, path: str, table: EventTable):
@@ -45,36 +47,43 @@ class EventStore:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in sorted(folders)])
 
+    def loaded_on(self, days: Collection[date]) -> DataFrame:
+        """The stored rows of some load dates, each with its `batch_no`. Very many dates bring some others along."""
+        ranges = [tuple(map(date.fromordinal, ends)) for ends in covering_ranges([day.toordinal() for day in days])]
+        return self._stored({day.replace(day=1) for day in days}).where(in_ranges("load_date", ranges))
+
     def read(self) -> DataFrame:
         """The stored events, with the UTC `load_date` in place of `loaded_at`."""
         return self._stored().drop("batch_no")
 
     def append_new(self, batch: DataFrame, batch_no: int) -> list[date]:
-        """Append the events that are not stored yet, and return the months that the batch's rows were loaded in.
+        """Append the events that are not stored yet, and return the batch's load dates.
 
         A replayed batch adds only what a stop in mid-write left out.
         """
+        event_id = self.table.id_column
         rows = batch.select(*self._columns, utc_date(F.col("loaded_at")).alias("load_date"))
-        month = F.trunc("load_date", "month")
-        spans = rows.groupBy(month).agg(F.min("load_date"), F.max("load_date")).collect()
-        if not spans:
+        # Once its true size is known, a small batch is broadcast, and the stored ids are not shuffled.
+        rows = materialize(rows.dropDuplicates([event_id]))
+        days = [day for (day,) in rows.select("load_date").distinct().collect()]
+        if not days:
             return []
-        months, first_days, last_days = zip(*spans)
-        same_days = self._stored(months).where(F.col("load_date").between(min(first_days), max(last_days)))
+        known = self.loaded_on(days).join(rows, event_id, "left_semi")
         (
-            rows.dropDuplicates([self.table.id_column])
-            .join(same_days, self.table.id_column, "left_anti")
-            .withColumns({"batch_no": F.lit(batch_no).cast("bigint"), "load_month": month})
+            rows.join(known, event_id, "left_anti")
+            .withColumns({"batch_no": F.lit(batch_no).cast("bigint"), "load_month": F.trunc("load_date", "month")})
             .hint("rebalance", "load_month")
+            .sortWithinPartitions("load_month", "load_date")
             .write.partitionBy("load_month")
+            .options(**SMALL_PAGES)
             .mode("append")
             .parquet(self.path)
         )
-        return list(months)
+        return days
 
     def keep_new(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Store a batch, and return the events that it was the first to bring. A replay returns the same ones."""
-        return self._stored(self.append_new(batch, batch_no)).where(F.col("batch_no") == batch_no)
+        return self.loaded_on(self.append_new(batch, batch_no)).where(F.col("batch_no") == batch_no)
 
 
 def ingest_events(arrivals: DataFrame, store: EventStore, checkpoint: str) -> DataStreamWriter:

@@ -9,6 +9,7 @@ from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.models import RiskModel
 from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.sources.clinical import CONDITIONS, ClinicalSource
+from cohortmap.sources.event_history import EventHistory
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize
 from cohortmap.streaming.arrivals import each_batch
@@ -26,27 +27,25 @@ def maintain_risk_scores(
 ) -> DataStreamWriter:
     """Keep each target patient's index date and `probability` in a table keyed by `subject_id`.
 
-    A late row can move a lookback window to any earlier time, so the diagnoses seen so far are kept as a table
-    in the checkpoint folder. A batch rescores only the patients whose current window it has a row in.
+    A late row can move a lookback window to any earlier time. So the diagnoses seen so far, and from the first start
+    on the source's other events, are kept by person in the checkpoint folder. A batch reads only around its own
+    patients there, and rescores only those whose current window it has a row in.
     """
     spark = source.spark
     model = RiskModel.load(spark, model_folder)
     builder = diagnosis_builder(source, [target_id])
     builder.require_first_event([target_id])
-    history_path = f"{checkpoint}/diagnoses"
-
-    def with_diagnoses(rows: DataFrame) -> ClinicalSource:
-        return source.replacing({CONDITIONS.name: rows})
+    history = EventHistory(spark, f"{checkpoint}/events", [CONDITIONS, *feature_set.tables])
+    history.rewrite(source, [table for table in history.missing() if table != CONDITIONS])
 
     def rescore(batch: DataFrame, batch_no: int) -> None:
-        rows, batch_path = batch.select(*CONDITIONS.columns), f"{history_path}/batch_no={batch_no}"
-        rows.write.mode("overwrite").parquet(batch_path)
-        arrived, history = (spark.read.schema(rows.schema).parquet(path) for path in (batch_path, history_path))
-
-        their_history = lookup_join(history, arrived.select("person_id").distinct(), "person_id", "left_semi")
-        so_far = with_diagnoses(materialize(their_history))
-        entries = materialize(builder.cohorts(builder.matching_events(so_far)))
-        touched = touched_entries(entries, with_diagnoses(arrived), [CONDITIONS], feature_set.lookback_days)
+        arrived = source.replacing({CONDITIONS.name: materialize(batch.select(*CONDITIONS.columns))})
+        history.add(arrived, [CONDITIONS], batch_no)
+        patients = materialize(arrived.events(CONDITIONS).select("person_id").distinct())
+        so_far = history.around(patients.toDF("subject_id"), source)
+        matching = lookup_join(builder.matching_events(so_far), patients, "person_id", "left_semi")
+        entries = materialize(builder.cohorts(matching))
+        touched = touched_entries(entries, arrived, [CONDITIONS], feature_set.lookback_days)
         table.upsert(model.score(feature_set.matrix(touched, so_far), ENTRY_KEY), batch_no, keys=touched)
 
     return each_batch(diagnoses, rescore, checkpoint)
