@@ -66,6 +66,19 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def row_counts(frame: DataFrame) -> tuple[int, int]:
+    """Run a frame's plan, and return how many rows came out of its file scans and how many went into its shuffles."""
+
+    def total(node, kind: str, metric: str) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(kind) else 0
+        return own + sum(total(node.children().apply(n), kind, metric) for n in range(node.children().size()))
+
+    with session_setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        plan = frame.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return total(plan, "Scan parquet", "numOutputRows"), total(plan, "Exchange", "shuffleRecordsWritten")
+
+
 @contextmanager
 def session_setting(spark, key: str, value: str):
     before = spark.conf.get(key)

@@ -13,6 +13,24 @@ def objective(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray, p
     return np.mean(np.logaddexp(0, log_odds) - outcomes * log_odds) + penalty * np.abs(weights[:-1]).sum()
 
 
+def lower_bound(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray, penalty: float) -> float:
+    """A value that no objective lies below, by duality: the entropy of residuals scaled into the penalty's reach.
+
+    The bound is tight only very near the minimum, so the given weights are first polished by Newton steps.
+    """
+    active = np.flatnonzero(np.r_[weights[:-1], 1])
+    columns, weights = np.column_stack([features, np.ones(len(outcomes))])[:, active], weights.copy()
+    pull = penalty * np.r_[np.sign(weights[active[:-1]]), 0]
+    for _ in range(3):
+        chances = probabilities(features, weights)
+        curvature = (columns.T * chances * (1 - chances)) @ columns / len(outcomes) + 1e-6 * np.eye(len(active))
+        weights[active] -= np.linalg.solve(curvature, columns.T @ (chances - outcomes) / len(outcomes) + pull)
+    residuals = probabilities(features, weights) - outcomes
+    misses = np.abs(residuals) * min(1, penalty / np.abs(features.T @ residuals / len(outcomes)).max())
+    misses = misses.clip(1e-300)
+    return -np.mean(misses * np.log(misses) + (1 - misses) * np.log1p(-misses))
+
+
 def minimize(features: np.ndarray, outcomes: np.ndarray, penalty: float) -> np.ndarray:
     """Coordinate descent, with the loss's curvature bounded by a quarter."""
     columns = np.column_stack([features, np.ones(len(outcomes))]).T

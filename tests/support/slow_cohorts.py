@@ -17,6 +17,7 @@ _COMPARE = {
 
 
 def build(tables: dict[str, list[dict]], document: dict) -> list[tuple[int, date, date]]:
+    document = _without_empty_fields(document)
     concepts = {each["id"]: _concepts(each, tables["concept_ancestor"]) for each in document["ConceptSets"]}
     by_person = defaultdict(lambda: defaultdict(list))
     for name in tables.keys() - {"concept_ancestor", "cohort_definition"}:
@@ -29,6 +30,16 @@ def build(tables: dict[str, list[dict]], document: dict) -> list[tuple[int, date
     ]
 
 
+def _without_empty_fields(value):
+    if isinstance(value, dict):
+        return {
+            name: _without_empty_fields(inner)
+            for name, inner in value.items()
+            if inner not in (None, [], {}) or name in (table.criterion_kind for table in EVENT_TABLES)
+        }
+    return list(map(_without_empty_fields, value)) if isinstance(value, list) else value
+
+
 def _concepts(concept_set: dict, hierarchy: list[dict]) -> set[int]:
     reached = {True: set(), False: set()}
     for item in concept_set["expression"]["items"]:
@@ -78,10 +89,13 @@ class _Patient:
             "OccurrenceEndDate": event["end"],
             "ValueAsNumber": event.get("value_as_number"),
             "DaysSupply": event.get("days_supply"),
+            "Quantity": event.get("quantity"),
+            "VisitLength": event.get("visit_end_date") and (event["visit_end_date"] - event["start"]).days,
         }
-        lists = {"Gender": self.person.get("gender_concept_id"), "Unit": event.get("unit_concept_id")}
+        lists = {name: self.person.get(f"{name.lower()}_concept_id") for name in ("Gender", "Race", "Ethnicity")}
+        lists |= {"Unit": event.get("unit_concept_id"), "RouteConcept": event.get("route_concept_id")}
         return all(_in_range(value, tests[name]) for name, value in ranges.items() if name in tests) and all(
-            {"CONCEPT_ID": value} in tests[name] for name, value in lists.items() if name in tests
+            value in (each["CONCEPT_ID"] for each in tests[name]) for name, value in lists.items() if name in tests
         )
 
     def events(self, criterion: dict) -> list[dict]:
@@ -124,7 +138,7 @@ class _Patient:
         for name in test.keys() & {"StartWindow", "EndWindow"}:
             window = test[name]
             origin = index["end" if window.get("UseIndexEnd") else "start"]
-            side = "end" if window.get("UseEventEnd", name == "EndWindow") else "start"
+            side = "end" if window.get("UseEventEnd") else "start"
             first, last = (window[end].get("Days", 10**6) * window[end]["Coeff"] for end in ("Start", "End"))
             found = [event for event in found if first <= (event[side] - origin).days <= last]
         occurrence = test["Occurrence"]
@@ -146,8 +160,8 @@ class _Patient:
             ends.append(event["end" if offset["DateField"] == "EndDate" else "start"] + timedelta(offset["Offset"]))
         if era := strategy.get("CustomEra"):
             exposures = self.events({"DrugExposure": {"CodesetId": era["DrugCodesetId"]}})
-            spans = [(each["start"], each["end"] + timedelta(era["Offset"])) for each in exposures]
-            ends += [end for start, end in _merged(spans, era["GapDays"]) if start <= event["start"] <= end]
+            eras = _merged([(each["start"], each["end"]) for each in exposures], era["GapDays"])
+            ends += [end + timedelta(era["Offset"]) for start, end in eras if start <= event["start"] <= end]
         for criterion in self.document.get("CensoringCriteria", []):
             ends += [each["start"] for each in self.events(criterion) if each["start"] >= event["start"]]
         return max(min(ends), event["start"])

@@ -1,13 +1,15 @@
 """Features and labels of six made-up patients, worked out by hand."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
 
 from cohortmap.errors import IncompleteOutputError
 from cohortmap.operators import features
-from cohortmap.plans import outcomes, refresh, study
+from cohortmap.plans import cohort_design, lookback, outcomes, refresh, study
 from cohortmap.plans.population import StudyPopulation
+from cohortmap.session import in_parallel
 from cohortmap.sources.clinical import CONDITIONS, DRUGS, EVENT_TABLES, EventTable
 from tests.support.clinic import day, definition_rows, document, event, item, links, period, write_database
 from tests.support.compare import assert_as_stated, rows, stated
@@ -100,6 +102,20 @@ def test_a_target_that_allows_reentry_is_indexed_at_each_subjects_first_entry(sp
     assert rows(StudyPopulation(spark, awkward, 8).target) == list(first.iloc[:, 1:].itertuples())
 
 
+def test_demographics_have_one_row_for_a_subject_who_enters_several_times(spark, awkward, awkward_tables):
+    entered = set(stated("cohort_library_build", awkward).query("cohort_definition_id == 8").subject_id)
+    known = sorted((row["person_id"],) for row in awkward_tables["person"] if row["person_id"] in entered)
+    assert rows(lookback.demographic_features(spark, awkward, target_id=8), "subject_id") == known
+
+
+def test_jobs_give_the_same_rows_when_their_definitions_go_through_the_rules(spark, awkward_tables, awkward, tmp_path):
+    target, outcome = (json.loads(row["cohort_definition_syntax"]) for row in awkward_tables["cohort_definition"][:2])
+    titled = {1: target | {"Title": "x"}, 2: outcome | {"CensorWindow": {"EndDate": "2999-01-01"}}}
+    source = write_database(tmp_path, **awkward_tables | {"cohort_definition": definition_rows(titled)})
+    jobs = [lookback.drug_features, outcomes.outcome_time_at_risk, cohort_design.cohort_attrition, study.outcome_label]
+    in_parallel(spark, lambda job: assert_as_stated(job(spark, source), job.__name__, awkward), jobs)
+
+
 def test_an_added_block_gives_its_own_features_and_changes_no_other(spark, awkward):
     feature_set = features.FeatureSet(blocks=(*features.STANDARD_BLOCKS, *features.EXTRA_BLOCKS.values()))
     matrix = StudyPopulation(spark, awkward, 1).features(feature_set)

@@ -32,6 +32,7 @@ CLINICAL_JOBS = [
     library.cohort_library_build,
     library.cohort_counts,
     library.cohort_overlap,
+    library.cohort_incidence_rates,
     library.cohort_revisions,
     cohort_design.cohort_inclusion,
     cohort_design.cohort_attrition,
@@ -126,6 +127,8 @@ def test_on_a_database_of_edge_cases(on_edge_cases, job):
         cohort_design.new_user_cohort,
         lookback.cohort_entry_features,
         lookback.cohort_concept_prevalence,
+        study.outcome_label,
+        refresh.feature_incremental_merge,
     ]
 )
 def test_with_every_join_shuffled_and_hot_keys_salted(spark, awkward, without_broadcast, monkeypatch, job):

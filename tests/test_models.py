@@ -12,9 +12,11 @@ from cohortmap.operators import model_search, models
 from cohortmap.operators.models import L1_PENALTY
 from cohortmap.operators.splitting import split_at_random
 from cohortmap.plans import modelling, study
+from cohortmap.plans.sql import statement
+from cohortmap.session import in_parallel
 from cohortmap.sources.workspace import materialize
 from tests.support import lasso
-from tests.support.compare import pairwise_auc, rows, stated
+from tests.support.compare import pairwise_auc, rows, run_sql, stated
 
 
 def widened(cells: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -153,6 +155,45 @@ def test_tree_models_hold_up_against_age_on_held_out_patients(spark, medium, job
     assert pairwise_auc(test.outcome, test.probability) >= pairwise_auc(risks.outcome, risks.age) - 0.05
 
 
+def test_the_study_and_its_variants_hold_up_against_age_on_held_out_patients(spark, medium):
+    jobs = [study.start_study, study.model_comparison, modelling.model_tuning, study.time_at_risk_study]
+    whole, compared, tuned, at_risk = in_parallel(spark, lambda job: job(spark, medium).toPandas(), jobs)
+    labelled = stated("outcome_label", medium).fillna(0)
+    floor = pairwise_auc(labelled.outcome, labelled.age) - 0.05
+    assert whole.test_count.min() >= 1_000 and len(whole) == len(compared) == 3
+    assert (whole.auc >= floor).all() and (compared.auc >= floor).all() and tuned.test_auc.max() >= floor
+
+    test = at_risk[at_risk.split == "test"]
+    assert len(at_risk) - len(test) == round(0.8 * len(labelled)) and at_risk.probability.between(0, 1).all()
+    floor = pairwise_auc(at_risk.outcome, at_risk.age_at_index.fillna(0)) - 0.05
+    assert pairwise_auc(test.outcome, test.probability) >= floor
+
+
+def test_the_concept_model_reaches_the_least_objective(spark, small, dated_matrix):
+    found = modelling.concept_risk_model(spark, small).toPandas().set_index("feature")
+    base, subjects = dated_matrix
+    groups = run_sql(
+        f"""SELECT DISTINCT subject_id, event_table || '_' || ancestor_concept_id AS feature, 1.0::DOUBLE AS value
+        FROM ({statement("lookback_events")}) JOIN concept_ancestor ON concept_id = descendant_concept_id
+        WHERE event_table NOT IN ('observation', 'visit_occurrence')""",
+        small,
+    ).to_pandas()
+    train = (subjects.split == "train").values
+    indicators = groups.pivot(index="subject_id", columns="feature", values="value").reindex(base.index).fillna(0)
+    holders = indicators[train].sum().loc[lambda counts: counts > 0]
+    assert found.train_subjects.dropna().to_dict() == holders.to_dict()
+    assert sorted(found.index) == sorted([*base, *holders.index, "intercept"])
+
+    features = base.join(indicators[holders.index])
+    outcomes = stated("outcome_time_at_risk", small).set_index("subject_id").any_outcome[base.index].values
+    weights, features = found.coefficient[[*features, "intercept"]].values, features.values
+    reached = lasso.objective(features[train], outcomes[train], weights, 0.001)
+    assert found.objective.unique() == pytest.approx([reached])
+    assert reached - lasso.lower_bound(features[train], outcomes[train], weights, 0.001) < 0.001
+    auc = pairwise_auc(outcomes[~train], lasso.probabilities(features[~train], weights))
+    assert found.test_auc.unique() == pytest.approx([auc], abs=1e-3)
+
+
 def test_a_forest_depends_on_neither_layout_nor_test_outcomes(planted):
     forest = models.random_forest(trees=5, depth=4)
     flipped = planted.withColumn("outcome", F.expr("if(split = 'test', 1 - outcome, outcome)")).repartition(7)
@@ -176,6 +217,6 @@ def test_tuning_reports_every_candidate_and_one_winner(spark, tiny):
 
 def test_a_single_class_gives_no_auc(planted):
     healthy = planted.withColumn("outcome", F.lit(0))
-    assert models.compare_models({"logistic": models.logistic()}, healthy) == {"logistic": None}
+    assert models.fit_and_test({"logistic": models.logistic()}, healthy) == {}
     assert set(rows(models.fit_and_score(models.boosted_trees(), healthy), "probability")) == {(0.0,)}
     assert rows(model_search.tune({("logistic", "any"): models.logistic()}, healthy))[0][2:] == (None, True, None)

@@ -1,17 +1,21 @@
 """Definitions with rules, groups, end strategies and censoring, against a brute-force build."""
 
 import json
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortmap.errors import DefinitionError
+from cohortmap.operators import rule_cohorts
+from cohortmap.operators.joins import lookup_join
 from cohortmap.plans import library
-from cohortmap.sources.clinical import REQUIRED_COLUMNS
+from cohortmap.sources.clinical import CONDITIONS, REQUIRED_COLUMNS
 from cohortmap.sources.definition_rules import CohortRules
 from tests.support import slow_cohorts
-from tests.support.clinic import definition_rows, document, item, write_database
-from tests.support.compare import assert_as_stated, rows
+from tests.support.clinic import day, definition_rows, document, event, item, period, write_database
+from tests.support.compare import assert_as_stated, rows, session_setting
 
 EVERY = ("All", "All", "All")
 EXACTLY, AT_MOST, AT_LEAST = 0, 1, 2
@@ -87,7 +91,7 @@ DOCUMENTS = {
     "on a drug when the diagnosis ends": requiring(
         group(
             "ALL",
-            having({"DrugExposure": {}}, AT_LEAST, 1, EndWindow=window(0, None, UseIndexEnd=True))
+            having({"DrugExposure": {}}, AT_LEAST, 1, EndWindow=window(0, None, UseIndexEnd=True, UseEventEnd=True))
             | {"StartWindow": window(None, 0, UseIndexEnd=True)},
         )
     ),
@@ -107,6 +111,9 @@ DOCUMENTS = {
     "measured value": entered_by(
         "Measurement", ValueAsNumber={"Op": "!bt", "Value": 0, "Extent": 7}, Unit=[{"CONCEPT_ID": 7}]
     ),
+    "a long stay of any kind": with_sets(
+        criteria=[{"VisitOccurrence": {"VisitLength": {"Op": "!bt", "Value": 0, "Extent": 43}}}], limits=EVERY
+    ),
     "criteria inside a criterion": entered_by(
         "ConditionOccurrence",
         CorrelatedCriteria=group(
@@ -134,9 +141,10 @@ def source(awkward_tables, tmp_path_factory) -> str:
     return write_database(tmp_path_factory.mktemp("rules"), **tables)
 
 
-@pytest.fixture(scope="module")
-def built(spark, source) -> list[tuple]:
-    return rows(library.cohort_full_language_build(spark, source))
+@pytest.fixture(scope="module", params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def built(request, spark, source) -> list[tuple]:
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", request.param):
+        return rows(library.cohort_full_language_build(spark, source))
 
 
 @pytest.mark.parametrize("cohort_id, name", list(enumerate(DOCUMENTS)), ids=list(DOCUMENTS))
@@ -155,7 +163,50 @@ def test_each_attrition_step_counts_the_cohort_with_only_the_rules_so_far(spark,
             persons = len({person_id for person_id, _, _ in entries})
             expected.append((cohort_id, used + 1, "rule" if used else None, persons, before - persons if used else 0))
             before = persons
-    assert rows(library.inclusion_rule_attrition(spark, source)) == expected
+    assert rows(library.inclusion_rule_attrition(spark, source)) == [(*step, None) for step in expected]
+
+
+def test_attrition_names_the_definitions_that_it_refuses(spark, tmp_path):
+    refused = requiring(group("ALL", having(DRUG, AT_LEAST, 1, RestrictVisit=True)))
+    source = write_database(tmp_path, cohort_definition=definition_rows({5: refused}))
+    assert rows(library.inclusion_rule_attrition(spark, source)) == [(5, None, None, None, None, "uses RestrictVisit")]
+
+
+@pytest.mark.parametrize("first_day", [-30, None])
+def test_a_patient_with_daily_events_is_spread_out(spark, tmp_path, without_broadcast, monkeypatch, first_day):
+    days = [day("2020-01-01") + timedelta(step) for step in range(600)]
+    source = write_database(
+        tmp_path,
+        cohort_definition=definition_rows({1: requiring(group("ALL", having(TARGET, AT_LEAST, 31, first_day)))}),
+        observation_period=[period(1, days[0], days[-1])],
+        condition_occurrence=[event(CONDITIONS, 1, 10, on) for on in days],
+    )
+    joined = []
+
+    def recording_join(*arguments, **options):
+        joined.append(lookup_join(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(rule_cohorts, "lookup_join", recording_join)
+    assert rows(library.cohort_full_language_build(spark, source)) == [(1, 1, days[30], days[-1])]
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        pairs = [count for _, count in rows(joined[0].groupBy(F.spark_partition_id()).count())]
+    assert len(pairs) == 8 and max(pairs) < sum(pairs) / 4
+    assert sum(pairs) == 600**2 if first_day is None else sum(pairs) <= 600 * 62
+
+
+def test_the_sample_phenotypes(spark, tiny):
+    found = rows(library.phenotype_library_build(spark, tiny))
+    tables = {name: pq.read_table(f"{tiny}/{name}.parquet").to_pylist() for name in REQUIRED_COLUMNS}
+    refused = 0
+    for cohort_id, _, text in map(dict.values, pq.read_table(f"{tiny}/phenotype_definition.parquet").to_pylist()):
+        try:
+            CohortRules.read(text)
+            expected = slow_cohorts.build(tables, json.loads(text))
+        except DefinitionError:
+            refused, expected = refused + 1, []
+        assert [entry[1:] for entry in found if entry[0] == cohort_id] == expected
+    assert refused == 3
 
 
 def test_the_sample_library(spark, tiny):
@@ -178,6 +229,8 @@ def test_the_sample_library(spark, tiny):
     [
         (with_sets(Surprise=1), "uses Surprise"),
         (entered_by("Death"), "kind Death"),
+        (document([item(10) | {"includeMapped": True}]), "uses includeMapped"),
+        (with_sets(CollapseSettings={"CollapseType": "NONE", "EraPad": 0}), "CollapseType NONE"),
         (entered_by("ConditionOccurrence", ValueAsNumber={"Op": "gt", "Value": 1}), "uses ValueAsNumber"),
         (entered_by("Measurement", ValueAsNumber={"Op": "gt", "Value": "1 OR true"}), "malformed"),
         (requiring(group("ALL", having(DRUG, AT_LEAST, 1, RestrictVisit=True))), "uses RestrictVisit"),

@@ -7,14 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmap.frames import small_table
-from cohortmap.operators.joins import fits_broadcast, hot_keys, lookup_join
+from cohortmap.operators import joins
+from cohortmap.operators.encoding import Encoding, indicators_in_long_form
+from cohortmap.operators.features import STANDARD_BLOCKS, window_events
+from cohortmap.operators.joins import fits_broadcast, heavy_keys, hot_keys, looks_small, lookup_join
 from cohortmap.operators.windows import events_around
 from cohortmap.plans import census_indicators, database, library, lookback, outcomes
 from cohortmap.plans.population import StudyPopulation
 from cohortmap.sources.clinical import MEASUREMENTS, ClinicalSource
+from cohortmap.sources.event_history import EventHistory
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize
-from tests.support.compare import executed_plan, rows, session_setting
+from cohortmap.streaming.ingest import EventStore
+from tests.support.compare import executed_plan, row_counts, rows, session_setting, stated
 
 HOT_KEY = 7
 
@@ -57,6 +62,70 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, facts, lookup):
         assert "Broadcast" not in executed_plan(lookup_join(facts, stored, "person_id"))
 
 
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, facts):
+    stored = materialize(spark.range(20_000_000).selectExpr("id DIV 100000 AS person_id"))
+    assert looks_small(stored) and not fits_broadcast(stored)
+    assert "Broadcast" not in executed_plan(lookup_join(facts, stored, "person_id"))
+
+
+def test_every_key_above_a_fair_share_is_found_however_many_tasks_there_are(spark):
+    counts = spark.range(3_000).selectExpr("id AS person_id", "if(id < 1500, 100, 1) AS count")
+    assert heavy_keys(counts, "person_id", tasks=2_000).keys() == set(range(1_500))
+
+
+def test_events_outside_all_windows_are_dropped_before_the_shuffle(spark, small, without_broadcast):
+    population = StudyPopulation(spark, small, 1)
+    events = events_around(population.target, population.source.all_events(), -365, 0)
+    scanned, shuffled = row_counts(events)
+    assert events.count() == len(stated("lookback_events", small))
+    assert shuffled < 1.3 * events.count() and shuffled < scanned / 2.5
+
+
+def test_each_event_table_is_sampled_for_busy_patients_only_once(spark, tiny, without_broadcast, monkeypatch):
+    population, sampled = StudyPopulation(spark, tiny, 1), []
+    monkeypatch.setattr(joins, "hot_keys", lambda _, key: sampled.append(key) or {})
+    for _ in range(2):
+        window_events(population.target, population.source, STANDARD_BLOCKS, 365)
+    assert sampled.count("person_id") == len(STANDARD_BLOCKS) and "subject_id" not in sampled
+
+
+def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    table.rewrite(spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS id", "'old' AS word"))
+    table.upsert(spark.range(0, 1_000_000, 4).selectExpr("id", "'new' AS word"))
+    found = table.read(keys=spark.range(1, 1_000_000, 99_991))
+    assert rows(found) == [(key, "old" if key % 4 else "new") for key in range(1, 1_000_000, 99_991)]
+    assert row_counts(found)[0] < 50_000
+
+
+def test_a_few_patients_read_a_small_part_of_the_event_history(spark, medium, tmp_path):
+    source, history = ClinicalSource(spark, medium), EventHistory(spark, str(tmp_path), [MEASUREMENTS])
+    history.rewrite(source, [MEASUREMENTS])
+    subjects = source.persons().selectExpr("person_id AS subject_id").orderBy(F.hash("subject_id")).limit(10)
+    near, everything = history.around(subjects, source).events(MEASUREMENTS), source.events(MEASUREMENTS)
+    is_theirs = F.col("person_id").isin([subject for (subject,) in subjects.collect()])
+    assert rows(near.where(is_theirs)) == rows(everything.where(is_theirs)) != []
+    assert row_counts(near)[0] < everything.count() / 20
+
+
+def test_a_few_load_dates_read_a_small_part_of_the_event_store(spark, medium, tmp_path):
+    store = EventStore(spark, str(tmp_path), MEASUREMENTS)
+    store.append_new(ClinicalSource(spark, medium).open(MEASUREMENTS.name), 0)
+    days = [date(year, month, 9) for year in range(2020, 2025) for month in range(1, 13, 2)]
+    assert store.loaded_on(days).count() == store.read().where(F.col("load_date").isin(days)).count() > 0
+    assert row_counts(store.loaded_on(days))[0] < store.read().count() / 8
+
+
+def test_long_form_indicators_have_the_same_plan_for_any_number_of_levels(spark):
+    typed = spark.range(2_000).selectExpr("id", "string(id) AS typed")
+    few, many = (
+        indicators_in_long_form(typed, Encoding.fit(typed.limit(levels), categorical=["typed"]), ["id"])
+        for levels in (2, 2_000)
+    )
+    assert executed_plan(few).count("#") == executed_plan(many).count("#")
+    assert rows(many.agg(F.count("*"), F.sum("value"))) == [(2_000**2, 2_000)]
+
+
 def test_a_small_update_does_not_make_readers_shuffle_the_whole_table(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"])
     table.rewrite(spark.range(1_000))

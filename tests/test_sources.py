@@ -35,6 +35,13 @@ def test_a_folder_and_a_namespace_list_the_same_tables_without_staging(spark, aw
     assert rows(database.source_inventory(spark, "inventory_test")) == listed
 
 
+def test_a_table_that_cannot_be_read_is_listed_without_counts(spark, tmp_path):
+    folder = clinic.write_database(tmp_path)
+    # A file that broke off, made up for the test.
+    (tmp_path / "note.parquet").write_bytes(b"PAR1")
+    assert ("note", None, None) in rows(database.source_inventory(spark, folder))
+
+
 def test_every_missing_table_and_column_is_named(spark):
     source = ClinicalSource.of(spark, {"person": small_table(spark, [], "PERSON_ID int, race_concept_id int")})
     with pytest.raises(SourceError, match="lacks the columns year_of_birth, gender_concept_id, ethn.*measurement is"):

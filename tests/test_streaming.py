@@ -20,6 +20,7 @@ from cohortmap.plans.population import StudyPopulation, labelled_features
 from cohortmap.plans.sql import statement
 from cohortmap.sources.census import CensusSource
 from cohortmap.sources.clinical import CONDITIONS, DRUGS, MEASUREMENTS, ClinicalSource
+from cohortmap.sources.cohort_table import COHORT_KEY
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.streaming import cohorts, drugs, ingest, regions, risk
 from cohortmap.streaming.arrivals import read_arrivals
@@ -87,8 +88,8 @@ def test_measurements_are_stored_once_with_their_utc_load_date(spark, awkward, d
     assert_same_table(store.read().toArrow(), run_sql(sql, awkward))
 
 
-def test_first_and_last_event_cohorts(spark, awkward, deliver, keyed_by):
-    source, table, ids = ClinicalSource(spark, awkward), keyed_by(*cohorts.COHORT_KEY), (1, 2, 5)
+def test_first_and_last_event_cohorts(spark, awkward, deliver, keyed_by, without_broadcast):
+    source, table, ids = ClinicalSource(spark, awkward), keyed_by(*COHORT_KEY), (1, 2, 5)
     deliver(awkward, CONDITIONS.name, lambda rows, saved: cohorts.maintain_cohorts(rows, source, ids, table, saved))
     sql = f"SELECT * FROM ({statement('cohort_library_build')}) WHERE cohort_definition_id IN {ids}"
     assert_same_table(table.read().toArrow(), run_sql(sql, awkward))
@@ -115,7 +116,7 @@ def test_drug_features(spark, awkward, deliver, keyed_by):
     assert_same_table(table.read().drop("cohort_start_date").toArrow(), run_sql(sql, awkward))
 
 
-def test_drug_eras(spark, awkward, deliver, keyed_by):
+def test_drug_eras(spark, awkward, deliver, keyed_by, without_broadcast):
     table = keyed_by(*drugs.ERA_KEY)
     deliver(awkward, DRUGS.name, lambda rows, saved: drugs.maintain_drug_eras(rows, table, saved))
     exposures = ClinicalSource(spark, awkward).events(DRUGS, with_end=True)

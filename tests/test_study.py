@@ -1,6 +1,8 @@
 """The prediction study as a whole: settings, checks before writing, reruns and restarts."""
 
 import json
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,11 +10,16 @@ from pyspark.sql import functions as F
 
 from cohortmap.__main__ import main
 from cohortmap.errors import CohortmapError, IncompleteOutputError
+from cohortmap.frames import small_table
+from cohortmap.operators import model_search
+from cohortmap.operators.features import event_features
+from cohortmap.operators.model_store import ModelStore
 from cohortmap.plans import study
-from cohortmap.plans.study_settings import CohortChoice, StudySettings
+from cohortmap.plans.study_settings import CohortChoice, StudySettings, declared_block
+from cohortmap.sources.clinical import CONDITIONS, VISITS, ClinicalSource
 from cohortmap.sources.csv_tables import read_csv, write_csv
 from tests.support import clinic, lasso
-from tests.support.compare import assert_as_stated, pairwise_auc, rows, stated
+from tests.support.compare import assert_as_stated, assert_same_table, pairwise_auc, rows, run_sql, stated
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -22,6 +29,11 @@ def settings_file(folder: Path, source: str, further: str = "") -> str:
     return str(folder / "study.toml")
 
 
+def declaring(table: str, date_column: str, feature: str, name: str = "extra") -> str:
+    features = f"features = [{{ name = '{name}', {feature} }}]"
+    return f"[[features.tables]]\nname = '{table}'\ndate_column = '{date_column}'\n{features}"
+
+
 def test_the_default_study_from_end_to_end(spark, tiny, tmp_path, caplog):
     caplog.set_level("INFO", "cohortmap")
     result = study.start_study(spark, tiny, str(tmp_path)).toPandas()
@@ -35,6 +47,112 @@ def test_the_default_study_from_end_to_end(spark, tiny, tmp_path, caplog):
     expected = [sizes[1], sizes[2], train.count(), test.count(), len(train.columns) - 2]
     assert result.iloc[:, 2:].drop_duplicates().values.tolist() == [expected]
     assert "Tables of the source" in caplog.text and "Feature profile" in caplog.text
+    assert_as_stated(spark.read.parquet(f"{tmp_path}/reports/feature_profile"), "feature_profile", tiny)
+    saved = ModelStore(spark, f"{tmp_path}/models").load()
+    assert [round(each.test_auc, 4) for each in saved.values()] == list(result.auc)
+    assert saved["random_forest"].settings["numTrees"] == 100
+
+
+def test_an_output_folder_of_another_source_is_refused(spark, tiny, awkward, tmp_path):
+    settings_file(tmp_path, tiny)
+    with pytest.raises(CohortmapError, match="is a study of"):
+        study.start_study(spark, awkward, str(tmp_path))
+
+
+def test_saved_models_score_raw_features_as_the_fitted_ones_did(spark, tiny, monkeypatch):
+    few = model_search.tuning_candidates(penalties=(0.05, 5), depths=())
+    monkeypatch.setattr(model_search, "tuning_candidates", lambda: few)
+    small_models = {"logistic": {}, "random_forest": {"trees": 5}, "boosted_trees": {"trees": 3}}
+    found = study.study_model_store(spark, tiny, models=small_models).toPandas()
+    assert dict(found.model.value_counts()) == dict.fromkeys([*small_models, "tuned"], found.subject_id.nunique())
+    assert found.probability.values == pytest.approx(found.fitted_probability.values, abs=1e-9)
+    for _, test in found[found.split == "test"].groupby("model"):
+        assert test.test_auc.unique() == pytest.approx([pairwise_auc(test.outcome, test.fitted_probability)])
+
+
+def test_a_stop_between_train_and_test_leaves_nothing_to_mix(spark, awkward, tmp_path, monkeypatch):
+    settings = settings_file(tmp_path, awkward, "models.logistic = {}")
+    for stage in study.STAGES:
+        assert main(["study", settings, "--stage", stage]) == 0
+    rerun = study.open_study(spark, awkward, f"{tmp_path}/out", seed=7)
+    assert list(rerun.saved_models()) == ["logistic"]
+
+    def write_only_train(table, path: str) -> None:
+        if path.endswith("test"):
+            raise RuntimeError("stopped")
+        write_csv(table, path)
+
+    monkeypatch.setattr(study, "write_csv", write_only_train)
+    with pytest.raises(RuntimeError, match="stopped"):
+        rerun.write_model_matrix()
+    for later_step in (rerun.model_matrix, rerun.compare_models, rerun.saved_models):
+        with pytest.raises(IncompleteOutputError):
+            later_step()
+    assert_as_stated(rerun.labelled(), "outcome_label", awkward)
+
+
+def test_an_outcome_with_a_rule_counts_qualifying_recurrences_or_only_entries(spark, tmp_path):
+    """Everyone enters on day 100. An outcome qualifies if there was a visit on the same day."""
+    same_day = {"Start": {"Days": 0, "Coeff": -1}, "End": {"Days": 0, "Coeff": 1}}
+    visit = {"Criteria": {"VisitOccurrence": {}}, "StartWindow": same_day, "Occurrence": {"Type": 2, "Count": 1}}
+    rule = {"name": "in a visit", "expression": {"Type": "ALL", "CriteriaList": [visit]}}
+    outcome = clinic.document([clinic.item(20)], limits=("All", "All", "First"), InclusionRules=[rule])
+    documents = {1: clinic.document([clinic.item(10)]), 2: outcome}
+    in_visits, without_visit = [(1, 50), (1, 150), (2, 50), (3, 150), (4, 466)], [(2, 150), (3, 50)]
+
+    def events(table, concept_id: int, pairs) -> list[dict]:
+        return [clinic.event(table, who, concept_id, date(2020, 1, 1) + timedelta(day)) for who, day in pairs]
+
+    source = clinic.write_database(
+        tmp_path,
+        cohort_definition=clinic.definition_rows(documents),
+        concept_ancestor=clinic.links([(10, 10)]),
+        observation_period=[clinic.period(who, date(2020, 1, 1), date(2023, 1, 1)) for who in range(1, 5)],
+        condition_occurrence=events(CONDITIONS, 10, [(who, 100) for who in range(1, 5)])
+        + events(CONDITIONS, 20, in_visits + without_visit),
+        visit_occurrence=events(VISITS, 30, in_visits),
+    )
+    for count_recurrences, cases in [(True, [(1,), (3,)]), (False, [(3,)])]:
+        labelled = study.outcome_label(spark, source, time_at_risk=(0, 365), count_recurrences=count_recurrences)
+        assert rows(labelled.where("outcome = 1"), "subject_id") == cases
+
+
+def test_the_adapted_example_takes_rule_cohorts_and_further_tables(spark, tiny, tmp_path):
+    example = StudySettings.load(spark, str(EXAMPLES / "adapted_study.toml"))
+    adapted = study.Study(spark, replace(example, source=tiny, output=str(tmp_path), models={"logistic": {}}))
+    [result] = adapted.run().collect()
+    assert rows(spark.read.parquet(f"{tmp_path}/reports/cohorts")) == [
+        ("outcome", example.outcome.label, 1002, result.outcome_count),
+        ("target", example.target.label, 1001, result.target_count),
+    ]
+    further = ["visit_count", "visit_group_count", "period_count"]
+    assert all(set(further) < set(read_csv(spark, adapted.path(name)).columns) for name in study.SPLITS)
+    expected = run_sql(
+        f"""WITH cohort AS (FROM read_parquet('{tmp_path}/cohort/*/*.parquet')),
+        target AS (
+            SELECT subject_id, min(cohort_start_date) AS day FROM cohort WHERE cohort_definition_id = 1001 GROUP BY 1)
+        SELECT subject_id, nullif(count(DISTINCT visit_occurrence_id), 0) AS visit_count,
+            nullif(count(DISTINCT ancestor_concept_id), 0) AS visit_group_count,
+            nullif(count(DISTINCT observation_period_id), 0) AS period_count,
+            (subject_id IN (SELECT subject_id FROM cohort WHERE cohort_definition_id = 1002))::INTEGER AS outcome
+        FROM target
+        LEFT JOIN visit_occurrence v ON v.person_id = subject_id AND visit_start_date BETWEEN day - 180 AND day
+        LEFT JOIN concept_ancestor ON descendant_concept_id = visit_concept_id
+        LEFT JOIN observation_period p
+            ON p.person_id = subject_id AND observation_period_start_date BETWEEN day - 180 AND day
+        GROUP BY subject_id""",
+        tiny,
+    )
+    assert_same_table(adapted.labelled().select("subject_id", *further, "outcome").toArrow(), expected)
+
+
+def test_a_declared_table_may_name_its_columns_freely(spark):
+    declared = [{"name": "steps", "summary": "sum", "column": "Step count", "type": "bigint"}]
+    block = declared_block("walks", "at", declared, person_column="walker")
+    walks = [(1, date(2024, 1, day), 10 * day) for day in (1, 5, 9, 10)]
+    source = ClinicalSource.of(spark, {"walks": small_table(spark, walks, "walker int, at date, `Step count` int")})
+    entries = small_table(spark, [(1, date(2024, 1, 9))], "subject_id bigint, cohort_start_date date")
+    assert rows(event_features(entries, source, [block], lookback_days=4), "subject_id", "steps") == [(1, 140)]
 
 
 def test_settings_choose_definition_files_features_and_models_and_a_rerun_doubles_nothing(spark, awkward, tmp_path):
@@ -71,6 +189,12 @@ def test_settings_choose_definition_files_features_and_models_and_a_rerun_double
         ("outcome.id = 404", "Cohort 404 has no definition"),
         ("outcome.id = 10", "Cohort 10 .* is unreadable"),
         ("outcome = { id = 2, definition = 'absent.json' }", "Cohort 2: .*absent.json"),
+        ("outcome = { id = 2, table = 'phenotypes' }", "Table phenotypes is missing"),
+        (declaring("genes", "at", "summary = 'max', column = 'x'"), "Table genes is missing"),
+        (declaring("measurement", "measurement_date", "summary = 'max', column = 'x'"), "lacks the columns x"),
+        (declaring("person", "year_of_birth", "summary = 'sum', column = 'race_concept_id'"), "cannot be read as date"),
+        (declaring("measurement", "measurement_date", "summary = 'ancestors'"), "needs a concept_column"),
+        (declaring("genes", "at", "summary = 'max', column = 'x'", name="age"), "name age is taken"),
     ],
 )
 def test_faults_are_named_before_anything_is_written(spark, awkward, tmp_path, further, words):
@@ -101,7 +225,8 @@ def test_the_example_file_shows_the_defaults(spark):
 def test_a_study_restarts_after_stops_in_mid_write(spark, awkward, tmp_path):
     first = study.open_study(spark, awkward, str(tmp_path))
     first.cohort_table.replace(first.library.cohorts(), [1])
-    first.write_features()
+    with pytest.raises(IncompleteOutputError, match="cohorts"):
+        first.write_features()
     with pytest.raises(IncompleteOutputError, match="Cohort 2"):
         first.write_labels()
 
