@@ -32,7 +32,7 @@ def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
+def _shuffle_tasks(rows: DataFrame) -> int:
     return _sql_settings(rows).numShufflePartitions()
 
 
@@ -59,24 +59,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def heavy_keys(counts: DataFrame, key: str, tasks: int | None = None) -> dict:
-    """The keys whose `count` exceeds one task's fair share, each with the number of pieces to cut it into.
-
-    Fewer keys than there are tasks can do so, which bounds what is fetched.
-    """
-    tasks = tasks or shuffle_tasks(counts)
-    largest = counts.rollup(key).agg(F.sum("count").alias("total")).orderBy(F.desc("total")).take(tasks + 1)
-    fair_share = max((total for _, total in largest), default=0) / tasks
-    return {
-        value: 2 ** math.ceil(math.log2(total / (fair_share * _PIECE_SIZE)))
-        for value, total in largest
-        if value is not None and total > fair_share
-    }
+    """The keys whose `count` exceeds one task's fair share, each with the number of pieces to cut it into."""
+    with_total = counts.select(key, "count").union(counts.agg(F.lit(None), F.sum("count")))
+    return _pieces(with_total, tasks or _shuffle_tasks(counts))
 
 
 def hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> dict:
     """The heavy keys of a table, judged from a sample. That only steers how a join is spread, never its result."""
-    sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0)
-    return heavy_keys(sample.withColumn("count", F.lit(1)), key, tasks)
+    with_total = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).rollup(key).count()
+    return _pieces(with_total, tasks or _shuffle_tasks(rows))
+
+
+def _pieces(counts_and_total: DataFrame, tasks: int) -> dict:
+    """Fewer keys than there are tasks can exceed a fair share, which bounds what is fetched."""
+    largest = counts_and_total.orderBy(F.desc("count")).take(tasks + 1)
+    fair_share = max((count or 0 for _, count in largest), default=0) / tasks
+    return {
+        value: 2 ** math.ceil(math.log2(count / (fair_share * _PIECE_SIZE)))
+        for value, count in largest
+        if value is not None and count > fair_share
+    }
 
 
 def stored_hot_keys(columns: Iterable[tuple[DataFrame, str]]) -> dict:
