@@ -5,6 +5,7 @@ Intermediate results are written there as tables, so they outlive any executor.
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmap.errors import SettingsError
-from cohortmap.sources.files import hadoop_path, replace_output
+from cohortmap.sources.files import hadoop_path, qualified, replace_output
 
 _short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
@@ -21,9 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    on_a_cluster = not context.master.startswith("local")
     if folder:
+        if on_a_cluster and qualified(spark, folder).startswith("file:"):
+            warnings.warn(f"spark.checkpoint.dir is {folder}; results are lost unless every machine mounts that folder")
         return folder
-    if not context.master.startswith("local"):
+    if on_a_cluster:
         raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortmap-"))
     return context.getCheckpointDir()
