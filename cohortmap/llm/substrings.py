@@ -65,7 +65,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 13, anchor_words: int
     """Cut the `repeated_spans` out of the texts. They are all judged on the input, not on what is left.
 
     Returns every row with all its columns, the shortened `text`, and the counts `n_words` (before) and `n_removed`,
-    which replace columns of those names. White space outside the cuts is kept, and a null text stays null.
+    which replace columns of those names. White space outside the cuts is kept, and a null text stays null. Texts of
+    any length are taken whole, and an empty table gives an empty one.
     """
     spans = repeated_spans(documents, min_words, anchor_words)
     per_document = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
@@ -124,25 +125,29 @@ def _merged(spans: DataFrame, keys: list[str], *summaries: Column) -> DataFrame:
 
 
 def _with_both_texts(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each run its own words as `text` and the facing words of its source as `source_text`.
+    """Give each run its own words as `text`, and words of its source from `source_start` on as `source_text`.
 
-    A passage that many documents copy is cut from its source once.
+    The facing stretch of the source is widened to a grid that is finer than its length. However many documents quote a
+    source, it is then asked for only a bounded number of different passages, and each is cut out once.
     """
-    facing = [F.col("source_id"), F.expr("greatest(start + shift, 0)"), F.expr("end + shift")]
+    grid = F.expr("shiftleft(1, greatest(int(log2(end - start)) - 1, 0))")
+    first, end = F.expr("greatest(start + shift, 0)"), F.expr("end + shift")
+    facing = [F.col("source_id"), first - first % grid, end + F.pmod(-end, grid)]
     passages = runs.where("source_id IS NOT NULL").select(facing).toDF("doc_id", "start", "end").distinct()
     passages = with_excerpts(passages, texts, "doc_id").select(
         F.xxhash64("doc_id", "start", "end").alias("passage"), F.col("text").alias("source_text")
     )
-    faced = lookup_join(runs.withColumn("passage", F.xxhash64(*facing)), passages, "passage", "left")
-    return with_excerpts(faced.drop("passage"), texts, "doc_id")
+    runs = runs.withColumns({"passage": F.xxhash64(*facing), "source_start": facing[1]})
+    return with_excerpts(lookup_join(runs, passages, "passage", "left").drop("passage"), texts, "doc_id")
 
 
 def _extend(runs: pa.RecordBatch, min_words: int) -> dict:
     """Extend runs to the nearest differing words. Gives the long repeats, and the hashes of uncovered windows."""
     words, source_words = Words(runs["text"]), Words(runs["source_text"])
-    hashes, first, shift = words.hashes(), runs["start"].to_numpy(), runs["shift"].to_numpy()
+    first, shift, source_first = (runs[column].to_numpy() for column in ("start", "shift", "source_start"))
+    hashes = words.hashes()
     run, place = ragged(words.counts)
-    facing = place + np.minimum(first + shift, 0)[run]
+    facing = place + (first + shift - source_first)[run]
     agrees = (facing >= 0) & (facing < source_words.counts[run])
     agrees[agrees] = hashes[agrees] == source_words.hashes()[(source_words.bounds[run] + facing)[agrees]]
 

@@ -54,6 +54,14 @@ def test_spans_are_maximal_and_the_white_space_around_them_stays(spark):
     assert dict(rows(remove_repeats(documents(spark, table)), "doc_id", "text"))[3] == "Head:\n\ntail\tend\n"
 
 
+def test_every_quotation_of_one_source_is_cut_to_the_word(spark):
+    drawn, source = random.Random(0), words_of(prose(1, 400))
+    quoted = [sorted(drawn.sample(range(401), 2)) for _ in range(300)]
+    table = [(0, prose(1, 400))] + [(n, f"a{n} {' '.join(source[slice(*at)])} z{n}") for n, at in enumerate(quoted, 1)]
+    expected = [(n, 1, 1 + end - start, 0) for n, (start, end) in enumerate(quoted, 1) if end - start >= 13]
+    assert rows(repeated_spans(documents(spark, table)), "doc_id", "start", "end", "source_id") == expected
+
+
 def test_odd_rows(spark):
     long = prose(9, 200_000)
     table = [(1, None), (2, ""), (3, prose(1)), (3, prose(1)), (None, prose(1)), (5, prose(1)), (5, prose(1))]
