@@ -1,8 +1,8 @@
 """Near-duplicate vectors by cosine, screened with binary codes and confirmed exactly.
 
 1. Equal vectors are reduced to one, and each distinct vector is stored with its binary code.
-2. Random directions cut each label into cells. A vector joins the cell of its best direction and those that come
-   close to it, so that a near pair has a cell in common. A pair belongs to the first cell that it shares.
+2. Random directions from its centre cut each label into cells. A vector joins the cell of its best direction and those
+   that come close to it, so that a near pair has a cell in common. A pair belongs to the first cell that it shares.
 3. Only codes travel to the cells. A cell that is too large for one task is cut into blocks, and each two blocks form a
    tile. In a tile, the estimates and their confidence bounds rule out nearly all pairs.
 4. Only vectors with an open pair are fetched, and only those pairs are computed exactly. A tile returns each vector's
@@ -46,7 +46,9 @@ def near_duplicate_vectors(
 
     A row is linked to nothing if its label or vector is null, or if the vector is empty, zero or has a null or
     infinite or NaN component. Vectors of different lengths are not linked. Rows with a repeated or null id count
-    like any other. Cells are laid out to be home to about `cell_size` vectors, and a task holds two blocks at most.
+    like any other, and an empty table gives an empty one.
+
+    Cells are laid out to be home to about `cell_size` vectors, and a task holds two blocks at most.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be from -1 to 1")
@@ -62,7 +64,7 @@ def near_duplicate_vectors(
     node, space = F.monotonically_increasing_id(), F.xxhash64("label", F.size("embedding"))
     distinct = materialize(distinct.select(node.alias("node"), content, space.alias("space"), "embedding", "copies"))
 
-    sized = lookup_join(distinct.drop("content"), distinct.groupBy("space").count(), "space")
+    sized = lookup_join(distinct.drop("content"), materialize(_centres(distinct)), "space")
     encode = partial(_encode, threshold=threshold, cell_size=cell_size, seed=seed)
     coded = materialize(map_batches(sized, encode, _CODED))
     found = _links(coded, distinct.select("node", "embedding"), threshold, block_size)
@@ -75,6 +77,30 @@ def near_duplicate_vectors(
     return grouped.select("vec_id", "n_links", "component_id").union(alone)
 
 
+def _centres(distinct: DataFrame) -> DataFrame:
+    """For each `space`, the `count` of its vectors and the mean of their unit vectors as `centre`.
+
+    Real embeddings crowd into a narrow cone. Seen from the origin, they would all prefer the same few directions.
+    """
+
+    def sums(batch: pa.RecordBatch) -> Iterator[dict]:
+        for rows in _portions(batch, from_lists(batch["embedding"])[1]):
+            spaces, space = np.unique(rows["space"], return_inverse=True)
+            vectors = _unit_vectors(rows)
+            totals = np.zeros((len(spaces), vectors.shape[1]))
+            np.add.at(totals, space, vectors)
+            place, axis = np.indices(totals.shape).reshape(2, -1)
+            yield {"space": spaces[place], "axis": axis, "total": totals.ravel(), "count": np.bincount(space)[place]}
+
+    return (
+        map_batches(distinct.select("space", "embedding"), sums, "space long, axis int, total double, count long")
+        .groupBy("space", "axis")
+        .agg(F.expr("round(sum(total) / sum(count), 4) AS mean"), F.sum("count").alias("count"))
+        .groupBy("space", "count")
+        .agg(F.expr("sort_array(collect_list(struct(axis, mean))).mean AS centre"))
+    )
+
+
 def _links(coded: DataFrame, exact: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """Per tile, each `node` with an open pair: its `links` there, and the least node that they reach as `parent`."""
 
@@ -99,24 +125,28 @@ def _links(coded: DataFrame, exact: DataFrame, threshold: float, block_size: int
     return materialize(fetched.groupBy(_TILE).applyInArrow(confirm, "node long, parent long, links long"))
 
 
+def _portions(batch: pa.RecordBatch, kinds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in bounded portions that are each of one kind."""
+    for kind in np.unique(kinds):
+        alike = batch.filter(kinds == kind)
+        yield from (alike.slice(first, _VECTORS_AT_ONCE) for first in range(0, len(alike), _VECTORS_AT_ONCE))
+
+
 def _encode(batch: pa.RecordBatch, threshold: float, cell_size: int, seed: int) -> Iterator[dict]:
-    lengths, cells_wanted = from_lists(batch["embedding"])[1], -(-batch["count"].to_numpy() // cell_size)
-    for dimensions in np.unique(lengths).tolist():
-        rotation = binary_codes.random_rotation(dimensions, seed)
-        for cell_count in np.unique(cells_wanted[lengths == dimensions]).tolist():
-            alike = batch.filter((lengths == dimensions) & (cells_wanted == cell_count))
-            for first in range(0, len(alike), _VECTORS_AT_ONCE):
-                rows = alike.slice(first, _VECTORS_AT_ONCE)
-                rotated = _unit_vectors(rows) @ rotation
-                codes = binary_codes.encode(rotated, seed)
-                yield {
-                    **{column: rows[column] for column in ("node", "copies", "space")},
-                    "cells": cells_of(rotated, cell_count, threshold, seed),
-                    "signs": list(map(bytes, codes.signs)),
-                    "factor": codes.factor,
-                    "levels": list(map(bytes, codes.levels)),
-                    "step": codes.step,
-                }
+    lengths = from_lists(batch["embedding"])[1]
+    rotations = {length: binary_codes.random_rotation(length, seed) for length in np.unique(lengths).tolist()}
+    for rows in _portions(batch, (lengths << 40) + (batch["count"].to_numpy() - 1) // cell_size):
+        vectors, cell_count = _unit_vectors(rows), math.ceil(rows["count"][0].as_py() / cell_size)
+        codes = binary_codes.encode(vectors @ rotations[vectors.shape[1]], seed)
+        centred = vectors - from_lists(rows["centre"])[0].reshape(vectors.shape)
+        yield {
+            **{column: rows[column] for column in ("node", "copies", "space")},
+            "cells": cells_of(centred, cell_count, threshold, seed),
+            "signs": list(map(bytes, codes.signs)),
+            "factor": codes.factor,
+            "levels": list(map(bytes, codes.levels)),
+            "step": codes.step,
+        }
 
 
 def _unit_vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -124,7 +154,7 @@ def _unit_vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def cells_of(vectors: np.ndarray, cell_count: int, threshold: float, seed: int) -> pa.ListArray:
-    """The cells of each unit vector, of about `cell_count`. Very many cells are formed by several cuts in a row.
+    """The cells, of about `cell_count`, of unit vectors seen from any one point. Very many take several cuts in a row.
 
     Two vectors meet in the cell that is best for their midpoint. With Gaussian directions, that cell's score falls
     short of either vector's best by an amount with a standard error of at most sqrt(1 - threshold).
