@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.frames import union_all
-from cohortmap.llm.batches import PIECE_BYTES, as_lists, from_lists, map_texts, offsets, ragged
+from cohortmap.llm.batches import PIECE_BYTES, as_lists, from_lists, map_batches, map_texts, offsets, ragged
 from cohortmap.llm.bloom_counts import build_filter, probe_counts
 from cohortmap.llm.documents import texts_of
 from cohortmap.llm.words import Words, chained
-from cohortmap.sources.workspace import materialize
+from cohortmap.sources.workspace import materialize, prompt_shuffle_cleanup
 
 _END_TOKEN = 1 << 63
 _ADDED_COUNT = 0.5
@@ -32,6 +32,7 @@ _TEXT_BYTES_PER_SHARD, _LEAST_SHARDS = 4 << 20, 64
 
 _COUNTS = "shard long, is_token boolean, keys array<long>, counts array<int>"
 _SHARDS = "shard long, filter binary, tokens array<long>, counts array<long>, token_total long"
+_PIECES = "piece long, documents array<struct<doc_id: long, text: string>>"
 _ANSWERS = "piece long, shard long, estimates array<double>, exact array<long>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -59,7 +60,7 @@ class LanguageModel:
     size_bytes: int
 
     def score(self, documents: DataFrame, context_weight: float = 0.3, broadcast_bytes: int = 192 << 20) -> DataFrame:
-        """Score every row's whole text, also that of a repeated row or of one without an id.
+        """Score every row's whole text, also that of a repeated row or of one without an id. No rows give none.
 
         Returns `doc_id`, `n_tokens`, those seen in training as `n_known`, and two log10 probabilities. `base_score`
         is that of exact token counts with one half added to each. `score` starts from the same formula on the
@@ -94,7 +95,8 @@ def train_language_model(documents: DataFrame, order: int = 2, base: float = 1.5
         yield _built_shard(batches, base)
 
     counts = map_texts(texts, partial(_count, order=order, shard_count=shard_count), _COUNTS, 2 * PIECE_BYTES)
-    shards = materialize(counts.groupBy("shard").applyInArrow(build_shard, _SHARDS))
+    with prompt_shuffle_cleanup(documents.sparkSession):
+        shards = materialize(counts.groupBy("shard").applyInArrow(build_shard, _SHARDS))
     tokens, types, size_bytes = shards.selectExpr(
         "sum(token_total)", "sum(size(tokens))", "sum(24L + octet_length(filter) + 16L * size(tokens))"
     ).first()
@@ -116,17 +118,22 @@ def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     return (((keys >> 32) * shard_count) >> 32).view(np.int64)
 
 
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs."""
+    return np.unique(values, return_counts=True)
+
+
 def _count(documents: pa.RecordBatch, order: int, shard_count: int) -> dict:
     """Count a piece's n-grams before the shuffle, and pack them into a row per shard: tokens first, then the others."""
     keys, exists, _ = _ngrams(documents["text"], order)
-    tokens, longer = np.unique_counts(keys[0]), np.unique_counts(keys[1:][exists[1:]])
-    by_shard = [np.unique_counts(_shard_of(counted.values, shard_count)) for counted in (tokens, longer)]
+    (tokens, token_counts), (longer, longer_counts) = _tally(keys[0]), _tally(keys[1:][exists[1:]])
+    by_shard = [_tally(_shard_of(distinct, shard_count)) for distinct in (tokens, longer)]
     shard, sizes = (np.concatenate(parts) for parts in zip(*by_shard))
     return {
         "shard": shard,
-        "is_token": np.arange(len(shard)) < len(by_shard[0].values),
-        "keys": as_lists(np.r_[tokens.values, longer.values].view(np.int64), sizes),
-        "counts": as_lists(np.r_[tokens.counts, longer.counts].astype(np.int32), sizes),
+        "is_token": np.arange(len(shard)) < len(by_shard[0][0]),
+        "keys": as_lists(np.r_[tokens, longer].view(np.int64), sizes),
+        "counts": as_lists(np.r_[token_counts, longer_counts].astype(np.int32), sizes),
     }
 
 
@@ -206,27 +213,30 @@ def _score_by_shuffle(texts: DataFrame, shards: DataFrame, settings: Settings, s
     """Send the distinct keys of each piece of text to their shards, and the counts back to the piece."""
 
     def as_piece(rows: pa.RecordBatch) -> dict:
-        return {"piece": np.full(len(rows), rows["row_no"][0].as_py()), "doc_id": rows["doc_id"], "text": rows["text"]}
+        documents = rows.select(["doc_id", "text"]).to_struct_array()
+        return {"piece": rows["row_no"][:1], "documents": as_lists(documents, [len(rows)])}
 
-    def questions_of(rows: pa.Table) -> pa.Table:
-        keys = np.sort(np.unique(_ngrams(rows["text"], settings.order)[0]))
-        shard, sizes = np.unique_counts(_shard_of(keys, settings.shard_count))
-        piece = np.full(len(shard), rows["piece"][0].as_py())
-        return pa.table({"piece": piece, "shard": shard, "keys": as_lists(keys.view(np.int64), sizes)})
+    def questions_of(batch: pa.RecordBatch) -> Iterator[dict]:
+        for piece, documents in zip(batch["piece"].to_pylist(), batch["documents"]):
+            keys, _ = _tally(_ngrams(documents.values.field("text"), settings.order)[0])
+            shard, sizes = _tally(_shard_of(keys, settings.shard_count))
+            yield {"piece": np.full(len(shard), piece), "shard": shard, "keys": as_lists(keys.view(np.int64), sizes)}
 
-    def with_answers(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
+    def with_answers(piece: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, answers = pa.RecordBatch.from_struct_array(piece["documents"][0].values), answers.sort_by("shard")
         return pa.table(scored(rows, lambda _: (from_lists(answers["estimates"])[0], from_lists(answers["exact"])[0])))
 
     numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
-    pieces = materialize(map_texts(numbered, as_piece, "piece long, doc_id long, text string", 2 * PIECE_BYTES))
-    questions = pieces.groupBy("piece").applyInArrow(questions_of, "piece long, shard long, keys array<long>")
+    pieces = materialize(map_texts(numbered, as_piece, _PIECES, 2 * PIECE_BYTES))
+    questions = map_batches(pieces, questions_of, "piece long, shard long, keys array<long>")
     answers = (
         union_all([shards, questions])
         .repartition("shard")
         .sortWithinPartitions("shard", F.asc_nulls_first("piece"))
         .mapInArrow(partial(_answer, settings=settings), _ANSWERS)
     )
+    with prompt_shuffle_cleanup(texts.sparkSession):
+        answers = materialize(answers)
     return pieces.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(with_answers, _SCORES)
 
 
@@ -235,7 +245,7 @@ def _answer(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[p
     stretches = (
         batch[start:end]
         for batch in batches
-        for start, end in pairwise(offsets(np.unique_counts(batch["shard"].to_numpy()).counts))
+        for start, end in pairwise(offsets(_tally(batch["shard"].to_numpy())[1]))
     )
     for _, same_shard in groupby(stretches, key=lambda rows: rows["shard"][0]):
         tables = _tables([])
