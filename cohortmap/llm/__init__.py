@@ -1,7 +1,8 @@
 """Preparing text for training language models: extraction, filtering, deduplication, decontamination and mixing.
 
 The operators take a table of documents with an integer `doc_id` and a string `text`. Further columns never disturb
-them, whatever their names. Nothing else in the library depends on this package.
+them, whatever their names. Every text is taken whole, however long, and an empty table gives an empty result.
+Nothing else in the library depends on this package.
 """
 
 import sys

@@ -69,7 +69,8 @@ def remove_boilerplate(
     Returns every row with all its columns, the shortened `text`, and the counts `n_lines` (before, without blank
     ones) and `n_removed`, which replace columns of those names. A null text stays null, a text that loses all its
     lines becomes empty, and repeated rows are treated alike. With `keep_first`, the document with the smallest id
-    that holds a line keeps it, so an article that many sites mirror is not lost altogether.
+    that holds a line keeps it, so an article that many sites mirror is not lost altogether; a null id comes last.
+    Texts of any length are taken whole, and an empty table gives an empty one.
     """
     lines = materialize(document_lines(documents, site))
     widespread = materialize(widespread_lines(lines, site_sketches(lines, precision), min_sites, precision))

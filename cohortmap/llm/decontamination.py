@@ -12,7 +12,8 @@ def contamination(index: DataFrame, benchmark: DataFrame, window_words: int = 10
     """One row per indexed document: `doc_id`, `key`, `n_words`, the words in any match as `n_hit`, and `item_ids`.
 
     Matches are those of `find_phrases`. An item with a null id hits words like any other but is not listed. With an
-    empty benchmark, nothing is hit.
+    empty benchmark, nothing is hit. A null or empty text has no words, texts of any length are searched whole, repeated
+    rows and rows without an id each get their own row, and an empty table gives an empty one.
     """
     earlier = Window.partitionBy("row_no").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))

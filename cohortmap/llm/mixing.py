@@ -79,7 +79,8 @@ def mix_sources(
 
     Words are separated by ASCII white space. Null is a source like any other, and one without a weight gets nothing.
     A null or empty text has no words and no piece; a long one runs over several blocks. Every row counts, also if it
-    is repeated or has no id. Only a source's last block may be short. The same input and seed give the same mix.
+    is repeated or has no id. Only a source's last block may be short. The same input and seed give the same mix,
+    and a table without words gives an empty one.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(r"\S+"))).cast("long")
     sized = texts_of(documents, F.col("source").cast("string")).select(

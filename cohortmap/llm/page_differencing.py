@@ -43,7 +43,8 @@ def extract_main_text(pages: DataFrame, partners: int = 6) -> DataFrame:
     Returns every row with all its columns but `html`, the kept lines joined by line feeds as `text`, and the number of
     lines that differencing deleted as `n_shared`; these replace columns of the same names. Null or empty html gives an
     empty text. A page without a host, or alone on its host, is judged by its markup only. Repeated rows count as one
-    page and get the same text; ids may be null or repeated.
+    page and get the same text; ids may be null or repeated, and order pages whose paths tie. An empty table gives an
+    empty one.
     """
     url, html = F.col("url").cast("string"), F.col("html").cast("string")
     key = F.struct("page_id", F.xxhash64(url, html).alias("content_hash")).alias("key")

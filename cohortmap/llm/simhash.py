@@ -61,7 +61,8 @@ def simhash_groups(
 
     Returns one row per input row: `doc_id`, `key`, `fingerprint`, the group's least fingerprint as `root`, and its
     smallest id as `component_id`. Texts without words are linked by their zero fingerprint like any other. Rows with
-    a null or repeated id are grouped by their own text; a group without any id has a null `component_id`.
+    a null or repeated id are grouped by their own text; a group without any id has a null `component_id`. A tied bit
+    is 0, texts of any length are taken whole, and an empty table gives an empty one.
     """
     fingerprint = simhash("text", shingle_words)
     prints = materialize(texts_of(documents).select("doc_id", document_key(), fingerprint.alias("node")))

@@ -39,7 +39,8 @@ class SeverityModel:
     def assess(self, text: Column | str) -> Column:
         """A struct of the whole text's `expected_severity`, its median `grade`, and all grades' `probabilities`.
 
-        A null or empty text has no features, like a text of harmless words.
+        A null or empty text has no features, like a text of harmless words. Equal texts get equal results, and a tie
+        between two grades goes to the lower.
         """
 
         def assessed(texts: pa.Array) -> pa.StructArray:
