@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.frames import union_all
-from cohortmap.llm.documents import document_key, packed, texts_of
+from cohortmap.llm.documents import document_key, texts_of, with_findings
 from cohortmap.llm.words import WHITE_SPACE
 from cohortmap.operators.joins import lookup_join
 from cohortmap.sources.workspace import materialize
@@ -81,7 +81,7 @@ def remove_boilerplate(
         removed = lookup_join(removed, keepers, "line_hash").where("key != keeper")
     per_document = removed.groupBy("key").agg(F.collect_set("line_no").alias("removed"))
 
-    rows = packed(documents).join(per_document, "key", "left").withColumn("lines", F.split("document.text", "\n"))
+    rows = with_findings(documents, per_document, "left").withColumn("lines", F.split("document.text", "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])")
     filled = F.filter("lines", lambda line: F.btrim(line, F.lit(WHITE_SPACE.decode())) != "")
     cleaned = (

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmap.llm.documents import without_documents
+from cohortmap.llm.documents import with_findings
 from cohortmap.llm.phrase_index import build_index, find_phrases, indexed_documents
-from cohortmap.sources.workspace import materialize
+from cohortmap.sources.workspace import checkpoint, short_lived_copies
 
 
 def contamination(index: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
@@ -32,5 +32,7 @@ def contamination(index: DataFrame, benchmark: DataFrame, window_words: int = 10
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """The rows of `documents`, with all their columns, that hold no window of the benchmark. Null texts stay."""
-    found = contamination(build_index(documents), benchmark, window_words, slop)
-    return without_documents(documents, materialize(found.where("n_hit > 0").select("key")))
+    with short_lived_copies(documents.sparkSession):
+        found = contamination(build_index(documents), benchmark, window_words, slop)
+        leaking = checkpoint(found.where("n_hit > 0").select("key"))
+    return with_findings(documents, leaking, "left_anti").select("document.*")

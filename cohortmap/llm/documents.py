@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cohortmap.llm.batches import as_lists, from_lists, ragged, text_udf
 from cohortmap.llm.words import Words
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     """Only the columns that an operator reads, so that no other can clash with its working columns."""
@@ -15,19 +17,20 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """A row's id and a hash of its text. It is never null, and parts rows that share an id or lack one."""
-    text_hash = F.xxhash64(F.col("text").cast("string"))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")).alias("key")
+    """A row's id and a hash of its text. It is never null, and parts rows that share an id or lack one.
 
+    It has exactly the type that a stored key is read with. Else a join would convert it, and lose its partitioning.
+    """
+    return F.struct("doc_id", F.xxhash64(F.col("text").cast("string"))).cast(KEY_TYPE).alias("key")
 
-def packed(documents: DataFrame) -> DataFrame:
-    """Each row's `key`, and the whole row as the struct `document`."""
-    return documents.select(document_key(), F.struct("*").alias("document"))
 
+def with_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join each row, as the struct `document`, to what has been found out about its `key`.
 
-def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `documents`, with all their columns, whose `key` is not among the rejected."""
-    return packed(documents).join(rejected.select("key"), "key", "left_anti").select("document.*")
+    Findings grow with the corpus, so they are never broadcast, however small their files look.
+    """
+    packed = documents.select(document_key(), F.struct("*").alias("document"))
+    return packed.join(findings.hint("merge"), "key", how)
 
 
 def in_fold(folds: int, fold: int) -> Column:

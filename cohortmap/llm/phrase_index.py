@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from cohortmap.frames import union_all
 from cohortmap.llm.batches import as_lists, from_lists, map_texts, pieces, ragged
-from cohortmap.llm.documents import document_key, texts_of
+from cohortmap.llm.documents import KEY_TYPE, document_key, texts_of
 from cohortmap.llm.words import NOT_ALPHANUMERIC, Words
 from cohortmap.sources.workspace import materialize, store
 
-_POSTINGS = "segment long, term string, positions array<int>, documents array<struct<doc_id: long, text_hash: long>>"
+_POSTINGS = f"segment long, term string, positions array<int>, documents array<{KEY_TYPE}>"
 _CANDIDATES_AT_ONCE = 1 << 19
 
 

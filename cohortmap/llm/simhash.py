@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortmap.frames import union_all
 from cohortmap.llm.batches import as_bytes, from_lists, map_batches, offsets, pieces, text_udf
 from cohortmap.llm.components import EDGES, spanning_forest, with_components
-from cohortmap.llm.documents import document_key, packed, texts_of
+from cohortmap.llm.documents import document_key, texts_of, with_findings
 from cohortmap.operators.joins import lookup_join
 from cohortmap.sources.workspace import materialize
 
@@ -76,7 +76,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """Keep one row of each SimHash group, with all its columns: that with the smallest id, a null id last."""
     groups = simhash_groups(documents, shingle_words, max_distance)
     kept = groups.where("doc_id <=> component_id").groupBy("root").agg(F.min("key").alias("key"))
-    return packed(documents).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    return with_findings(documents, kept, "inner").dropDuplicates(["key"]).select("document.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, node_size: int) -> DataFrame:

@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmap.llm.batches import from_lists, map_texts, offsets, ragged, text_udf
-from cohortmap.llm.documents import packed, texts_of, with_excerpts
+from cohortmap.llm.documents import KEY_TYPE, texts_of, with_excerpts, with_findings
 from cohortmap.llm.words import Words, window_hashes
 from cohortmap.operators.joins import heavy_keys, lookup_join
 from cohortmap.sources.workspace import materialize, prompt_shuffle_cleanup
 
 _ANCHORS = "anchor long, doc_id long, start int"
-_EXTENDED = "key struct<doc_id: long, text_hash: long>, start int, end int, source_id long, anchor long"
+_EXTENDED = f"key {KEY_TYPE}, start int, end int, source_id long, anchor long"
 
 
 def repeated_spans(documents: DataFrame, min_words: int = 13, anchor_words: int = 7) -> DataFrame:
@@ -71,7 +71,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 13, anchor_words: int
     spans = repeated_spans(documents, min_words, anchor_words)
     per_document = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     cut = text_udf(_cut, "struct<text: string, n_words: long, n_removed: long>")
-    rows = packed(documents).join(per_document, "key", "left")
+    rows = with_findings(documents, per_document, "left")
     rows = rows.withColumn("cut", cut(F.col("document.text").cast("string"), "spans.start", "spans.end"))
     document = F.col("document")
     for column in ("text", "n_words", "n_removed"):

@@ -28,7 +28,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     The earliest document with such a line keeps it, so one copy of a widely mirrored article lives on. `n_chars`, if
     present, follows a shortened text. Null and empty texts pass unchanged, and repeated rows are treated alike.
     """
-    cleaned = remove_boilerplate(texts_of(docs, "source", F.struct("*").alias("row")), keep_first=True)
+    other_columns = F.struct("*").withField("text", F.lit(""))
+    cleaned = remove_boilerplate(texts_of(docs, "source", other_columns.alias("row")), keep_first=True)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
