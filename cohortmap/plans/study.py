@@ -78,7 +78,11 @@ class Study:
     def store_cohorts(self) -> dict[int, int]:
         """Replace the target and outcome cohorts, keeping any others, and return their row counts by id."""
         with self.progress.running("cohorts"):
-            counts = self.cohort_table.replace(self.library.cohorts(), self.cohort_ids)
+            return self.cohort_table.replace(self.library.cohorts(), self.cohort_ids)
+
+    def report_cohorts(self) -> dict[int, int]:
+        """Like `store_cohorts`, and report each cohort's label, id and row count."""
+        counts = self.store_cohorts()
         choices = {"target": self.settings.target, "outcome": self.settings.outcome}
         sizes = [(role, each.label or role, each.id, counts[each.id]) for role, each in choices.items()]
         schema = f"role string, label string, {COHORT_ID} bigint, row_count bigint"
@@ -192,15 +196,21 @@ class Study:
 
     def run_stage(self, stage: str) -> None:
         """Run one of the `STAGES` alone, from the stored output of the one before."""
-        steps = self.store_cohorts, self.write_features, self.write_labels, self.write_model_matrix, self.compare_models
+        steps = {
+            "cohorts": self.report_cohorts,
+            "features": self.write_features,
+            "labels": self.write_labels,
+            "matrix": self.write_model_matrix,
+            "models": self.compare_models,
+        }
         self.source.check(self.settings.features.tables)
-        steps[STAGES.index(stage)]()
+        steps[stage]()
 
     def run(self) -> DataFrame:
         """All stages. Returns one row per model, with its test AUC and the sizes of cohorts, splits and matrix."""
         self.source.check(self.settings.features.tables)
         report("Tables of the source", self.source.inventory(), self.settings.output)
-        counts = self.store_cohorts()
+        counts = self.report_cohorts()
         self.write_features()
         report("Feature profile", profile(self.features()), self.settings.output)
         self.write_labels()

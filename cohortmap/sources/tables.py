@@ -32,6 +32,7 @@ class TableSource:
         self.spark = spark
         self.location = location
         self._opened: dict[str, DataFrame] = {}
+        self._projections: dict[tuple, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> Self:
@@ -44,6 +45,7 @@ class TableSource:
         """This source with some tables exchanged, for example for a delivery or a stream."""
         changed = copy.copy(self)
         changed._opened = {**self._opened, **tables}
+        changed._projections = {key: rows for key, rows in self._projections.items() if key[0] not in tables}
         return changed
 
     @cached_property
@@ -98,9 +100,14 @@ class TableSource:
                 raise SourceError(f"Column {column} of table {name} holds {found}, which cannot be read as {wanted}")
 
     def read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        """The given columns of a table, cast to the given types."""
-        casts = [f"CAST(`{column}` AS {data_type}) AS `{column}`" for column, data_type in columns.items()]
-        return self.require(name, columns).selectExpr(*casts)
+        """The given columns of a table, cast to the given types.
+
+        Asking again gives the same DataFrame, so that it is counted only once for all the joins that it takes part in.
+        """
+        casts = tuple(f"CAST(`{column}` AS {data_type}) AS `{column}`" for column, data_type in columns.items())
+        if (name, casts) not in self._projections:
+            self._projections[name, casts] = self.require(name, columns).selectExpr(*casts)
+        return self._projections[name, casts]
 
     def open_ahead(self, names: Iterable[str]) -> None:
         """List the files and read the schemas of several tables side by side. Faults wait until a table is used."""
