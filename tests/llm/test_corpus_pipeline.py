@@ -11,16 +11,16 @@ from tests.support.compare import rows
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def stage_results(spark, docs, source: str) -> list:
-    results = [docs]
-    for _, stage in corpus_pipeline.STAGES:
-        results.append(materialize(stage(spark, results[-1], source)))
-    return results[1:]
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small, monkeypatch):
+    written = []
 
+    def write_and_keep(result):
+        written.append(materialize(result))
+        return written[-1]
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small):
-    given = spark.read.parquet(f"{small}/documents.parquet")
-    *filtered, mix = stage_results(spark, given, small)
+    monkeypatch.setattr(corpus_pipeline, "materialize", write_and_keep)
+    given, mix = spark.read.parquet(f"{small}/documents.parquet"), corpus_pipeline.run(spark, small)
+    filtered = written[:-1]
     assert all(result.dtypes == given.dtypes for result in filtered)
     good, trimmed, distinct, clean = (dict(rows(result, "doc_id", "text")) for result in filtered)
 
@@ -36,7 +36,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small):
     assert all(text in clean[n] for n, text in pieces)
     words = sum(len(text.split()) for text in clean.values())
     assert sum(len(text.split()) for _, text in pieces) == pytest.approx(words, abs=10)
-    assert rows(corpus_pipeline.run(spark, small)) == rows(mix)
+    assert rows(corpus_pipeline.mix_to_weights(spark, filtered[-1], small)) == rows(mix)
 
 
 def test_every_stage_takes_odd_rows(spark, tiny):
