@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmap.operators.joins import fits_broadcast, lookup_join
+from cohortmap.operators.joins import fits_broadcast, lookup_join, reduced_from
 from cohortmap.sources.workspace import materialize
 
 ANCESTOR = "ancestor_concept_id"
@@ -52,7 +52,7 @@ def with_ancestors(rows: DataFrame, hierarchy: DataFrame, then_grouped_by: Seque
     the caller's next grouping: where possible, its shuffle is done first, while the rows are still narrow.
     """
     if fits_broadcast(hierarchy):
-        lists = ancestor_lists(hierarchy)
+        lists = reduced_from(hierarchy, ancestor_lists(hierarchy))
     else:
         # A full vocabulary is far larger than the part of it that any database uses.
         rows = materialize(rows)

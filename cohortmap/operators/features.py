@@ -17,7 +17,7 @@ from cohortmap.frames import union_all
 from cohortmap.functions.dates import age_in_year
 from cohortmap.operators.concepts import DESCENDANT, with_ancestors
 from cohortmap.operators.encoding import Encoding
-from cohortmap.operators.joins import fits_broadcast, lookup_join
+from cohortmap.operators.joins import fits_broadcast, lookup_join, reduced_from
 from cohortmap.operators.skew import busy_persons
 from cohortmap.operators.windows import ENTRY_KEY, events_around
 from cohortmap.sources import clinical
@@ -181,7 +181,7 @@ def _pool_concepts(events: DataFrame, source: ClinicalSource, blocks: Sequence[F
     mapped = source.hierarchy().selectExpr(f"{DESCENDANT} AS concept_id", "true AS is_mapped").distinct()
     is_pooled = F.col("block_no").isin(pooled)
     return (
-        lookup_join(events, mapped, "concept_id", "left")
+        lookup_join(events, reduced_from(source.hierarchy(), mapped), "concept_id", "left")
         .where(~is_pooled | F.col("is_mapped"))
         .withColumn("concept_id", F.when(~is_pooled, F.col("concept_id")))
         .drop("is_mapped")

@@ -24,6 +24,7 @@ _BYTES_PER_VALUE = 8
 
 # What has been found out about a table is kept for as long as its DataFrame lives.
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_origins: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
 _known_hot_keys: WeakKeyDictionary[DataFrame, dict[str, dict]] = WeakKeyDictionary()
 
 
@@ -53,9 +54,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     if not looks_small(rows):
         return False
-    if rows not in _row_counts:
-        _row_counts[rows] = rows.count()
-    return _row_counts[rows] * len(rows.columns) * _BYTES_PER_VALUE <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    counted = _origins.get(rows, rows)
+    if counted not in _row_counts:
+        _row_counts[counted] = counted.count()
+    size = _row_counts[counted] * len(rows.columns) * _BYTES_PER_VALUE
+    return size <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def reduced_from(origin: DataFrame, rows: DataFrame) -> DataFrame:
+    """Note that `rows` are no more than those of `origin`, so that they need not be computed just to be counted."""
+    _origins[rows] = origin
+    return rows
 
 
 def heavy_keys(counts: DataFrame, key: str, tasks: int | None = None) -> dict:

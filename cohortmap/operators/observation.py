@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmap.operators.joins import lookup_join
+from cohortmap.operators.joins import lookup_join, reduced_from
 
 
 def outer_periods(periods: DataFrame) -> DataFrame:
@@ -15,13 +15,14 @@ def outer_periods(periods: DataFrame) -> DataFrame:
     one period per start day is left, however many rows a person has, and a later start has a later end.
     """
     in_order = Window.partitionBy("person_id").orderBy("observed_from")
-    return (
+    outer = (
         periods.groupBy("person_id", F.col("observation_period_start_date").alias("observed_from"))
         .agg(F.max("observation_period_end_date").alias("exit_date"))
         .withColumn("covered", F.max("exit_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .where("covered IS NULL OR covered < exit_date")
         .select("person_id", "observed_from", "exit_date", F.lead("observed_from").over(in_order).alias("next_start"))
     )
+    return reduced_from(periods, outer)
 
 
 def with_period(
