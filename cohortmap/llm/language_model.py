@@ -160,20 +160,20 @@ def _built_shard(batches: Iterator[pa.RecordBatch], base: float) -> pa.RecordBat
 
 def _tables(shards: Iterable[Mapping]) -> dict[str, np.ndarray]:
     """Lay shards end to end. A last shard and a last token that match nothing close the two sorted lists."""
-    never = np.iinfo(np.int64).max
-    filters, places, tokens, counts = bytearray(), [(never, 0, 0)], [np.array([never])], [np.array([0])]
+    last = np.iinfo(np.int64).max
+    filters, places = bytearray(), [(last, 0, 0)]
+    tokens, counts = {last: np.array([2**64 - 1], np.uint64)}, {last: np.zeros(1, np.uint8)}
     for shard in shards:
-        places.append((shard["shard"], len(filters), len(shard["filter"])))
+        number, own = shard["shard"], np.array(shard["tokens"], np.int64).view(np.uint64)
+        places.append((number, len(filters), len(shard["filter"])))
         filters += shard["filter"]
-        tokens.append(np.array(shard["tokens"], np.int64))
-        counts.append(np.array(shard["counts"], np.int64))
-    tokens, counts = np.concatenate(tokens), np.concatenate(counts)
-    in_order = np.argsort(tokens)
+        in_order, smallest_type = np.argsort(own), np.min_scalar_type(max(shard["counts"], default=0))
+        tokens[number], counts[number] = own[in_order], np.array(shard["counts"], smallest_type)[in_order]
     return {
         "filters": np.frombuffer(filters, np.uint8),
         "places": np.array(sorted(places)).T.copy(),
-        "tokens": tokens[in_order],
-        "counts": counts[in_order].astype(np.min_scalar_type(counts.max())),
+        "tokens": np.concatenate([tokens[number] for number in sorted(tokens)]),
+        "counts": np.concatenate([counts[number] for number in sorted(counts)]),
     }
 
 
@@ -181,8 +181,8 @@ def _look_up(tables: Mapping[str, np.ndarray], settings: Settings, keys: np.ndar
     wanted = _shard_of(keys, settings.shard_count)
     shard, start, size = tables["places"][:, np.searchsorted(tables["places"][0], wanted)]
     estimates = probe_counts(tables["filters"], start, np.where(shard == wanted, size, 0), keys, settings.base)
-    token = np.searchsorted(tables["tokens"], keys.view(np.int64))
-    return estimates, tables["counts"][token].astype(np.int64) * (tables["tokens"][token] == keys.view(np.int64))
+    token = np.searchsorted(tables["tokens"], keys)
+    return estimates, tables["counts"][token].astype(np.int64) * (tables["tokens"][token] == keys)
 
 
 def _scored(documents: pa.RecordBatch, look_up: CountLookup, settings: Settings, context_weight: float) -> dict:
