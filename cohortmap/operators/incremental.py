@@ -34,11 +34,12 @@ def merge_into_cohorts(table: UpsertTable, builder: CohortBuilder, delivery: Cli
     change are written. Merging the same delivery a second time writes nothing.
     """
     builder.require_first_event(builder.ids)
-    arrived = materialize(builder.cohorts(builder.matching_events(delivery)))
-    changed = with_previous_start(arrived, table.read(keys=arrived)).where("action != 'unchanged'")
-    changed = materialize(changed.select(*COHORT_COLUMNS))
-    if not changed.isEmpty():
-        table.upsert(changed)
+    entries = materialize(builder.cohorts(builder.matching_events(delivery)))
+    if table.is_started():
+        compared = with_previous_start(entries, table.read(keys=entries))
+        entries = materialize(compared.where("action != 'unchanged'").select(*COHORT_COLUMNS))
+    if not entries.isEmpty():
+        table.upsert(entries)
 
 
 def touched_entries(

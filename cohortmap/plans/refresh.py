@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmap.errors import IncompleteOutputError
 from cohortmap.operators.cohorts import CohortBuilder
 from cohortmap.operators.features import FeatureSet
 from cohortmap.operators.incremental import merge_into_cohorts, touched_entries, with_previous_start
@@ -34,6 +35,8 @@ class MaintainedCohorts:
         self.table.rewrite(materialize(self.builder.cohorts(self.builder.matching_events(earlier))))
 
     def merge(self, loaded_from: datetime) -> None:
+        if not self.table.is_started():
+            raise IncompleteOutputError(f"The cohorts have not been built in {self.table.path}")
         merge_into_cohorts(self.table, self.builder, self.builder.source.loaded_from(loaded_from, self.builder.tables))
 
 

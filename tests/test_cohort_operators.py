@@ -12,7 +12,8 @@ from cohortmap.operators.incremental import merge_into_cohorts
 from cohortmap.operators.observation import outer_periods, with_period
 from cohortmap.operators.restrictions import censor_at_events, clip_to_period
 from cohortmap.sources.clinical import ClinicalSource
-from cohortmap.sources.cohort_table import CohortTable
+from cohortmap.sources.cohort_table import COHORT_KEY, CohortTable
+from cohortmap.sources.upsert_table import UpsertTable
 from tests.support.clinic import day
 from tests.support.compare import rows
 
@@ -112,7 +113,8 @@ class TestCohortTable:
 
 
 def test_merging_a_delivery_again_writes_nothing(spark, awkward, tmp_path):
-    builder, table = CohortBuilder.of(ClinicalSource(spark, awkward), [1, 2]), CohortTable(spark, f"{tmp_path}/cohort")
+    builder = CohortBuilder.of(ClinicalSource(spark, awkward), [1, 2])
+    table = UpsertTable(spark, f"{tmp_path}/cohort", COHORT_KEY)
     merge_into_cohorts(table, builder, builder.source)
     before = modification_times(tmp_path)
     merge_into_cohorts(table, builder, builder.source)
@@ -122,4 +124,4 @@ def test_merging_a_delivery_again_writes_nothing(spark, awkward, tmp_path):
 def test_only_first_event_cohorts_can_be_merged(spark, awkward, tmp_path):
     builder = CohortBuilder.of(ClinicalSource(spark, awkward), [5])
     with pytest.raises(DefinitionError, match="Cohort 5"):
-        merge_into_cohorts(CohortTable(spark, str(tmp_path)), builder, builder.source)
+        merge_into_cohorts(UpsertTable(spark, str(tmp_path), COHORT_KEY), builder, builder.source)
