@@ -16,6 +16,9 @@ from cohortmap.llm.words import chained
 # as few as six separate bits would, for a third of the memory accesses.
 _BITS_PER_ENTRY, _WORDS_PER_ENTRY = 10, 2
 
+# From this base on, the level of any 64-bit count fits 16 bits.
+LEAST_BASE = 1.01
+
 
 def level_starts(base: float) -> np.ndarray:
     """The least count of each level from 1 on. Each is about `base` times the one before."""
@@ -30,7 +33,7 @@ def level_counts(base: float) -> np.ndarray:
 
 def _places(keys: np.ndarray, level: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The words, and the bits in them, that stand for keys at a level in filters of `size` words."""
-    one = np.uint64(1)
+    keys, one = keys.astype(np.uint64), np.uint64(1)
     for part in range(_WORDS_PER_ENTRY):
         entry = chained(keys, level * _WORDS_PER_ENTRY + part)
         bits = one << (entry & 63) | one << (entry >> 6 & 63) | one << (entry >> 12 & 63)
@@ -46,13 +49,13 @@ def build_filter(keys: np.ndarray, counts: np.ndarray, base: float) -> bytes:
     return words.tobytes()
 
 
-def probe_counts(
+def probe_levels(
     filters: np.ndarray, start: np.ndarray, size: np.ndarray, keys: np.ndarray, base: float
 ) -> np.ndarray:
-    """Estimate each key's count from its filter, the `size` bytes at `start` in `filters`. Size 0 holds nothing."""
-    counts, words = level_counts(base), filters.view(np.uint64)
-    found, asking = np.zeros(len(keys), np.int64), np.flatnonzero(size)
-    for level in range(1, len(counts)):
+    """Estimate each key's level from its filter, the `size` bytes at `start` in `filters`. Size 0 holds nothing."""
+    words = filters.view(np.uint64)
+    found, asking = np.zeros(len(keys), np.int16), np.flatnonzero(size)
+    for level in range(1, len(level_counts(base))):
         first_word, missing = start[asking] >> 3, np.zeros(len(asking), np.uint64)
         for word, bits in _places(keys[asking], np.uint64(level), size[asking] >> 3):
             missing |= bits & ~words[first_word + word]
@@ -60,4 +63,4 @@ def probe_counts(
         if not len(asking):
             break
         found[asking] = level
-    return counts[found]
+    return found

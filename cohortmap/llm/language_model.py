@@ -1,10 +1,13 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the words of a text, separated by ASCII white space and with A to Z lowered, and then one end token, which
-also serves as the context of the first word. A null text is empty and has only that token. Tokens and n-grams are
-told apart by 64-bit hashes.
+also serves as the context of the first word. A null text is empty and has only that token.
+
+Every n-gram of the training texts is counted, under a 64-bit hash. Its upper half picks a shard, which one task
+builds, and its lower half is the fingerprint that goes into the shard's filter. Shards keep their size as the corpus
+grows, so fingerprints clash far more rarely than the filter errs. Only tokens, whose counts are also kept exactly,
+travel with all 64 bits.
 
-Every n-gram of the training texts is counted. The keys are dealt to shards, and each shard is built by one task.
 While all shards fit a stated size they are broadcast and scoring shuffles nothing. Beyond it, the probes travel to
 the shards instead, with the same result.
 """
@@ -13,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.frames import union_all
-from cohortmap.llm.batches import PIECE_BYTES, as_lists, from_lists, map_batches, map_texts, offsets, ragged
-from cohortmap.llm.bloom_counts import build_filter, probe_counts
+from cohortmap.llm.batches import PIECE_BYTES, as_lists, from_lists, map_batches, map_texts, offsets, pieces, ragged
+from cohortmap.llm.bloom_counts import LEAST_BASE, build_filter, level_counts, probe_levels
 from cohortmap.llm.documents import texts_of
 from cohortmap.llm.words import Words, chained
 from cohortmap.sources.workspace import materialize, prompt_shuffle_cleanup
@@ -29,15 +33,26 @@ from cohortmap.sources.workspace import materialize, prompt_shuffle_cleanup
 _END_TOKEN = 1 << 63
 _ADDED_COUNT = 0.5
 _TEXT_BYTES_PER_SHARD, _LEAST_SHARDS = 4 << 20, 64
+_KEYS_AT_ONCE = 1 << 19
 
-_COUNTS = "shard long, is_token boolean, keys array<long>, counts array<int>"
+_KEYS = "shard long, tokens array<long>, ngrams array<int>"
+_COUNTS = f"{_KEYS}, token_counts array<int>, ngram_counts array<int>"
 _SHARDS = "shard long, filter binary, tokens array<long>, counts array<long>, token_total long"
 _PIECES = "piece long, documents array<struct<doc_id: long, text: string>>"
-_ANSWERS = "piece long, shard long, estimates array<double>, exact array<long>"
+_ANSWERS = "piece long, shard long, token_counts array<long>, token_levels array<short>, ngram_levels array<short>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-# For sorted distinct keys: the counts that the filter estimates, and the exact counts of those that are tokens.
-CountLookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+class _Found(NamedTuple):
+    """What the model holds for some tokens and longer n-grams: exact counts, and levels of the filter."""
+
+    token_counts: np.ndarray
+    token_levels: np.ndarray
+    ngram_levels: np.ndarray
+
+
+# Takes the sorted distinct keys of tokens, and those of longer n-grams.
+CountLookup = Callable[[np.ndarray, np.ndarray], _Found]
 
 
 @dataclass(frozen=True)
@@ -85,8 +100,8 @@ def train_language_model(documents: DataFrame, order: int = 2, base: float = 1.5
 
     Repeated rows count each time. A model of no rows gives every token the probability 1.
     """
-    if order < 1 or base <= 1:
-        raise ValueError("order must be at least 1, and base above 1")
+    if order < 1 or base < LEAST_BASE:
+        raise ValueError(f"order must be at least 1, and base at least {LEAST_BASE}")
     texts = texts_of(documents).select("text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = max(_LEAST_SHARDS, max(order - 1, 1) * text_bytes // _TEXT_BYTES_PER_SHARD)
@@ -118,40 +133,64 @@ def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     return (((keys >> 32) * shard_count) >> 32).view(np.int64)
 
 
+def _fingerprints(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.uint32)
+
+
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     return np.unique(values, return_counts=True)
 
 
-def _count(documents: pa.RecordBatch, order: int, shard_count: int) -> dict:
-    """Count a piece's n-grams before the shuffle, and pack them into a row per shard: tokens first, then the others."""
-    keys, exists, _ = _ngrams(documents["text"], order)
-    (tokens, token_counts), (longer, longer_counts) = _tally(keys[0]), _tally(keys[1:][exists[1:]])
-    by_shard = [_tally(_shard_of(distinct, shard_count)) for distinct in (tokens, longer)]
-    shard, sizes = (np.concatenate(parts) for parts in zip(*by_shard))
+def _by_shard(tokens: np.ndarray, ngrams: np.ndarray, shard_count: int) -> dict:
+    """Pack sorted keys into one row for each shard that has any."""
+    owners = [_shard_of(keys, shard_count) for keys in (tokens, ngrams)]
+    shard = np.union1d(*owners)
+    token_sizes, ngram_sizes = (np.diff(np.searchsorted(owner, shard, "right"), prepend=0) for owner in owners)
     return {
         "shard": shard,
-        "is_token": np.arange(len(shard)) < len(by_shard[0][0]),
-        "keys": as_lists(np.r_[tokens, longer].view(np.int64), sizes),
-        "counts": as_lists(np.r_[token_counts, longer_counts].astype(np.int32), sizes),
+        "tokens": as_lists(tokens.view(np.int64), token_sizes),
+        "ngrams": as_lists(_fingerprints(ngrams).view(np.int32), ngram_sizes),
+    }
+
+
+def _portions(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut rows of packed keys so that the working arrays of each portion stay small."""
+    sizes = from_lists(rows["tokens"])[1] + from_lists(rows["ngrams"])[1]
+    return (rows[portion] for portion in pieces(sizes, _KEYS_AT_ONCE))
+
+
+def _count(documents: pa.RecordBatch, order: int, shard_count: int) -> dict:
+    """Count a piece's n-grams before the shuffle."""
+    keys, exists, _ = _ngrams(documents["text"], order)
+    (tokens, token_counts), (ngrams, ngram_counts) = _tally(keys[0]), _tally(keys[1:][exists[1:]])
+    rows = _by_shard(tokens, ngrams, shard_count)
+    return rows | {
+        "token_counts": pa.ListArray.from_arrays(rows["tokens"].offsets, token_counts.astype(np.int32)),
+        "ngram_counts": pa.ListArray.from_arrays(rows["ngrams"].offsets, ngram_counts.astype(np.int32)),
     }
 
 
+def _added(totals: tuple[np.ndarray, np.ndarray], keys: pa.ListArray, counts: pa.ListArray) -> tuple:
+    """Sorted distinct keys and their totals, after some more counts."""
+    known, known_counts = totals
+    distinct, place = np.unique(np.r_[known, from_lists(keys)[0].view(known.dtype)], return_inverse=True)
+    return distinct, np.bincount(place, np.r_[known_counts, from_lists(counts)[0]]).astype(np.int64)
+
+
 def _built_shard(batches: Iterator[pa.RecordBatch], base: float) -> pa.RecordBatch:
-    """Add up a shard's counts batch by batch, so that memory follows its distinct keys, and fill its filter."""
-    totals = dict.fromkeys((True, False), (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+    """Add up a shard's counts portion by portion, so that memory follows its distinct keys, and fill its filter."""
+    token_totals, ngram_totals = ((np.zeros(0, key_type), np.zeros(0, np.int64)) for key_type in (np.uint64, np.uint32))
     for batch in batches:
-        for is_token, (keys, counts) in totals.items():
-            rows = batch.filter(np.asarray(batch["is_token"]) == is_token)
-            keys, place = np.unique(np.r_[keys, from_lists(rows["keys"])[0]], return_inverse=True)
-            totals[is_token] = keys, np.bincount(place, np.r_[counts, from_lists(rows["counts"])[0]]).astype(np.int64)
-    keys, counts = (np.concatenate(parts) for parts in zip(*totals.values()))
-    tokens, token_counts = totals[True]
+        for rows in _portions(batch):
+            token_totals = _added(token_totals, rows["tokens"], rows["token_counts"])
+            ngram_totals = _added(ngram_totals, rows["ngrams"], rows["ngram_counts"])
+    (tokens, token_counts), (ngrams, ngram_counts) = token_totals, ngram_totals
     return pa.record_batch(
         {
             "shard": batch["shard"][:1],
-            "filter": [build_filter(keys.view(np.uint64), counts, base)],
-            "tokens": as_lists(tokens, [len(tokens)]),
+            "filter": [build_filter(np.r_[_fingerprints(tokens), ngrams], np.r_[token_counts, ngram_counts], base)],
+            "tokens": as_lists(tokens.view(np.int64), [len(tokens)]),
             "counts": as_lists(token_counts, [len(tokens)]),
             "token_total": [token_counts.sum()],
         }
@@ -164,32 +203,44 @@ def _tables(shards: Iterable[Mapping]) -> dict[str, np.ndarray]:
     filters, places = bytearray(), [(last, 0, 0)]
     tokens, counts = {last: np.array([2**64 - 1], np.uint64)}, {last: np.zeros(1, np.uint8)}
     for shard in shards:
-        number, own = shard["shard"], np.array(shard["tokens"], np.int64).view(np.uint64)
+        number = shard["shard"]
         places.append((number, len(filters), len(shard["filter"])))
         filters += shard["filter"]
-        in_order, smallest_type = np.argsort(own), np.min_scalar_type(max(shard["counts"], default=0))
-        tokens[number], counts[number] = own[in_order], np.array(shard["counts"], smallest_type)[in_order]
+        tokens[number] = np.array(shard["tokens"], np.int64).view(np.uint64)
+        counts[number] = np.array(shard["counts"], np.min_scalar_type(max(shard["counts"], default=0)))
     return {
         "filters": np.frombuffer(filters, np.uint8),
         "places": np.array(sorted(places)).T.copy(),
-        "tokens": np.concatenate([tokens[number] for number in sorted(tokens)]),
-        "counts": np.concatenate([counts[number] for number in sorted(counts)]),
+        "tokens": np.concatenate([tokens.pop(number) for number in sorted(tokens)]),
+        "counts": np.concatenate([counts.pop(number) for number in sorted(counts)]),
     }
 
 
-def _look_up(tables: Mapping[str, np.ndarray], settings: Settings, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    wanted = _shard_of(keys, settings.shard_count)
-    shard, start, size = tables["places"][:, np.searchsorted(tables["places"][0], wanted)]
-    estimates = probe_counts(tables["filters"], start, np.where(shard == wanted, size, 0), keys, settings.base)
-    token = np.searchsorted(tables["tokens"], keys)
-    return estimates, tables["counts"][token].astype(np.int64) * (tables["tokens"][token] == keys)
+def _look_up(tables: Mapping[str, np.ndarray], settings: Settings, tokens: np.ndarray, ngrams: np.ndarray) -> _Found:
+    return _probe(tables, settings, tokens, _fingerprints(ngrams), _shard_of(ngrams, settings.shard_count))
+
+
+def _probe(
+    tables: Mapping[str, np.ndarray], settings: Settings, tokens: np.ndarray, prints: np.ndarray, shards: np.ndarray
+) -> _Found:
+    """Ask for tokens by their keys, and for longer n-grams by their fingerprints and shards."""
+
+    def levels(prints: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        shard, start, size = tables["places"][:, np.searchsorted(tables["places"][0], wanted)]
+        return probe_levels(tables["filters"], start, np.where(shard == wanted, size, 0), prints, settings.base)
+
+    place = np.searchsorted(tables["tokens"], tokens)
+    exact = tables["counts"][place].astype(np.int64) * (tables["tokens"][place] == tokens)
+    return _Found(exact, levels(_fingerprints(tokens), _shard_of(tokens, settings.shard_count)), levels(prints, shards))
 
 
 def _scored(documents: pa.RecordBatch, look_up: CountLookup, settings: Settings, context_weight: float) -> dict:
     keys, exists, sizes = _ngrams(documents["text"], settings.order)
-    distinct, place = np.unique(keys, return_inverse=True)
-    estimates, exact = look_up(distinct)
-    counts, token_counts = estimates[place] * exists, exact[place[0]]
+    tokens, token_no = np.unique(keys[0], return_inverse=True)
+    ngrams, ngram_no = np.unique(keys[1:], return_inverse=True)
+    found = look_up(tokens, ngrams)
+    levels = np.vstack([found.token_levels[token_no], found.ngram_levels[ngram_no]])
+    counts, token_counts = level_counts(settings.base)[levels] * exists, found.token_counts[token_no]
 
     total = settings.tokens + _ADDED_COUNT * (settings.types + 1)
     chance = np.minimum((counts[0] + _ADDED_COUNT) / total, 1)
@@ -218,17 +269,18 @@ def _score_by_shuffle(texts: DataFrame, shards: DataFrame, settings: Settings, s
 
     def questions_of(batch: pa.RecordBatch) -> Iterator[dict]:
         for piece, documents in zip(batch["piece"].to_pylist(), batch["documents"]):
-            keys, _ = _tally(_ngrams(documents.values.field("text"), settings.order)[0])
-            shard, sizes = _tally(_shard_of(keys, settings.shard_count))
-            yield {"piece": np.full(len(shard), piece), "shard": shard, "keys": as_lists(keys.view(np.int64), sizes)}
+            keys, _, _ = _ngrams(documents.values.field("text"), settings.order)
+            rows = _by_shard(_tally(keys[0])[0], _tally(keys[1:])[0], settings.shard_count)
+            yield rows | {"piece": np.full(len(rows["shard"]), piece)}
 
     def with_answers(piece: pa.Table, answers: pa.Table) -> pa.Table:
         rows, answers = pa.RecordBatch.from_struct_array(piece["documents"][0].values), answers.sort_by("shard")
-        return pa.table(scored(rows, lambda _: (from_lists(answers["estimates"])[0], from_lists(answers["exact"])[0])))
+        found = _Found(*(from_lists(answers[name])[0] for name in _Found._fields))
+        return pa.table(scored(rows, lambda tokens, ngrams: found))
 
     numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
-    pieces = materialize(map_texts(numbered, as_piece, _PIECES, 2 * PIECE_BYTES))
-    questions = map_batches(pieces, questions_of, "piece long, shard long, keys array<long>")
+    stored = materialize(map_texts(numbered, as_piece, _PIECES, 2 * PIECE_BYTES))
+    questions = map_batches(stored, questions_of, f"piece long, {_KEYS}")
     answers = (
         union_all([shards, questions])
         .repartition("shard")
@@ -237,21 +289,23 @@ def _score_by_shuffle(texts: DataFrame, shards: DataFrame, settings: Settings, s
     )
     with prompt_shuffle_cleanup(texts.sparkSession):
         answers = materialize(answers)
-    return pieces.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(with_answers, _SCORES)
+    return stored.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(with_answers, _SCORES)
 
 
 def _answer(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
     """Answer a stream in which each shard's own row comes before the questions to it."""
     stretches = (
-        batch[start:end]
+        portion
         for batch in batches
         for start, end in pairwise(offsets(_tally(batch["shard"].to_numpy())[1]))
+        for portion in _portions(batch[start:end])
     )
-    for _, same_shard in groupby(stretches, key=lambda rows: rows["shard"][0]):
+    for shard, same_shard in groupby(stretches, key=lambda rows: rows["shard"][0].as_py()):
         tables = _tables([])
         for rows in same_shard:
             if rows["filter"][0].is_valid:
                 tables, rows = _tables(rows[:1].to_pylist()), rows[1:]
-            keys, sizes = from_lists(rows["keys"])
-            answers = [as_lists(found, sizes) for found in _look_up(tables, settings, keys.view(np.uint64))]
-            yield pa.record_batch([rows["piece"], rows["shard"], *answers], ["piece", "shard", "estimates", "exact"])
+            (tokens, token_sizes), (prints, ngram_sizes) = from_lists(rows["tokens"]), from_lists(rows["ngrams"])
+            found = _probe(tables, settings, tokens.view(np.uint64), _fingerprints(prints), np.full(len(prints), shard))
+            answers = map(as_lists, found, (token_sizes, token_sizes, ngram_sizes))
+            yield pa.record_batch([rows["piece"], rows["shard"], *answers], ["piece", "shard", *_Found._fields])

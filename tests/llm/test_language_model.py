@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cohortmap.llm import jobs
-from cohortmap.llm.bloom_counts import build_filter, probe_counts
+from cohortmap.llm.bloom_counts import build_filter, level_counts, probe_levels
 from cohortmap.llm.language_model import train_language_model
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.compare import executed_plan, rows
@@ -44,7 +44,8 @@ def test_the_filter_keeps_counts_within_their_level_and_rarely_invents_one():
     random = np.random.default_rng(0)
     keys, counts = random.integers(2**64, size=40_000, dtype=np.uint64), random.zipf(1.7, 20_000)
     stored = np.frombuffer(build_filter(keys[:20_000], counts, 1.5), np.uint8)
-    known, unknown = np.split(probe_counts(stored, np.zeros(40_000, int), np.full(40_000, len(stored)), keys, 1.5), 2)
+    levels = probe_levels(stored, np.zeros(40_000, int), np.full(40_000, len(stored)), keys, 1.5)
+    known, unknown = np.split(level_counts(1.5)[levels], 2)
     assert (known / counts > 1.5**-0.5).all() and (known / counts < 1.5**0.5).mean() > 0.98
     assert (unknown > 0).mean() < 0.015 and len(stored) < 4 * len(counts)
 
