@@ -18,7 +18,7 @@ def contamination(index: DataFrame, benchmark: DataFrame, window_words: int = 10
     earlier = Window.partitionBy("row_no").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
     hits = (
-        find_phrases(index, benchmark, window_words, slop)
+        find_phrases(index, benchmark, window_words, slop, merge=True)
         .withColumn("newly_hit", newly_hit)
         .groupBy("row_no")
         .agg(F.sum("newly_hit").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))

@@ -64,7 +64,12 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 def find_phrases(
-    index: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 0, block_bytes: int = 4 << 20
+    index: DataFrame,
+    items: DataFrame,
+    window_words: int = 10,
+    slop: int = 0,
+    block_bytes: int = 4 << 20,
+    merge: bool = False,
 ) -> DataFrame:
     """Find every occurrence of every window of the `items`, which have an `item_id` and a `text`.
 
@@ -73,6 +78,9 @@ def find_phrases(
     `row_no` and `doc_id` of the document, `item_id`, the window's first word in the item as `item_start`, and the
     words `start` up to `end` of the shortest match from each start. Repeated items count once.
 
+    With `merge`, overlapping matches of one item are joined where they are found, under the least of their
+    `item_start`. They cover the same words, but a quoted passage is then about one row, not one for each of its words.
+
     The items are broadcast in blocks of about `block_bytes`, and each block makes one pass over the index.
     """
     if window_words < 1 or slop < 0:
@@ -81,10 +89,12 @@ def find_phrases(
     row_bytes = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     blocks = 1 + (items.agg(F.sum(row_bytes)).first()[0] or 0) // block_bytes
     block_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return union_all(_search(index, items.where(block_no == block), window_words, slop) for block in range(blocks))
+    return union_all(
+        _search(index, items.where(block_no == block), window_words, slop, merge) for block in range(blocks)
+    )
 
 
-def _search(index: DataFrame, items: DataFrame, window_words: int, slop: int) -> DataFrame:
+def _search(index: DataFrame, items: DataFrame, window_words: int, slop: int, merge: bool) -> DataFrame:
     """Bring the postings of the items' terms together by segment, and intersect them there."""
     spark = index.sparkSession
     block = items.toArrow()
@@ -93,7 +103,7 @@ def _search(index: DataFrame, items: DataFrame, window_words: int, slop: int) ->
     shared = spark.sparkContext.broadcast((block["item_id"].combine_chunks(), terms, words.bounds))
 
     def in_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _search_segment(pa.Table.from_batches(list(batches)), *shared.value, window_words, slop)
+        yield from _search_segment(pa.Table.from_batches(list(batches)), *shared.value, window_words, slop, merge)
 
     wanted = spark.createDataFrame(pa.table({"term": pa.concat_arrays([pa.array([""]), terms.dictionary])}))
     id_type = items.schema["item_id"].dataType.simpleString()
@@ -112,7 +122,13 @@ class _Windows(NamedTuple):
 
 
 def _search_segment(
-    rows: pa.Table, item_ids: pa.Array, item_terms: pa.DictionaryArray, item_bounds: np.ndarray, length: int, slop: int
+    rows: pa.Table,
+    item_ids: pa.Array,
+    item_terms: pa.DictionaryArray,
+    item_bounds: np.ndarray,
+    length: int,
+    slop: int,
+    merge: bool,
 ) -> Iterator[pa.RecordBatch]:
     directory = rows.filter(pc.equal(rows["term"], ""))
     document_bounds, _ = from_lists(directory["positions"])
@@ -140,19 +156,34 @@ def _search_segment(
         end = _match_ends(postings, windows, window, start)
         window, document = possible[piece][window], np.searchsorted(document_bounds, start, "right") - 1
         found = (end - start <= size[window] + slop) & (end <= document_bounds[document + 1])
-        window, document = window[found], document[found]
+        window, start, end = window[found], start[found], end[found]
+        if merge:
+            window, start, end = _merged(item[window], window, start, end)
+        document = np.searchsorted(document_bounds, start, "right") - 1
         yield pa.record_batch(
             {
                 "row_no": directory["segment"][0].as_py() + document,
                 "doc_id": doc_ids.take(document),
                 "item_id": item_ids.take(item[window]),
                 "item_start": item_start[window],
-                "start": start[found] - document_bounds[document],
-                "end": end[found] - document_bounds[document],
+                "start": start - document_bounds[document],
+                "end": end - document_bounds[document],
             }
         )
 
 
+def _merged(item: np.ndarray, window: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The least window, start and end of each run of an item's overlapping matches.
+
+    Matches that only touch stay apart, since they may lie in two documents.
+    """
+    in_order = np.argsort(_postings(item, start))
+    item, window, start, end = (values[in_order] for values in (item, window, start, end))
+    reached = np.maximum.accumulate(np.r_[0, _postings(item, end)])[:-1]
+    first = np.flatnonzero(_postings(item, start) >= reached)
+    return np.minimum.reduceat(window, first), start[first], np.maximum.reduceat(end, first)
+
+
 def _next_position(postings: np.ndarray, term_no: np.ndarray, position: np.ndarray) -> np.ndarray:
     """Each term's first position from the given one on; beyond any segment if there is none."""
     found = postings[np.searchsorted(postings, _postings(term_no, position))] - _postings(term_no, 0)

@@ -1,4 +1,5 @@
 import random
+from operator import itemgetter
 
 import pytest
 
@@ -36,6 +37,28 @@ def test_phrase_and_proximity_matches_equal_a_scan(spark, slop):
     assert rows(found, "doc_id", "item_id", "item_start", "start", "end") == slow_matches(table, items, 4, slop)
 
 
+@pytest.mark.parametrize("slop", [0, 2])
+def test_merged_matches_equal_those_of_a_scan_joined_where_they_overlap(spark, slop):
+    table = [(seed, prose(seed, seed, 3)) for seed in range(40)]
+    items = [(seed, prose(100 + seed, 3 * seed, 3)) for seed in range(8)]
+    joined = []
+    for doc_id, item_id, first, start, end in sorted(slow_matches(table, items, 4, slop), key=itemgetter(0, 1, 3)):
+        if joined and joined[-1][:2] == (doc_id, item_id) and start < joined[-1][4]:
+            *_, earlier_first, start, earlier_end = joined.pop()
+            first, end = min(first, earlier_first), max(end, earlier_end)
+        joined.append((doc_id, item_id, first, start, end))
+    found = find_phrases(build_index(documents(spark, table)), small_table(spark, items, ITEMS), 4, slop, merge=True)
+    assert rows(found, "doc_id", "item_id", "item_start", "start", "end") == sorted(joined)
+
+
+def test_a_much_repeated_passage_is_one_merged_row_for_each_document(spark):
+    passage = prose(1, 200)
+    index = build_index(documents(spark, [*((doc_id, passage) for doc_id in range(50)), (50, "la " * 10_000)], 1))
+    found = find_phrases(index, small_table(spark, [(1, passage), (2, "la " * 30)], ITEMS), merge=True)
+    expected = [*((doc_id, 1, 0, 0, 200) for doc_id in range(50)), (50, 2, 0, 0, 10_000)]
+    assert rows(found, "doc_id", "item_id", "item_start", "start", "end") == expected
+
+
 def test_a_stored_index_holds_each_position_once_and_can_be_searched_later(spark, tmp_path):
     build_index(documents(spark, [(1, "To be, or NOT to be")], 1), str(tmp_path))
     index = spark.read.parquet(f"{tmp_path}/postings")
