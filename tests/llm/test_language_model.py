@@ -6,7 +6,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from cohortmap.llm import jobs
+from cohortmap.llm import jobs, language_model
 from cohortmap.llm.bloom_counts import build_filter, level_counts, probe_levels
 from cohortmap.llm.language_model import train_language_model
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -62,6 +62,13 @@ def test_scores_are_near_those_of_exact_counts_whether_or_not_the_filter_is_broa
     assert [score for _, score in rows(broadcast, "doc_id", "score")] == pytest.approx(expected, rel=0.03)
 
 
+def test_scores_do_not_depend_on_how_many_keys_a_task_takes_at_once(spark, monkeypatch):
+    table = documents(spark, [(seed, walk(seed)) for seed in range(60)], 6)
+    usual = rows(train_language_model(table).score(table))
+    monkeypatch.setattr(language_model, "_KEYS_AT_ONCE", 1)
+    assert rows(train_language_model(table).score(table, broadcast_bytes=0)) == usual
+
+
 def test_the_model_prefers_words_in_their_usual_order(spark):
     model = train_language_model(documents(spark, [(seed, walk(seed)) for seed in range(100)]))
     scrambled = " ".join(random.Random(0).sample(walk(500).split(), 80))
