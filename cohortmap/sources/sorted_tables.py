@@ -6,7 +6,7 @@ skips all pages but those that hold the wanted rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
@@ -31,8 +31,22 @@ def covering_ranges(values: Sequence[int]) -> list[tuple[int, int]]:
 
 
 def near_keys(keys: DataFrame, column: str) -> Column:
-    """A condition that all of some integer keys meet: it lists a few keys one by one, and gives the span of many."""
-    found = [key for (key,) in keys.select(column).dropna().distinct().take(_MOST_RANGES + 1)]
-    if len(found) <= _MOST_RANGES:
-        return in_ranges(column, covering_ranges(found))
-    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+    """A condition that all of some integer keys meet: it lists a few keys one by one, and the cells that hold many.
+
+    A cell is the keys that differ only in their last bits. The smallest cells are taken of which few enough are
+    occupied, so any number of keys in a few clusters, or one far outlier, still leave most of a table unread.
+    """
+    cells = (
+        keys.select(F.col(column).cast("bigint").alias("key"))
+        .dropna()
+        .distinct()
+        .selectExpr("key", "explode(sequence(0, 62, 2)) AS bits")
+        .selectExpr("bits", "shiftright(key, bits) AS cell")
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("bits").orderBy("cell")))
+        .where(F.col("place") <= _MOST_RANGES + 1)
+        .groupBy("bits")
+        .agg(F.collect_list("cell").alias("cells"))
+    )
+    bits, occupied = min(cells.where(F.size("cells") <= _MOST_RANGES).collect(), default=(0, []))
+    return in_ranges(column, [(first << bits, ((last + 1) << bits) - 1) for first, last in covering_ranges(occupied)])

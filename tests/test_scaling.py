@@ -16,6 +16,7 @@ from cohortmap.plans import census_indicators, database, library, lookback, outc
 from cohortmap.plans.population import StudyPopulation
 from cohortmap.sources.clinical import MEASUREMENTS, ClinicalSource
 from cohortmap.sources.event_history import EventHistory
+from cohortmap.sources.sorted_tables import near_keys
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.sources.workspace import materialize
 from cohortmap.streaming.ingest import EventStore
@@ -98,6 +99,21 @@ def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path):
     assert row_counts(found)[0] < 50_000
 
 
+def test_many_keys_in_a_few_clusters_read_a_small_part_of_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    table.rewrite(spark.range(1_000_000))
+    keys = spark.range(5_000).union(spark.range(700_000, 710_000, 2)).union(spark.range(999_999, 1_000_000))
+    found = table.read(keys=keys)
+    assert rows(found) == rows(keys) and row_counts(found)[0] < 50_000
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [-(2**63), *range(-900, 900, 3), None, 2**63 - 1]])
+def test_the_condition_near_some_keys_holds_for_all_of_them_and_not_far_away(spark, wanted):
+    keys = small_table(spark, [(key,) for key in wanted], "id bigint")
+    everything = keys.union(spark.range(10**6, 10**6 + 1))
+    assert rows(everything.where(near_keys(keys, "id"))) == rows(keys.dropna())
+
+
 def test_a_few_patients_read_a_small_part_of_the_event_history(spark, medium, tmp_path):
     source, history = ClinicalSource(spark, medium), EventHistory(spark, str(tmp_path), [MEASUREMENTS])
     history.rewrite(source, [MEASUREMENTS])
