@@ -4,6 +4,7 @@ A model matrix has `subject_id`, a 0 or 1 `outcome`, a `split`, and a `features`
 """
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -14,13 +15,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmap.errors import SingleClassError
+from cohortmap.errors import IncompleteOutputError, SingleClassError
 from cohortmap.frames import union_all
 from cohortmap.functions.text import column_named
 from cohortmap.operators.encoding import Encoding
 from cohortmap.operators.evaluation import roc_auc
 from cohortmap.operators.splitting import DEFAULT_SEED
 from cohortmap.session import in_parallel
+from cohortmap.sources.files import exists, read_text, write_bytes
 from cohortmap.sources.workspace import checkpoint
 
 # The standard study's L1 weight, relative to the mean log loss.
@@ -169,10 +171,20 @@ class RiskModel:
         return score(self.classifier, vectorize(features, self.encoding, keep))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        PipelineModel([self.classifier]).write().overwrite().save(f"{folder}/classifier")
-        self.encoding.save(spark, f"{folder}/encoding.json")
+        """Write both parts into a new subfolder, and only then name it in `current.txt`.
+
+        Nothing earlier is removed, so a stop in between leaves the last model whole, and never the classifier of one
+        fit beside the encoding of another.
+        """
+        version = f"version-{uuid.uuid4().hex}"
+        PipelineModel([self.classifier]).save(f"{folder}/{version}/classifier")
+        self.encoding.save(spark, f"{folder}/{version}/encoding.json")
+        write_bytes(spark, f"{folder}/current.txt", f"{version}\n".encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        classifier = PipelineModel.load(f"{folder}/classifier").stages[0]
-        return cls(Encoding.load(spark, f"{folder}/encoding.json"), classifier)
+        named = read_text(spark, f"{folder}/current.txt") if exists(spark, f"{folder}/current.txt") else ""
+        if not named.endswith("\n"):
+            raise IncompleteOutputError(f"No complete model has been saved in {folder}")
+        saved = f"{folder}/{named.strip()}"
+        return cls(Encoding.load(spark, f"{saved}/encoding.json"), PipelineModel.load(f"{saved}/classifier").stages[0])

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmap.errors import SingleClassError
+from cohortmap.errors import IncompleteOutputError, SingleClassError
 from cohortmap.operators import model_search, models
+from cohortmap.operators.encoding import Encoding
 from cohortmap.operators.models import L1_PENALTY
 from cohortmap.operators.splitting import split_at_random
 from cohortmap.plans import modelling, study
@@ -120,6 +121,30 @@ def test_new_patients_are_scored_and_ranked_by_the_reloaded_model(spark, small,
     assert list(scores.risk_rank) == list(scores.probability.rank(method="min", ascending=False))
 
 
+def test_a_stop_while_saving_leaves_the_earlier_model_whole(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def scores(model: models.RiskModel) -> list[tuple]:
+        return rows(model.score(rising, ["subject_id"]))
+
+    rising = spark.range(40).selectExpr("id AS subject_id", "double(id) AS age", "int(id > 25) AS outcome")
+    falling, folder = rising.withColumn("age", -3 * F.col("age")), str(tmp_path)
+    first, second = (
+        models.RiskModel.fit(models.logistic(max_iterations=5), table, Encoding.fit(table, ["age"]))
+        for table in (rising, falling)
+    )
+    with pytest.raises(IncompleteOutputError):
+        models.RiskModel.load(spark, folder)
+    first.save(spark, folder)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Encoding, "save", stop)
+        second.save(spark, folder)
+    assert scores(models.RiskModel.load(spark, folder)) == scores(first)
+    second.save(spark, folder)
+    assert scores(models.RiskModel.load(spark, folder)) == scores(second) != scores(first)
+
+
 def test_scoring_fails_if_train_lacks_a_class(spark, tiny):
     with pytest.raises(SingleClassError):
         modelling.risk_score_new_patients(spark, tiny, new_from=date(1990, 1, 1))
