@@ -4,8 +4,11 @@ Pages with neighbouring paths on one host come from the same template. Their lin
 subsequence, and what they share is deleted. Differencing cannot see furniture that changes from page to page, such as
 rotating adverts and reader comments, so lines that the markup declares as such are dropped afterwards.
 
-Only hashes of lines travel to the comparison. Neighbours come from a range-partitioned sort, so a host may be of any
-size.
+Copies say nothing about the template, so they are set aside before neighbours are chosen: equal pages of a host count
+once, and consecutive near copies form a run for which its first page stands.
+
+Only hashes and sizes of lines travel to the comparison. Neighbours come from a range-partitioned sort, so a host or a
+run may be of any size.
 """
 
 import zlib
@@ -22,33 +25,40 @@ from pyspark.sql import functions as F
 
 from cohortmap.llm.batches import as_bytes, map_batches, text_udf
 from cohortmap.llm.html_lines import ARTICLE, FURNITURE, Page, read_page
+from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.running_totals import running_totals
-from cohortmap.sources.workspace import materialize
+from cohortmap.sources.workspace import materialize, prompt_shuffle_cleanup
 
 # The host and the path of a URL.
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*?)(?::\d*)?(/[^?#]*)?(?:[?#]|$)"
 
+_OUTLINE = ("title", "lines", "sizes", "zones")
+
 _PAGES_PER_TILE = 64
 
 # Two articles may share a line by chance. It takes this many partners, all agreeing, to delete one inside an article.
 _PARTNERS_INSIDE_ARTICLE = 4
 
+# Where titles tell nothing, it takes this many characters for a text to pass for an article.
+_LEAST_ARTICLE = 200
+
 
 def extract_main_text(pages: DataFrame, partners: int = 6) -> DataFrame:
     """Extract the article of each page from its `page_id`, `url` and whole `html`.
 
     A page is compared with the `partners` pages of its host that are nearest in the order of paths and are not copies
-    of it. A line is deleted if at least half of them share it, or inside a declared article if all do.
+    of it, however many copies lie between. A line is deleted if at least half of them share it, or inside a declared
+    article if all do. Equal pages of a host get the same text, and a run of near copies has one vote.
 
     Returns every row with all its columns but `html`, the kept lines joined by line feeds as `text`, and the number of
     lines that differencing deleted as `n_shared`; these replace columns of the same names. Null or empty html gives an
     empty text. A page without a host, or alone on its host, is judged by its markup only. Repeated rows count as one
-    page and get the same text; ids may be null or repeated, and order pages whose paths tie. An empty table gives an
-    empty one.
+    page and get the same text; ids may be null or repeated, and order pages whose paths and titles tie. An empty table
+    gives an empty one.
     """
     url, html = F.col("url").cast("string"), F.col("html").cast("string")
     key = F.struct("page_id", F.xxhash64(url, html).alias("content_hash")).alias("key")
-    outline = text_udf(_outlines, "struct<title: binary, lines: binary, zones: binary>")(html)
+    outline = text_udf(_outlines, "struct<title: binary, lines: binary, sizes: binary, zones: binary>")(html)
     outlines = pages.select(
         key,
         F.lower(F.regexp_extract(url, _URL, 1)).alias("host"),
@@ -56,7 +66,8 @@ def extract_main_text(pages: DataFrame, partners: int = 6) -> DataFrame:
         outline.alias("outline"),
     )
     outlines = materialize(outlines).select("key", "host", "path", "outline.*")
-    shared = _shared_lines(outlines.where("host != '' AND length(zones) > 0"), partners)
+    with prompt_shuffle_cleanup(pages.sparkSession):
+        shared = materialize(_shared_lines(outlines.where("host != '' AND length(zones) > 0"), partners))
 
     lines = text_udf(_packed_lines, "binary")(html)
     rows = pages.select(key, F.struct("*").dropFields("html").alias("page"), lines.alias("lines"))
@@ -75,12 +86,17 @@ def _digest(line: str) -> bytes:
 
 
 def _outlines(htmls: pa.Array) -> pa.StructArray:
-    """For each page a hash of its title, and eight bytes of hash and one byte of zone for each of its lines."""
+    """For each page a hash of its title, and for each line eight bytes of hash, four of size and one of zone."""
     found = [
-        (_digest(page.title) if page.title else None, b"".join(map(_digest, page.lines)), bytes(page.zones))
+        (
+            _digest(page.title) if page.title else None,
+            b"".join(map(_digest, page.lines)),
+            np.fromiter(map(len, page.lines), np.int32).tobytes(),
+            bytes(page.zones),
+        )
         for page in _pages(htmls)
     ]
-    return pa.array(found, pa.struct(dict.fromkeys(("title", "lines", "zones"), pa.binary())))
+    return pa.array(found, pa.struct(dict.fromkeys(_OUTLINE, pa.binary())))
 
 
 def _packed_lines(htmls: pa.Array) -> pa.Array:
@@ -102,40 +118,92 @@ def _kept_text(packed: pa.Array, shared: pa.ListArray) -> pa.Array:
 def _shared_lines(outlines: DataFrame, partners: int) -> DataFrame:
     """The `key` of each page that shares lines with its neighbours, and the numbers of those as `shared`.
 
-    Consecutive pages of a host form a tile, which also gets the pages just before and after it.
+    Equal pages of a host are one `version`. Consecutive versions form a tile, which also gets the first version of
+    each run in and around it.
     """
-    places = outlines.select("host", F.struct("path", "key").alias("place")).distinct().withColumn("pages", F.lit(1))
-    ranks = running_totals(places, "host", "place", ["pages"]).selectExpr("place.key", "pages_below AS rank")
-    first, last = (F.expr(f"greatest(rank + {step}, 0) DIV {_PAGES_PER_TILE}") for step in (-partners, partners))
+    outlines = outlines.withColumn("version", F.xxhash64("host", *_OUTLINE))
+    versions = materialize(_ranked_versions(outlines))
+    runs = materialize(_runs(versions))
+    pages = versions.join(runs.drop("host"), "version")
+
+    # Two runs in a row are not copies of each other, so at worst every second one is a copy of a given page.
+    reach = 2 * partners
+    spans = runs.groupBy("host", "tile").agg(F.sequence(F.min("run") - reach, F.max("run") + reach).alias("runs"))
+    wanted = spans.select("host", F.col("tile").alias("for_tile"), F.explode("runs").alias("run"))
+    guests = pages.where("starts_run").join(wanted, ["host", "run"]).where("tile != for_tile")
+    tiles = (
+        pages.withColumn("for_tile", F.col("tile"))
+        .unionByName(guests)
+        .groupBy("host", "for_tile")
+        .agg(F.collect_list(F.struct("tile", "run", "starts_run", "version", "titles_vary", *_OUTLINE)).alias("pages"))
+    )
+    difference = partial(_difference, partners=partners, reach=reach)
+    shared = materialize(map_batches(tiles, difference, "version long, shared array<int>"))
+    return lookup_join(outlines.select("key", "version"), shared, "version").drop("version").dropDuplicates(["key"])
+
+
+def _ranked_versions(outlines: DataFrame) -> DataFrame:
+    """Each `version` with its outline, the `rank` of its first page on the host, and whether `titles_vary` there."""
+    places = outlines.groupBy("host", "version").agg(F.min(F.struct("path", "title", "key")).alias("place"))
+    ranks = running_totals(places.withColumn("pages", F.lit(1)), "host", "place", ["pages"])
+    hosts = outlines.groupBy("host").agg(F.expr("min(xxhash64(title)) != max(xxhash64(title)) AS titles_vary"))
+    ranks = materialize(ranks.selectExpr("xxhash64(host) AS host_hash", "version", "pages_below AS rank"))
+    hosts = materialize(hosts.selectExpr("xxhash64(host) AS host_hash", "titles_vary"))
+    ranks = lookup_join(ranks, hosts, "host_hash").drop("host_hash")
+    return outlines.select("host", "version", *_OUTLINE).dropDuplicates(["version"]).join(ranks, "version")
+
+
+def _runs(versions: DataFrame) -> DataFrame:
+    """Each `version` with its `host` and `tile`, the number of its `run` of near copies, and if it `starts_run`."""
+    own, following = (F.expr(f"(rank + {step}) DIV {_PAGES_PER_TILE}") for step in (0, 1))
     tiles = (
-        outlines.dropDuplicates(["key"])
-        .join(ranks, "key")
-        .withColumn("tile", F.explode(F.sequence(first, last)))
+        versions.withColumn("tile", F.explode(F.sequence(own, following)))
         .groupBy("host", "tile")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "key", "title", "lines", "zones"))).alias("pages"))
+        .agg(F.collect_list(F.struct("rank", "version", "titles_vary", *_OUTLINE)).alias("pages"))
+    )
+    starts = materialize(map_batches(tiles, _run_starts, "host string, rank long, version long, starts int"))
+    return running_totals(starts, "host", "rank", ["starts"]).select(
+        "host", "version", own.alias("tile"), F.expr("starts_below + starts AS run"), F.expr("starts = 1 AS starts_run")
     )
-    key_type = outlines.schema["key"].dataType.simpleString()
-    return map_batches(tiles, partial(_difference, partners=partners), f"key {key_type}, shared array<int>")
 
 
-def _difference(tiles: pa.RecordBatch, partners: int) -> Iterator[dict]:
-    for tile, listed in zip(tiles["tile"].to_pylist(), tiles["pages"]):
-        pages = [page | {"lines": np.frombuffer(page["lines"], np.int64).tolist()} for page in listed.as_py()]
-        found = {"key": [], "shared": []}
-        for place, page in enumerate(pages):
-            if page["rank"] // _PAGES_PER_TILE != tile:
+def _unpacked(listed: pa.ListScalar) -> list[dict]:
+    kinds = {"lines": np.int64, "sizes": np.int32}
+    return [page | {name: np.frombuffer(page[name], kinds[name]).tolist() for name in kinds} for page in listed.as_py()]
+
+
+def _run_starts(tiles: pa.RecordBatch) -> Iterator[dict]:
+    for host, tile, listed in zip(tiles["host"].to_pylist(), tiles["tile"].to_pylist(), tiles["pages"]):
+        pages = {page["rank"]: page for page in _unpacked(listed)}
+        ranks = [rank for rank in pages if rank // _PAGES_PER_TILE == tile]
+        yield {
+            "host": [host] * len(ranks),
+            "rank": ranks,
+            "version": [pages[rank]["version"] for rank in ranks],
+            "starts": [int(rank == 0 or not _copy_each_other(pages[rank - 1], pages[rank])) for rank in ranks],
+        }
+
+
+def _difference(tiles: pa.RecordBatch, partners: int, reach: int) -> Iterator[dict]:
+    for tile, listed in zip(tiles["for_tile"].to_pylist(), tiles["pages"]):
+        pages = _unpacked(listed)
+        firsts = {page["run"]: page for page in pages if page["starts_run"]}
+        found = {"version": [], "shared": []}
+        for page in pages:
+            if page["tile"] != tile:
                 continue
-            around = (place + side * step for step in range(1, partners + 1) for side in (-1, 1))
-            if shared := _template_lines(page, [pages[at] for at in around if 0 <= at < len(pages)], partners):
-                found["key"].append(page["key"])
+            around = (page["run"] + side * step for step in range(1, reach + 1) for side in (-1, 1))
+            if shared := _template_lines(page, [firsts[run] for run in around if run in firsts], partners):
+                found["version"].append(page["version"])
                 found["shared"].append(shared)
         yield found
 
 
 def _template_lines(page: dict, neighbours: list[dict], partners: int) -> list[int]:
     """The numbers of the lines that a page shares with enough of its neighbours, which come nearest first."""
-    # A neighbour with the same title is most likely the same article, unless the site gives all pages one title.
-    others = [other for other in neighbours if not _same_title(page, other)] or neighbours
+    # A neighbour with the same title is most likely the same article, unless all the articles nearby have that title.
+    one_title = all(_same_title(page, other) for other in neighbours if abs(other["run"] - page["run"]) <= partners)
+    others = (other for other in neighbours if one_title or not _same_title(page, other))
     alignments = ((other, common_subsequence(page["lines"], other["lines"])) for other in others)
     telling = list(islice((shared for other, shared in alignments if not _is_copy(page, other, shared)), partners))
     needed_inside, needed_outside = max(len(telling), _PARTNERS_INSIDE_ARTICLE), len(telling) / 2
@@ -151,10 +219,26 @@ def _same_title(page: dict, other: dict) -> bool:
 
 
 def _is_copy(page: dict, other: dict, shared: list[int]) -> bool:
-    """Whether the other page has all that could be the article, or most of a declared one under the same title."""
+    """Whether the other page has all that could be the article, or most of it under the same title.
+
+    Without a title, or with one for the whole host, a large template looks like a shared article. The other page must
+    then have nine tenths of the text, and the rest must be too short for an article.
+    """
     own = {number for number, zone in enumerate(page["zones"]) if zone != FURNITURE}
-    differing = len(own.difference(shared))
-    return not differing or (2 * differing < len(own) and ARTICLE in page["zones"] and _same_title(page, other))
+    differing = own.difference(shared)
+    if not differing or (2 * len(differing) < len(own) and ARTICLE in page["zones"] and _same_title(page, other)):
+        return True
+    if page["title"] != other["title"]:
+        return False
+    size, changed = (sum(page["sizes"][number] for number in numbers) for numbers in (own, differing))
+    if page["titles_vary"] and _same_title(page, other):
+        return 2 * changed < size
+    return 10 * changed < size and changed < _LEAST_ARTICLE <= size - changed
+
+
+def _copy_each_other(first: dict, second: dict) -> bool:
+    pairs = ((first, second), (second, first))
+    return all(_is_copy(page, other, common_subsequence(page["lines"], other["lines"])) for page, other in pairs)
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:

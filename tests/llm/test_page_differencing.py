@@ -99,6 +99,45 @@ def test_copies_of_a_page_do_not_delete_each_others_article(spark):
     assert extracted(spark, pages) == ["The story"] * 4 + ["Other"]
 
 
+def test_hundreds_of_exact_copies_all_lose_the_template(spark, without_broadcast):
+    pages = [(f"//a.example/story?ref={n}", unmarked_page("site", "The story")) for n in range(300)]
+    pages.append(("//a.example/z", unmarked_page("site", "Other")))
+    assert extracted(spark, pages) == ["The story"] * 300 + ["Other"]
+
+
+def test_hundreds_of_near_copies_keep_their_article_and_lose_the_template(spark):
+    pages, expected = [], []
+
+    def add(url: str, title: str, *paragraphs: str, advert: str = "") -> None:
+        pages.append((url, f"<title>{title}</title><aside>{advert}</aside>{unmarked_page('site', *paragraphs)}"))
+        expected.append("\n".join(paragraphs))
+
+    for n in range(300):
+        add(f"//titled.example/story?ref={n}", "Story", *["Updated"] * (n % 2), "The story", f"Read {n} times")
+        add(f"//titled.example/tale/{n}", "Tale", prose(1), prose(2), prose(n + 10))
+        add(f"//alternating.example/{n:03}", f"Story {n % 2}", prose(n % 2), f"Read {n} times")
+        add(f"//adverts.example/story?ref={n}", "", "The story", advert=f"Offer {n}")
+        add(f"//untitled.example/story?ref={n}", "", prose(1), f"Read {n} times")
+        add(f"//one-title.example/story?ref={n}", "Site", prose(1), f"Read {n} times")
+    for host, title in {"titled": "Other", "adverts": "", "untitled": "", "one-title": "Site"}.items():
+        add(f"//{host}.example/z", title, "Other")
+    assert extracted(spark, pages) == expected
+
+
+def test_a_host_of_nothing_but_near_copies_keeps_its_article(spark):
+    htmls = [f"<title>Story</title>{unmarked_page('site', prose(1), f'Read {n} times')}" for n in range(100)]
+    assert all(prose(1) in text for text in extracted(spark, [("//a.example/story", html) for html in htmls]))
+
+
+def test_different_articles_under_one_title_lose_their_template(spark):
+    sections = [("a", "blog"), ("b", "news"), ("b", "shop")] * 20
+    pages = [
+        (f"//{host}.example/{name}/{n}", f"<title>{name}</title>{unmarked_page(host, prose(n))}")
+        for n, (host, name) in enumerate(sections)
+    ]
+    assert extracted(spark, pages) == [prose(n) for n in range(60)]
+
+
 def test_inside_a_declared_article_only_what_all_partners_share_is_deleted(spark):
     bodies = [[prose(n), *["A saying"] * (n < 4)] for n in range(7)]
     pages = [(f"//a.example/{n}", f"<article><p>{'<p>'.join(body)}<p>Tell a friend") for n, body in enumerate(bodies)]
