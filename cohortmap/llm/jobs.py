@@ -27,6 +27,9 @@ from cohortmap.sources.tables import TableSource
 QUALITY_THRESHOLD = 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
 
+# A line on this many sources is boilerplate. Those of a copied article mostly lie on two or three.
+BOILERPLATE_SITES = 4
+
 # Of how many folds which one is held out: from the labels of the classifiers, and from the language model's texts.
 CLASSIFIER_FOLD = (4, 2)
 LANGUAGE_MODEL_FOLD = (5, 1)
@@ -131,6 +134,6 @@ def language_model_scoring(spark: SparkSession, source: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
-    cleaned = remove_boilerplate(texts_of(_table(spark, source, "documents"), "source"))
+    """Every document without the lines that `BOILERPLATE_SITES` or more sources share."""
+    cleaned = remove_boilerplate(texts_of(_table(spark, source, "documents"), "source"), min_sites=BOILERPLATE_SITES)
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortmap.llm.boilerplate import remove_boilerplate
 from cohortmap.llm.decontamination import drop_contaminated
 from cohortmap.llm.documents import texts_of
-from cohortmap.llm.jobs import QUALITY_THRESHOLD, fitted_quality_model, weighted_mix
+from cohortmap.llm.jobs import BOILERPLATE_SITES, QUALITY_THRESHOLD, fitted_quality_model, weighted_mix
 from cohortmap.llm.simhash import drop_near_duplicates
 from cohortmap.sources.tables import TableSource
 from cohortmap.sources.workspace import materialize
@@ -29,7 +29,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     present, follows a shortened text. Null and empty texts pass unchanged, and repeated rows are treated alike.
     """
     other_columns = F.struct("*").withField("text", F.lit(""))
-    cleaned = remove_boilerplate(texts_of(docs, "source", other_columns.alias("row")), keep_first=True)
+    texts = texts_of(docs, "source", other_columns.alias("row"))
+    cleaned = remove_boilerplate(texts, min_sites=BOILERPLATE_SITES, keep_first=True)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

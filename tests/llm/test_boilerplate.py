@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortmap.llm import jobs
 from cohortmap.llm.boilerplate import merge_sketches, remove_boilerplate, site_sketches, widespread_lines
 from cohortmap.llm.sql import statement
@@ -63,3 +64,15 @@ def test_odd_rows(spark):
 
 def test_the_job_matches_its_statement(spark, small):
     assert_same_table(jobs.line_dedup(spark, small).toArrow(), run_sql(statement("line_dedup"), small))
+
+
+def test_the_licence_lines_of_a_small_corpus_go(spark, small):
+    def licences(table) -> list[tuple[str, int]]:
+        lines = table.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).distinct()
+        return rows(lines.where(F.col("line").rlike("(?i)license|rights reserved")).groupBy("line").count())
+
+    given = spark.read.parquet(f"{small}/documents.parquet")
+    once_each = [(line, 1) for line, _ in licences(given)]
+    assert len(once_each) == 5
+    assert licences(jobs.line_dedup(spark, small)) == []
+    assert licences(corpus_pipeline.remove_shared_lines(spark, given, small)) == once_each
