@@ -12,7 +12,7 @@ from cohortmap.operators.regions import EDUCATION, REGION_VARIABLE, Measure, cou
 from cohortmap.reporting import report
 from cohortmap.session import in_parallel
 from cohortmap.sources import codebooks
-from cohortmap.sources.boundaries import SHAPEFILE_PATTERN, BoundaryFields, read_boundaries
+from cohortmap.sources.boundaries import BoundaryFields, read_boundary_folder
 from cohortmap.sources.census import CensusSource
 from cohortmap.sources.files import read_files, replace_output
 from cohortmap.sources.settings import load_settings
@@ -75,7 +75,7 @@ def run_census_map(spark: SparkSession, settings_path: str) -> DataFrame:
 
     table = map_table(census, settings.country, settings.measure, settings.region_variable, settings.boundary_fields)
     reports = {"Datasets": codebooks.dataset_metadata, "Variables": codebooks.codebook_variables}
-    in_parallel(spark, lambda title: report(title, reports[title](census.files), settings.output), reports)
+    in_parallel(spark, lambda title: report(title, reports[title](census.codebooks), settings.output), reports)
     stored = store(table, settings.output, "choropleth")
     if settings.geojson:
         replace_output(as_geojson(stored).select("feature"), f"{settings.output}/geojson", "text")
@@ -96,4 +96,4 @@ def codebook_variables(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_boundaries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write a folder of shapefiles as one `boundaries` table, and return a summary of every ring in it."""
-    return boundary_rings(store(read_boundaries(read_files(spark, folder, SHAPEFILE_PATTERN)), output, "boundaries"))
+    return boundary_rings(store(read_boundary_folder(spark, folder), output, "boundaries"))

@@ -1,14 +1,19 @@
 """Region boundaries from shapefiles. Geometry is an array of rings, each an array of (x, y) points."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.functions.text import file_stem, file_suffix
 from cohortmap.sources import shapefile_records
+from cohortmap.sources.files import list_files, read_files, seekable_folder
+
+log = logging.getLogger(__name__)
 
 cloudpickle.register_pickle_by_value(shapefile_records)
 
@@ -16,6 +21,10 @@ SHAPEFILE_PARTS = ("shp", "dbf", "cpg")
 SHAPEFILE_PATTERN = "*.{shp,dbf,cpg}"
 
 _PORTION_SCHEMA = "file_stem string, records_before int, shp binary, dbf binary, encoding string"
+_RANGE_SCHEMA = """
+    file_stem string, records_before long, records long,
+    shp string, shp_span array<long>, dbf string, dbf_spans array<array<long>>, encoding string
+"""
 _RECORD_SCHEMA = """
     file_stem string,
     record_no int,
@@ -40,20 +49,51 @@ def read_boundaries(
 
     Spark brings the parts of each shapefile together, cuts them into portions of about `portion_bytes` and decodes
     those in parallel. `record_no` counts from 1, and deleted records use up their number. A null shape has null
-    geometry.
+    geometry. A row holds a whole file, which must fit one task; see `read_boundary_folder` for larger ones.
     """
+    file_sets = _file_sets(files, "file_bytes", SHAPEFILE_PARTS)
+    split = partial(shapefile_records.split_file_sets, portion_bytes=portion_bytes)
+    portions = file_sets.mapInArrow(split, _PORTION_SCHEMA).repartition("file_stem", "records_before")
+    return _with_fields(portions.mapInArrow(shapefile_records.decode_portions, _RECORD_SCHEMA), fields)
+
+
+def read_boundary_folder(
+    spark: SparkSession, folder: str, fields: BoundaryFields = BoundaryFields(), portion_bytes: int = 4 << 20
+) -> DataFrame:
+    """Like `read_boundaries`, for a folder of shapefiles of any size.
+
+    Byte ranges of about `portion_bytes` follow from the offsets in each `.shx` and the record width of its `.dbf`, and
+    each task reads only its own. Without a whole `.shx`, the offsets come from the record lengths in the `.shp`. Files
+    in a store that only Spark can open are read whole, with a warning.
+    """
+    if not (seekable := seekable_folder(spark, folder)):
+        log.warning("Cannot read byte ranges in %s, so each shapefile must fit one task", folder)
+        return read_boundaries(read_files(spark, folder, SHAPEFILE_PATTERN), fields, portion_bytes)
+    store, root = seekable
+    files = list_files(spark, folder, "*.{shp,shx,dbf,cpg}").withColumn("path", F.concat(F.lit(f"{root}/"), "path"))
+    plan = partial(shapefile_records.plan_ranges, store=store, portion_bytes=portion_bytes)
+    ranges = _file_sets(files, "path", [*SHAPEFILE_PARTS, "shx"]).mapInArrow(plan, _RANGE_SCHEMA)
+    # The rows are tiny, so without a stated number of tasks Spark would merge them into one.
+    ranges = ranges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_stem", "records_before")
+    decode = partial(shapefile_records.decode_ranges, store=store)
+    return _with_fields(ranges.mapInArrow(decode, _RECORD_SCHEMA), fields)
+
+
+def _file_sets(files: DataFrame, value: str, parts: Sequence[str]) -> DataFrame:
+    """One row per shapefile: its `file_stem`, and the `value` of each of its parts."""
     name = F.col("file_name")
-    file_sets = (
-        files.select(file_stem(name).alias("file_stem"), file_suffix(name).alias("part"), "file_bytes")
-        .where(F.col("part").isin(*SHAPEFILE_PARTS))
+    return (
+        files.select(file_stem(name).alias("file_stem"), file_suffix(name).alias("part"), value)
+        .where(F.col("part").isin(*parts))
         .groupBy("file_stem")
-        .pivot("part", list(SHAPEFILE_PARTS))
-        .agg(F.first("file_bytes"))
+        .pivot("part", list(parts))
+        .agg(F.first(value))
         .where("shp IS NOT NULL")
     )
-    split = partial(shapefile_records.split_file_sets, portion_bytes=portion_bytes)
-    portions = file_sets.mapInArrow(split, _PORTION_SCHEMA).repartition("file_stem", "records_before")
-    return portions.mapInArrow(shapefile_records.decode_portions, _RECORD_SCHEMA).select(
+
+
+def _with_fields(records: DataFrame, fields: BoundaryFields) -> DataFrame:
+    return records.select(
         "file_stem",
         "record_no",
         *[F.col("attributes")[field].alias(column) for column, field in vars(fields).items()],

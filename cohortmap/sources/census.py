@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmap.errors import SourceError
-from cohortmap.sources.boundaries import SHAPEFILE_PATTERN, BoundaryFields, read_boundaries
+from cohortmap.sources.boundaries import SHAPEFILE_PATTERN, BoundaryFields, read_boundaries, read_boundary_folder
 from cohortmap.sources.codebooks import variables_with_structure
 from cohortmap.sources.files import list_names, read_files
 from cohortmap.sources.microdata import RecordLayouts, read_extracts
@@ -18,11 +18,18 @@ FILE_COLUMNS = {"file_name": "string", "file_bytes": "binary"}
 
 
 class CensusSource:
-    """Census `lines`, and the `files` (codebooks and shapefiles) that give them meaning."""
+    """Census `lines`, and the `files` (codebooks and shapefiles) that give them meaning.
 
-    def __init__(self, lines: DataFrame, files: DataFrame):
+    A scan of `files` loads each one whole, so the `codebooks` alone and a `boundary_folder` are used where given.
+    """
+
+    def __init__(
+        self, lines: DataFrame, files: DataFrame, codebooks: DataFrame | None = None, boundary_folder: str | None = None
+    ):
         self.lines = lines
         self.files = files
+        self.codebooks = files if codebooks is None else codebooks
+        self.boundary_folder = boundary_folder
 
     @classmethod
     def from_tables(cls, spark: SparkSession, location: str) -> Self:
@@ -43,15 +50,15 @@ class CensusSource:
         paths = {
             name.rpartition(".dat")[0]: f"{extracts}/{name}" for name in names if name.endswith((".dat", ".dat.gz"))
         }
-        files = read_files(spark, extracts, "*.xml")
+        files = codebooks = read_files(spark, extracts, "*.xml")
         if boundaries:
             _require_complete_sets(boundaries, list_names(spark, boundaries), ("shp", "dbf"), optional=("shx", "cpg"))
             files = files.unionByName(read_files(spark, boundaries, SHAPEFILE_PATTERN))
-        return cls(read_extracts(spark, paths, id_width), files)
+        return cls(read_extracts(spark, paths, id_width), files, codebooks, boundaries)
 
     @cached_property
     def layouts(self) -> RecordLayouts:
-        return RecordLayouts(variables_with_structure(self.files))
+        return RecordLayouts(variables_with_structure(self.codebooks))
 
     def microdata(self, variables: Sequence[str] | None = None) -> DataFrame:
         """One typed row per line, with the given variables or all of them."""
@@ -63,6 +70,8 @@ class CensusSource:
         return self.microdata(list(variables.values())).withColumnsRenamed(renamed)
 
     def boundaries(self, fields: BoundaryFields = BoundaryFields()) -> DataFrame:
+        if self.boundary_folder:
+            return read_boundary_folder(self.files.sparkSession, self.boundary_folder, fields)
         return read_boundaries(self.files, fields)
 
 

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Sequence
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,3 +88,20 @@ def read_files(spark: SparkSession, paths: str | Sequence[str], pattern: str = "
     return scan.load(paths if isinstance(paths, str) else list(paths)).select(
         F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes")
     )
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files that `read_files` finds in a folder, unread: `file_name`, and the `path` from that folder on."""
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    start = F.lit(len(qualified(spark, folder).rstrip("/")) + 2)
+    return scan.select(F.substring_index("path", "/", -1).alias("file_name"), F.substr("path", start).alias("path"))
+
+
+def seekable_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str] | None:
+    """A file system through which Python tasks can read parts of a folder's files, if any, and its path there."""
+    _, located = hadoop_path(spark, qualified(spark, folder))
+    try:
+        store, root = FileSystem.from_uri(located.toUri().toASCIIString())
+        return (store, root) if store.get_file_info(root).type == FileType.Directory else None
+    except (ArrowException, OSError):
+        return None

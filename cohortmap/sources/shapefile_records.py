@@ -4,21 +4,25 @@ It imports nothing else of this package, so it can be sent to executors with the
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 # Constants of the published shapefile and dBASE III formats.
 _NULL_SHAPE = 0
 _POLYGON = 5
 _SHP_HEADER_BYTES = 100
+_SHX_ENTRY_BYTES = 8
 _DBF_DESCRIPTOR_BYTES = 32
 _DBF_END_OF_FIELDS = 0x0D
 _DBF_DELETED = ord("*")
 
+_INDEX_BYTES_PER_READ = 1 << 20
+
 
 def _record_starts(shp: bytes, at: int = 0) -> Iterator[int]:
     while at < len(shp):
@@ -136,3 +140,80 @@ def split_file_sets(batches: Iterator[pa.RecordBatch], portion_bytes: int) -> It
 def decode_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn portions into one row per record that is not deleted."""
     return (_records(**portion) for portion in _one_by_one(batches))
+
+
+def _indexed_starts(store: FileSystem, path: str) -> Iterator[int]:
+    with store.open_input_file(path) as shx:
+        shx.read(_SHP_HEADER_BYTES)
+        while entries := shx.read(_INDEX_BYTES_PER_READ):
+            yield from (2 * words for (words,) in struct.iter_unpack(">I4x", entries))
+
+
+def _walked_starts(store: FileSystem, path: str) -> Iterator[int]:
+    """Where the records of a main file without an index start. Only their lengths are read."""
+    with store.open_input_file(path) as shp:
+        at, end = _SHP_HEADER_BYTES, shp.size()
+        while at < end:
+            yield at
+            at += 8 + 2 * struct.unpack(">4xI", shp.read_at(8, at))[0]
+
+
+def _cuts(starts: Iterable[int], end: int, record_bytes: int, portion_bytes: int) -> Iterator[tuple[int, int]]:
+    """The record count and the place in the main file before each portion, and after the last."""
+    records, full = 0, 0
+    for at in starts:
+        if (passed := at + records * record_bytes) >= full:
+            yield records, at
+            full = passed + portion_bytes
+        records += 1
+    yield records, end
+
+
+def _ranges(
+    store: FileSystem, portion_bytes: int, file_stem: str, shp: str, shx: str | None, dbf: str | None, cpg: str | None
+) -> Iterator[dict]:
+    if dbf is None:
+        raise ValueError(f"{file_stem}.shp has no {file_stem}.dbf")
+    with _reading(file_stem), store.open_input_file(dbf) as attributes:
+        records, header_bytes, record_bytes = struct.unpack("<4xIHH", attributes.read(12))
+        records = min(records, (attributes.size() - header_bytes) // max(record_bytes, 1))
+        encoding = _encoding(cpg and _read(store, cpg, (0, store.get_file_info(cpg).size)))
+        is_indexed = shx and store.get_file_info(shx).size == _SHP_HEADER_BYTES + records * _SHX_ENTRY_BYTES
+        starts = _indexed_starts(store, shx) if is_indexed else _walked_starts(store, shp)
+        cuts = list(_cuts(starts, store.get_file_info(shp).size, record_bytes, portion_bytes))
+        if cuts[0][1] > _SHP_HEADER_BYTES:
+            raise ValueError("its .shx does not match its .shp")
+    if records != cuts[-1][0]:
+        raise ValueError(f"{file_stem}.shp has {cuts[-1][0]} records, but its .dbf has {records}")
+    for (first, start), (last, end) in pairwise(cuts):
+        yield {
+            "file_stem": [file_stem],
+            "records_before": [first],
+            "records": [last - first],
+            "shp": [shp],
+            "shp_span": [[start, end]],
+            "dbf": [dbf],
+            "dbf_spans": [[[0, header_bytes], [header_bytes + count * record_bytes for count in (first, last)]]],
+            "encoding": [encoding],
+        }
+
+
+def _read(store: FileSystem, path: str, *spans: tuple[int, int]) -> bytes:
+    with store.open_input_file(path) as file:
+        return b"".join(file.read_at(end - start, start) for start, end in spans if end > start)
+
+
+def plan_ranges(batches: Iterator[pa.RecordBatch], store: FileSystem, portion_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Turn rows of a `file_stem` and the paths of its parts into byte ranges of about `portion_bytes` in all."""
+    for paths in _one_by_one(batches):
+        yield from map(pa.record_batch, _ranges(store, portion_bytes, **paths))
+
+
+def decode_ranges(batches: Iterator[pa.RecordBatch], store: FileSystem) -> Iterator[pa.RecordBatch]:
+    """Read byte ranges, and turn them into one row per record that is not deleted."""
+    for part in _one_by_one(batches):
+        with _reading(part["file_stem"]):
+            shp, dbf = _read(store, part["shp"], part["shp_span"]), _read(store, part["dbf"], *part["dbf_spans"])
+            if sum(1 for _ in _record_starts(shp)) != part["records"]:
+                raise ValueError("its .shx does not match its .shp")
+        yield _records(part["file_stem"], part["records_before"], shp, dbf, part["encoding"])

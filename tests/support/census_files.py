@@ -37,6 +37,13 @@ def shp(shapes: list[list | None], shape_type: int = 5) -> bytes:
     return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, shape_type) + body
 
 
+def shx(shapes: list[list | None]) -> bytes:
+    """The index of the main file with the same shapes."""
+    words = [(len(shp([rings])) - 100) // 2 for rings in shapes]
+    body = b"".join(struct.pack(">2i", at, size - 4) for at, size in zip(accumulate(words, initial=50), words))
+    return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, 5) + body
+
+
 def dbf(records: list[tuple[str, str, str]], deleted: tuple[int, ...] = (), encoding: str = "utf-8") -> bytes:
     """An attribute file; `deleted` holds record numbers, from 1."""
     header = struct.pack("<4BIHH20x", 3, 100, 1, 1, len(records), 33 + 32 * len(FIELDS), 1 + sum(FIELDS.values()))

@@ -14,11 +14,11 @@ from cohortmap.frames import small_table
 from cohortmap.operators import regions
 from cohortmap.plans import census_indicators, census_map
 from cohortmap.plans.census_map import MapSettings
-from cohortmap.sources import codebooks, microdata
+from cohortmap.sources import boundaries, codebooks, microdata
 from cohortmap.sources.boundaries import read_boundaries
 from cohortmap.sources.census import CensusSource
 from cohortmap.sources.files import read_files
-from tests.support.census_files import codebook, dbf, shp, square, variable
+from tests.support.census_files import codebook, dbf, shp, shx, square, variable
 from tests.support.compare import assert_as_stated, executed_plan, rows, session_setting, stated
 
 CODES = {11: (12, 20, 20, 40, 70, 0), 12: (12, 41, 42, 71, 99), 21: (20, 20, 43, 43, 50, 72)}
@@ -86,6 +86,37 @@ def test_one_shapefile_and_one_gzipped_extract_are_decoded_by_several_tasks(spar
     assert in_portions.count() == 199 and rows(census.microdata(), "n") == [(123,)] * 100
 
 
+@pytest.mark.parametrize("indexed", [True, False])
+def test_a_shapefile_too_large_to_load_whole_is_read_range_by_range(spark, tmp_path, indexed):
+    records = [("Home", str(key), "é") for key in range(200)]
+    shapes = [[square(key, 0)] * (key % 3) or None for key in range(200)]
+    (folder := tmp_path / "Łąka 100%").mkdir()
+    index = shx(shapes) if indexed else None
+    settings = small_country(folder, shp=shp(shapes), shx=index, dbf=dbf(records, deleted=(77,)))
+    with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "2000"):
+        assert census_map.ingest_boundaries(spark, str(folder)).select("record_no").distinct().count() == 199
+        table = census_map.run_census_map(spark, settings)
+        assert ("PRIMARY", 11, 3) in rows(table, "category", "region", "person_count")
+        found = boundaries.read_boundary_folder(spark, str(folder), portion_bytes=1_000)
+        assert found.select(F.spark_partition_id()).distinct().count() > 1
+        expected = [(key + 1, str(key), shapes[key]) for key in range(200) if key != 76]
+        assert rows(found, "record_no", "region_key", "geometry") == expected
+
+
+def test_an_index_of_other_shapes_is_refused(spark, tmp_path):
+    # The index is made not to fit, for this test.
+    folder = write_files(tmp_path, {"bad.shp": shp(SHAPES), "bad.shx": shx(SHAPES[:2]), "bad.dbf": dbf(RECORDS[:2])})
+    with pytest.raises(Exception, match="bad: its .shx does not match"):
+        census_map.ingest_boundaries(spark, folder)
+
+
+def test_shapefiles_in_a_store_that_only_spark_opens_are_all_read(spark, tmp_path):
+    small_country(tmp_path)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.maps.link./in", tmp_path.as_uri())
+    found = boundaries.read_boundary_folder(spark, "viewfs://maps/in")
+    assert rows(found, "record_no", "geometry") == list(enumerate(SHAPES, start=1))
+
+
 def test_the_measure_is_a_setting_and_an_uncounted_category_gets_no_map(spark, tmp_path):
     settings = small_country(tmp_path, 'measure = { variable = "educpl", categories = { NONE = [0, 99], ODD = [5] } }')
     table = census_map.run_census_map(spark, settings)
