@@ -245,7 +245,9 @@ def event_features(
 def demographics(entries: DataFrame, persons: DataFrame, reference_year: int = REFERENCE_YEAR) -> DataFrame:
     """The entries whose subject has a person row, with their codes, `age` in a year and `age_at_index`."""
     born = F.col("year_of_birth")
-    return entries.join(persons.withColumnRenamed("person_id", "subject_id"), "subject_id").select(
+    subjects = reduced_from(persons, persons.withColumnRenamed("person_id", "subject_id"))
+    facts, lookup = (entries, subjects) if fits_broadcast(subjects) else (subjects, entries)
+    return lookup_join(facts, lookup, "subject_id", reduced=True).select(
         *entries.columns,
         *DEMOGRAPHIC_CODES,
         age_in_year(F.lit(reference_year), born).alias("age"),

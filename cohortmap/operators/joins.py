@@ -126,10 +126,8 @@ def lookup_join(
         facts = facts.withColumn("_piece", 1 + F.pmod(_salt(facts), value_for(F.col(key), pieces, 1)))
         keyed = keyed.withColumn("_for_piece", F.explode(F.sequence(F.lit(1), value_for(F.col("_key"), pieces, 1))))
         match &= F.expr("_piece = _for_piece")
-    if looks_small(lookup):
-        # Spark's planner goes by the file size too, and would broadcast the rows after all.
-        keyed = keyed.hint("merge")
-    return facts.join(keyed, match, how).drop("_key", "_piece", "_for_piece")
+    # Going by the stored size of the columns in use, Spark's planner would broadcast millions of rows of either side.
+    return facts.join(keyed.hint("merge"), match, how).drop("_key", "_piece", "_for_piece")
 
 
 def _salt(facts: DataFrame) -> Column:

@@ -1,26 +1,31 @@
 """A Bloom filter of bounded size, to drop rows that cannot match before a join shuffles them."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most 64 MB. With three bits set per key, 12 bits per key let about 1.5% of other rows through, and 3 bits a third.
-_MOST_WORDS = 1 << 23
+from cohortmap.sources.workspace import materialize
+
+# At most 16 MB. With three bits set per key, 12 bits per key let about 1.5% of other rows through, and 3 bits a third.
+_MOST_BLOCKS, _WORDS_PER_BLOCK = 1 << 17, 16
 _BITS_PER_KEY, _LEAST_BITS_PER_KEY = 12, 3
 
 
-def may_be_among(key_hash: Column, hashes: DataFrame, count: int) -> Column:
-    """Whether a 64-bit hash may be one of about `count` values in the column `key_hash` of `hashes`.
+def possibly_among(rows: DataFrame, key_hash: Column, hashes: DataFrame, count: int) -> DataFrame:
+    """The rows whose 64-bit hash may be one of about `count` values in the column `key_hash` of `hashes`.
 
-    It is true for all of those, and mostly false otherwise. With too many values for the filter, it is always true.
+    All rows with such a hash stay, and few others. With too many values for the filter, every row stays. The filter
+    is a table that tasks build and each executor gets once; as a value in the plan, every scan and task would copy it.
     """
-    size = min(_MOST_WORDS, 1 + count * _BITS_PER_KEY // 64)
-    if 64 * size < count * _LEAST_BITS_PER_KEY:
-        return F.lit(True)
+    block_bits = 64 * _WORDS_PER_BLOCK
+    blocks = min(_MOST_BLOCKS, 1 + count * _BITS_PER_KEY // block_bits)
+    if blocks * block_bits < count * _LEAST_BITS_PER_KEY:
+        return rows
+
+    def block_of(value: Column) -> Column:
+        return F.shiftrightunsigned(value, 32) % blocks
 
     def word_of(value: Column) -> Column:
-        return (F.shiftrightunsigned(value, 18) % size).cast("int")
+        return (F.shiftrightunsigned(value, 18) % _WORDS_PER_BLOCK).cast("int")
 
     def bits_of(value: Column) -> Column:
         places = (F.shiftrightunsigned(value, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
@@ -28,8 +33,11 @@ def may_be_among(key_hash: Column, hashes: DataFrame, count: int) -> Column:
         return first.bitwiseOR(second).bitwiseOR(third)
 
     stored = F.col("key_hash")
-    filled = hashes.groupBy(word_of(stored).alias("word")).agg(F.bit_or(bits_of(stored)).alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    table = hashes.sparkSession.createDataFrame(pa.table({"words": pa.ListArray.from_arrays([0, size], words)}))
-    return F.get(table.scalar(), word_of(key_hash)).bitwiseAND(bits_of(key_hash)) == bits_of(key_hash)
+    words = [F.expr(f"bit_or(if(word = {word}, bits, 0L))") for word in range(_WORDS_PER_BLOCK)]
+    table = materialize(
+        hashes.select(block_of(stored).alias("_block"), word_of(stored).alias("word"), bits_of(stored).alias("bits"))
+        .groupBy("_block")
+        .agg(F.array(*words).alias("_words"))
+    )
+    is_set = F.get("_words", word_of(key_hash)).bitwiseAND(bits_of(key_hash)) == bits_of(key_hash)
+    return rows.join(F.broadcast(table), (block_of(key_hash) == F.col("_block")) & is_set, "left_semi")

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.functions.numbers import within
 from cohortmap.operators.joins import fits_broadcast, looks_small, lookup_join
-from cohortmap.operators.key_filter import may_be_among
+from cohortmap.operators.key_filter import possibly_among
 
 # A subject may enter a cohort more than once; each entry has its own index date and its own windows.
 ENTRY_KEY = ["subject_id", "cohort_start_date"]
@@ -30,7 +30,7 @@ def events_around(
     window of their person are dropped before the shuffle, and those of the `busy_persons` are spread out.
     """
     if not events.isStreaming and not looks_small(events):
-        events = events.where(_near_a_window(entries, first_day, last_day))
+        events = _near_a_window(events, entries, first_day, last_day)
     return (
         lookup_join(events.withColumnRenamed("person_id", "subject_id"), entries, "subject_id", hot=busy_persons)
         .withColumn("day", F.datediff("event_date", "cohort_start_date"))
@@ -38,23 +38,23 @@ def events_around(
     )
 
 
-def _near_a_window(entries: DataFrame, first_day: int | None, last_day: int | None) -> Column:
-    """A test that every event in a window passes. Its constant date bounds reach the scan, and skip whole files."""
+def _near_a_window(events: DataFrame, entries: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
+    """Every event in a window, and some others. Constant date bounds reach the scan, and skip whole files."""
     index_day = F.unix_date("cohort_start_date")
     count, earliest, latest = entries.agg(F.count("*"), F.min(index_day), F.max(index_day)).first()
     if earliest is None:
-        return F.lit(False)
+        return events.where(F.lit(False))
     lowest = None if first_day is None else F.date_from_unix_date(F.lit(earliest + first_day))
     highest = None if last_day is None else F.date_from_unix_date(F.lit(latest + last_day))
-    in_span = within(F.col("event_date"), lowest, highest)
+    in_span = events.where(within(F.col("event_date"), lowest, highest))
     if fits_broadcast(entries):
         return in_span
 
     person, subject = F.col("person_id").cast("bigint"), F.col("subject_id").cast("bigint")
     if first_day is None or last_day is None or first_day > last_day:
-        return in_span & may_be_among(F.xxhash64(person), entries.select(F.xxhash64(subject).alias("key_hash")), count)
+        return possibly_among(in_span, F.xxhash64(person), entries.select(F.xxhash64(subject).alias("key_hash")), count)
     width = 1 + (last_day - first_day) // _STRETCHES_PER_WINDOW
     covered = F.sequence(F.floor((index_day + first_day) / width), F.floor((index_day + last_day) / width))
     hashes = entries.withColumn("stretch", F.explode(covered)).select(F.xxhash64(subject, "stretch").alias("key_hash"))
     event_hash = F.xxhash64(person, F.floor(F.unix_date("event_date") / width))
-    return in_span & may_be_among(event_hash, hashes, count * (_STRETCHES_PER_WINDOW + 1))
+    return possibly_among(in_span, event_hash, hashes, count * (_STRETCHES_PER_WINDOW + 1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortmap.frames import small_table
 from cohortmap.operators import joins
 from cohortmap.operators.encoding import Encoding, indicators_in_long_form
-from cohortmap.operators.features import STANDARD_BLOCKS, window_events
+from cohortmap.operators.features import DEMOGRAPHIC_CODES, STANDARD_BLOCKS, demographics, window_events
 from cohortmap.operators.joins import fits_broadcast, heavy_keys, hot_keys, looks_small, lookup_join
 from cohortmap.operators.windows import events_around
 from cohortmap.plans import census_indicators, database, library, lookback, outcomes
@@ -69,6 +69,24 @@ def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, facts):
     assert "Broadcast" not in executed_plan(lookup_join(facts, stored, "person_id"))
 
 
+def test_many_persons_are_not_broadcast_when_few_of_their_columns_are_used(spark):
+    codes = [f"xxhash64(id, '{name}') AS {name}" for name in DEMOGRAPHIC_CODES]
+    persons = materialize(spark.range(60_000).selectExpr("id AS person_id", "1950 AS year_of_birth", *codes))
+    entries = materialize(spark.range(120_000).selectExpr("id AS subject_id", "DATE'2020-05-01' AS cohort_start_date"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1m"):
+        ages = demographics(entries, persons).select("age_at_index")
+        assert "Broadcast" not in executed_plan(ages)
+        assert rows(ages.groupBy("age_at_index").count()) == [(70, 60_000)]
+
+
+def test_the_filter_of_many_windows_is_not_a_value_that_every_task_carries(spark, without_broadcast):
+    entries = spark.range(0, 3_000, 3).selectExpr("id AS subject_id", "DATE'2020-05-01' AS cohort_start_date")
+    events = spark.range(3_000).selectExpr("id AS person_id", "DATE'2020-05-01' + int(id % 2) AS event_date")
+    found = events_around(entries, events, -30, 0)
+    assert "Subquery" not in executed_plan(found)
+    assert rows(found, "subject_id") == [(subject,) for subject in range(0, 3_000, 6)]
+
+
 def test_every_key_above_a_fair_share_is_found_however_many_tasks_there_are(spark):
     counts = spark.range(3_000).selectExpr("id AS person_id", "if(id < 1500, 100, 1) AS count")
     assert heavy_keys(counts, "person_id", tasks=2_000).keys() == set(range(1_500))
