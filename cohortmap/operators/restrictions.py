@@ -103,7 +103,7 @@ def censor_at_events(entries: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min("event_date").alias("censor_date"))
     )
     return (
-        entries.join(first_events, ENTRY_KEY, "left")
+        entries.join(first_events.hint("merge"), ENTRY_KEY, "left")
         .withColumn("cohort_end_date", F.least("cohort_end_date", "censor_date"))
         .withColumn("censored", F.col("censor_date").isNotNull())
         .drop("censor_date")

@@ -56,6 +56,9 @@ _INDEX_COLUMNS = [*_INDEX_KEY, "observed_from", "exit_date"]
 # The number of a stretch of the calendar that no date falls into.
 _ALL_TIME = 1 << 40
 
+# A definition may broadcast a few lookups, which stay in memory until it is built.
+_BUILT_AT_ONCE = 4
+
 
 class CohortLibrary:
     """A table of definitions of any kind, sorted into those that can be built and those that cannot."""
@@ -129,8 +132,12 @@ class CohortLibrary:
         return union_all([small_table(self.source.spark, refused, schema), *steps])
 
     def _for_each(self, chosen: Collection[int], step: Callable[["_RuleCohort"], DataFrame]) -> list[DataFrame]:
-        """The result of a step for each chosen definition, tagged with its id."""
-        found = in_parallel(self.source.spark, step, [self._rule_cohorts[cohort_id] for cohort_id in chosen])
+        """The result of a step for each chosen definition, tagged with its id.
+
+        Each is computed by itself. One query for a whole library would hold all its plans and broadcasts at once.
+        """
+        cohorts = [self._rule_cohorts[cohort_id] for cohort_id in chosen]
+        found = in_parallel(self.source.spark, lambda cohort: materialize(step(cohort)), cohorts, _BUILT_AT_ONCE)
         return [rows.withColumn(COHORT_ID, F.lit(cohort_id).cast("bigint")) for cohort_id, rows in zip(chosen, found)]
 
     @cached_property
@@ -198,7 +205,8 @@ class _RuleCohort:
     def attrition(self) -> DataFrame:
         events, tests = self._judged(self._qualified_events(), self.rules.inclusion)
         steps = remaining_by_step(events.withColumn("step", 1 + passed_in_a_row(tests)), 1 + len(tests))
-        return steps.withColumn("rule_name", value_for(F.col("step_no"), dict(enumerate(self.rules.rule_names, 2))))
+        rule_name = value_for(F.col("step_no"), dict(enumerate(self.rules.rule_names, 2)))
+        return steps.withColumn("rule_name", rule_name.cast("string"))
 
     def entries(self) -> DataFrame:
         rules = self.rules
@@ -226,7 +234,7 @@ class _RuleCohort:
         events = events.where(criterion.attributes.condition)
         if criterion.group:
             meeting = self._meeting(self._index_events(events), criterion.group)
-            events = events.distinct().join(meeting, _INDEX_KEY, "left_semi")
+            events = events.distinct().join(meeting.hint("merge"), _INDEX_KEY, "left_semi")
         return events
 
     def _index_events(self, events: DataFrame, prior_days: int = 0, post_days: int = 0) -> DataFrame:
@@ -251,7 +259,7 @@ class _RuleCohort:
         counts = {count: f"count_{place}" for place, count in enumerate(group.leaves(EventCount))}
         if counts:
             index_events = materialize(index_events)
-            index_events = index_events.join(self._counts(index_events, counts), _INDEX_KEY, "left")
+            index_events = index_events.join(self._counts(index_events, counts).hint("merge"), _INDEX_KEY, "left")
         if any(attributes.needs_person for attributes in group.leaves(Attributes)):
             index_events = self._with_person(index_events)
         return index_events, [_is_met(member, counts) for member in group.members]

@@ -40,8 +40,8 @@ def case_sensitive_copy(spark: SparkSession) -> SparkSession:
     return copy
 
 
-def in_parallel(spark: SparkSession, work: Callable, items: Iterable) -> list:
+def in_parallel(spark: SparkSession, work: Callable, items: Iterable, at_once: int = _CONCURRENT_JOBS) -> list:
     """Call `work` on each item side by side, because a chain of short Spark jobs leaves executors idle."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]
