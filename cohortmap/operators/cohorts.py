@@ -17,7 +17,7 @@ from cohortmap.frames import collect_bounded, small_table, union_all
 from cohortmap.functions.numbers import value_for
 from cohortmap.operators.concepts import expand_concept_sets
 from cohortmap.operators.eras import collapse_eras
-from cohortmap.operators.joins import lookup_join
+from cohortmap.operators.joins import lookup_join, spread_by
 from cohortmap.operators.limits import pick_entry_day
 from cohortmap.operators.observation import outer_periods, with_period
 from cohortmap.operators.skew import busy_persons, common_concepts
@@ -167,11 +167,13 @@ class CohortBuilder:
         """Each person's distinct days with an observed event of each definition, partitioned by person.
 
         A busy patient's rows are combined before they are shuffled, so one task can take all of a person's days.
-        The period join and every later step per person then share that one partitioning.
+        The period join and every later step per person then share that one partitioning, whose tasks grow in number
+        with the source's event tables.
         """
+        origins = [self.source.open(table.name) for table in self.tables] if matching is None else []
         matching = self.matching_events() if matching is None else matching
         days = matching.select("person_id", COHORT_ID, "event_date").distinct()
-        return self.observed(days.repartition("person_id"), reduced=True)
+        return self.observed(spread_by(days, "person_id", origins), reduced=True)
 
     def cohorts(self, matching: DataFrame | None = None) -> DataFrame:
         """The entries of all cohorts, in the columns of the cohort table."""

@@ -22,6 +22,9 @@ _PIECE_SIZE = 1 / 8
 # The least memory that Spark needs for one column of one row.
 _BYTES_PER_VALUE = 8
 
+# The tasks that share the rows of one full file split, by default 128 MB, and the most tasks in all.
+_TASKS_PER_SPLIT, _MOST_TASKS = 8, 100_000
+
 # What has been found out about a table is kept for as long as its DataFrame lives.
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _origins: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
@@ -37,6 +40,24 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return _sql_settings(rows).numShufflePartitions()
 
 
+def _known_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables behind `rows`, without those whose size Spark does not know."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
+    return sum(size for size in sizes if size < _sql_settings(rows).defaultSizeInBytes())
+
+
+def spread_by(rows: DataFrame, key: str, origins: Iterable[DataFrame]) -> DataFrame:
+    """Partition rows by a key, into tasks that stay the same size as the stored tables that they come from grow.
+
+    Spark sizes tasks by compressed bytes, which gives each of them millions of narrow rows; a chain of sorts and
+    aggregates then holds these many times over. Small tables, and those of unknown size, are left to Spark.
+    """
+    tasks = math.ceil(sum(map(_known_bytes, origins)) * _TASKS_PER_SPLIT / _sql_settings(rows).filesMaxPartitionBytes())
+    is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(tasks, _MOST_TASKS), key) if is_large else rows.repartition(key)
+
+
 def looks_small(rows: DataFrame) -> bool:
     """Whether the stored data behind `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
 
