@@ -4,9 +4,9 @@ Parquet records the least and greatest value of every page. In a sorted table, a
 skips all pages but those that hold the wanted rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
@@ -14,6 +14,9 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 # Every row that is read is tested against each range, so more ranges would cost more than they save.
 _MOST_RANGES = 256
 
+# Each pass over the keys cuts the occupied cells into 256 parts, which bounds what it fetches.
+_BITS_PER_PASS = 8
+
 
 def in_ranges(column: str, ranges: Sequence[tuple]) -> Column:
     """Whether a column lies in any of some (first, last) ranges, in a form that reaches the Parquet pages."""
@@ -22,7 +25,7 @@ def in_ranges(column: str, ranges: Sequence[tuple]) -> Column:
     return in_ranges(column, ranges[: len(ranges) // 2]) | in_ranges(column, ranges[len(ranges) // 2 :])
 
 
-def covering_ranges(values: Sequence[int]) -> list[tuple[int, int]]:
+def covering_ranges(values: Iterable[int]) -> list[tuple[int, int]]:
     """A bounded number of ranges that hold all the values, and leave out the widest gaps between them."""
     values = sorted(values)
     gaps = [(later - earlier, place) for place, (earlier, later) in enumerate(zip(values, values[1:]), 1)]
@@ -36,17 +39,16 @@ def near_keys(keys: DataFrame, column: str) -> Column:
     A cell is the keys that differ only in their last bits. The smallest cells are taken of which few enough are
     occupied, so any number of keys in a few clusters, or one far outlier, still leave most of a table unread.
     """
-    cells = (
-        keys.select(F.col(column).cast("bigint").alias("key"))
-        .dropna()
-        .distinct()
-        .selectExpr("key", "explode(sequence(0, 62, 2)) AS bits")
-        .selectExpr("bits", "shiftright(key, bits) AS cell")
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("bits").orderBy("cell")))
-        .where(F.col("place") <= _MOST_RANGES + 1)
-        .groupBy("bits")
-        .agg(F.collect_list("cell").alias("cells"))
-    )
-    bits, occupied = min(cells.where(F.size("cells") <= _MOST_RANGES).collect(), default=(0, []))
+    keys = keys.select(F.col(column).cast("bigint").alias("key")).dropna()
+    count, least, greatest = keys.agg(F.count("*"), F.min("key"), F.max("key")).first()
+    bits = 0
+    if count > _MOST_RANGES << _BITS_PER_PASS:
+        bits = next(wide for wide in range(0, 64, 2) if (greatest >> wide) - (least >> wide) < _MOST_RANGES)
+    while True:
+        bits = max(bits - _BITS_PER_PASS, 0)
+        occupied = set(keys.select(F.shiftright("key", bits)).distinct().toArrow()[0].to_pylist())
+        if bits == 0 or len(occupied) > _MOST_RANGES:
+            break
+    while len(occupied) > _MOST_RANGES:
+        bits, occupied = bits + 2, {cell >> 2 for cell in occupied}
     return in_ranges(column, [(first << bits, ((last + 1) << bits) - 1) for first, last in covering_ranges(occupied)])

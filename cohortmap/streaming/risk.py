@@ -7,6 +7,7 @@ from cohortmap.operators.features import FeatureSet
 from cohortmap.operators.incremental import touched_entries
 from cohortmap.operators.joins import lookup_join
 from cohortmap.operators.models import RiskModel
+from cohortmap.operators.skew import busy_persons
 from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.sources.clinical import CONDITIONS, ClinicalSource
 from cohortmap.sources.event_history import EventHistory
@@ -43,7 +44,10 @@ def maintain_risk_scores(
         history.add(arrived, [CONDITIONS], batch_no)
         patients = materialize(arrived.events(CONDITIONS).select("person_id").distinct())
         so_far = history.around(patients.toDF("subject_id"), source)
-        matching = lookup_join(builder.matching_events(so_far), patients, "person_id", "left_semi")
+        # Merging the deliveries takes two shuffles, which every step below would otherwise repeat.
+        so_far = so_far.replacing({CONDITIONS.name: materialize(so_far.open(CONDITIONS.name))})
+        busy = busy_persons(so_far, [CONDITIONS])
+        matching = lookup_join(builder.matching_events(so_far), patients, "person_id", "left_semi", hot=busy)
         entries = materialize(builder.cohorts(matching))
         touched = touched_entries(entries, arrived, [CONDITIONS], feature_set.lookback_days)
         table.upsert(model.score(feature_set.matrix(touched, so_far), ENTRY_KEY), batch_no, keys=touched)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortmap.errors import DefinitionError
 from cohortmap.operators.eras import collapse_eras, event_intervals
+from cohortmap.operators.features import FeatureSet
 from cohortmap.operators.models import RiskModel
 from cohortmap.operators.windows import ENTRY_KEY
 from cohortmap.plans import modelling
@@ -21,10 +22,11 @@ from cohortmap.plans.sql import statement
 from cohortmap.sources.census import CensusSource
 from cohortmap.sources.clinical import CONDITIONS, DRUGS, MEASUREMENTS, ClinicalSource
 from cohortmap.sources.cohort_table import COHORT_KEY
+from cohortmap.sources.sorted_tables import near_keys
 from cohortmap.sources.upsert_table import UpsertTable
 from cohortmap.streaming import cohorts, drugs, ingest, regions, risk
 from cohortmap.streaming.arrivals import read_arrivals
-from tests.support.compare import assert_as_stated, assert_same_table, run_sql, session_setting
+from tests.support.compare import assert_as_stated, assert_same_table, executed_plan, run_sql, session_setting
 
 DELIVERIES = 3
 
@@ -140,3 +142,26 @@ def test_risk_scores(spark, awkward, deliver, keyed_by, tmp_path):
     job = risk.maintain_risk_scores
     deliver(awkward, CONDITIONS.name, lambda rows, saved: job(rows, source, 1, folder, table, saved))
     assert_same_table(table.read().toArrow(), model.score(labelled, ENTRY_KEY).toArrow())
+
+
+def test_rescoring_does_not_merge_the_deliveries_again_for_features(spark, tiny, tmp_path, monkeypatch):
+    source, folder, plans, matrix = ClinicalSource(spark, tiny), f"{tmp_path}/model", [], FeatureSet.matrix
+    modelling.train_risk_model(spark, tiny, folder)
+
+    def noting_the_plan(feature_set: FeatureSet, entries: DataFrame, so_far: ClinicalSource) -> DataFrame:
+        plans.append(executed_plan(so_far.open(CONDITIONS.name)))
+        return matrix(feature_set, entries, so_far)
+
+    monkeypatch.setattr(FeatureSet, "matrix", noting_the_plan)
+    monkeypatch.setattr(risk, "each_batch", lambda stream, handle, checkpoint: handle)
+    diagnoses, table = source.open(CONDITIONS.name), UpsertTable(spark, f"{tmp_path}/scores", ["subject_id"])
+    rescore = risk.maintain_risk_scores(diagnoses, source, 1, folder, table, f"{tmp_path}/saved")
+    for batch_no in range(2):
+        rescore(diagnoses, batch_no)
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+def test_a_large_delivery_is_narrowed_to_the_smallest_cells_that_hold_its_keys(spark):
+    keys = spark.range(100_000).union(spark.range(2**40, 2**40 + 1))
+    around = spark.range(-10, 200_000).union(spark.range(2**40 - 10, 2**40 + 2_000))
+    assert around.where(near_keys(keys, "id")).count() == (98 + 1) * 1_024
