@@ -23,7 +23,7 @@ from cohortmap.operators.evaluation import roc_auc
 from cohortmap.operators.splitting import DEFAULT_SEED
 from cohortmap.session import in_parallel
 from cohortmap.sources.files import exists, read_text, write_bytes
-from cohortmap.sources.workspace import checkpoint
+from cohortmap.sources.workspace import checkpoint, materialize
 
 # The standard study's L1 weight, relative to the mean log loss.
 L1_PENALTY = 0.0428
@@ -115,6 +115,14 @@ def score(model: Model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*others, vector_to_array("probability")[1].alias("probability"))
 
 
+def stack_scores(scored: Sequence[DataFrame]) -> DataFrame:
+    """The scores of several models as one table.
+
+    Each model scores in a job of its own. In a shared one, every task would have to unpack all the models.
+    """
+    return union_all(in_parallel(scored[0].sparkSession, materialize, scored))
+
+
 def fit_and_score(estimator: Estimator, matrix: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit on the train split and score everyone. If train lacks a class, all get its outcome rate."""
     train = TrainingSet(matrix.where("split = 'train'"))
@@ -124,28 +132,35 @@ def fit_and_score(estimator: Estimator, matrix: DataFrame, seed: int = DEFAULT_S
 
 
 def held_out_aucs(trials: Sequence[tuple[Model, DataFrame]]) -> list[float | None]:
-    """The exact ROC AUC of each model on its rows, all in one job; None where the rows lack a class."""
+    """The exact ROC AUC of each model on its rows; None where the rows lack a class."""
     scored = [
         score(model, rows).selectExpr(f"{trial_no} AS trial_no", "outcome", "probability AS score")
         for trial_no, (model, rows) in enumerate(trials)
     ]
-    aucs = dict(roc_auc(union_all(scored), "trial_no").select("trial_no", "auc").collect()) if scored else {}
+    aucs = dict(roc_auc(stack_scores(scored), "trial_no").select("trial_no", "auc").collect()) if scored else {}
     return [aucs.get(trial_no) for trial_no in range(len(trials))]
 
 
 def fit_and_test(
     estimators: Mapping[str, Estimator], matrix: DataFrame, seed: int = DEFAULT_SEED
 ) -> dict[str, tuple[Model, float | None]]:
-    """Fit every model on the train split, and give it with its test AUC. If train lacks a class, there are none."""
+    """Fit every model on the train split, and give it with its test AUC. If train lacks a class, there are none.
+
+    Estimators with equal settings would give equal models, so they share one fit.
+    """
     train, test = TrainingSet(matrix.where("split = 'train'")), matrix.where("split = 'test'")
     if not train.has_both_classes():
         return {}
-    models = in_parallel(matrix.sparkSession, lambda estimator: train.fit(estimator, seed), estimators.values())
-    return dict(zip(estimators, zip(models, held_out_aucs([(model, test) for model in models]))))
+    settings = {name: settings_of(estimator) for name, estimator in estimators.items()}
+    first_alike = {name: next(other for other in settings if settings[other] == settings[name]) for name in settings}
+    distinct = list(dict.fromkeys(first_alike.values()))
+    models = in_parallel(matrix.sparkSession, lambda name: train.fit(estimators[name], seed), distinct)
+    tested = dict(zip(distinct, zip(models, held_out_aucs([(model, test) for model in models]))))
+    return {name: tested[first] for name, first in first_alike.items()}
 
 
-def settings_of(model: Model) -> dict:
-    """A fitted model's kind and all its MLlib parameters."""
+def settings_of(model: Model | Estimator) -> dict:
+    """A model's kind and all its MLlib parameters."""
     return {"kind": type(model).__name__} | {setting.name: value for setting, value in model.extractParamMap().items()}
 
 

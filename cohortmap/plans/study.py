@@ -310,13 +310,14 @@ def study_model_store(spark: SparkSession, source: str, output: str | None = Non
     if not fitted:
         raise SingleClassError("The training subjects lack a class: both outcomes 0 and 1 must occur")
     matrix, features = materialize(models.assemble(*study.model_matrix())), materialize(study.features())
-    before = union_all(
+    before = [
         models.score(each.model.classifier, matrix).withColumn("model", F.lit(name)) for name, each in fitted.items()
-    )
-    after = union_all(
+    ]
+    after = [
         model.score(features, ["subject_id"]).withColumns({"model": F.lit(name), "test_auc": F.lit(auc).cast("double")})
         for name, (model, _, auc) in study.saved_models().items()
-    )
+    ]
+    before, after = models.stack_scores(before), models.stack_scores(after)
     return before.withColumnRenamed("probability", "fitted_probability").join(after, ["model", "subject_id"])
 
 

@@ -17,7 +17,7 @@ from cohortmap.plans.sql import statement
 from cohortmap.session import in_parallel
 from cohortmap.sources.workspace import materialize
 from tests.support import lasso
-from tests.support.compare import pairwise_auc, rows, run_sql, stated
+from tests.support.compare import executed_plan, pairwise_auc, rows, run_sql, stated
 
 
 def widened(cells: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -226,6 +226,23 @@ def test_a_forest_depends_on_neither_layout_nor_test_outcomes(planted):
     assert rows(first) == rows(second)
 
 
+def test_equal_estimators_share_one_fit(planted):
+    forests = {name: models.random_forest(3, depth) for name, depth in {"given": 2, "deeper": 3, "tuned": 2}.items()}
+    fitted = models.fit_and_test(forests, planted)
+    assert list(fitted) == list(forests)
+    assert fitted["tuned"][0] is fitted["given"][0] is not fitted["deeper"][0]
+
+
+def test_the_job_that_compares_models_carries_none_of_them(planted, monkeypatch):
+    plans, roc_auc = [], models.roc_auc
+    monkeypatch.setattr(models, "roc_auc", lambda found, by: plans.append(executed_plan(found)) or roc_auc(found, by))
+    forests = [models.random_forest(3, depth).fit(planted) for depth in (1, 3)]
+    scores = [models.score(forest, planted).toPandas() for forest in forests]
+    aucs = models.held_out_aucs([(forest, planted) for forest in forests])
+    assert aucs == pytest.approx([pairwise_auc(each.outcome, each.probability) for each in scores])
+    assert len(plans) == 1 and "UDF" not in plans[0]
+
+
 def test_tuning_chooses_the_candidate_that_can_learn(planted):
     candidates = {("logistic", "too strict"): models.logistic(5.0), ("logistic", "mild"): models.logistic(0.01)}
     mild, strict = rows(model_search.tune(candidates, planted))
